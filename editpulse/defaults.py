@@ -1,6 +1,6 @@
 """The reporting calendar that jobs fall back on when they are given no dates."""
 
-from datetime import date
+from datetime import date, datetime
 
 FIRST_SNAPSHOT = "2023-12-11"
 PREVIOUS_SNAPSHOT = "2024-06-09"
@@ -19,3 +19,13 @@ COMPARED_CONTINENTS = ("Africa", "Asia", "Europe")
 
 # Mapping days that make someone an active contributor.
 ACTIVE_DAYS = 42
+
+# Where the stored rollup ends and the changesets to merge into it begin.
+MERGE_CUTOFF = datetime(2024, 3, 16, 12)
+
+# The first and last starting day of the newcomers to be scored; earlier ones are learned from.
+FIRST_SCORED_DAY = date(2022, 1, 1)
+LAST_SCORED_DAY = date(2023, 10, 20)
+
+FORECAST_START = date(2024, 8, 26)
+FORECAST_DAYS = 56

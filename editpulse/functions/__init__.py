@@ -1 +1 @@
-"""Column expressions for dates, text and geometry. All of them run inside the JVM."""
+"""Column expressions for dates, text and geometry."""

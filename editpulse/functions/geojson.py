@@ -1,18 +1,42 @@
-"""GeoJSON geometries as structs, which Spark's JSON writer renders as they are."""
+"""Between flat rows and GeoJSON features, as structs that Spark's JSON writer renders as they are.
 
-from pyspark.sql import Column
+A flat row is a point if it has ``lon`` and ``lat``, and otherwise a box with its four sides.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
+_POSITION = ("lon", "lat")
+_SIDES = ("west", "south", "east", "north")
 
-def _geometry(kind: str, coordinates: Column) -> Column:
-    return F.struct(F.lit(kind).alias("type"), coordinates.alias("coordinates"))
 
+def to_features(shapes: DataFrame, properties: Sequence[str] | None = None) -> DataFrame:
+    """A feature for each row with the given properties, by default all its other columns.
 
-def point(lon: Column | str = "lon", lat: Column | str = "lat") -> Column:
-    return _geometry("Point", F.array(lon, lat))
+    A box becomes a closed counter-clockwise ring of five points, even without width or height.
+    """
+    if "lon" in shapes.columns:
+        kind, coordinates = "Point", F.array(*_POSITION)
+    else:
+        west, south, east, north = _SIDES
+        ring = [(west, south), (east, south), (east, north), (west, north), (west, south)]
+        kind, coordinates = "Polygon", F.array(F.array(*(F.array(*corner) for corner in ring)))
+    properties = properties or [name for name in shapes.columns if name not in _POSITION + _SIDES]
+    return shapes.select(
+        F.lit("Feature").alias("type"),
+        F.struct(*properties).alias("properties"),
+        F.struct(F.lit(kind).alias("type"), coordinates.alias("coordinates")).alias("geometry"),
+    )
 
 
-def box(west: Column | str, south: Column | str, east: Column | str, north: Column | str) -> Column:
-    """A closed counter-clockwise ring of five points, also for a box without width or height."""
-    corners = [(west, south), (east, south), (east, north), (west, north), (west, south)]
-    return _geometry("Polygon", F.array(F.array(*(F.array(*corner) for corner in corners))))
+def from_features(features: DataFrame) -> DataFrame:
+    """The flat rows of features that :func:`to_features` made."""
+    coordinates = F.col("geometry.coordinates")
+    if features.schema["geometry"].dataType["coordinates"].dataType.elementType == DoubleType():
+        names, values = _POSITION, [coordinates[0], coordinates[1]]
+    else:
+        names, values = _SIDES, [coordinates[0][corner][axis] for corner in (0, 2) for axis in (0, 1)]
+    return features.select("properties.*", *(value.alias(name) for name, value in zip(names, values)))

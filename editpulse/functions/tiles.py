@@ -5,6 +5,11 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from editpulse.functions.numbers import clamp
+
+# The zoom of the tiles by which snapshots group edits.
+SNAPSHOT_ZOOM = 15
+
 # Quadkeys are spelled with 64-bit decimal arithmetic, which has room for 18 digits.
 MAX_ZOOM = 18
 
@@ -12,11 +17,6 @@ MAX_ZOOM = 18
 _POLAR_LATITUDE = 89.0
 
 
-def clamp(value: Column, low: float, high: float) -> Column:
-    """Limit a value to a range. Null stays null, which ``least`` and ``greatest`` would skip."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-
 def world_x(lon: Column) -> Column:
     """The position on the world map, from 0 in the west to 1 in the east."""
     return (lon + 180) / 360

@@ -1,87 +1,88 @@
 """Little-endian well-known binary (WKB), the form in which snapshots store geometry.
 
-Spark has no cast between a double and its bytes, so the IEEE 754 fields are taken apart and put
-together with integer arithmetic. That is exact, and keeps the scan free of Python.
+Points are read by nearly every job, so that stays in the JVM. Spark has no cast from bytes to a
+double, but putting the IEEE 754 fields together with integer arithmetic is exact.
 """
 
 import struct
+import sys
 
-from pyspark.sql import Column
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Send this module's functions along with the tasks, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A geometry starts with the little-endian flag and its type code; a polygon adds its ring count.
 _POINT_HEADER = struct.pack("<BI", 1, 1)
 _LINE_HEADER = struct.pack("<BI", 1, 2)
 _ONE_RING_POLYGON_HEADER = struct.pack("<BII", 1, 3, 1)
 
-_POINT_BYTES = 21
-_FRACTION_BITS = 52
-_EXPONENT_BIAS = 1023
+_PAIR_BYTES = 16
+_COORDINATE_STARTS = {"lon": 6, "lat": 14}
+
 _LOW_NIBBLES = 0x0F0F0F0F0F0F0F0F
+_LEADING_ONE = 2**52
 
 
-def _swap_nibbles(bits: Column) -> Column:
-    """Reversing hex digits reverses the bytes, but also the two halves of each; undo the latter."""
-    low = bits.bitwiseAND(_LOW_NIBBLES)
-    high = F.shiftrightunsigned(bits, 4).bitwiseAND(_LOW_NIBBLES)
-    return F.shiftleft(low, 4).bitwiseOR(high)
+def _reversed_bits(point: str, start: int) -> str:
+    return f"""
+        CASE WHEN length({point}) != {len(_POINT_HEADER) + _PAIR_BYTES}
+                OR substring({point}, 1, {len(_POINT_HEADER)}) != X'{_POINT_HEADER.hex()}'
+            THEN raise_error('Not a little-endian WKB point: ' || hex({point}))
+            ELSE bigint(conv(reverse(hex(substring({point}, {start}, 8))), 16, -10))
+        END
+    """
 
 
-def _read_double(data: Column, offset: int) -> Column:
-    digits = F.reverse(F.hex(F.substring(data, offset + 1, 8)))
-    bits = _swap_nibbles(F.conv(digits, 16, -10).cast("bigint"))
-    magnitude = bits.bitwiseAND(2**63 - 1)
-    exponent = F.greatest(F.shiftright(magnitude, _FRACTION_BITS), F.lit(1))
-    significand = magnitude - F.shiftleft(exponent - 1, _FRACTION_BITS)
-    sign = F.shiftright(bits, 63).bitwiseOR(1)
-    return F.pow(2.0, exponent - (_EXPONENT_BIAS + _FRACTION_BITS)) * significand * sign
+def _swap_nibbles(bits: str) -> str:
+    """Reversing hex digits reverses the bytes, but also the two halves of each; undo the latter."""
+    return f"shiftleft({bits} & {_LOW_NIBBLES}, 4) | (shiftright({bits}, 4) & {_LOW_NIBBLES})"
 
 
-def _write_integer(value: Column, size: int) -> Column:
-    return F.unhex(F.reverse(F.lpad(F.hex(_swap_nibbles(value.cast("bigint"))), 2 * size, "0")))
+def _as_double(bits: str) -> str:
+    """A sign bit, 11 bits of exponent and 52 of fraction. Exponent 0 lacks the leading one."""
+    exponent = f"(shiftright({bits}, 52) & 2047)"
+    significand = f"(({bits} & {_LEADING_ONE - 1}) + if({exponent} = 0, 0, {_LEADING_ONE}))"
+    return f"if({bits} < 0, -1, 1) * {significand} * pow(2, greatest({exponent}, 1) - 1075)"
 
 
-def _write_double(value: Column) -> Column:
-    magnitude = F.abs(value)
-    # The logarithm can be off by one beside a power of two, so it only narrows the choice.
-    guess = F.floor(F.log2(magnitude) + 0.5)
-    exponent = F.greatest(
-        guess - (magnitude < F.pow(2.0, guess)).cast("int"), F.lit(1 - _EXPONENT_BIAS)
+def with_point(rows: DataFrame, column: str) -> DataFrame:
+    """Add the ``lon`` and ``lat`` of a WKB point. Null stays null; other shapes fail the query."""
+    rows = rows.withColumns(
+        {name: F.expr(_reversed_bits(column, start)) for name, start in _COORDINATE_STARTS.items()}
     )
-    significand = (magnitude / F.pow(2.0, exponent - _FRACTION_BITS)).cast("bigint")
-    bits = F.shiftleft(exponent + (_EXPONENT_BIAS - 1), _FRACTION_BITS) + significand
-    return _write_integer(bits.bitwiseOR(F.shiftleft((value < 0).cast("bigint"), 63)), 8)
+    # Each step is a projection of its own, so that its input is computed once.
+    for step in (_swap_nibbles, _as_double):
+        rows = rows.withColumns({name: F.expr(step(name)) for name in _COORDINATE_STARTS})
+    return rows
 
 
-def _checked_point(data: Column) -> Column:
-    malformed = (F.length(data) != _POINT_BYTES) | (F.substring(data, 1, 5) != F.lit(_POINT_HEADER))
-    complaint = F.concat(F.lit("Not a little-endian WKB point: "), F.hex(data))
-    return F.when(malformed, F.raise_error(complaint)).otherwise(data)
+def _shape(pairs: bytes) -> bytes | None:
+    count = len(pairs) // _PAIR_BYTES
+    if count > 2:
+        return _ONE_RING_POLYGON_HEADER + struct.pack("<I", count + 1) + pairs + pairs[:_PAIR_BYTES]
+    if count == 2:
+        return _LINE_HEADER + struct.pack("<I", count) + pairs
+    return _POINT_HEADER + pairs if count else None
 
 
-def point_lon(data: Column) -> Column:
-    """The longitude of a WKB point. Null stays null; any other geometry fails the query."""
-    return _read_double(_checked_point(data), 5)
+def _encode(outlines: pa.Array) -> pa.Array:
+    corners = outlines.flatten()
+    data = np.column_stack([corners.field("lon"), corners.field("lat")]).astype("<f8").tobytes()
+    ends = np.cumsum(outlines.value_lengths().fill_null(0).to_numpy() * _PAIR_BYTES).tolist()
+    return pa.array([_shape(data[start:end]) for start, end in zip([0, *ends], ends)], pa.binary())
 
 
-def point_lat(data: Column) -> Column:
-    """The latitude of a WKB point. Null stays null; any other geometry fails the query."""
-    return _read_double(_checked_point(data), 13)
+def outline(corners: Column) -> Column:
+    """An array of (lon, lat) corners as a WKB point, line or closed polygon, by their number."""
+    return F.arrow_udf(_encode, "binary")(corners)
 
 
 def point(lon: Column, lat: Column) -> Column:
     """A WKB point; null if either coordinate is."""
-    return F.concat(F.lit(_POINT_HEADER), _write_double(lon), _write_double(lat))
-
-
-def outline(corners: Column) -> Column:
-    """An array of (lon, lat) corners as a WKB point, line or closed polygon, by their number."""
-    count = F.size(corners)
-    header = (
-        F.when(count == 1, F.lit(_POINT_HEADER))
-        .when(count == 2, F.concat(F.lit(_LINE_HEADER), _write_integer(count, 4)))
-        .when(count > 2, F.concat(F.lit(_ONE_RING_POLYGON_HEADER), _write_integer(count + 1, 4)))
-    )
-    path = F.when(count > 2, F.concat(corners, F.slice(corners, 1, 1))).otherwise(corners)
-    numbers = F.flatten(F.transform(path, lambda corner: F.array(corner["lon"], corner["lat"])))
-    return F.aggregate(numbers, header, lambda data, number: F.concat(data, _write_double(number)))
+    corner = F.struct(lon.alias("lon"), lat.alias("lat"))
+    return outline(F.when(lon.isNotNull() & lat.isNotNull(), F.array(corner)))

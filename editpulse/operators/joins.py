@@ -1,32 +1,58 @@
 """Joins that do not pile a hot key onto one task."""
 
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-BROADCAST_BYTES = 128 * 2**20
-SALTS = 16
+from editpulse.storage.scratch import checkpoint
+
+BROADCAST_BYTES = 64 * 2**20
+
+# A key is split into parts of about this many rows. Only so many keys, the largest, are split.
+ROWS_PER_SALT = 500_000
+MAX_HOT_KEYS = 100_000
+
+# A stream cannot be counted in advance, so all its keys are split alike.
+STREAM_SALTS = 16
 
 _WORD_BYTES = 8
+_FILTERING_JOINS = ("left_semi", "left_anti")
 
 
-def row_bytes(rows: DataFrame) -> Column:
-    """The size in memory of a row of numbers, dates and text."""
-    lengths = [
-        F.coalesce(F.octet_length(field.name), F.lit(0))
-        for field in rows.schema
-        if isinstance(field.dataType, (StringType, BinaryType))
-    ]
-    return sum(lengths, F.lit(_WORD_BYTES * (len(rows.columns) + 1)))
+def _fixed_bytes(kind: DataType) -> int | None:
+    """The size of any value of a type, or None if it varies."""
+    if isinstance(kind, StructType):
+        sizes = [_fixed_bytes(field.dataType) for field in kind]
+        return None if None in sizes else sum(sizes, _WORD_BYTES)
+    return None if isinstance(kind, (StringType, BinaryType, ArrayType)) else _WORD_BYTES
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if fixed := _fixed_bytes(kind):
+        return F.lit(fixed)
+    if isinstance(kind, StructType):
+        content = sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+    elif not isinstance(kind, ArrayType):
+        content = F.octet_length(value)
+    elif fixed := _fixed_bytes(kind.elementType):
+        content = F.array_size(value) * (fixed + _WORD_BYTES)
+    else:
+        content = F.aggregate(
+            value, F.lit(0), lambda total, item: total + _value_bytes(item, kind.elementType)
+        )
+    return F.coalesce(content, F.lit(0)) + 2 * _WORD_BYTES
 
 
 def measure_bytes(rows: DataFrame) -> int:
-    """Add up :func:`row_bytes` over all rows; this runs a job."""
-    return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
+    """The size in memory of rows without maps, found by reading them; this runs a job."""
+    if fixed := _fixed_bytes(rows.schema):
+        return rows.count() * fixed
+    return rows.agg(F.sum(_value_bytes(F.struct(*rows.columns), rows.schema))).first()[0] or 0
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -36,33 +62,58 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+@dataclass(frozen=True)
+class SkewedFacts:
+    """A large table or stream, prepared for joins to smaller tables on the keys ``on``.
+
+    A lookup is broadcast if it fits ``BROADCAST_BYTES``. Otherwise the facts of each hot key are
+    split by a hash of ``spread_by``, and only those keys' lookup rows are repeated to meet them.
+    """
+
+    rows: DataFrame
+    on: Sequence[str]
+    spread_by: Sequence[str]
+    null_safe: bool = False
+
+    def join(self, lookup: DataFrame, how: str, lookup_bytes: int | None = None) -> DataFrame:
+        """Any join that keeps no unmatched lookup rows. A lookup of unknown size is measured."""
+        if (measure_bytes(lookup) if lookup_bytes is None else lookup_bytes) <= BROADCAST_BYTES:
+            return self._join(self.rows, F.broadcast(lookup), self.on, how)
+        if how in _FILTERING_JOINS:
+            lookup = lookup.select(*self.on).distinct()
+        salt = F.pmod(F.hash(*self.spread_by), "_salts")
+        salted = self._with_salts(self.rows).withColumn("_salt", salt).drop("_salts")
+        every_salt = F.expr("explode(sequence(0, _salts - 1))")
+        copies = self._with_salts(lookup).withColumn("_salt", every_salt).drop("_salts")
+        return self._join(salted, copies.hint("merge"), [*self.on, "_salt"], how).drop("_salt")
+
+    def _join(self, left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        if self.null_safe:
+            return join_null_safe(left, right, keys, how)
+        return left.join(right, list(keys), how)
+
+    def _with_salts(self, rows: DataFrame) -> DataFrame:
+        if self.rows.isStreaming:
+            return rows.withColumn("_salts", F.lit(STREAM_SALTS))
+        marked = join_null_safe(rows, F.broadcast(self._hot_keys), self.on, "left")
+        return marked.fillna({"_salts": 1})
+
+    @cached_property
+    def _hot_keys(self) -> DataFrame:
+        salts = F.ceil(F.count("*") / ROWS_PER_SALT).cast("int").alias("_salts")
+        hot = self.rows.groupBy(*self.on).agg(salts).where(F.col("_salts") > 1)
+        return checkpoint(hot.orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
     *,
-    spread_by: Sequence[Column | str],
+    spread_by: Sequence[str],
     lookup_bytes: int | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
-    """Join a large, possibly skewed table or stream to a smaller table.
-
-    The lookup is measured, unless the caller knows ``lookup_bytes``, and broadcast if it fits
-    ``BROADCAST_BYTES``. Otherwise it is repeated ``SALTS`` times and each fact picks a copy by a
-    hash of ``spread_by``. The salt also keeps later steps from inheriting a partitioning on the hot
-    key, which leaves adaptive execution free to split what is still too large.
-
-    ``how`` may be any join type that keeps no unmatched lookup rows.
-    """
-
-    def join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-        if null_safe:
-            return join_null_safe(left, right, keys, how)
-        return left.join(right, list(keys), how)
-
-    if (measure_bytes(lookup) if lookup_bytes is None else lookup_bytes) <= BROADCAST_BYTES:
-        return join(facts, F.broadcast(lookup), on)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return join(salted, copies.hint("merge"), [*on, "_salt"]).drop("_salt")
+    """Join a large, possibly skewed table or stream to a smaller table; see :class:`SkewedFacts`."""
+    return SkewedFacts(facts, on, spread_by, null_safe).join(lookup, how, lookup_bytes)

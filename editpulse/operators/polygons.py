@@ -1,23 +1,46 @@
 """Point-in-polygon as an equi-join on grid cells.
 
-Each polygon is cut into the cells that it covers. A cell wholly inside needs no further test. A
-cell on the border keeps only the edges that pass through it, plus one bit that stands for all the
-edges to its east, so the test costs the same however detailed the rest of the polygon is.
+A point is inside a polygon if a ray from it to the east crosses an odd number of edges. Each
+polygon is cut into the cells that it covers. A cell keeps only the edges that pass through it, plus
+one bit that stands for all the edges to its east. So a cell far from any border needs no geometry,
+and one on the border costs the same however detailed the rest of the polygon is.
+
+Coordinates are divided by the cell size on the way in, so that cell borders are whole numbers.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from editpulse.operators.joins import lookup_join, row_bytes
+from editpulse.operators.joins import lookup_join, measure_bytes
 from editpulse.storage.scratch import checkpoint
 
-_EDGE_BYTES = 48
-_CELL_COLUMNS = ("_row", "_column", "_odd_to_east", "_edges")
+# An edge that passes this close to a cell is kept in it, which covers floating-point error.
+_MARGIN = 1e-9
+
+_CELL = ["_row", "_column"]
+
+# Edges run upwards, so the cross product is positive for a point to their west. A point on an edge
+# turns the running answer null, which no later edge can undo.
+_CONTAINING = """
+    transform(
+        filter(_pieces, piece -> coalesce(
+            aggregate(piece.edges, piece.odd, (odd, e) -> CASE
+                WHEN _y < e.y1 OR _y > e.y2 THEN odd
+                WHEN (e.x2 - e.x1) * (_y - e.y1) > (e.y2 - e.y1) * (_x - e.x1)
+                    THEN odd != (_y < e.y2)
+                WHEN (e.x2 - e.x1) * (_y - e.y1) < (e.y2 - e.y1) * (_x - e.x1)
+                    OR _x < least(e.x1, e.x2) OR _x > greatest(e.x1, e.x2) THEN odd
+            END),
+            true
+        )),
+        piece -> piece.polygon
+    )
+"""
 
 
 @dataclass(frozen=True)
@@ -34,34 +57,106 @@ class PolygonIndex:
 
     @classmethod
     def build(cls, polygons: DataFrame, cell_degrees: float = 1.0) -> PolygonIndex:
-        """Index closed ``rings``. The other columns must tell the polygons apart."""
+        """Index ``rings`` of (lon, lat). The other columns must tell the polygons apart."""
         if not math.log2(cell_degrees).is_integer():
-            raise ValueError("cell_degrees must be a power of two, so that cell borders are exact")
-        cells = _cells(polygons, cell_degrees)
-        size = Observation()
-        bytes_per_cell = row_bytes(cells) + F.size("_edges") * _EDGE_BYTES
-        stored = checkpoint(cells.observe(size, F.sum(bytes_per_cell).alias("bytes")))
-        return cls(stored, cell_degrees, size.get["bytes"] or 0)
-
-    def where(self, condition: Column) -> PolygonIndex:
-        """The index of those polygons whose attributes meet a condition."""
-        return replace(self, cells=self.cells.where(condition))
+            raise ValueError("cell_degrees must be a power of two, so that dividing by it is exact")
+        cells = checkpoint(_cells(_edges_by_cell(_edges(polygons, cell_degrees))))
+        return cls(cells, cell_degrees, measure_bytes(cells))
 
-    def join(self, points: DataFrame, how: str = "inner") -> DataFrame:
-        """Give each row the attributes of every polygon that contains its ``lon`` and ``lat``.
+    def join(self, points: DataFrame, keep_outside: bool = False) -> DataFrame:
+        """Repeat each row for every polygon that contains its ``lon`` and ``lat``.
 
-        ``how`` is ``inner``, ``left`` to keep points outside all polygons, or ``left_semi``.
+        The polygon's columns are added. With ``keep_outside``, a row in no polygon gets nulls.
         """
-        located = points.withColumns(
-            {"_point_row": self._line("lat"), "_point_column": self._line("lon")}
-        )
+        rows_of = F.inline_outer if keep_outside else F.inline
+        return self._select(points, rows_of(F.expr(_CONTAINING)))
+
+    def annotate(self, points: DataFrame, name: str) -> DataFrame:
+        """Add to each row the list of the polygons that contain it, possibly empty."""
+        return self._select(points, F.coalesce(F.expr(_CONTAINING), F.array()).alias(name))
+
+    def _select(self, points: DataFrame, matches: Column) -> DataFrame:
+        x, y = F.col("lon") / self.cell_degrees, F.col("lat") / self.cell_degrees
+        placed = points.withColumns({"_x": x, "_y": y, "_row": F.floor(y), "_column": F.floor(x)})
         joined = lookup_join(
-            located,
-            self.cells.withColumnsRenamed({"_row": "_point_row", "_column": "_point_column"}),
-            ["_point_row", "_point_column"],
-            how,
+            placed.withColumns({name: F.col(name).cast("int") for name in _CELL}),
+            self.cells,
+            _CELL,
+            "left",
             spread_by=["lon", "lat"],
             lookup_bytes=self.size_bytes,
-            condition=self._contains(),
         )
-        return joined.drop("_point_row", "_point_column", *_CELL_COLUMNS)
+        return joined.select(*points.columns, matches)
+
+
+def _edges(polygons: DataFrame, cell_degrees: float) -> DataFrame:
+    """Every edge from its lower end to its upper, so that it reads the same in either direction."""
+    attributes = F.struct(*(name for name in polygons.columns if name != "rings"))
+    rings = polygons.select(attributes.alias("polygon"), F.explode("rings").alias("ring"))
+    ends = rings.selectExpr(
+        "polygon",
+        "inline(arrays_zip(ring, concat(slice(ring, 2, size(ring)), slice(ring, 1, 1)))) AS (a, b)",
+    )
+    upward = ends.selectExpr(
+        "polygon", "if(a.lat <= b.lat, a, b) AS low", "if(a.lat <= b.lat, b, a) AS high"
+    )
+    sources = {"x1": "low.lon", "y1": "low.lat", "x2": "high.lon", "y2": "high.lat"}
+    return upward.select(
+        "polygon", *((F.col(source) / cell_degrees).alias(name) for name, source in sources.items())
+    )
+
+
+def _edges_by_cell(edges: DataFrame) -> DataFrame:
+    """Each edge once for every cell that it passes through."""
+    rows = edges.selectExpr("*", "explode(sequence(int(floor(y1)), int(floor(y2)))) AS _row")
+    clipped = rows.selectExpr(
+        "*",
+        "if(y1 >= _row, x1, x1 + (x2 - x1) * (_row - y1) / (y2 - y1)) AS enters",
+        "if(y2 <= _row + 1, x2, x1 + (x2 - x1) * (_row + 1 - y1) / (y2 - y1)) AS leaves",
+    )
+    west = F.floor(F.least("enters", "leaves") - _MARGIN).cast("int")
+    east = F.floor(F.greatest("enters", "leaves") + _MARGIN).cast("int")
+    return clipped.select("*", F.posexplode(F.sequence(west, east)).alias("step", "_column"))
+
+
+def _cells(edges: DataFrame) -> DataFrame:
+    """One row per cell, with a piece of each polygon that reaches into it.
+
+    ``odd`` says whether an odd number of edges cross the cell's lower border further east. For rays
+    higher up in the cell that changes only where the outline passes from the cell's own edges to
+    those further east, so a stub runs north from each such end and stands in for them.
+    """
+    edge_and_stubs = F.expr("""
+        array_compact(array(
+            struct(x1, y1, x2, y2),
+            if(x1 >= _column + 1 AND y1 >= _row, struct(x1, y1, x1 AS x2, _row + 1D AS y2), NULL),
+            if(x2 >= _column + 1 AND y2 < _row + 1,
+               struct(x2 AS x1, y2 AS y1, x2, _row + 1D AS y2), NULL)
+        ))
+    """)
+    # One shuffle by grid row serves both groupings and the window between them.
+    borders = (
+        edges.repartition("_row")
+        .groupBy("polygon", *_CELL)
+        .agg(
+            F.flatten(F.collect_list(edge_and_stubs)).alias("edges"),
+            F.expr("count_if(step = 0 AND y1 < _row) AS crossings"),
+        )
+    )
+    # Closed rings cross a line an even number of times, so counting from the west does as well.
+    eastwards = Window.partitionBy("_row", "polygon").orderBy("_column")
+    stretches = borders.withColumns(
+        {
+            "odd": F.sum("crossings").over(eastwards) % 2 == 1,
+            "next_border": F.lead("_column").over(eastwards),
+        }
+    )
+    covered = stretches.selectExpr(
+        "_row",
+        "polygon",
+        "odd",
+        "edges",
+        "posexplode(sequence(_column, if(odd, next_border - 1, _column))) AS (step, _column)",
+    )
+    piece = F.expr("struct(polygon, odd, if(step = 0, edges, array()) AS edges)")
+    return covered.groupBy(*_CELL).agg(F.collect_list(piece).alias("_pieces"))

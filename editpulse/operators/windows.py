@@ -42,8 +42,6 @@ def top_per_group(
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key the row that is greatest in ``order``, where null comes before any value."""
-    others = [name for name in rows.columns if name not in keys]
-    latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
-    return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*rows.columns)
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """For each key the row with the greatest ``order``; of several equal ones, any."""
+    return top_per_group(rows, keys, [F.desc(order)], 1).drop("rank")

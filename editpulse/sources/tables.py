@@ -6,6 +6,12 @@ from pyspark.sql import functions as F
 from editpulse.sources.schemas import TABLES
 from editpulse.storage.location import Location
 
+LATEST = "latest"
+
+# What every snapshot is made from.
+RAW_TABLES = ("changesets", "planet_history", "members")
+
+# The most input that a stream takes on in one micro-batch.
 BATCH_BYTES = 64 * 2**30
 
 
@@ -18,13 +24,9 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
 
 
-def read_raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The changesets, element history and roster that every snapshot is made from."""
-    return (
-        read_table(spark, data_dir, "changesets"),
-        read_table(spark, data_dir, "planet_history"),
-        read_table(spark, data_dir, "members"),
-    )
+def read_raw_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The changesets, the element history and the roster."""
+    return [read_table(spark, data_dir, table) for table in RAW_TABLES]
 
 
 def require_columns(spark: SparkSession, data_dir: str, *tables: str) -> None:
@@ -36,21 +38,24 @@ def require_columns(spark: SparkSession, data_dir: str, *tables: str) -> None:
             raise ValueError(f"Table {table} lacks the columns {', '.join(missing)}")
 
 
-def read_snapshot(spark: SparkSession, data_dir: str, ds: str | None) -> DataFrame:
-    """One snapshot of ``daily_stats``, or the newest if ``ds`` is None.
+def read_snapshot(spark: SparkSession, data_dir: str, ds: str) -> DataFrame:
+    """One snapshot of ``daily_stats``, named by its date or as ``latest``.
 
     Each snapshot holds the whole history, so reading two at once would count everything twice.
     """
-    snapshots = read_table(spark, data_dir, "daily_stats")
-    return snapshots.where(F.col("ds") == (ds or _newest_ds(snapshots, data_dir)))
+    chosen = resolve_ds(spark, data_dir, ds)
+    return read_table(spark, data_dir, "daily_stats").where(F.col("ds") == chosen)
 
 
-def _newest_ds(snapshots: DataFrame, data_dir: str) -> str | None:
-    store = Location(snapshots.sparkSession, table_path(data_dir, "daily_stats"))
-    partitions = [folder for folder in store.children("ds=") if _holds_data(folder)]
-    if partitions:
-        return partitions[-1].name.removeprefix("ds=")
-    return snapshots.agg(F.max("ds")).first()[0]
+def resolve_ds(spark: SparkSession, data_dir: str, ds: str) -> str | None:
+    """The date that ``ds`` stands for. The latest of no snapshots at all is None."""
+    if ds != LATEST:
+        return ds
+    store = Location(spark, table_path(data_dir, "daily_stats"))
+    for folder in reversed(store.children("ds=")):
+        if _holds_data(folder):
+            return folder.name.removeprefix("ds=")
+    return read_table(spark, data_dir, "daily_stats").agg(F.max("ds")).first()[0]
 
 
 def _holds_data(folder: Location) -> bool:
@@ -65,13 +70,11 @@ def register_views(spark: SparkSession, data_dir: str) -> list[str]:
     return present
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: str, batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table as a stream of its files. A micro-batch takes one file, or as many as fit."""
     path = table_path(data_dir, table)
     if not Location(spark, path).is_folder():
         # The file source takes a folder or a pattern, but not the name of a single file.
         path = table_path(data_dir, f"{{{table}}}")
     reader = spark.readStream.schema(TABLES[table])
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)

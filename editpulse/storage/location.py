@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -33,109 +34,96 @@ class Location:
 
     @property
     def parent(self) -> Location:
-        return Location(self.spark, self.absolute().uri.rsplit("/", 1)[0])
+        return Location(self.spark, self._qualified.getParent().toString())
 
     def absolute(self) -> Location:
         """The same location with its scheme and full path."""
-        filesystem, path = self._resolve()
-        return Location(self.spark, filesystem.makeQualified(path).toString())
+        return Location(self.spark, self._qualified.toString())
 
     def exists(self) -> bool:
-        filesystem, path = self._resolve()
-        return filesystem.exists(path)
+        return self._filesystem.exists(self._path)
 
     def is_folder(self) -> bool:
-        filesystem, path = self._resolve()
-        return filesystem.isDirectory(path)
+        return self._filesystem.isDirectory(self._path)
 
     def is_complete(self) -> bool:
-        """Whether a Spark write to this folder ran to its end."""
+        """Whether a write to this folder ran to its end."""
         return (self / "_SUCCESS").exists()
 
+    def mark_complete(self) -> None:
+        """Leave the marker of a finished write, unless Spark's committer has done so."""
+        if not self.is_complete():
+            (self / "_SUCCESS").write_text("")
+
     def size(self) -> int:
-        filesystem, path = self._resolve()
-        return filesystem.getFileStatus(path).getLen()
+        """The bytes in a file, or in all the files under a folder."""
+        return self._filesystem.getContentSummary(self._path).getLength()
 
     def children(self, prefix: str = "") -> list[Location]:
-        """The entries whose names start with ``prefix``, by name; none if the folder is missing."""
-        filesystem, path = self._resolve()
-        if not filesystem.exists(path):
+        """The entries whose names start with ``prefix``, by name; none unless this is a folder."""
+        if not self.is_folder():
             return []
-        names = sorted(status.getPath().getName() for status in filesystem.listStatus(path))
+        names = sorted(entry.getPath().getName() for entry in self._filesystem.listStatus(self._path))
         return [self / name for name in names if name.startswith(prefix)]
 
     def make_folder(self) -> None:
-        filesystem, path = self._resolve()
-        filesystem.mkdirs(path)
-
-    def read_text(self) -> str:
-        filesystem, path = self._resolve()
-        stream = filesystem.open(path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        self._filesystem.mkdirs(self._path)
 
     def write_text(self, text: str) -> None:
-        filesystem, path = self._resolve()
-        stream = filesystem.create(path, False)
-        try:
+        """Create a small file; an existing one is an error."""
+        with closing(self._filesystem.create(self._path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
-    def join_from(self, pieces: Sequence[Location]) -> None:
-        """Create this file from pieces in the same folder, which may be used up.
+    def join_from(self, pieces: Sequence[Location], skip: int = 0) -> None:
+        """Create this file from pieces in the same folder, less the first ``skip`` bytes of each.
 
-        HDFS only relinks the blocks. Other stores have the bytes streamed in constant memory.
+        The pieces may be used up: HDFS only relinks their blocks. On other stores the bytes are
+        streamed in constant memory.
         """
-        filesystem, path = self._resolve()
-        sources = [piece._resolve()[1] for piece in pieces if piece.size()]
-        if sources and filesystem.hasPathCapability(path, _CONCAT_CAPABILITY):
-            filesystem.create(path, False).close()
-            filesystem.concat(path, self._array("Path", sources))
+        filesystem = self._filesystem
+        sources = [piece._path for piece in pieces if piece.size()]
+        if sources and not skip and filesystem.hasPathCapability(self._path, _CONCAT_CAPABILITY):
+            self.write_text("")
+            filesystem.concat(self._path, self._java_array("Path", sources))
             return
-        target = filesystem.create(path, False)
-        try:
+        with closing(filesystem.create(self._path, False)) as target:
             for source in sources:
-                stream = filesystem.open(source)
-                try:
+                with closing(filesystem.open(source)) as stream:
+                    stream.seek(skip)
                     stream.transferTo(target)
-                finally:
-                    stream.close()
-        finally:
-            target.close()
 
-    def move_to(self, target: Location, replace: bool = False) -> None:
-        """Rename within one file system. An existing target is an error unless ``replace``."""
+    def move_to(self, target: Location) -> None:
+        """Rename within one file system. A file takes the place of an older one in one step."""
         target.parent.make_folder()
-        source = self.absolute()._resolve()[1]
-        context = self._java("FileContext").getFileContext(source.toUri(), self._configuration())
-        option = self._java("Options$Rename").valueOf("OVERWRITE" if replace else "NONE")
-        context.rename(
-            source, target.absolute()._resolve()[1], self._array("Options$Rename", [option])
-        )
-
-    def _configuration(self):
+        context = self._java("FileContext").getFileContext(self._qualified.toUri(), self._settings)
+        overwrite = self._java_array("Options$Rename", [self._java("Options$Rename").OVERWRITE])
+        context.rename(self._qualified, target._qualified, overwrite)
+
+    @cached_property
+    def _settings(self):
         return self.spark.sparkContext._jsc.hadoopConfiguration()
 
+    @cached_property
+    def _path(self):
+        return self._java("Path")(self.uri)
+
+    @cached_property
+    def _qualified(self):
+        return self._filesystem.makeQualified(self._path)
+
+    @cached_property
+    def _filesystem(self):
+        return self._path.getFileSystem(self._settings)
+
     def _java(self, name: str):
         return getattr(self.spark.sparkContext._jvm, f"org.apache.hadoop.fs.{name}")
 
-    def _array(self, type_name: str, items: Sequence):
+    def _java_array(self, type_name: str, items: Sequence):
         array = self.spark.sparkContext._gateway.new_array(self._java(type_name), len(items))
         for index, item in enumerate(items):
             array[index] = item
         return array
 
-    def _resolve(self):
-        path = self._java("Path")(self.uri)
-        filesystem = path.getFileSystem(self._configuration())
-        if filesystem.getUri().getScheme() == "file":
-            # The raw view leaves no checksum files beside what is published.
-            filesystem = filesystem.getRawFileSystem()
-        return filesystem, path
-
 
 class PrivateFolder(Location):
     """A folder with a new, unique name. Everything in it comes from this run, so it may go."""
@@ -144,23 +132,17 @@ class PrivateFolder(Location):
         super().__init__(parent.spark, parent / f"{label}-{uuid.uuid4().hex[:16]}")
 
     def remove(self) -> None:
-        self._delete(self)
+        self._filesystem.delete(self._path, True)
 
     def remove_child(self, child: Location) -> None:
         """Remove one of the entries that :meth:`children` lists."""
         if child.uri not in {entry.uri for entry in self.children()}:
             raise ValueError(f"{child} is not an entry of {self}")
-        self._delete(child)
+        self._filesystem.delete(child._path, True)
 
     def remove_on_exit(self) -> None:
         """Have the folder, which must exist by now, removed when the application ends."""
-        path = self._java("Path")(self.uri)
-        path.getFileSystem(self._configuration()).deleteOnExit(path)
-
-    @staticmethod
-    def _delete(location: Location) -> None:
-        filesystem, path = location._resolve()
-        filesystem.delete(path, True)
+        self._filesystem.deleteOnExit(self._path)
 
 
 @contextmanager

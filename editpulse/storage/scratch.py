@@ -26,9 +26,9 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, folder)
 
 
-def output_folder(spark: SparkSession, output: str | None, label: str) -> Location:
+def output_folder(spark: SparkSession, output: str | None) -> Location:
     """The folder that the caller asked for, or else a new one in the shared folder."""
-    return Location(spark, output) if output else PrivateFolder(shared_folder(spark), label)
+    return Location(spark, output) if output else PrivateFolder(shared_folder(spark), "output")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
