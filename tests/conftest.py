@@ -5,6 +5,8 @@ import pytest
 
 from editpulse.operators import joins
 from editpulse.session import build_session
+from tests import awkward
+from tests.tables import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +27,16 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
