@@ -30,7 +30,8 @@ def segment(edits: DataFrame, count: int) -> DataFrame:
     if mappers.isEmpty():
         return mappers.withColumn("segment", F.lit(1))
     vectors = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(mappers)
-    model = KMeans(k=count, seed=1, tol=0.005).fit(vectors)
+    # The default solver fails if there are fewer distinct profiles than segments.
+    model = KMeans(k=count, seed=1, tol=0.005, solver="row").fit(vectors)
 
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = [sorted(centres, reverse=True).index(centre) + 1 for centre in centres]

@@ -2,8 +2,9 @@
 
 import itertools
 import struct
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
+from statistics import fmean
 
 
 def _side(a, b, c) -> Fraction:
@@ -58,6 +59,40 @@ def touching(tile) -> list[tuple[int, int]]:
     return [(tile[0] + dx, tile[1] + dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
 
+def mean_point(points) -> tuple[float, ...]:
+    return tuple(map(fmean, zip(*points)))
+
+
+def squared_distance(one, other) -> float:
+    return sum((a - b) ** 2 for a, b in zip(one, other))
+
+
+def k_means(points, centres, iterations: int) -> tuple[list, list[int]]:
+    """The final centres, and for each point the index of the one it was last assigned to."""
+    for _ in range(iterations):
+        distances = [[squared_distance(point, centre) for centre in centres] for point in points]
+        nearest = [row.index(min(row)) for row in distances]
+        centres = [
+            mean_point([point for point, at in zip(points, nearest) if at == index]) or centre
+            for index, centre in enumerate(centres)
+        ]
+    return centres, nearest
+
+
+def page_rank(nodes, weights: dict[tuple, int], iterations: int) -> dict:
+    outgoing = Counter()
+    for (source, _), weight in weights.items():
+        outgoing[source] += weight
+    scores = dict.fromkeys(nodes, 1 / len(nodes))
+    for _ in range(iterations):
+        stranded = sum(score for node, score in scores.items() if node not in outgoing)
+        received = dict.fromkeys(nodes, stranded / len(nodes))
+        for (source, target), weight in weights.items():
+            received[target] += scores[source] * weight / outgoing[source]
+        scores = {node: 0.15 / len(nodes) + 0.85 * share for node, share in received.items()}
+    return scores
+
+
 def grouped(rows, *keys) -> dict[tuple, list[dict]]:
     groups = defaultdict(list)
     for row in rows:

@@ -37,6 +37,15 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request, samples, awkward_dir) -> str:
+    """The sample tables as they are, and the awkward ones as if they were large."""
+    if request.param == "sample":
+        return str(samples / "sf0.01")
+    request.getfixturevalue("as_if_large")
+    return awkward_dir
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
