@@ -1,3 +1,10 @@
 """Analytics on the map edits of a member community, written for Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python helpers that run inside tasks travel with them, so executors need no installation.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,44 +10,59 @@ from pyspark.sql import DataFrame, SparkSession
 
 from editpulse import jobs, streaming
 from editpulse.session import build_session
-from editpulse.sources.tables import register_views
+from editpulse.sources.boundaries import read_boundaries
+from editpulse.sources.tables import read_table, register_views, table_path
+
+Job = Callable[..., DataFrame]
+
+JOBS: dict[str, Job] = {
+    name: getattr(group, name) for group in (jobs, streaming) for name in group.__all__
+}
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
-    """Run a Spark SQL query in which the tables of the data folder are views."""
+def sql(spark: SparkSession, data_dir: str, query: str, views: tuple[str, ...] = ()) -> DataFrame:
+    """Run Spark SQL on the tables of the data folder, and on the jobs named as ``views``."""
     register_views(spark, data_dir)
+    for name in views:
+        JOBS[name](spark, data_dir).createOrReplaceTempView(name)
     return spark.sql(query)
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
-    found = {name: getattr(group, name) for group in (jobs, streaming) for name in group.__all__}
-    return found | {"sql": sql}
+def import_countries(spark: SparkSession, data_dir: str, geojson: str) -> DataFrame:
+    """Create the data folder's ``countries`` table from an admin-0 layer in GeoJSON."""
+    read_boundaries(spark, geojson).write.parquet(table_path(data_dir, "countries"))
+    return read_table(spark, data_dir, "countries").drop("rings")
+
+
+COMMANDS: dict[str, Job] = JOBS | {"sql": sql, "import_countries": import_countries}
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    """An option for a parameter of the type ``T``, ``T | None`` or ``tuple[T, ...]``."""
     kind = next(iter(typing.get_args(parameter.annotation)), parameter.annotation)
     settings = {"action": "store_true"} if kind is bool else {"type": _PARSERS.get(kind, kind)}
     if typing.get_origin(parameter.annotation) is tuple:
         settings["nargs"] = "+"
     if parameter.default is parameter.empty:
         settings["required"] = True
-    elif parameter.default:
-        settings |= {"default": parameter.default, "help": f"default: {parameter.default}"}
+    else:
+        settings["default"] = parameter.default
+        settings["help"] = f"default: {parameter.default}" if parameter.default else None
     parser.add_argument("--" + parameter.name.replace("_", "-"), **settings)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="editpulse", description="Analytics on members' map edits.")
+    parser = argparse.ArgumentParser("editpulse", description="Analytics on members' map edits.")
     subcommands = parser.add_subparsers(title="jobs", dest="job", metavar="JOB", required=True)
-    for name, job in commands().items():
+    for name, job in COMMANDS.items():
         about = inspect.getdoc(job).replace("``", "")
         command = subcommands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
-        command.add_argument("--save", metavar="PATH", help="store the result as a new Parquet table")
+        command.add_argument("--save", metavar="PATH", help="store the result as new Parquet files")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     return parser
 
@@ -56,7 +71,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
     spark = build_session()
-    result = commands()[job](spark, **options)
+    result = COMMANDS[job](spark, **options)
     if save:
         result.write.parquet(save)
         result = spark.read.parquet(save)

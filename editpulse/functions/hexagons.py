@@ -1,4 +1,4 @@
-"""H3 hexagon ids for points.
+"""H3 hexagon ids for points, in plain column arithmetic.
 
 H3 lays a hexagonal lattice on each face of an icosahedron. A point is projected onto the nearest
 face and snapped to the lattice; climbing to ever coarser lattices, each with a seventh of the
@@ -8,18 +8,15 @@ to the orientation of the face that the base cell belongs to.
 A lattice point (i, j) is i steps along the face's first axis and j steps at 120 degrees to it.
 """
 
-import sys
+import json
+from collections.abc import Iterable
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions.icosahedron import base_cell_table, faces
-
-# Send this module's functions along with the tasks, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from editpulse.functions.sphere import unit_vector
+from editpulse.functions.steps import with_steps
 
 MAX_RESOLUTION = 15
 
@@ -33,45 +30,93 @@ _BASE_CELL_SHIFT = 45
 _DIGIT_BITS = 3
 
 
-def _snap(lon: np.ndarray, lat: np.ndarray, frames: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The nearest face, and the nearest point of its lattice."""
-    points = np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
-    face = np.einsum("nk,fk->nf", points, frames[:, 0]).argmax(axis=1)
-    depth, a, b = np.einsum("nvk,nk->vn", frames[face], points)
-    # Three families of parallel lines cut the plane into triangles, six to a hexagon.
-    u, v, w = np.floor(np.array([2 * a - b, a + b, 2 * b - a]) / depth).astype(np.int64)
-    return face, (u + v + 2) // 3, (v + w + 2) // 3
-
-
-def _pack(face, i, j, resolution: int, base_cells: np.ndarray) -> np.ndarray:
-    digits, leading = {}, np.zeros_like(i)
-    for level in range(resolution, 0, -1):
-        p, q = _PARENT_AXIS[level % 2]
-        up_i, up_j = (i * (p - q) + j * q + 3) // 7, (j * p - i * q + 3) // 7
-        step_i, step_j = i - (up_i * p - up_j * q), j - (up_i * q + up_j * (p - q))
-        digits[level] = (4 * step_i + 2 * step_j) % 7
-        leading = np.where(digits[level], digits[level], leading)
-        i, j = up_i, up_j
-
-    base, turn = (base_cells[face, i + 2, j + 2, entry] for entry in (0, leading + 1))
-    unused_digits = (1 << _DIGIT_BITS * (MAX_RESOLUTION - resolution)) - 1
-    ids = _CELL_MODE | resolution << _RESOLUTION_SHIFT | base << _BASE_CELL_SHIFT | unused_digits
-    for level, digit in digits.items():
-        ids |= digit * turn % 7 << _BASE_CELL_SHIFT - _DIGIT_BITS * level
-    return ids
-
-
-def hexagon_id(lon: Column, lat: Column, resolution: int = 8) -> Column:
-    """The id of the hexagon that holds a point, in its usual hexadecimal form; null without one."""
+def with_hexagon(points: DataFrame, resolution: int) -> DataFrame:
+    """Add as ``h3`` the hexadecimal id of the hexagon at ``lon`` and ``lat``; null without them."""
     if not 0 <= resolution <= MAX_RESOLUTION:
         raise ValueError(f"resolution must be from 0 to {MAX_RESOLUTION}, not {resolution}")
-    frames = np.array([face.lattice_frame(resolution) for face in faces()])
-    base_cells = base_cell_table()
-
-    @F.arrow_udf("bigint")
-    def hexagon(lon: pa.Array, lat: pa.Array) -> pa.Array:
-        angles = np.radians([degrees.to_numpy(zero_copy_only=False) for degrees in (lon, lat)])
-        ids = _pack(*_snap(*np.nan_to_num(angles), frames), resolution, base_cells)
-        return pa.array(ids, mask=np.isnan(angles).any(axis=0))
-
-    return F.translate(F.hex(hexagon(lon, lat)), "ABCDEF", "abcdef")
+    rows = _snap(_nearest_face(points), resolution)
+    for level in range(resolution, 0, -1):
+        rows = _climb(rows, level)
+    return _pack(rows, resolution).select(*points.columns, "h3")
+
+
+def _nearest_face(points: DataFrame) -> DataFrame:
+    """Add the point's place ``_x``, ``_y``, ``_z`` on the unit sphere, and its ``_face``."""
+    # Without nulls to test for, the code for twenty faces is short enough for the JVM to compile.
+    place = map(F.zeroifnull, unit_vector(F.zeroifnull("lon"), F.zeroifnull("lat")))
+    depths = ", ".join(_dot(f"{part}D" for part in face.centre) for face in faces())
+    return with_steps(
+        points.withColumns(dict(zip(("_x", "_y", "_z"), place))),
+        {"_depths": f"array({depths})"},
+        {"_face": "int(array_position(_depths, array_max(_depths))) - 1"},
+    )
+
+
+def _snap(rows: DataFrame, resolution: int) -> DataFrame:
+    """Add the nearest point ``_i``, ``_j`` of the face's lattice, as yet without any digits."""
+    frames = [face.lattice_frame(resolution).tolist() for face in faces()]
+    depth, a, b = (_dot(f"_frame[{vector}][{part}]" for part in range(3)) for vector in range(3))
+    return with_steps(
+        rows,
+        {"_frame": _constant(frames, "array<array<array<double>>>") + "[_face]"},
+        {"_a": f"{a} / {depth}", "_b": f"{b} / {depth}"},
+        # Three families of parallel lines cut the plane into triangles, six to a hexagon.
+        {
+            "_i": "floor((floor(2 * _a - _b) + floor(_a + _b) + 2) / 3)",
+            "_j": "floor((floor(2 * _b - _a) + floor(_a + _b) + 2) / 3)",
+            "_digits": "0L",
+            "_leading": "0L",
+        },
+    )
+
+
+def _climb(rows: DataFrame, level: int) -> DataFrame:
+    """Move to the parent lattice, noting the step as a digit. ``_leading`` skips zero digits."""
+    p, q = _PARENT_AXIS[level % 2]
+    step_i, step_j = f"_i - _up_i * {p} + _up_j * {q}", f"_j - _up_i * {q} - _up_j * {p - q}"
+    return with_steps(
+        rows,
+        {
+            "_up_i": f"floor((_i * {p - q} + _j * {q} + 3) / 7)",
+            "_up_j": f"floor((_j * {p} - _i * {q} + 3) / 7)",
+        },
+        {"_digit": f"pmod(4 * ({step_i}) + 2 * ({step_j}), 7)"},
+        {
+            "_i": "_up_i",
+            "_j": "_up_j",
+            "_digits": f"_digits | shiftleft(_digit, {_digit_shift(level)})",
+            "_leading": "if(_digit > 0, _digit, _leading)",
+        },
+    )
+
+
+def _pack(rows: DataFrame, resolution: int) -> DataFrame:
+    """Look up the base cell, turn the digits to its orientation and put the bits together."""
+    cells = _constant(base_cell_table(), "array<array<array<array<bigint>>>>")
+    unused_digits = (1 << _digit_shift(resolution)) - 1
+    fields = [
+        f"{_CELL_MODE | resolution << _RESOLUTION_SHIFT | unused_digits}L",
+        f"shiftleft(_base[0], {_BASE_CELL_SHIFT})",
+    ]
+    for shift in map(_digit_shift, range(1, resolution + 1)):
+        fields.append(f"shiftleft((shiftright(_digits, {shift}) & 7) * _turn % 7, {shift})")
+    return with_steps(
+        rows,
+        {"_base": f"{cells}[_face][int(_i) + 2][int(_j) + 2]"},
+        {"_turn": "_base[int(_leading) + 1]"},
+        {"h3": f"if(lon + lat IS NULL, NULL, lower(hex({' | '.join(fields)})))"},
+    )
+
+
+def _digit_shift(level: int) -> int:
+    return _BASE_CELL_SHIFT - _DIGIT_BITS * level
+
+
+def _dot(vector: Iterable[str]) -> str:
+    """The product of a vector with the point's place on the unit sphere."""
+    return "({} * _x + {} * _y + {} * _z)".format(*vector)
+
+
+def _constant(values: list, data_type: str) -> str:
+    """A nested list as one literal, which is much quicker to plan than a literal per number."""
+    return f"from_json('{json.dumps(values)}', '{data_type}')"

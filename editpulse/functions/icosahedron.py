@@ -119,7 +119,7 @@ def _pentagon_turns(face: Face, owner: Face, vertex: np.ndarray) -> list[int]:
 
 
 @cache
-def base_cell_table() -> np.ndarray:
+def base_cell_table() -> list:
     """By face, i + 2 and j + 2: a base cell's number, then a factor for each leading digit.
 
     The factor turns digits from the face's orientation to that of the cell's owner. Lattice points
@@ -138,4 +138,4 @@ def base_cell_table() -> np.ndarray:
         return [number, *_hexagon_turns(face, owner)]
 
     offsets = [[i + j * _SIXTH**2 for j in range(-2, 3)] for i in range(-2, 3)]
-    return np.array([[[entry(face, at) for at in row] for row in offsets] for face in faces()])
+    return [[[entry(face, at) for at in row] for row in offsets] for face in faces()]

@@ -10,7 +10,7 @@ def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
 
 
 def total(value: Column | str) -> Column:
-    """The sum of an integer column; 0 rather than null if there is nothing to add."""
+    """The sum of a column; 0 rather than null if there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
 
 

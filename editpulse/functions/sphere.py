@@ -6,6 +6,12 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_M = 6_371_010.0
 
 
+def unit_vector(lon: Column, lat: Column) -> tuple[Column, Column, Column]:
+    """A point's x, y and z on a sphere of radius 1, with z towards the north pole."""
+    turn, phi = F.radians(lon), F.radians(lat)
+    return F.cos(phi) * F.cos(turn), F.cos(phi) * F.sin(turn), F.sin(phi)
+
+
 def distance_km(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
     """The great-circle distance, in the arctangent form that is accurate at any range."""
     phi1, phi2, turn = F.radians(lat1), F.radians(lat2), F.radians(lon2 - lon1)

@@ -5,16 +5,13 @@ double, but putting the IEEE 754 fields together with integer arithmetic is exac
 """
 
 import struct
-import sys
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Send this module's functions along with the tasks, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from editpulse.functions.steps import with_steps
 
 # A geometry starts with the little-endian flag and its type code; a polygon adds its ring count.
 _POINT_HEADER = struct.pack("<BI", 1, 1)
@@ -29,6 +26,7 @@ _LEADING_ONE = 2**52
 
 
 def _reversed_bits(point: str, start: int) -> str:
+    """Eight bytes of a point as a 64-bit integer, with their hex digits in reverse order."""
     return f"""
         CASE WHEN length({point}) != {len(_POINT_HEADER) + _PAIR_BYTES}
                 OR substring({point}, 1, {len(_POINT_HEADER)}) != X'{_POINT_HEADER.hex()}'
@@ -52,13 +50,12 @@ def _as_double(bits: str) -> str:
 
 def with_point(rows: DataFrame, column: str) -> DataFrame:
     """Add the ``lon`` and ``lat`` of a WKB point. Null stays null; other shapes fail the query."""
-    rows = rows.withColumns(
-        {name: F.expr(_reversed_bits(column, start)) for name, start in _COORDINATE_STARTS.items()}
+    return with_steps(
+        rows,
+        {name: _reversed_bits(column, start) for name, start in _COORDINATE_STARTS.items()},
+        {name: _swap_nibbles(name) for name in _COORDINATE_STARTS},
+        {name: _as_double(name) for name in _COORDINATE_STARTS},
     )
-    # Each step is a projection of its own, so that its input is computed once.
-    for step in (_swap_nibbles, _as_double):
-        rows = rows.withColumns({name: F.expr(step(name)) for name in _COORDINATE_STARTS})
-    return rows
 
 
 def _shape(pairs: bytes) -> bytes | None:

@@ -13,6 +13,11 @@ from editpulse.jobs.changesets import (
     member_changesets,
     tile_day_hulls,
 )
+from editpulse.jobs.community import (
+    campus_surroundings,
+    chapter_engagement,
+    member_share_by_country,
+)
 from editpulse.jobs.dashboard import (
     bbox_daily,
     daily_activity,
@@ -31,6 +36,7 @@ from editpulse.jobs.geography import (
     chapters_in_top_country,
     edit_hotspot_centres,
     edits_with_country,
+    hexagon_activity,
     local_editing_by_chapter,
     mapathon_days,
     mapped_area_components,
@@ -51,6 +57,7 @@ from editpulse.jobs.impact import (
     impact_report_export,
     monthly_gender,
     monthly_gender_wide,
+    period_report,
     slice_summary,
     top_chapters,
     top_countries_by_new_features,
@@ -79,6 +86,7 @@ from editpulse.jobs.snapshots import (
     snapshot_first_load,
     snapshot_inventory,
     snapshot_publish,
+    snapshot_quality_checks,
     snapshot_smoke_check,
 )
 from editpulse.jobs.trends import (
@@ -101,8 +109,10 @@ __all__ = [
     "approx_mappers_by_tile",
     "approx_trailing_mappers",
     "bbox_daily",
+    "campus_surroundings",
     "changeset_filter_audit",
     "changeset_totals",
+    "chapter_engagement",
     "chapter_footprints",
     "chapter_overlap_pairs",
     "chapters_in_top_country",
@@ -126,6 +136,7 @@ __all__ = [
     "hashtag_campaign_summary",
     "hashtag_counts",
     "hex_cell_index",
+    "hexagon_activity",
     "impact_report_export",
     "local_editing_by_chapter",
     "map_tile_build",
@@ -136,6 +147,7 @@ __all__ = [
     "mapper_tile_days",
     "median_distance_by_continent",
     "member_changesets",
+    "member_share_by_country",
     "monthly_activity",
     "monthly_gender",
     "monthly_gender_wide",
@@ -145,6 +157,7 @@ __all__ = [
     "nodes_per_country",
     "numbers_page_export",
     "overall_counts",
+    "period_report",
     "point_daily",
     "rollup_incremental_merge",
     "roster_upsert",
@@ -156,6 +169,7 @@ __all__ = [
     "snapshot_first_load",
     "snapshot_inventory",
     "snapshot_publish",
+    "snapshot_quality_checks",
     "snapshot_smoke_check",
     "tile_daily",
     "tile_day_hulls",

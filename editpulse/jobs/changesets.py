@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from editpulse.jobs.inputs import build_rollup
 from editpulse.plans import changesets, rollup
-from editpulse.sources.tables import read_raw_tables, read_table
+from editpulse.sources.tables import read_raw_tables, read_tables
 
 
 def member_changesets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members' changesets with their day, hashtags, editor, centre, tile, diameter and area."""
-    return changesets.member_changesets(
-        read_table(spark, data_dir, "changesets"), read_table(spark, data_dir, "members")
-    )
+    return changesets.member_changesets(*read_tables(spark, data_dir, "changesets", "members"))
 
 
 def changeset_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,12 +28,13 @@ def enriched_changesets(
 
 def mapper_tile_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rollup without the roster, in which a member of several chapters counts only once."""
-    return rollup.mapper_tile_days(changesets.enriched_changesets(*read_raw_tables(spark, data_dir)))
+    enriched = changesets.enriched_changesets(*read_raw_tables(spark, data_dir))
+    return rollup.mapper_tile_days(enriched).drop("centroid")
 
 
 def daily_rollup(spark: SparkSession, data_dir: str, view: str = "daily_rollup") -> DataFrame:
     """Each member's work per tile and day, with roster and distance to campus; also a view."""
-    rows = build_rollup(spark, data_dir)
+    rows = build_rollup(spark, data_dir).drop("centroid")
     rows.createOrReplaceTempView(view)
     return rows
 

@@ -70,6 +70,13 @@ def tile_pyramid(spark: SparkSession, data_dir: str, ds: str = SNAPSHOT) -> Data
     return areas.pyramid(read_edits(spark, data_dir, ds))
 
 
+def hexagon_activity(
+    spark: SparkSession, data_dir: str, ds: str = SNAPSHOT, resolution: int = 5
+) -> DataFrame:
+    """Heat-map totals per H3 hexagon. Unlike tiles, hexagons do not shrink towards the poles."""
+    return areas.hexagons(read_edits(spark, data_dir, ds), resolution)
+
+
 def mapped_area_components(spark: SparkSession, data_dir: str, ds: str = SNAPSHOT) -> DataFrame:
     """The contiguous areas that touching edited tiles form, with the work done in each."""
     return areas.mapped_areas(read_edits(spark, data_dir, ds))

@@ -2,27 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from editpulse.jobs.inputs import read_countries
 from editpulse.plans import history
-from editpulse.sources.tables import read_table
+from editpulse.sources.tables import read_table, read_tables
 
 
 def nodes_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node version, attributed by its own position to countries, per year."""
-    versions = read_table(spark, data_dir, "planet_history")
-    return history.nodes_per_country(versions, read_countries(spark, data_dir))
+    return history.nodes_per_country(*read_tables(spark, data_dir, "planet_history", "countries"))
 
 
 def feature_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often members' buildings, highways and amenities are changed by others or deleted."""
-    versions = read_table(spark, data_dir, "planet_history")
-    return history.feature_survival(versions, read_table(spark, data_dir, "members"))
+    return history.feature_survival(*read_tables(spark, data_dir, "planet_history", "members"))
 
 
 def mapper_influence_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
     """Score all accounts by how much others build on their work; the scores add up to 1."""
-    versions = read_table(spark, data_dir, "planet_history")
-    return history.influence(versions, read_table(spark, data_dir, "members"), iterations)
+    return history.influence(*read_tables(spark, data_dir, "planet_history", "members"), iterations)
 
 
 def approx_frequent_tags(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:

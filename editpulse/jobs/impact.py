@@ -11,12 +11,12 @@ from editpulse.functions.numbers import total
 from editpulse.jobs.inputs import read_countries, read_edits
 from editpulse.operators.frames import stack
 from editpulse.plans import gender, layers, periods
-from editpulse.plans.countries import yearly_totals
+from editpulse.plans.countries import mapper_months, yearly_totals
 from editpulse.plans.edits import in_countries
 from editpulse.session import run_together
 from editpulse.sinks.files import Export, write_csv
 from editpulse.storage.location import Location
-from editpulse.storage.scratch import output_folder
+from editpulse.storage.scratch import materialize, output_folder
 
 
 def _read_placed_edits(spark: SparkSession, data_dir: str, ds: str) -> DataFrame:
@@ -77,7 +77,8 @@ def impact_report_export(
     output: str | None = None,
 ) -> DataFrame:
     """Write the two gender tables and the country table, and total each file as read back."""
-    placed, folder = _read_placed_edits(spark, data_dir, ds), output_folder(spark, output)
+    placed = materialize(mapper_months(_read_placed_edits(spark, data_dir, ds)))
+    folder = output_folder(spark, output)
     exports = run_together(
         spark,
         partial(_export_monthly_gender, placed, folder),
@@ -106,6 +107,18 @@ def slice_summary(
     return periods.summary(read_edits(spark, data_dir, ds), start, end)
 
 
+def period_report(
+    spark: SparkSession,
+    data_dir: str,
+    ds: str = defaults.SNAPSHOT,
+    min_days: int = defaults.ACTIVE_DAYS,
+    start: date = defaults.PERIOD_START,
+    end: date = defaults.PERIOD_END,
+) -> DataFrame:
+    """A period's headline figures as lines of text, ready to paste into a programme report."""
+    return periods.report_lines(read_edits(spark, data_dir, ds), min_days, start, end)
+
+
 def top_chapters(
     spark: SparkSession,
     data_dir: str,

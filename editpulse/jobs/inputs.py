@@ -27,7 +27,4 @@ def build_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_day(spark: SparkSession, data_dir: str, ds: str, today: date | None) -> date:
     """The day that a report is made for: ``today`` if given, or else that of its snapshot."""
-    if today:
-        return today
-    snapshot = resolve_ds(spark, data_dir, ds)
-    return date.fromisoformat(snapshot) if snapshot else date.today()
+    return today or date.fromisoformat(resolve_ds(spark, data_dir, ds))

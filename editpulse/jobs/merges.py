@@ -30,16 +30,18 @@ def merge_changesets(
     """
     # Ids rise with time, so their range lets the scan skip most of the history.
     ids = changesets.agg(F.min("id"), F.max("id")).first()
-    enriched = enriched_changesets(changesets, history.where(F.col("changeset").between(*ids)), members)
-    parts = rollup.contributions(enriched).select("id", *rollup.GROUP, "lon", "lat", *_MERGED_MEASURES)
+    nearby = history.where(F.col("changeset").between(*ids))
+    parts = rollup.contributions(enriched_changesets(changesets, nearby, members))
+    parts = parts.select("id", *rollup.GROUP, "lon", "lat", *_MERGED_MEASURES)
 
-    ledger = KeyedTable(folder / "ledger", parts.schema, ["id"])
+    ledger = KeyedTable(folder / "ledger", parts.schema, ["id"], sort_by="edit_day")
     stored = Summary(
         folder / "rollup",
         ledger,
         ["edit_day", "uid", "quadkey"],
         lambda rows: rollup.centred_totals(rows, _MERGED_MEASURES),
     )
+    # An earlier run may have stopped between the ledger and the rollup.
     stored.refresh()
     ledger.upsert(parts)
     stored.refresh()

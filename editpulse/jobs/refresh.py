@@ -10,7 +10,6 @@ from editpulse.jobs.numbers_page import numbers_page_steps
 from editpulse.jobs.snapshots import next_ds, open_store
 from editpulse.operators.frames import stack
 from editpulse.plans.edits import edits
-from editpulse.plans.rollup import as_snapshot
 from editpulse.session import run_together
 from editpulse.sources.tables import RAW_TABLES, require_columns
 from editpulse.storage.location import Location, staging_folder
@@ -41,7 +40,7 @@ def full_refresh(
     folder = output_folder(spark, output)
     store = open_store(folder, table)
     if not store.is_published(ds):
-        store.publish(as_snapshot(build_rollup(spark, data_dir)), ds)
+        store.publish(build_rollup(spark, data_dir), ds)
     store.register()
 
     rows, today = edits(store.read(ds)), report_day(spark, data_dir, ds, None)

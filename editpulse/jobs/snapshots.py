@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse import defaults
+from editpulse.functions.hexagons import with_hexagon
 from editpulse.jobs.inputs import build_rollup
 from editpulse.plans import snapshots, timeline
-from editpulse.plans.edits import edits
-from editpulse.plans.rollup import as_snapshot
+from editpulse.plans.edits import edits, with_position
 from editpulse.sources.tables import (
     RAW_TABLES,
     read_snapshot,
@@ -47,7 +47,7 @@ def snapshot_first_load(
     """
     require_columns(spark, data_dir, *RAW_TABLES)
     store = open_store(output_folder(spark, output), table)
-    store.create(as_snapshot(build_rollup(spark, data_dir)), ds)
+    store.create(build_rollup(spark, data_dir), ds)
     return snapshots.totals_by_year(spark.table(store.table))
 
 
@@ -63,7 +63,7 @@ def snapshot_publish(
     store = open_store(output_folder(spark, output), table)
     store.add_missing(read_table(spark, data_dir, "daily_stats"))
     if ds := next_ds(spark, data_dir):
-        store.publish(as_snapshot(build_rollup(spark, data_dir)), ds)
+        store.publish(build_rollup(spark, data_dir), ds)
     store.register()
     return snapshots.totals_by_snapshot(spark.table(store.table))
 
@@ -79,6 +79,12 @@ def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def snapshot_quality_checks(spark: SparkSession, data_dir: str, ds: str | None = None) -> DataFrame:
+    """Count the rows that are incomplete or contradict themselves, in one snapshot or in all."""
+    rows = read_snapshot(spark, data_dir, ds) if ds else read_table(spark, data_dir, "daily_stats")
+    return snapshots.fault_counts(rows)
+
+
 def snapshot_expiry(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Make a working copy of the snapshots and expire all but the newest from it.
 
@@ -130,8 +136,8 @@ def hex_cell_index(
     spark: SparkSession, data_dir: str, ds: str = defaults.SNAPSHOT, resolution: int = 8
 ) -> DataFrame:
     """Every snapshot row with the H3 hexagon of its centroid, to join with other hexagon data."""
-    indexed = snapshots.with_hexagon(read_snapshot(spark, data_dir, ds), resolution)
-    return indexed.select(*snapshots.ROW_LABELS, "lon", "lat", "h3")
+    points = with_position(read_snapshot(spark, data_dir, ds))
+    return with_hexagon(points.select(*snapshots.ROW_LABELS, "lon", "lat"), resolution)
 
 
 def snapshot_smoke_check(

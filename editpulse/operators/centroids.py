@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 Mergeable = Callable[[Column | str], Column]
 
 
+def merged(measures: Mapping[str, Mergeable]) -> list[Column]:
+    """Each column's aggregate under the column's own name."""
+    return [merge(name).alias(name) for name, merge in measures.items()]
+
+
 def group_with_centroid(
     rows: DataFrame,
     keys: Sequence[str],
     measures: Mapping[str, Mergeable],
     count_distinct: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """One row per key with its measures, and as ``lon`` and ``lat`` the mean of its distinct points.
+    """One row per key with its measures, and the mean of its distinct points as ``lon``, ``lat``.
 
     ``measures`` maps columns to ``F.sum``, ``F.min`` or ``F.max``; ``count_distinct`` maps a result
     name to the column whose distinct values it counts. No point may be null. The rows are reduced
@@ -28,7 +33,7 @@ def group_with_centroid(
         grouped = rows.groupingSets(sets, *per_point, *counted.values())
     else:
         grouped = rows.groupBy(*per_point)
-    partial = grouped.agg(*(merge(name).alias(name) for name, merge in measures.items()))
+    partial = grouped.agg(*merged(measures))
 
     is_point = F.col("lon").isNotNull()
     return partial.groupBy(*keys).agg(

@@ -5,39 +5,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from editpulse.functions.steps import with_steps
+
 Centre = tuple[float, float]
 
 
-def nearest_centre(centres: Sequence[Centre]) -> Column:
-    """The number, from 1, of the centre closest to ``lon`` and ``lat``; the lower one in a tie."""
+def _means(points: DataFrame, centres: Sequence[Centre], *measures: Column) -> DataFrame:
+    """The mean of the points closest to each ``centre``. A tie goes to the lower number."""
     squares = ", ".join(f"pow(lon - {lon!r}D, 2) + pow(lat - {lat!r}D, 2)" for lon, lat in centres)
-    return F.expr(f"int(array_position(array({squares}), array_min(array({squares}))))")
+    # Without nulls to test for, the code for all centres is short enough for the JVM to compile.
+    assigned = with_steps(
+        points.withColumns({axis: F.zeroifnull(axis) for axis in ("lon", "lat")}),
+        {"_squares": f"array({squares})"},
+        {"centre": "int(array_position(_squares, array_min(_squares)))"},
+    )
+    mean = (F.avg(axis).alias(axis) for axis in ("lon", "lat"))
+    return assigned.groupBy("centre").agg(*mean, *measures)
 
 
 def k_means(
     points: DataFrame, centres: Sequence[Centre], iterations: int, *measures: Column
 ) -> DataFrame:
-    """One row per ``centre``: where it ends up, and the measures of the points last assigned to it.
+    """Where each ``centre``, counted from 1, ends up, and the measures of its last points.
 
-    A centre without points stays where it is and has null measures. Each iteration is one scan of
-    ``points`` in which a task sends on one row per centre.
+    No point may be null. A centre without points stays where it is and has null measures. Each
+    iteration is one scan in which a task sends on a row per centre; only the centres are collected.
     """
-
-    def means(around: Sequence[Centre], *extra: Column) -> DataFrame:
-        assigned = points.groupBy(nearest_centre(around).alias("centre"))
-        return assigned.agg(F.avg("lon").alias("lon"), F.avg("lat").alias("lat"), *extra)
-
     if not centres:
-        return means([(0.0, 0.0)], *measures).limit(0)
+        return _means(points, [(0.0, 0.0)], *measures).limit(0)
     for _ in range(iterations - 1):
-        found = {row.centre: (row.lon, row.lat) for row in means(centres).collect()}
+        found = {row.centre: (row.lon, row.lat) for row in _means(points, centres).collect()}
         moved = [found.get(number, centre) for number, centre in enumerate(centres, start=1)]
         if moved == centres:
             break
         centres = moved
 
-    listed = ", ".join(f"({n}, {lon!r}D, {lat!r}D)" for n, (lon, lat) in enumerate(centres, start=1))
+    listed = ", ".join(f"({n}, {lon!r}D, {lat!r}D)" for n, (lon, lat) in enumerate(centres, 1))
     before = points.sparkSession.sql(f"VALUES {listed} AS before(centre, old_lon, old_lat)")
-    after = before.join(means(centres, *measures), "centre", "left")
+    after = before.join(_means(points, centres, *measures), "centre", "left")
     kept = {name: F.coalesce(name, f"old_{name}") for name in ("lon", "lat")}
     return after.withColumns(kept).drop("old_lon", "old_lat")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from editpulse.functions.numbers import sums, total
 from editpulse.operators.joins import SkewedFacts, lookup_join
 from editpulse.storage.scratch import checkpoint
 
@@ -27,8 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _downhill(pairs: DataFrame) -> DataFrame:
-    ordered = pairs.select(F.greatest(*pairs.columns), F.least(*pairs.columns)).toDF("node", "other")
-    return ordered.where("node != other").distinct()
+    """Each link once, from its greater ``node`` to the lesser ``other``."""
+    ordered = pairs.select(F.greatest(*pairs.columns), F.least(*pairs.columns))
+    return ordered.toDF("node", "other").where("node != other").distinct()
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -37,9 +39,9 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _progress(links: DataFrame) -> tuple[int, int]:
     """The number of nodes, and of those that are neither the centre nor a leaf of a star."""
-    nodes = _both_ways(links).groupBy("node").agg(F.min("other").alias("least"), F.count("*"))
-    unsettled = (F.col("least") < F.col("node")) & (F.col("count(1)") > 1)
-    return tuple(nodes.agg(F.count("*"), F.count_if(unsettled)).first())
+    unsettled = F.expr("min(other) < node AND count(*) > 1 AS unsettled")
+    nodes = _both_ways(links).groupBy("node").agg(unsettled)
+    return tuple(nodes.agg(F.count("*"), F.count_if("unsettled")).first())
 
 
 def _with_least_neighbour(links: DataFrame, size: int) -> DataFrame:
@@ -73,16 +75,21 @@ def page_rank(
 
     node_bytes = size * _NODE_BYTES
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    weighed = lookup_join(links, outgoing, ["source"], spread_by=["target"], lookup_bytes=node_bytes)
-    share = (F.col("weight") / F.col("outgoing") * damping).alias("share")
-    shares = SkewedFacts(checkpoint(weighed.select("source", "target", share)), ["source"], ["target"])
+    shares = lookup_join(
+        links, outgoing, ["source"], spread_by=["target"], lookup_bytes=node_bytes
+    ).selectExpr("source AS node", "target", f"{damping}D * weight / outgoing AS share")
+    graph = SkewedFacts(checkpoint(shares), ["node"], spread_by=["target"], reused=True)
 
-    received = nodes.selectExpr("node AS source", "0D AS received").limit(0)
+    received = nodes.selectExpr("node", "0D AS received").limit(0)
     score = F.lit(1 / size)
-    for _ in range(iterations):
-        sent = shares.join(received, "left", node_bytes).groupBy(F.col("target").alias("source"))
-        received = checkpoint(sent.agg(F.sum(F.col("share") * score).alias("received")))
-        along_links = received.agg(F.sum("received")).first()[0] or 0.0
-        score = F.coalesce("received", F.lit(0.0)) + (1 - along_links) / size
-    scored = nodes.join(received.withColumnRenamed("source", "node"), "node", "left")
-    return scored.select("node", score.alias("score"))
+    try:
+        for _ in range(iterations):
+            sent = graph.join(received, "left", node_bytes).select(
+                F.col("target").alias("node"), (F.col("share") * score).alias("received")
+            )
+            received = checkpoint(sent.groupBy("node").agg(*sums("received")))
+            even_share = received.agg((1 - total("received")) / size).scalar()
+            score = F.zeroifnull("received") + even_share
+    finally:
+        graph.release()
+    return nodes.join(received, "node", "left").select("node", score.alias("score"))

@@ -1,22 +1,18 @@
 """Planar convex hulls of groups of points."""
 
-import sys
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
 from editpulse.sources.schemas import POINT
 
-# Send this module's functions along with the tasks, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # A group with no more points than this in a batch is not worth thinning before the shuffle.
 _THINNING_THRESHOLD = 8
 
@@ -65,7 +61,8 @@ def _group_edges(keys: pa.RecordBatch) -> np.ndarray:
     changed = np.zeros(keys.num_rows - 1, dtype=bool)
     for column in keys.columns:
         before, after = column[:-1], column[1:]
-        differs = pc.coalesce(pc.not_equal(before, after), pc.xor(before.is_null(), after.is_null()))
+        one_is_null = pc.xor(before.is_null(), after.is_null())
+        differs = pc.coalesce(pc.not_equal(before, after), one_is_null)
         changed |= differs.to_numpy(zero_copy_only=False)
     return np.concatenate([[0], np.flatnonzero(changed) + 1, [keys.num_rows]])
 
@@ -91,13 +88,18 @@ def _mark_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _hull_of_each(groups: pa.Array) -> pa.Array:
-    hulls = [
-        points and _corners([(point["lon"], point["lat"]) for point in points])
-        for points in groups.to_pylist()
-    ]
+    flat = groups.flatten()
+    points = list(zip(flat.field("lon").to_numpy().tolist(), flat.field("lat").to_numpy().tolist()))
+    edges = accumulate(groups.value_lengths().to_numpy().tolist(), initial=0)
+    hulls = [_corners(sorted(set(points[start:end]))) for start, end in pairwise(edges)]
     return pa.array(hulls, pa.list_(pa.struct([("lon", pa.float64()), ("lat", pa.float64())])))
 
 
+def hull_of(points: Column) -> Column:
+    """The corners of the hull of a list of (lon, lat), which is neither null nor very long."""
+    return F.arrow_udf(_hull_of_each, ArrayType(POINT))(points)
+
+
 def convex_hulls(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hull of each group's distinct, non-null ``lon`` and ``lat``.
 
@@ -108,20 +110,19 @@ def convex_hulls(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     points that reach its own hull of the group, and only those are brought together.
     """
     scattered = points.select(*keys, "lon", "lat").distinct().sortWithinPartitions(*keys)
-    marked = scattered.mapInArrow(
-        _mark_candidates, StructType([*scattered.schema, StructField("_candidate", BooleanType())])
-    )
-    gathered = marked.groupBy(*keys).agg(
-        F.count("*").alias("points"),
-        F.avg("lon").alias("lon"),
-        F.avg("lat").alias("lat"),
-        F.sort_array(F.collect_list(F.when(F.col("_candidate"), F.struct("lon", "lat")))).alias(
-            "corners"
-        ),
+    flagged = StructType([*scattered.schema, StructField("_candidate", BooleanType())])
+    candidate = F.when(F.col("_candidate"), F.struct("lon", "lat"))
+    return (
+        scattered.mapInArrow(_mark_candidates, flagged)
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("points"),
+            F.avg("lon").alias("lon"),
+            F.avg("lat").alias("lat"),
+            F.collect_list(candidate).alias("corners"),
+        )
+        .withColumn("corners", hull_of(F.col("corners")))
     )
-    candidates = F.col("corners")
-    hull = F.arrow_udf(_hull_of_each, ArrayType(POINT))(F.when(F.size(candidates) > 2, candidates))
-    return gathered.withColumn("corners", F.coalesce(hull, candidates))
 
 
 def corner_rows(hulls: DataFrame, *columns: str) -> DataFrame:

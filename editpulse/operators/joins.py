@@ -1,20 +1,21 @@
-"""Joins that do not pile a hot key onto one task."""
+"""Joins that broadcast only what has been measured, and do not pile a hot key onto one task."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
-from operator import and_
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from editpulse.storage.scratch import checkpoint
 
 BROADCAST_BYTES = 64 * 2**20
 
-# A key is split into parts of about this many rows. Only so many keys, the largest, are split.
+# A hot key is split into parts of about this many rows.
 ROWS_PER_SALT = 500_000
+
+# The list of hot keys is itself broadcast, so it is bounded. Keys beyond it are joined unsplit.
 MAX_HOT_KEYS = 100_000
 
 # A stream cannot be counted in advance, so all its keys are split alike.
@@ -29,7 +30,7 @@ def _fixed_bytes(kind: DataType) -> int | None:
     if isinstance(kind, StructType):
         sizes = [_fixed_bytes(field.dataType) for field in kind]
         return None if None in sizes else sum(sizes, _WORD_BYTES)
-    return None if isinstance(kind, (StringType, BinaryType, ArrayType)) else _WORD_BYTES
+    return None if isinstance(kind, (StringType, BinaryType, ArrayType, MapType)) else _WORD_BYTES
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:
@@ -55,11 +56,25 @@ def measure_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(_value_bytes(F.struct(*rows.columns), rows.schema))).first()[0] or 0
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join in which null equals null; the keys appear once."""
-    renamed = {key: f"_right_{key}" for key in on}
-    same = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+def join_on(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    null_safe: bool = False,
+    condition: Column | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join on equal keys, which appear once in the result.
+
+    With ``null_safe`` null equals null. A ``condition`` on both sides has to hold as well.
+    """
+    renamed = {key: f"_right_{key}" for key in keys}
+    equals = "<=>" if null_safe else "="
+    matches = F.expr(" AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items()))
+    if condition is not None:
+        matches &= condition
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 @dataclass(frozen=True)
@@ -68,34 +83,49 @@ class SkewedFacts:
 
     A lookup is broadcast if it fits ``BROADCAST_BYTES``. Otherwise the facts of each hot key are
     split by a hash of ``spread_by``, and only those keys' lookup rows are repeated to meet them.
+    The hash, unlike a random number, sends a row the same way when a lost task runs again.
+
+    Facts that are ``reused``, as in a loop, are shuffled once and kept until :meth:`release`.
     """
 
     rows: DataFrame
     on: Sequence[str]
     spread_by: Sequence[str]
-    null_safe: bool = False
+    reused: bool = False
+
+    def join(
+        self, lookup: DataFrame, how: str, lookup_bytes: int | None = None, **matching
+    ) -> DataFrame:
+        """Like :func:`join_on`, whose options it takes. A lookup of unknown size is measured."""
+        if lookup_bytes is None:
+            lookup_bytes = measure_bytes(lookup)
+        if lookup_bytes <= BROADCAST_BYTES:
+            return join_on(self.rows, F.broadcast(lookup), self.on, how, **matching)
 
-    def join(self, lookup: DataFrame, how: str, lookup_bytes: int | None = None) -> DataFrame:
-        """Any join that keeps no unmatched lookup rows. A lookup of unknown size is measured."""
-        if (measure_bytes(lookup) if lookup_bytes is None else lookup_bytes) <= BROADCAST_BYTES:
-            return self._join(self.rows, F.broadcast(lookup), self.on, how)
         if how in _FILTERING_JOINS:
-            lookup = lookup.select(*self.on).distinct()
-        salt = F.pmod(F.hash(*self.spread_by), "_salts")
-        salted = self._with_salts(self.rows).withColumn("_salt", salt).drop("_salts")
+            lookup = lookup.distinct()
         every_salt = F.expr("explode(sequence(0, _salts - 1))")
-        copies = self._with_salts(lookup).withColumn("_salt", every_salt).drop("_salts")
-        return self._join(salted, copies.hint("merge"), [*self.on, "_salt"], how).drop("_salt")
+        copies = self._with_salt_counts(lookup).withColumn("_salt", every_salt).drop("_salts")
+        keys = [*self.on, "_salt"]
+        return join_on(self._salted, copies.hint("merge"), keys, how, **matching).drop("_salt")
+
+    def release(self) -> None:
+        if "_salted" in vars(self):
+            self._salted.unpersist()
 
-    def _join(self, left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-        if self.null_safe:
-            return join_null_safe(left, right, keys, how)
-        return left.join(right, list(keys), how)
+    @cached_property
+    def _salted(self) -> DataFrame:
+        salt = F.pmod(F.hash(*self.spread_by), "_salts")
+        salted = self._with_salt_counts(self.rows).withColumn("_salt", salt).drop("_salts")
+        if not self.reused:
+            return salted
+        keys = [*self.on, "_salt"]
+        return salted.repartition(*keys).sortWithinPartitions(*keys).persist()
 
-    def _with_salts(self, rows: DataFrame) -> DataFrame:
+    def _with_salt_counts(self, rows: DataFrame) -> DataFrame:
         if self.rows.isStreaming:
             return rows.withColumn("_salts", F.lit(STREAM_SALTS))
-        marked = join_null_safe(rows, F.broadcast(self._hot_keys), self.on, "left")
+        marked = join_on(rows, F.broadcast(self._hot_keys), self.on, "left", null_safe=True)
         return marked.fillna({"_salts": 1})
 
     @cached_property
@@ -113,7 +143,7 @@ def lookup_join(
     *,
     spread_by: Sequence[str],
     lookup_bytes: int | None = None,
-    null_safe: bool = False,
+    **matching,
 ) -> DataFrame:
-    """Join a large, possibly skewed table or stream to a smaller table; see :class:`SkewedFacts`."""
-    return SkewedFacts(facts, on, spread_by, null_safe).join(lookup, how, lookup_bytes)
+    """Join a large, possibly skewed table or stream to a smaller one; see :class:`SkewedFacts`."""
+    return SkewedFacts(facts, on, spread_by).join(lookup, how, lookup_bytes, **matching)

@@ -32,10 +32,10 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], column: str) -> DataFram
         F.count("_value").alias("_between"),
     )
     crowded = F.col("_between") > GATHER_LIMIT
-    ranges = checkpoint(extents.where(crowded))
-    if not ranges.isEmpty():
-        while not ranges.where(crowded).isEmpty():
-            ranges = checkpoint(_narrow(_clamped(values, ranges, keys, "inner"), keys))
+    ranges, narrowed = checkpoint(extents.where(crowded)), False
+    while not ranges.where(crowded).isEmpty():
+        ranges, narrowed = checkpoint(_narrow(_clamped(values, ranges, keys, "inner"), keys)), True
+    if narrowed:
         values = _clamped(values, ranges, keys, "left")
     return values.groupBy(*keys).agg(F.median("_value").alias("median"))
 

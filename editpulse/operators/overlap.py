@@ -4,19 +4,14 @@ With X as the item-by-owner incidence matrix, the answer is X'X. That product is
 of items, so each task multiplies out its own blocks and sends on only their non-zero sums.
 """
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Send this module's functions along with the tasks, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # A block is halved until it has no more owners than this, which bounds the size of its matrices.
 _BLOCK_OWNERS = 512
 

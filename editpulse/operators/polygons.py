@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from editpulse.operators.joins import lookup_join, measure_bytes
@@ -25,21 +25,14 @@ _MARGIN = 1e-9
 _CELL = ["_row", "_column"]
 
 # Edges run upwards, so the cross product is positive for a point to their west. A point on an edge
-# turns the running answer null, which no later edge can undo.
-_CONTAINING = """
-    transform(
-        filter(_pieces, piece -> coalesce(
-            aggregate(piece.edges, piece.odd, (odd, e) -> CASE
-                WHEN _y < e.y1 OR _y > e.y2 THEN odd
-                WHEN (e.x2 - e.x1) * (_y - e.y1) > (e.y2 - e.y1) * (_x - e.x1)
-                    THEN odd != (_y < e.y2)
-                WHEN (e.x2 - e.x1) * (_y - e.y1) < (e.y2 - e.y1) * (_x - e.x1)
-                    OR _x < least(e.x1, e.x2) OR _x > greatest(e.x1, e.x2) THEN odd
-            END),
-            true
-        )),
-        piece -> piece.polygon
-    )
+# turns the running answer null, which no later edge can undo, and which counts as inside.
+_CONTAINS = """
+    _edges IS NULL OR aggregate(_edges, _odd, (odd, e) -> CASE
+        WHEN _y < e.y1 OR _y > e.y2 THEN odd
+        WHEN (e.x2 - e.x1) * (_y - e.y1) > (e.y2 - e.y1) * (_x - e.x1) THEN odd != (_y < e.y2)
+        WHEN (e.x2 - e.x1) * (_y - e.y1) < (e.y2 - e.y1) * (_x - e.x1) THEN odd
+        WHEN _x < least(e.x1, e.x2) OR _x > greatest(e.x1, e.x2) THEN odd
+    END) IS NOT FALSE
 """
 
 
@@ -51,7 +44,7 @@ class PolygonIndex:
     edges in the lon/lat plane. Ring order and direction do not matter.
     """
 
-    cells: DataFrame
+    pieces: DataFrame
     cell_degrees: float
     size_bytes: int
 
@@ -60,103 +53,90 @@ class PolygonIndex:
         """Index ``rings`` of (lon, lat). The other columns must tell the polygons apart."""
         if not math.log2(cell_degrees).is_integer():
             raise ValueError("cell_degrees must be a power of two, so that dividing by it is exact")
-        cells = checkpoint(_cells(_edges_by_cell(_edges(polygons, cell_degrees))))
-        return cls(cells, cell_degrees, measure_bytes(cells))
+        pieces = checkpoint(_pieces(_edges_by_cell(_edges(polygons, cell_degrees))))
+        return cls(pieces, cell_degrees, measure_bytes(pieces))
 
-    def join(self, points: DataFrame, keep_outside: bool = False) -> DataFrame:
-        """Repeat each row for every polygon that contains its ``lon`` and ``lat``.
+    def join(self, points: DataFrame, how: str = "inner") -> DataFrame:
+        """Join each row to the polygons that contain its ``lon`` and ``lat``.
 
-        The polygon's columns are added. With ``keep_outside``, a row in no polygon gets nulls.
+        ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The points are not shuffled
+        as long as the index is small enough to broadcast.
         """
-        rows_of = F.inline_outer if keep_outside else F.inline
-        return self._select(points, rows_of(F.expr(_CONTAINING)))
-
-    def annotate(self, points: DataFrame, name: str) -> DataFrame:
-        """Add to each row the list of the polygons that contain it, possibly empty."""
-        return self._select(points, F.coalesce(F.expr(_CONTAINING), F.array()).alias(name))
-
-    def _select(self, points: DataFrame, matches: Column) -> DataFrame:
-        x, y = F.col("lon") / self.cell_degrees, F.col("lat") / self.cell_degrees
-        placed = points.withColumns({"_x": x, "_y": y, "_row": F.floor(y), "_column": F.floor(x)})
+        scaled = points.selectExpr(
+            "*", f"lon / {self.cell_degrees}D AS _x", f"lat / {self.cell_degrees}D AS _y"
+        )
+        placed = scaled.selectExpr("*", "int(floor(_y)) AS _row", "int(floor(_x)) AS _column")
         joined = lookup_join(
-            placed.withColumns({name: F.col(name).cast("int") for name in _CELL}),
-            self.cells,
+            placed,
+            self.pieces,
             _CELL,
-            "left",
+            how,
             spread_by=["lon", "lat"],
             lookup_bytes=self.size_bytes,
+            condition=F.expr(_CONTAINS),
         )
-        return joined.select(*points.columns, matches)
+        return joined.drop("_x", "_y", "_odd", "_edges", *_CELL)
 
 
 def _edges(polygons: DataFrame, cell_degrees: float) -> DataFrame:
     """Every edge from its lower end to its upper, so that it reads the same in either direction."""
     attributes = F.struct(*(name for name in polygons.columns if name != "rings"))
-    rings = polygons.select(attributes.alias("polygon"), F.explode("rings").alias("ring"))
-    ends = rings.selectExpr(
-        "polygon",
-        "inline(arrays_zip(ring, concat(slice(ring, 2, size(ring)), slice(ring, 1, 1)))) AS (a, b)",
-    )
-    upward = ends.selectExpr(
-        "polygon", "if(a.lat <= b.lat, a, b) AS low", "if(a.lat <= b.lat, b, a) AS high"
-    )
-    sources = {"x1": "low.lon", "y1": "low.lat", "x2": "high.lon", "y2": "high.lat"}
-    return upward.select(
-        "polygon", *((F.col(source) / cell_degrees).alias(name) for name, source in sources.items())
+    following = "concat(slice(ring, 2, size(ring)), slice(ring, 1, 1))"
+    ends = {"x1": "low.lon", "y1": "low.lat", "x2": "high.lon", "y2": "high.lat"}
+    return (
+        polygons.select(attributes.alias("polygon"), F.explode("rings").alias("ring"))
+        .selectExpr("polygon", f"inline(arrays_zip(ring, {following})) AS (a, b)")
+        .selectExpr("*", "if(a.lat <= b.lat, a, b) AS low", "if(a.lat <= b.lat, b, a) AS high")
+        .selectExpr("polygon", *(f"{end} / {cell_degrees}D AS {to}" for to, end in ends.items()))
     )
 
 
 def _edges_by_cell(edges: DataFrame) -> DataFrame:
-    """Each edge once for every cell that it passes through."""
+    """Each edge once for every cell that it passes through; ``step`` counts them along a row."""
     rows = edges.selectExpr("*", "explode(sequence(int(floor(y1)), int(floor(y2)))) AS _row")
     clipped = rows.selectExpr(
         "*",
         "if(y1 >= _row, x1, x1 + (x2 - x1) * (_row - y1) / (y2 - y1)) AS enters",
         "if(y2 <= _row + 1, x2, x1 + (x2 - x1) * (_row + 1 - y1) / (y2 - y1)) AS leaves",
     )
-    west = F.floor(F.least("enters", "leaves") - _MARGIN).cast("int")
-    east = F.floor(F.greatest("enters", "leaves") + _MARGIN).cast("int")
-    return clipped.select("*", F.posexplode(F.sequence(west, east)).alias("step", "_column"))
+    west = f"int(floor(least(enters, leaves) - {_MARGIN}))"
+    east = f"int(floor(greatest(enters, leaves) + {_MARGIN}))"
+    return clipped.selectExpr("*", f"posexplode(sequence({west}, {east})) AS (step, _column)")
 
 
-def _cells(edges: DataFrame) -> DataFrame:
-    """One row per cell, with a piece of each polygon that reaches into it.
+def _pieces(edges: DataFrame) -> DataFrame:
+    """One row per polygon and cell that it reaches into; ``_edges`` is null for a cell inside it.
 
-    ``odd`` says whether an odd number of edges cross the cell's lower border further east. For rays
-    higher up in the cell that changes only where the outline passes from the cell's own edges to
-    those further east, so a stub runs north from each such end and stands in for them.
+    ``_odd`` says whether an odd number of edges cross the cell's lower border further east. For
+    rays higher up in the cell that changes only where the outline passes from the cell's own edges
+    to those further east, so a stub runs north from each such end and stands in for them.
     """
-    edge_and_stubs = F.expr("""
-        array_compact(array(
-            struct(x1, y1, x2, y2),
-            if(x1 >= _column + 1 AND y1 >= _row, struct(x1, y1, x1 AS x2, _row + 1D AS y2), NULL),
-            if(x2 >= _column + 1 AND y2 < _row + 1,
-               struct(x2 AS x1, y2 AS y1, x2, _row + 1D AS y2), NULL)
-        ))
+    edges_and_stubs = F.expr("""
+        collect_list(struct(x1, y1, x2, y2))
+        || collect_list(struct(x1, y1, x1 AS x2, _row + 1D AS y2))
+            FILTER (WHERE x1 >= _column + 1 AND y1 >= _row)
+        || collect_list(struct(x2 AS x1, y2 AS y1, x2, _row + 1D AS y2))
+            FILTER (WHERE x2 >= _column + 1 AND y2 < _row + 1)
     """)
-    # One shuffle by grid row serves both groupings and the window between them.
+    crossings = F.expr("count_if(step = 0 AND y1 < _row)")
+    # One shuffle by grid row serves both the grouping and the window.
     borders = (
         edges.repartition("_row")
-        .groupBy("polygon", *_CELL)
-        .agg(
-            F.flatten(F.collect_list(edge_and_stubs)).alias("edges"),
-            F.expr("count_if(step = 0 AND y1 < _row) AS crossings"),
-        )
+        .groupBy(*_CELL, "polygon")
+        .agg(edges_and_stubs.alias("edges"), crossings.alias("crossings"))
     )
     # Closed rings cross a line an even number of times, so counting from the west does as well.
     eastwards = Window.partitionBy("_row", "polygon").orderBy("_column")
-    stretches = borders.withColumns(
-        {
-            "odd": F.sum("crossings").over(eastwards) % 2 == 1,
-            "next_border": F.lead("_column").over(eastwards),
-        }
+    stretches = borders.select(
+        "*",
+        (F.sum("crossings").over(eastwards) % 2 == 1).alias("_odd"),
+        (F.lead("_column").over(eastwards) - F.col("_column") - 1).alias("gap"),
     )
-    covered = stretches.selectExpr(
+    covered = stretches.selectExpr("*", "explode(sequence(0, if(_odd, gap, 0))) AS step")
+    return covered.selectExpr(
         "_row",
-        "polygon",
-        "odd",
-        "edges",
-        "posexplode(sequence(_column, if(odd, next_border - 1, _column))) AS (step, _column)",
+        "_column + step AS _column",
+        "_odd",
+        "if(step = 0, edges, NULL) AS _edges",
+        "polygon.*",
     )
-    piece = F.expr("struct(polygon, odd, if(step = 0, edges, array()) AS edges)")
-    return covered.groupBy(*_CELL).agg(F.collect_list(piece).alias("_pieces"))

@@ -4,11 +4,8 @@ The map is cut into square blocks, each small enough for a task however busy it
 the patches within its block, and only the links between patches go on to the distributed search.
 """
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +13,6 @@ from editpulse.operators.graphs import connected_components
 from editpulse.operators.joins import lookup_join
 from editpulse.storage.scratch import materialize
 
-# Send this module's functions along with the tasks, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 BLOCK_TILES = 256
 
 # A tile is numbered x * _STRIDE + y, so each neighbour lies at a fixed distance in that order.

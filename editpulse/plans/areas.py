@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from editpulse.functions import tiles
+from editpulse.functions.hexagons import with_hexagon
 from editpulse.functions.numbers import sums
 from editpulse.operators.clusters import k_means
 from editpulse.operators.joins import lookup_join
 from editpulse.operators.regions import label_regions
-from editpulse.plans.edits import mappers, with_position
+from editpulse.plans.edits import first_and_last_day, mappers, with_position
 from editpulse.storage.scratch import materialize
 
 # The pyramid is built in bands of zooms. A tile at the top of a band has at most 4^7 at its bottom.
@@ -52,6 +53,16 @@ def pyramid(edits: DataFrame) -> DataFrame:
     )
 
 
+def hexagons(edits: DataFrame, resolution: int) -> DataFrame:
+    """Totals for every edited H3 hexagon."""
+    points = with_position(edits).select("lon", "lat", "uid", "all_feats", "edit_day")
+    return (
+        with_hexagon(points, resolution)
+        .groupBy("h3")
+        .agg(F.count("*").alias("row_count"), mappers(), *sums("all_feats"), *first_and_last_day())
+    )
+
+
 def mapped_areas(edits: DataFrame) -> DataFrame:
     """The work in each group of touching tiles, which is named by its least quadkey."""
     grid = edits.select("quadkey").distinct()
@@ -67,8 +78,7 @@ def mapped_areas(edits: DataFrame) -> DataFrame:
             F.count_distinct("quadkey").alias("tiles"),
             mappers(),
             *sums("all_feats"),
-            F.min("edit_day").alias("first_day"),
-            F.max("edit_day").alias("last_day"),
+            *first_and_last_day(),
         )
         .withColumn("area_id", F.lpad("area_id", tiles.SNAPSHOT_ZOOM, "0"))
         .drop("region")

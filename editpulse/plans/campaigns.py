@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from editpulse.functions import tags
 from editpulse.functions.numbers import sums
-from editpulse.plans.edits import chapters_by_id, mappers
+from editpulse.plans.edits import chapters_by_id, first_and_last_day, mappers
 
 WINDOW_DAYS = 7
 
@@ -32,8 +32,7 @@ def campaign_summary(edits: DataFrame) -> DataFrame:
     """The duration, reach and features of each campaign. An edit counts whole for each of its own."""
     uses = edits.withColumn("hashtag", F.explode(tags.campaigns(F.col("hashtags"))))
     return uses.groupBy("hashtag").agg(
-        F.min("edit_day").alias("first_day"),
-        F.max("edit_day").alias("last_day"),
+        *first_and_last_day(),
         mappers(),
         chapters_by_id(),
         F.count_distinct("quadkey").alias("tiles"),

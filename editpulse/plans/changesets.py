@@ -1,11 +1,13 @@
 """From raw uploads and element history to one row of facts per member changeset."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions import sphere, tags, tiles
 from editpulse.functions.numbers import sums
-from editpulse.operators.joins import lookup_join
+from editpulse.operators.joins import lookup_join, measure_bytes
 from editpulse.sources.schemas import BOUNDS, COUNTERS
 
 # The programme's records start here. A changeset made at this very moment is not part of them.
@@ -29,7 +31,9 @@ COUNTER_RULES = {
     },
     "new_features": "element_version = 1",
     "edited_features": "element_version > 1 AND size(tags) > 0",
-    "edited_vertices": "element_version > 1 AND size(tags) = 0 AND element_type = 'node' AND visible",
+    "edited_vertices": (
+        "element_version > 1 AND size(tags) = 0 AND element_type = 'node' AND visible"
+    ),
     "edited_elements": "element_version > 1",
     "deleted_elements": "NOT visible",
     "deleted_nodes": "NOT visible AND element_type = 'node'",
@@ -49,15 +53,29 @@ def _corners() -> list[Column]:
     return [F.col(name) for name in ("min_lon", "min_lat", "max_lon", "max_lat")]
 
 
+def _centre(axis: str) -> Column:
+    return F.expr(f"(min_{axis} + max_{axis}) / 2")
+
+
 def by_members(rows: DataFrame, members: DataFrame, spread_by: str = "id") -> DataFrame:
     """The rows whose ``uid`` is on the roster, once each however often it is listed."""
     return lookup_join(rows, members.select("uid"), ["uid"], "left_semi", spread_by=[spread_by])
 
 
+def with_membership(rows: DataFrame, members: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Add ``is_member``, which says whether the row's ``uid`` is on the roster."""
+    roster = members.select("uid", F.lit(True).alias("is_member"))
+    size = measure_bytes(roster)
+    marked = lookup_join(
+        rows, roster.distinct(), ["uid"], "left", spread_by=spread_by, lookup_bytes=size
+    )
+    return marked.fillna({"is_member": False})
+
+
 def member_changesets(changesets: DataFrame, members: DataFrame) -> DataFrame:
     """The members' changesets with their day, hashtags, editor, centre, tile and extent."""
     centred = by_members(changesets.where(in_programme()), members).withColumns(
-        {f"center_{axis}": F.expr(f"(min_{axis} + max_{axis}) / 2") for axis in ("lon", "lat")}
+        {"center_lon": _centre("lon"), "center_lat": _centre("lat")}
     )
     centre = F.col("center_lon"), F.col("center_lat")
     return centred.select(
@@ -80,6 +98,12 @@ def local_changesets(changesets: DataFrame, members: DataFrame) -> DataFrame:
     return member_changesets(changesets, members).where(F.col("diameter") < MAX_DIAMETER_KM)
 
 
+def located_changesets(changesets: DataFrame) -> DataFrame:
+    """Anyone's changesets that can be placed on the map, at their centre's ``lon`` and ``lat``."""
+    local = changesets.where(in_programme() & (diameter_km() < MAX_DIAMETER_KM))
+    return local.withColumns({"lon": _centre("lon"), "lat": _centre("lat")})
+
+
 def element_counts(history: DataFrame) -> DataFrame:
     """The twelve counters of every changeset that has a counted element version.
 
@@ -103,12 +127,11 @@ def enriched_changesets(changesets: DataFrame, history: DataFrame, members: Data
 
 def filter_audit(changesets: DataFrame, history: DataFrame, members: DataFrame) -> DataFrame:
     """Per year, the first rule that keeps changesets out, and how reported changes add up."""
-    roster = members.select("uid", F.lit(True).alias("listed")).distinct()
     found = history.groupBy(F.col("changeset").alias("id")).agg(
         F.count("*").alias("history_rows"), F.expr(f"bool_or({IS_COUNTED}) AS counted")
     )
     on_its_own = (
-        F.when(F.col("listed").isNull(), "not_member")
+        F.when(~F.col("is_member"), "not_member")
         .when(~in_programme(), "too_early")
         .when(F.col("diameter").isNull(), "no_bounds")
         .when(F.col("diameter") >= MAX_DIAMETER_KM, "too_wide")
@@ -119,7 +142,7 @@ def filter_audit(changesets: DataFrame, history: DataFrame, members: DataFrame)
         .otherwise("nothing_counted")
     )
     screened = (
-        lookup_join(changesets, roster, ["uid"], "left", spread_by=["id"])
+        with_membership(changesets, members, spread_by=["id"])
         .withColumn("diameter", diameter_km())
         .select("id", F.year("created_at").alias("year"), "num_changes", on_its_own.alias("failed"))
     )

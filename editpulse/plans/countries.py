@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions.dates import first_month_after, in_period
-from editpulse.functions.numbers import sums, total
+from editpulse.functions.numbers import sums
 from editpulse.operators.medians import exact_medians
 from editpulse.operators.polygons import PolygonIndex
 from editpulse.operators.windows import top, top_per_group
 from editpulse.plans.edits import (
+    CLASSES,
     chapters_by_name,
     country_index,
     in_countries,
@@ -67,6 +68,13 @@ def chapters_in_top_country(
     return top(chapters, [F.desc("all_feats"), "chapter"], count)
 
 
+def mapper_months(placed: DataFrame) -> DataFrame:
+    """Placed edits, merged per month and country as far as the reports cannot tell them apart."""
+    return placed.groupBy("month", "edit_a3", "uid", "chapter_id", "chapter", "gender").agg(
+        F.min("edit_day").alias("edit_day"), *sums("all_feats", *CLASSES)
+    )
+
+
 def yearly_totals(placed: DataFrame, year: int) -> DataFrame:
     """One year's figures for each country, from edits that have been placed in countries."""
     return (
@@ -99,23 +107,27 @@ def distance_quantiles(edits: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def local_editing(edits: DataFrame, countries: DataFrame) -> DataFrame:
-    """Each chapter's features at home, abroad and in no country. An edit counts exactly once."""
+    """Each chapter's features at home, abroad and in no country. An edit counts exactly once.
+
+    An edit on a border joins several countries, but at most one of them is its home. So features at
+    home and in no country can be added up as they are, and those abroad are the rest.
+    """
     of_chapters = edits.dropna(subset="chapter_id")
-    placed = country_index(countries, "edit_country").annotate(with_position(of_chapters), "within")
-    place = (
-        F.when(F.array_contains("within.edit_country", F.col("country")), "home")
-        .when(F.size("within") > 0, "abroad")
-        .otherwise("unplaced")
+    placed = country_index(countries, "edit_country").join(with_position(of_chapters), "left")
+    split = placed.groupBy("chapter_id").agg(
+        F.expr("sum(if(edit_country = country, all_feats, 0)) AS home_feats"),
+        F.expr("sum(if(edit_country IS NULL, all_feats, 0)) AS unplaced_feats"),
     )
-    split = (
-        placed.withColumn("place", place)
-        .groupBy("chapter_id")
-        .agg(
-            *(
-                total(F.when(F.col("place") == name, F.col("all_feats"))).alias(f"{name}_feats")
-                for name in ("home", "abroad", "unplaced")
-            )
+    return (
+        of_chapters.groupBy("chapter_id")
+        .agg(*sums("all_feats"))
+        .join(split, "chapter_id")
+        .join(exact_medians(of_chapters, ["chapter_id"], "km_to_university"), "chapter_id")
+        .selectExpr(
+            "chapter_id",
+            "home_feats",
+            "all_feats - home_feats - unplaced_feats AS abroad_feats",
+            "unplaced_feats",
+            "median AS median_km",
         )
     )
-    medians = exact_medians(of_chapters, ["chapter_id"], "km_to_university")
-    return split.join(medians.withColumnRenamed("median", "median_km"), "chapter_id")

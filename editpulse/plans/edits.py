@@ -54,3 +54,7 @@ def chapters_by_name() -> Column:
 
 def chapters_by_id() -> Column:
     return F.count_distinct("chapter_id").alias("chapters")
+
+
+def first_and_last_day() -> tuple[Column, Column]:
+    return F.min("edit_day").alias("first_day"), F.max("edit_day").alias("last_day")

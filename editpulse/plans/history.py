@@ -28,7 +28,7 @@ def nodes_per_country(history: DataFrame, countries: DataFrame) -> DataFrame:
     )
     return (
         country_index(countries)
-        .join(slim, keep_outside=True)
+        .join(slim, "left")
         .groupBy("edit_a3", "year")
         .agg(
             F.count("*").alias("node_versions"),

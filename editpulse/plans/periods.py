@@ -1,6 +1,6 @@
 """Reports on a period, which includes its start and excludes its end."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,20 +52,50 @@ def top_home_countries(edits: DataFrame, count: int) -> DataFrame:
     return top(countries, [F.desc("new_features"), "country"], count)
 
 
+def _regulars(edits: DataFrame, min_days: int, start: date, end: date) -> DataFrame:
+    per_mapper = edits.groupBy("uid").agg(
+        F.count_distinct("edit_day").alias("days"),
+        F.bool_or(in_period(F.col("edit_day"), start, end)).alias("active_in_slice"),
+    )
+    return per_mapper.where(F.col("days") >= min_days)
+
+
+def _regular_counts() -> Column:
+    in_slice = F.count_if("active_in_slice").alias("contributors_in_slice")
+    return F.struct(F.count("*").alias("contributors"), in_slice)
+
+
 def active_contributors(edits: DataFrame, min_days: int, start: date, end: date) -> DataFrame:
     """The mappers with enough mapping days in all, and whether they mapped in the period."""
-    contributors = (
-        edits.groupBy("uid")
-        .agg(
-            F.count_distinct("edit_day").alias("days"),
-            F.bool_or(in_period(F.col("edit_day"), start, end)).alias("active_in_slice"),
-        )
-        .where(F.col("days") >= min_days)
+    regulars = _regulars(edits, min_days, start, end)
+    counted = regulars.withColumn("counts", regulars.agg(_regular_counts()).scalar())
+    return counted.select(*regulars.columns, "counts.*")
+
+
+def report_lines(edits: DataFrame, min_days: int, start: date, end: date) -> DataFrame:
+    """The period's figures beside those of all time, as numbered lines of ``text``."""
+    ever = edits.agg(F.struct(mappers(), chapters_by_name()))
+    regulars = _regulars(edits, min_days, start, end).agg(_regular_counts())
+    figures = summary(edits, start, end).withColumns(
+        {"ever": ever.scalar(), "regulars": regulars.scalar()}
     )
-    totals = contributors.agg(
-        F.struct(
-            F.count("*").alias("contributors"),
-            F.count_if("active_in_slice").alias("contributors_in_slice"),
-        )
+
+    def line(template: str, *counts: str) -> Column:
+        return F.format_string(template, *(F.format_number(count, 0) for count in counts))
+
+    lines = F.array(
+        line(f"From {start} through {end - timedelta(1)}"),
+        line("Mappers: %s of %s ever", "mappers", "ever.mappers"),
+        line("Chapters: %s of %s ever", "chapters", "ever.chapters"),
+        line("First-time mappers: %s", "new_mappers"),
+        line(
+            f"Mappers with {min_days} days or more: %s of %s",
+            "regulars.contributors_in_slice",
+            "regulars.contributors",
+        ),
+        *(
+            line(f"{name.title()}: %s new, %s edited", f"new_{name}", f"edited_{name}")
+            for name in (*CLASSES, "other")
+        ),
     )
-    return contributors.withColumn("totals", totals.scalar()).select(*contributors.columns, "totals.*")
+    return figures.select(F.posexplode(lines)).selectExpr("pos + 1 AS line", "col AS text")

@@ -1,7 +1,8 @@
 """The rollup per mapper, tile and day that every snapshot holds.
 
-One mapper can make a large share of all changesets in one tile on one day. So no step gathers a
-group's changesets: its sums, its sample ids and its hull are each reduced before they meet.
+Nearly all groups have a handful of changesets, and one shuffle gathers them. But one mapper can
+make a large share of all changesets in one tile on one day. Such a crowded group is never gathered:
+its sums, its sample ids and its hull are each reduced where its rows lie, and only then meet.
 """
 
 from collections.abc import Mapping
@@ -9,17 +10,20 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.functions import sphere, wkb
-from editpulse.operators.centroids import Mergeable, group_with_centroid
-from editpulse.operators.hull import convex_hulls, corner_rows
-from editpulse.operators.joins import lookup_join, measure_bytes
+from editpulse.functions import sphere, tags, wkb
+from editpulse.operators.centroids import Mergeable, group_with_centroid, merged
+from editpulse.operators.hull import convex_hulls, corner_rows, hull_of
+from editpulse.operators.joins import SkewedFacts, lookup_join, measure_bytes
 from editpulse.operators.windows import top_per_group
-from editpulse.sources.schemas import COUNTERS, DAILY_STATS, MEMBERS
-from editpulse.storage.scratch import materialize
+from editpulse.sources.schemas import COUNTERS, MEMBERS
+from editpulse.storage.scratch import checkpoint, materialize
 
 GROUP = ["uid", "quadkey", "edit_day"]
 SAMPLE_SIZE = 5
 
+# A group with more changesets than this is crowded.
+GATHER_LIMIT = 20_000
+
 VOLUMES = {"total_changesets": F.sum, "sum_edits": F.sum}
 EXTENT = {"min_lon": F.min, "max_lon": F.max, "min_lat": F.min, "max_lat": F.max}
 _MEASURES = {**dict.fromkeys(COUNTERS, F.sum), **VOLUMES, **EXTENT, "total_area": F.sum}
@@ -39,34 +43,77 @@ def contributions(changesets: DataFrame) -> DataFrame:
 
 
 def centred_totals(parts: DataFrame, measures: Mapping[str, Mergeable]) -> DataFrame:
-    """A slim rollup of :func:`contributions`: some measures and the mean of the distinct centres."""
+    """A slim rollup of :func:`contributions`: some measures, and the mean of distinct centres."""
     return group_with_centroid(parts, GROUP, measures).withColumnsRenamed(_CENTROID)
 
 
 def mapper_tile_days(enriched: DataFrame) -> DataFrame:
-    """Everything about a mapper's day in a tile that does not depend on the roster."""
+    """Everything about a mapper's day in a tile that does not depend on the roster.
+
+    The sample is the group's least ids and the hashtags are sorted, so a rerun gives equal rows.
+    The centroid comes both as WKB and as two numbers.
+    """
     needed = [*GROUP, "id", "lon", "lat", "created_by", "hashtags", *_MEASURES]
     parts = materialize(contributions(enriched).select(*needed))
-    shapes = convex_hulls(parts, GROUP).select(
-        *GROUP, "lon", "lat", wkb.outline(F.col("corners")).alias("convex_hull")
-    )
-    joined = shapes.join(_totals(parts), GROUP).join(_samples(parts), GROUP)
-    return joined.withColumnsRenamed(_CENTROID).select(
+    return _summarise(parts).select(
         "edit_day",
         "quadkey",
         "uid",
-        *_CENTROID.values(),
-        "convex_hull",
+        wkb.point(F.col("lon"), F.col("lat")).alias("centroid"),
+        *(F.col(axis).alias(name) for axis, name in _CENTROID.items()),
+        wkb.outline(F.col("corners")).alias("convex_hull"),
         *COUNTERS,
         "sum_edits",
-        "arbitrary_changeset",
+        F.get("sample_changeset_ids", 0).alias("arbitrary_changeset"),
         "sample_changeset_ids",
         "total_changesets",
         *EXTENT,
         "total_area",
-        "tools",
-        "hashtags",
+        F.when(F.size("tools") > 0, F.col("tools")).alias("tools"),
+        F.sort_array("hashtags").alias("hashtags"),
+    )
+
+
+def _summarise(parts: DataFrame) -> DataFrame:
+    sizes = parts.groupBy(*GROUP).count()
+    crowded = checkpoint(sizes.where(F.col("count") > GATHER_LIMIT).drop("count"))
+    if crowded.isEmpty():
+        return _gather(parts)
+    facts, crowded_bytes = SkewedFacts(parts, GROUP, spread_by=["id"]), measure_bytes(crowded)
+    ordinary_parts = facts.join(crowded, "left_anti", crowded_bytes)
+    crowded_parts = facts.join(crowded, "left_semi", crowded_bytes)
+    return _gather(ordinary_parts).unionByName(_reduce(crowded_parts))
+
+
+def _gather(parts: DataFrame) -> DataFrame:
+    """Summarise groups that are known to be small, by collecting their changesets.
+
+    A small group's changesets rarely share a task, so they are shuffled without combining.
+    """
+    groups = (
+        parts.repartition(*GROUP)
+        .groupBy(*GROUP)
+        .agg(
+            *merged(_MEASURES),
+            F.slice(_sorted_ids(), 1, SAMPLE_SIZE).alias("sample_changeset_ids"),
+            tags.histogram(F.collect_list("created_by")).cast("map<string,bigint>").alias("tools"),
+            _joined("hashtags").alias("hashtags"),
+            F.collect_set(F.struct("lon", "lat")).alias("centres"),
+        )
     )
+    centroid = {
+        axis: F.expr(f"aggregate(centres, 0D, (total, at) -> total + at.{axis}) / size(centres)")
+        for axis in _CENTROID
+    }
+    return groups.withColumns({**centroid, "corners": hull_of(F.col("centres"))}).drop("centres")
+
+
+def _reduce(parts: DataFrame) -> DataFrame:
+    """Summarise groups of any size, without collecting their changesets."""
+    first_ids = top_per_group(parts.select(*GROUP, "id"), GROUP, ["id"], SAMPLE_SIZE)
+    samples = first_ids.groupBy(*GROUP).agg(_sorted_ids().alias("sample_changeset_ids"))
+    hulls = convex_hulls(parts, GROUP).drop("points")
+    return _totals(parts).join(samples, GROUP).join(hulls, GROUP)
 
 
 def _totals(parts: DataFrame) -> DataFrame:
@@ -75,39 +122,31 @@ def _totals(parts: DataFrame) -> DataFrame:
     Changesets with the same editor and hashtags travel as one row with a count. The repeats are
     only spelled out after the last shuffle, which the two final groupings share.
     """
-    merged = [merge(name).alias(name) for name, merge in _MEASURES.items()]
-    alike = parts.groupBy(*GROUP, "created_by", "hashtags").agg(*merged).repartition(*GROUP)
+    measures = merged(_MEASURES)
     repeated = F.flatten(F.array_repeat("hashtags", F.col("total_changesets").cast("int")))
-    per_editor = alike.groupBy(*GROUP, "created_by").agg(*merged, _joined(repeated).alias("hashtags"))
-
-    uses = F.collect_list(
-        F.when(F.col("created_by").isNotNull(), F.struct("created_by", "total_changesets"))
-    )
-    return per_editor.groupBy(*GROUP).agg(
-        *merged,
-        F.when(F.count("created_by") > 0, F.map_from_entries(F.sort_array(uses))).alias("tools"),
-        F.sort_array(_joined(F.col("hashtags"))).alias("hashtags"),
+    uses = F.when(F.col("created_by").isNotNull(), F.struct("created_by", "total_changesets"))
+    tools = F.map_from_entries(F.sort_array(F.collect_list(uses)))
+    return (
+        parts.groupBy(*GROUP, "created_by", "hashtags")
+        .agg(*measures)
+        .repartition(*GROUP)
+        .groupBy(*GROUP, "created_by")
+        .agg(*measures, _joined(repeated).alias("hashtags"))
+        .groupBy(*GROUP)
+        .agg(*measures, tools.alias("tools"), _joined("hashtags").alias("hashtags"))
     )
 
 
-def _joined(lists: Column) -> Column:
+def _joined(lists: Column | str) -> Column:
     return F.flatten(F.collect_list(lists))
 
 
-def _samples(parts: DataFrame) -> DataFrame:
-    """The least ids of each group, so that a rerun picks the same ones."""
-    return (
-        top_per_group(parts.select(*GROUP, "id"), GROUP, ["id"], SAMPLE_SIZE)
-        .groupBy(*GROUP)
-        .agg(
-            F.min("id").alias("arbitrary_changeset"),
-            F.sort_array(F.collect_list("id")).alias("sample_changeset_ids"),
-        )
-    )
+def _sorted_ids() -> Column:
+    return F.sort_array(F.collect_list("id"))
 
 
 def daily_rollup(enriched: DataFrame, members: DataFrame) -> DataFrame:
-    """Each mapper-tile-day once for every chapter of the mapper, with the distance to its campus."""
+    """Each mapper-tile-day once for every chapter of the mapper, with its distance from campus."""
     days = mapper_tile_days(enriched)
     joined = lookup_join(
         days,
@@ -124,12 +163,6 @@ def daily_rollup(enriched: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def as_snapshot(rollup: DataFrame) -> DataFrame:
-    """The rollup in the columns of the snapshot table, short of ``ds``."""
-    stored = rollup.withColumn("centroid", wkb.point(*map(F.col, _CENTROID.values())))
-    return stored.select(*(name for name in DAILY_STATS.names if name != "ds"))
-
-
 def hull_corners(enriched: DataFrame) -> DataFrame:
     """The outline of each mapper-tile-day's changeset centres, one row per corner."""
     size = F.size("corners")

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.functions import tiles
-from editpulse.functions.hexagons import hexagon_id
+from editpulse.functions import sphere, tiles
 from editpulse.functions.numbers import sums
 from editpulse.plans.edits import mappers, with_position
+from editpulse.plans.rollup import SAMPLE_SIZE
 
 # Tiles at this zoom cover 0.37 square km at the equator.
 CELL_ZOOM = 16
@@ -14,6 +14,27 @@ CELL_ZOOM = 16
 # The columns by which a snapshot row is recognised in listings.
 ROW_LABELS = ("ds", "edit_day", "uid", "chapter_id", "quadkey", "new_features", "edited_features")
 
+# What can be wrong with a snapshot row. The centroid gets some room for floating-point error, and
+# the distance a metre.
+FAULTS = {
+    "no_centroid": "centroid IS NULL",
+    "centroid_outside_box": (
+        "greatest(min_lon - lon, lon - max_lon, min_lat - lat, lat - max_lat) > 1e-9"
+    ),
+    "day_after_snapshot": "edit_day > try_cast(ds AS date)",
+    "no_chapter": "chapter_id IS NULL",
+    "wrong_sample_size": (
+        f"size(array_distinct(sample_changeset_ids)) != least(total_changesets, {SAMPLE_SIZE})"
+    ),
+    "more_tools_than_changesets": (
+        "aggregate(map_values(tools), 0L, (total, uses) -> total + uses) > total_changesets"
+    ),
+    "part_exceeds_whole": (
+        "edited_features + edited_vertices > edited_elements OR deleted_nodes > deleted_elements"
+    ),
+    "wrong_distance": "km IS NOT NULL AND (abs(km - km_to_university) <= 0.001) IS NOT TRUE",
+}
+
 
 def extract(snapshot: DataFrame) -> DataFrame:
     """All rows and columns, with the decoded centroid and its grid ``cell``."""
@@ -21,12 +42,6 @@ def extract(snapshot: DataFrame) -> DataFrame:
     return with_position(snapshot).withColumn("cell", cell)
 
 
-def with_hexagon(snapshot: DataFrame, resolution: int) -> DataFrame:
-    """All rows and columns, with the decoded centroid and its hexagon ``h3``."""
-    cell = hexagon_id(F.col("lon"), F.col("lat"), resolution)
-    return with_position(snapshot).withColumn("h3", cell)
-
-
 def overall_counts(snapshot: DataFrame) -> DataFrame:
     """One row of headline figures. Mappers and chapters need a centroid to be counted."""
     placed = F.col("centroid").isNotNull()
@@ -39,6 +54,25 @@ def overall_counts(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def fault_counts(snapshots: DataFrame) -> DataFrame:
+    """For each snapshot and fault, how many rows have it and their latest day; in a single scan."""
+    km = sphere.distance_km(*map(F.col, ("lon", "lat", "chapter_lon", "chapter_lat")))
+    days = (f"if({test}, edit_day, NULL) AS {fault}" for fault, test in FAULTS.items())
+    found = (
+        F.expr(f"struct(count({fault}) AS faulty_rows, max({fault}) AS latest_day) AS {fault}")
+        for fault in FAULTS
+    )
+    return (
+        with_position(snapshots)
+        .withColumn("km", km)
+        .selectExpr("ds", *days)
+        .groupBy("ds")
+        .agg(F.count("*").alias("row_count"), *found)
+        .unpivot(["ds", "row_count"], list(FAULTS), "fault", "found")
+        .select("ds", "fault", "row_count", "found.*")
+    )
+
+
 def totals_by_year(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy("ds", F.year("edit_day").alias("year")).agg(
         F.count("*").alias("row_count"),

@@ -3,14 +3,9 @@
 import gzip
 import json
 import struct
-import sys
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-
-# Send this module's functions along with the tasks, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The width of a tile in its own coordinates.
 EXTENT = 4096

@@ -1,9 +1,11 @@
 """Readers for a data folder, where each table is a Parquet file or folder ``<table>.parquet``."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editpulse.sources.schemas import TABLES
+from editpulse.sources.schemas import DAILY_STATS, TABLES
 from editpulse.storage.location import Location
 
 LATEST = "latest"
@@ -14,6 +16,9 @@ RAW_TABLES = ("changesets", "planet_history", "members")
 # The most input that a stream takes on in one micro-batch.
 BATCH_BYTES = 64 * 2**30
 
+# By default a stream skips files that are a week older than the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
@@ -24,9 +29,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, table) for table in tables]
+
+
 def read_raw_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The changesets, the element history and the roster."""
-    return [read_table(spark, data_dir, table) for table in RAW_TABLES]
+    return read_tables(spark, data_dir, *RAW_TABLES)
 
 
 def require_columns(spark: SparkSession, data_dir: str, *tables: str) -> None:
@@ -41,33 +50,44 @@ def require_columns(spark: SparkSession, data_dir: str, *tables: str) -> None:
 def read_snapshot(spark: SparkSession, data_dir: str, ds: str) -> DataFrame:
     """One snapshot of ``daily_stats``, named by its date or as ``latest``.
 
-    Each snapshot holds the whole history, so reading two at once would count everything twice.
+    Each snapshot holds the whole history, so reading two at once would count everything twice. If
+    the snapshot has a folder of its own, the files of the others are not even listed.
     """
     chosen = resolve_ds(spark, data_dir, ds)
+    table = Location(spark, table_path(data_dir, "daily_stats"))
+    folder = table / f"ds={chosen}"
+    if table.is_folder() and folder.exists():
+        return spark.read.schema(DAILY_STATS).option("basePath", str(table)).parquet(str(folder))
     return read_table(spark, data_dir, "daily_stats").where(F.col("ds") == chosen)
 
 
-def resolve_ds(spark: SparkSession, data_dir: str, ds: str) -> str | None:
-    """The date that ``ds`` stands for. The latest of no snapshots at all is None."""
-    if ds != LATEST:
-        return ds
-    store = Location(spark, table_path(data_dir, "daily_stats"))
-    for folder in reversed(store.children("ds=")):
-        if _holds_data(folder):
-            return folder.name.removeprefix("ds=")
-    return read_table(spark, data_dir, "daily_stats").agg(F.max("ds")).first()[0]
+def checked_ds(ds: str) -> str:
+    """Refuse anything but a date as the name of a snapshot, as it ends up in paths and in SQL."""
+    if date.fromisoformat(ds).isoformat() != ds:
+        raise ValueError(f"A snapshot is named by a date as yyyy-MM-dd, not {ds!r}")
+    return ds
+
+
+def resolve_ds(spark: SparkSession, data_dir: str, ds: str) -> str:
+    """The date that ``ds`` stands for. Without any snapshots, the latest is today's empty one."""
+    if ds == LATEST:
+        ds = _latest_ds(spark, data_dir) or date.today().isoformat()
+    return checked_ds(ds)
 
 
-def _holds_data(folder: Location) -> bool:
-    return any(not entry.name.startswith(("_", ".")) for entry in folder.children())
+def _latest_ds(spark: SparkSession, data_dir: str) -> str | None:
+    table = Location(spark, table_path(data_dir, "daily_stats"))
+    for folder in reversed(table.children("ds=")):
+        if any(not entry.name.startswith(("_", ".")) for entry in folder.children()):
+            return folder.name.removeprefix("ds=")
+    return read_table(spark, data_dir, "daily_stats").agg(F.max("ds")).first()[0]
 
 
-def register_views(spark: SparkSession, data_dir: str) -> list[str]:
-    """Make the tables found in the data folder available to Spark SQL, and return their names."""
-    present = [table for table in TABLES if Location(spark, table_path(data_dir, table)).exists()]
-    for table in present:
-        read_table(spark, data_dir, table).createOrReplaceTempView(table)
-    return present
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make the tables found in the data folder available to Spark SQL under their names."""
+    for table in TABLES:
+        if Location(spark, table_path(data_dir, table)).exists():
+            read_table(spark, data_dir, table).createOrReplaceTempView(table)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -77,4 +97,4 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         # The file source takes a folder or a pattern, but not the name of a single file.
         path = table_path(data_dir, f"{{{table}}}")
     reader = spark.readStream.schema(TABLES[table])
-    return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)
+    return reader.options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge=_ANY_FILE_AGE).parquet(path)

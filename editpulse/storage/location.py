@@ -63,7 +63,8 @@ class Location:
         """The entries whose names start with ``prefix``, by name; none unless this is a folder."""
         if not self.is_folder():
             return []
-        names = sorted(entry.getPath().getName() for entry in self._filesystem.listStatus(self._path))
+        entries = self._filesystem.listStatus(self._path)
+        names = sorted(entry.getPath().getName() for entry in entries)
         return [self / name for name in names if name.startswith(prefix)]
 
     def make_folder(self) -> None:
@@ -95,6 +96,8 @@ class Location:
     def move_to(self, target: Location) -> None:
         """Rename within one file system. A file takes the place of an older one in one step."""
         target.parent.make_folder()
+        if not target.exists() and self._filesystem.rename(self._path, target._path):
+            return
         context = self._java("FileContext").getFileContext(self._qualified.toUri(), self._settings)
         overwrite = self._java_array("Options$Rename", [self._java("Options$Rename").OVERWRITE])
         context.rename(self._qualified, target._qualified, overwrite)

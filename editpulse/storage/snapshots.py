@@ -1,30 +1,25 @@
 """The snapshot table: zstd Parquet with one folder per ``ds``, each holding the whole history."""
 
 import hashlib
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from editpulse.sources.schemas import DAILY_STATS
+from editpulse.sources.tables import checked_ds
 from editpulse.storage.location import Location
 
 
-def _checked(ds: str) -> str:
-    """Anything but a date is refused, as it would end up in a path and in SQL."""
-    if date.fromisoformat(ds).isoformat() != ds:
-        raise ValueError(f"A snapshot is named by a date as yyyy-MM-dd, not {ds!r}")
-    return ds
-
-
 def _quoted(table: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in table.split("."))
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
-    writer = rows.select(*DAILY_STATS.names).write.format("parquet")
-    return writer.partitionBy("ds").option("compression", "zstd")
+    """Each file starts with its newest day, so that a report on a period can skip most pages."""
+    newest_first = F.desc("edit_day"), F.desc("uid")
+    ordered = rows.select(*DAILY_STATS.names).sortWithinPartitions("ds", *newest_first)
+    return ordered.write.format("parquet").partitionBy("ds").option("compression", "zstd")
 
 
 class SnapshotStore:
@@ -33,7 +28,8 @@ class SnapshotStore:
     def __init__(self, root: Location, table: str | None = None):
         self.root = root.absolute()
         self.spark = root.spark
-        self.table = table or "daily_stats_" + hashlib.sha256(str(self.root).encode()).hexdigest()[:12]
+        digest = hashlib.sha256(str(self.root).encode()).hexdigest()
+        self.table = table or f"daily_stats_{digest[:12]}"
 
     def names(self) -> list[str]:
         """The ``ds`` of every snapshot, oldest first."""
@@ -58,7 +54,7 @@ class SnapshotStore:
         """Create and register the table with its first snapshot. An existing one is an error."""
         if self.root.children() or self.spark.catalog.tableExists(self.table):
             raise FileExistsError(f"There already is a table {self.table} or data in {self.root}")
-        writer = _writer(rows.withColumn("ds", F.lit(_checked(ds))))
+        writer = _writer(rows.withColumn("ds", F.lit(checked_ds(ds))))
         writer.saveAsTable(self.table, mode="errorifexists", path=str(self.root))
         self._folder(ds).mark_complete()
 
@@ -87,9 +83,9 @@ class SnapshotStore:
             f"CREATE TABLE IF NOT EXISTS {table} ({DAILY_STATS.toDDL()}) USING parquet "
             f"OPTIONS (compression 'zstd') PARTITIONED BY (ds) LOCATION '{path}'"
         )
-        if partitions := " ".join(f"PARTITION (ds = '{_checked(ds)}')" for ds in self.names()):
+        if partitions := " ".join(f"PARTITION (ds = '{checked_ds(ds)}')" for ds in self.names()):
             self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
         self.spark.catalog.refreshTable(self.table)
 
     def _folder(self, ds: str) -> Location:
-        return self.root / f"ds={_checked(ds)}"
+        return self.root / f"ds={checked_ds(ds)}"

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.operators.joins import join_null_safe, lookup_join
+from editpulse.operators.joins import lookup_join
 from editpulse.storage.location import Location
 from editpulse.storage.scratch import checkpoint
 from editpulse.storage.tables import AppendTable, KeyedTable
@@ -18,8 +18,8 @@ from editpulse.storage.tables import AppendTable, KeyedTable
 class Summary:
     """A stored table that always equals ``summarise(details)`` as of one version of the details.
 
-    ``summarise`` groups by ``keys``, which are never null. The first key should be a date: changes
-    cluster in time, so their range lets the scan skip most of the stored details.
+    ``summarise`` groups by ``keys``, which are never null. The first key is a date, by which the
+    details should be sorted: changes cluster in time, so the scan can then skip most of them.
     """
 
     def __init__(
@@ -29,35 +29,27 @@ class Summary:
         keys: Sequence[str],
         summarise: Callable[[DataFrame], DataFrame],
     ):
-        self.details = details
-        self.table = KeyedTable(location, summarise(details.read()).schema, keys)
+        self._details = details
+        self._table = KeyedTable(location, summarise(details.read()).schema, keys)
         self._summarise = summarise
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self._table.read()
 
     def refresh(self) -> None:
         """Catch up with the details in one commit, however many of theirs have passed."""
-        shown, latest, keys = self.table.version, self.details.version, self.table.keys
+        shown, latest, keys = self._table.version, self._details.version, self._table.keys
         if shown == latest:
             return
         if shown < 0:
-            self.table.replace(self._summarise(self.details.read()), latest)
+            self._table.replace(self._summarise(self._details.read()), latest)
             return
 
-        touched = checkpoint(self._changed_details(shown).select(*keys).distinct())
-        span = touched.agg(F.min(keys[0]), F.max(keys[0])).first()
-        nearby = self.details.read().where(F.col(keys[0]).between(*span))
+        touched = checkpoint(self._details.changes(after=shown).select(*keys).distinct())
+        days = touched.agg(F.collect_set(keys[0])).first()[0]
+        nearby = self._details.read().where(F.col(keys[0]).isin(days))
         affected = lookup_join(nearby, touched, keys, "left_semi", spread_by=nearby.columns)
         groups = self._summarise(affected).withColumn("_remains", F.lit(True))
-        self.table.upsert(
+        self._table.upsert(
             touched.join(groups, keys, "left"), latest, delete_when=F.col("_remains").isNull()
         )
-
-    def _changed_details(self, after: int) -> DataFrame:
-        """The new rows and those that they replace, which may lie in other groups."""
-        changed = self.details.changes(after)
-        if not isinstance(self.details, KeyedTable):
-            return changed
-        keys = self.details.keys
-        return join_null_safe(self.details.changes(-1), changed.select(*keys), keys, "left_semi")

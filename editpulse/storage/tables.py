@@ -1,18 +1,19 @@
 """Parquet tables that grow by numbered commits, for jobs that have to survive a stop.
 
-Each commit is a folder of its own that counts only once it is complete, so a reader sees all of a
-commit or nothing of it. A number is committed once: a replayed micro-batch changes nothing.
+Plain Parquet has no merge. So each commit is a folder of its own that counts only once it is
+complete: a reader sees all of a commit or nothing of it. A number is committed once, which makes a
+replayed micro-batch harmless.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from editpulse.operators.joins import join_null_safe
+from editpulse.operators.frames import stack
+from editpulse.operators.joins import join_on
 from editpulse.operators.windows import latest_per_key
 from editpulse.storage.location import Location, PrivateFolder
 
@@ -31,11 +32,15 @@ class _Span(NamedTuple):
 
 
 class AppendTable:
-    """A table whose rows are those of all its commits. It takes one writer at a time."""
+    """A table whose rows are those of all its commits. It takes one writer at a time.
 
-    def __init__(self, location: Location, schema: StructType):
+    Files are sorted by ``sort_by``, so that a filter on that column skips most of their pages.
+    """
+
+    def __init__(self, location: Location, schema: StructType, sort_by: str | None = None):
         self.location = location
         self._schema = schema
+        self._sort_by = sort_by
         self._own_folders: list[PrivateFolder] = []
 
     @property
@@ -47,7 +52,7 @@ class AppendTable:
         return self._combine(self._spans())
 
     def changes(self, after: int) -> DataFrame:
-        """The rows written after a version; once compacted with older ones, those too."""
+        """At least the rows that came or went after a version; once compacted, older ones too."""
         return self._scan([span for span in self._spans() if span.last > after])
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
@@ -64,23 +69,32 @@ class AppendTable:
         version = following if version is None else version
         if version < following:
             return
-        if len(spans) >= MAX_FOLDERS or supersede:
+        if supersede:
+            self._remove_unused(spans)
+        elif len(spans) >= MAX_FOLDERS:
             self._remove_unused(spans)
-        if len(spans) >= MAX_FOLDERS:
             self._compact(spans)
         self._write(rows, 0 if supersede else following, version)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         folder = PrivateFolder(self.location, f"commits-{first:08d}-{last:08d}")
-        rows.select(*self._schema.names).write.parquet(str(folder), compression="zstd")
+        rows = rows.select(*self._schema.names)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(self._sort_by)
+        rows.write.parquet(str(folder), compression="zstd")
         folder.mark_complete()
         self._own_folders.append(folder)
 
     def _compact(self, spans: list[_Span]) -> None:
-        """Fold the folders into one, but leave the oldest alone while it outweighs the rest."""
-        oldest, *rest = (span.folder.size() for span in spans)
-        folded = spans[1:] if oldest > sum(rest) else spans
-        self._write(self._combine(folded), folded[0].first, folded[-1].last)
+        """Fold the folders into one, but leave old ones alone while each outweighs all later ones.
+
+        A row is then rewritten only as often as its folder doubles, however many commits follow.
+        """
+        sizes = [span.folder.size() for span in spans]
+        kept = 0
+        while kept < len(spans) // 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        self._write(self._combine(spans[kept:]), spans[kept].first, spans[-1].last)
 
     def _remove_unused(self, spans: list[_Span]) -> None:
         """Remove what this writer made and an earlier commit has since made redundant."""
@@ -113,13 +127,23 @@ class AppendTable:
 class KeyedTable(AppendTable):
     """A table with one row per key, where null equals null. A commit holds only what it changes."""
 
-    def __init__(self, location: Location, schema: StructType, keys: Sequence[str]):
-        super().__init__(location, StructType([*schema, StructField(_DELETED, BooleanType())]))
+    def __init__(
+        self,
+        location: Location,
+        schema: StructType,
+        keys: Sequence[str],
+        sort_by: str | None = None,
+    ):
+        flagged = StructType([*schema, StructField(_DELETED, BooleanType())])
+        super().__init__(location, flagged, sort_by)
         self.keys = list(keys)
 
     def read(self) -> DataFrame:
         return super().read().where(~F.col(_DELETED)).drop(_DELETED)
 
+    def changes(self, after: int) -> DataFrame:
+        return self._versions_of(super().changes(after))
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         super().replace(rows.withColumn(_DELETED, F.lit(False)), version)
 
@@ -136,21 +160,24 @@ class KeyedTable(AppendTable):
         With a ``sequence`` column, a row applies only if the stored one has a lower value or null.
         Deleted rows keep their value, so an older change that comes late cannot bring them back.
         """
-        rows = rows.withColumn(_DELETED, F.lit(False) if delete_when is None else delete_when)
         if sequence:
-            applied = self.changes(-1).select(*self.keys, F.col(sequence).alias("_applied"))
-            applied = applied.dropna(subset="_applied").groupBy(*self.keys).max("_applied")
-            rows = join_null_safe(rows, applied.toDF(*self.keys, "_applied"), self.keys, "left")
-            rows = rows.where(F.col("_applied").isNull() | (F.col(sequence) > F.col("_applied")))
-        self._commit(rows, version)
+            stored = self._versions_of(rows).select(*self.keys, F.col(sequence).alias("_stored"))
+            stale = F.col("_stored") >= F.col(sequence)
+            rows = join_on(rows, stored, self.keys, "left_anti", null_safe=True, condition=stale)
+        deleted = F.lit(False) if delete_when is None else delete_when
+        self._commit(rows.withColumn(_DELETED, deleted), version)
+
+    def _versions_of(self, rows: DataFrame) -> DataFrame:
+        """Every stored row, current or not, that has the key of one of these."""
+        return join_on(self._scan(self._spans()), rows, self.keys, "left_semi", null_safe=True)
 
     def _combine(self, spans: Sequence[_Span]) -> DataFrame:
         """Later commits win. The oldest folder, usually the largest, is only filtered."""
         if len(spans) < 2:
             return self._scan(spans)
         oldest, later = self._scan(spans[:1]), self._scan(spans[1:])
-        untouched = join_null_safe(oldest, later.select(*self.keys), self.keys, "left_anti")
+        untouched = join_on(oldest, later, self.keys, "left_anti", null_safe=True)
         if len(spans) > 2:
-            numbered = (self._scan([s]).withColumn("_version", F.lit(s.last)) for s in spans[1:])
-            later = latest_per_key(reduce(DataFrame.union, numbered), self.keys, "_version")
-        return untouched.unionByName(later.drop("_version"))
+            numbered = stack({span.last: self._scan([span]) for span in spans[1:]}, "_version")
+            later = latest_per_key(numbered, self.keys, "_version").drop("_version")
+        return untouched.unionByName(later)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from editpulse.functions.dates import mid_month
 from editpulse.functions.numbers import sums, total
+from editpulse.operators.centroids import merged
 from editpulse.plans import campaigns, rollup
 from editpulse.plans.changesets import (
     COUNTER_RULES,
@@ -36,9 +37,7 @@ def stream_tile_day_rollup(
         arrivals.select(*per_centre, *measures),
         output_folder(spark, output) / "rollup",
         keys=["edit_day", "uid", "quadkey"],
-        condense=lambda batch: batch.groupBy(*per_centre).agg(
-            *(merge(name).alias(name) for name, merge in measures.items())
-        ),
+        condense=lambda batch: batch.groupBy(*per_centre).agg(*merged(measures)),
         summarise=lambda centres: rollup.centred_totals(centres, measures),
         every=every,
     )

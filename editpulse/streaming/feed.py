@@ -73,12 +73,17 @@ def stream_daily_activity(
         stream_table(spark, data_dir, "changeset_feed")
         .where(first_fault(RECORD_FAULTS).isNull())
         .selectExpr(
-            "id", "seq", "uid", "date(created_at) AS day", "closed_at IS NULL AS open", "num_changes"
+            "id",
+            "seq",
+            "uid",
+            "date(created_at) AS day",
+            "closed_at IS NULL AS open",
+            "num_changes",
         )
     )
     memberships = read_table(spark, data_dir, "members").select("uid", "chapter_id")
     roster_bytes = measure_bytes(memberships)
-    latest = KeyedTable(folder / "details", states.schema, ["id"])
+    latest = KeyedTable(folder / "details", states.schema, ["id"], sort_by="day")
     timeline = Summary(
         folder / "timeline", latest, ["day"], lambda rows: _days(rows, memberships, roster_bytes)
     )

@@ -57,7 +57,7 @@ def keep_summary(
     every: str | None,
 ) -> DataFrame:
     """Store each batch in condensed form, summarise the groups it touches, and return them all."""
-    details = AppendTable(location.parent / "details", condense(stream).schema)
+    details = AppendTable(location.parent / "details", condense(stream).schema, sort_by=keys[0])
     summary = Summary(location, details, keys, summarise)
 
     def store(batch: DataFrame, number: int) -> None:

@@ -4,7 +4,7 @@ Spark's session windows need a watermark, which would drop late changesets. Here
 merged with the stored sessions around it instead, so a late changeset can still join two of them.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from editpulse.functions.numbers import sums
@@ -31,22 +31,23 @@ def stream_mapping_sessions(
         "1L AS changesets",
         "num_changes AS changes",
     )
-    table = KeyedTable(folder / "sessions", uploads.schema, ["uid", "session_start"])
+    keys = ["uid", "session_start"]
+    table = KeyedTable(folder / "sessions", uploads.schema, keys, sort_by="session_end")
 
     def store(batch: DataFrame, number: int) -> None:
-        # Changesets of one clock hour share a session, which leaves 24 spans a day at most.
+        # Changesets of one clock hour share a session, which leaves a member 24 spans a day.
         hourly = batch.groupBy("uid", F.to_date("session_start"), F.hour("session_start"))
-        spans = hourly.agg(*_combined()).select(*uploads.columns).withColumn("stored", F.lit(False))
+        spans = hourly.agg(*_combined()).selectExpr(*uploads.columns, "false AS stored")
         if table.version >= 0:
             spans = checkpoint(spans)
-            spans = spans.unionByName(_near(table.read(), spans).withColumn("stored", F.lit(True)))
+            spans = spans.unionByName(_near(table.read(), spans).selectExpr("*", "true AS stored"))
         table.upsert(_merge(spans), number, delete_when=F.col("absorbed"))
 
     consume(uploads, folder, store, every)
     return table.read()
 
 
-def _combined() -> list:
+def _combined() -> list[Column]:
     return [
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
@@ -56,22 +57,27 @@ def _combined() -> list:
 
 
 def _near(sessions: DataFrame, spans: DataFrame) -> DataFrame:
-    """The sessions that a member's new spans could reach."""
+    """The sessions that a member's new spans could reach. The scan skips those that are too old."""
     reach = spans.groupBy("uid").agg(
         F.expr(f"min(session_start) - {_GAP} AS earliest"),
         F.expr(f"max(session_end) + {_GAP} AS latest"),
     )
-    within = sessions.join(reach, "uid").where("session_end >= earliest AND session_start <= latest")
-    return within.select(*sessions.columns)
+    return (
+        sessions.where(F.col("session_end") >= reach.agg(F.min("earliest")).scalar())
+        .join(reach, "uid")
+        .where("session_end >= earliest AND session_start <= latest")
+        .select(*sessions.columns)
+    )
 
 
 def _merge(spans: DataFrame) -> DataFrame:
     """The sessions that the spans form, and the stored ones that an earlier start has absorbed."""
     in_order = Window.partitionBy("uid").orderBy("session_start")
-    reach = F.expr(f"max(session_end + {_GAP})").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.expr("if(session_start <= reach, NULL, session_start)")
-    labelled = spans.withColumn("reach", reach).withColumn("opened", F.max(opens).over(in_order))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    reach = F.expr(f"max(session_end + {_GAP})").over(earlier)
+    opened = F.expr("max(if(session_start <= reach, NULL, session_start))").over(in_order)
+    labelled = spans.withColumn("reach", reach).withColumn("opened", opened)
 
     sessions = labelled.groupBy("uid", "opened").agg(*_combined(), F.lit(False).alias("absorbed"))
-    absorbed = labelled.where("stored AND session_start > opened").withColumn("absorbed", F.lit(True))
-    return sessions.union(absorbed.select(*sessions.columns))
+    absorbed = labelled.where("stored AND session_start > opened").drop("reach", "stored")
+    return sessions.unionByName(absorbed.withColumn("absorbed", F.lit(True)))

@@ -1,6 +1,7 @@
 """Slow and obvious versions of the geometric and graph computations."""
 
 import itertools
+import math
 import struct
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -42,6 +43,13 @@ def contains(rings, point) -> bool:
     return above % 2 == 1
 
 
+def km_between(one, other) -> float:
+    """The haversine formula."""
+    lon1, lat1, lon2, lat2 = map(math.radians, (*one, *other))
+    across = math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2
+    return 2 * 6371.01 * math.asin(math.sqrt(math.sin((lat2 - lat1) / 2) ** 2 + across))
+
+
 def components(nodes, neighbours) -> list[set]:
     """Flood fill."""
     left, found = set(nodes), []

@@ -1,6 +1,8 @@
 """Comparing results as bags of rows, with some tolerance for floating point."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -14,6 +16,12 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist(maps_as_pydicts="strict")
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def query(data_dir, statement: str) -> list[dict]:
     """Run DuckDB SQL over the tables in a data folder."""
     with duckdb.connect() as connection:

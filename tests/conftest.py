@@ -3,7 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from editpulse.operators import joins
+from editpulse.operators import joins, medians
+from editpulse.plans import rollup
 from editpulse.session import build_session
 from tests import awkward
 from tests.tables import write_tables
@@ -62,9 +63,11 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
-    """Make small inputs take the paths meant for large ones: no broadcasts, and salted keys."""
+    """Make small inputs take the paths meant for large ones: no broadcasts, and hot keys."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
+    monkeypatch.setattr(rollup, "GATHER_LIMIT", 3)
+    monkeypatch.setattr(medians, "GATHER_LIMIT", 10)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "25")

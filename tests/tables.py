@@ -31,11 +31,13 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def add_file(folder: Path, table: str, rows: list[dict]) -> None:
+def add_file(folder: Path, table: str, rows: list[dict]) -> Path:
     """Let one more file arrive in a table that is a folder."""
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    _write(table, rows, target / f"part-{len(list(target.iterdir())):03d}.parquet")
+    file = target / f"part-{len(list(target.iterdir())):03d}.parquet"
+    _write(table, rows, file)
+    return file
 
 
 def _write(table: str, rows: list[dict], path: Path) -> None:

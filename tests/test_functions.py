@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from editpulse.functions import dates, sphere, tags, tiles, wkb
-from editpulse.functions.hexagons import hexagon_id
+from editpulse.functions.hexagons import with_hexagon
 from tests.brute_force import read_wkb
+from tests.compare import physical_plan
 from tests.tables import frame, tile_key, tile_of, wkb_point
 
 
@@ -124,7 +125,7 @@ def test_first_month_after():
 )
 def test_hexagons_of_well_known_points(spark, lat, lon, resolution, cell):
     rows = frame(spark, [(lon, lat)], "lon double, lat double")
-    assert values(rows, hexagon_id(*position(), resolution)) == [cell]
+    assert values(with_hexagon(rows, resolution), "h3") == [cell]
 
 
 @pytest.mark.parametrize("resolution", [0, 1, 2])
@@ -135,9 +136,15 @@ def test_hexagons_tile_the_globe(spark, resolution):
     )
     lon, lat = F.radians("lon"), F.radians("lat")
     axes = F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
-    cells = globe.groupBy(hexagon_id(*position(), resolution)).agg(
-        F.greatest(*(F.max(axis) - F.min(axis) for axis in axes)).alias("width")
-    )
+    width = F.greatest(*(F.max(axis) - F.min(axis) for axis in axes))
+    cells = with_hexagon(globe, resolution).groupBy("h3").agg(width.alias("width"))
     count, widest = cells.agg(F.count("*"), F.max("width")).first()
     assert count == 2 + 120 * 7**resolution
     assert widest < 0.45 / math.sqrt(7) ** resolution
+
+
+def test_joining_on_a_hexagon_does_not_repeat_its_computation(spark):
+    rows = wkb.with_point(frame(spark, [(wkb_point(0, 0),)], "data binary").repartition(2), "data")
+    joined = with_hexagon(rows, 8).join(frame(spark, [("88754e6499fffff",)], "h3 string"), "h3")
+    assert joined.count() == 1
+    assert physical_plan(joined).count("conv(") == 2

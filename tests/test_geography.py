@@ -119,3 +119,20 @@ def test_estimates_of_small_groups(spark, data_dir):
 def test_estimates_of_groups_that_overflow_their_sketches(spark, crowd_dir):
     assert_mapper_estimates_are_close(spark, crowd_dir)
     assert_quantiles_are_close(spark, crowd_dir)
+
+
+def test_hexagon_totals_are_those_of_the_indexed_rows(spark, data_dir):
+    indexed = records(jobs.hex_cell_index(spark, data_dir, resolution=3).dropna(subset="h3"))
+    expected = [
+        {
+            "h3": hexagon,
+            "row_count": len(rows),
+            "mappers": len({row["uid"] for row in rows}),
+            "all_feats": sum(row["new_features"] + row["edited_features"] for row in rows),
+            "first_day": min(row["edit_day"] for row in rows),
+            "last_day": max(row["edit_day"] for row in rows),
+        }
+        for (hexagon,), rows in brute_force.grouped(indexed, "h3").items()
+    ]
+    assert len(indexed) == len(defined(data_dir, "edits"))
+    assert_same_rows(jobs.hexagon_activity(spark, data_dir, resolution=3), expected)

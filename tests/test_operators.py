@@ -12,6 +12,7 @@ from editpulse.operators.centroids import group_with_centroid
 from editpulse.operators.clusters import k_means
 from editpulse.operators.graphs import connected_components
 from editpulse.operators.hull import convex_hulls
+from editpulse.operators.nearby import join_within
 from editpulse.operators.polygons import PolygonIndex
 from tests import brute_force
 from tests.tables import frame, rectangle
@@ -59,9 +60,10 @@ def test_points_outside_all_polygons_can_be_kept(spark):
     places = [(0.25, 0.25), (0.75, 0.75), (50.0, 50.0), (None, 0.25)]
     points = frame(spark, places, "lon double, lat double")
 
-    names = ["a", None, None, None]
-    assert bag(index.join(points, keep_outside=True)) == Counter((*p, n) for p, n in zip(places, names))
-    assert bag(index.annotate(points, "within").select(F.size("within"))) == {(1,): 1, (0,): 3}
+    named = [(*place, name) for place, name in zip(places, ["a", None, None, None])]
+    assert bag(index.join(points, "left")) == Counter(named)
+    assert bag(index.join(points, "left_semi")) == Counter(places[:1])
+    assert bag(index.join(points, "left_anti")) == Counter(places[1:])
 
 
 def test_cell_size_must_divide_exactly(spark):
@@ -69,6 +71,25 @@ def test_cell_size_must_divide_exactly(spark):
         PolygonIndex.build(frame(spark, [], POLYGONS), 0.1)
 
 
+@pytest.mark.parametrize("km", [40.0, 5000.0])
+def test_distance_join_agrees_with_measuring_every_pair(spark, km):
+    draw = random.Random(9).uniform
+    spots = [(0, 0), (180, 20), (30, 89.5), (-150, 89.5), (77, -45)]
+
+    def scatter(count: int) -> list[tuple[float, float]]:
+        moved = [(lon + draw(-1, 1), lat + draw(-0.5, 0.5)) for lon, lat in spots * count]
+        return [((lon + 180) % 360 - 180, lat) for lon, lat in moved]
+
+    points, sites = scatter(60), scatter(4)
+    joined = join_within(
+        frame(spark, [*points, (None, 0.0)], "lon double, lat double"),
+        frame(spark, [*sites, (0.0, None)], "site_lon double, site_lat double"),
+        km,
+    )
+    pairs = itertools.product(points, sites)
+    assert bag(joined) == Counter((*a, *b) for a, b in pairs if brute_force.km_between(a, b) <= km)
+
+
 def test_hulls_agree_with_gift_wrapping(spark, as_if_large):
     draw = random.Random(5)
     groups = {

@@ -62,6 +62,9 @@ def test_publishing_again_touches_only_the_new_snapshot(spark, samples, tmp_path
     names = sorted(f"ds={row['ds']}" for row in expected)
     assert_same_rows(report, expected)
     assert {file.parent.name for file in before.keys() ^ data_files(tmp_path)} == {names[-1]}
+    for file in data_files(tmp_path):
+        days = pq.ParquetFile(file).read(["edit_day"])["edit_day"].to_pylist()
+        assert days == sorted(days, reverse=True)
     assert [row.partition for row in spark.sql("SHOW PARTITIONS published").collect()] == names
 
 

@@ -1,5 +1,6 @@
 """Streams end at the same result whatever the order, the batches and the stops in between."""
 
+import os
 import random
 from pathlib import Path
 
@@ -53,6 +54,16 @@ def test_shuffled_batches_with_a_stop_between_them(spark, tmp_path, configure, m
     assert_same_rows(job(spark, deliver(2, 3), output=str(output)), defined(data, name))
 
 
+def test_a_file_counts_however_old_it_looks(spark, tmp_path):
+    data, output = tmp_path / "data", str(tmp_path / "output")
+    for number in range(2):
+        file = add_file(data, "changesets", [changeset(number, tags={"hashtags": "#aid"})])
+        if number:
+            os.utime(file, (1e9, 1e9))
+        windows = streaming.stream_hashtag_windows(spark, str(data), output=output)
+    assert [row.changesets for row in windows.collect()] == [2] * 7
+
+
 def test_a_late_changeset_joins_two_sessions(spark, tmp_path):
     data, output = tmp_path / "data", str(tmp_path / "output")
     noon = changeset(0)["created_at"].replace(hour=12)
