@@ -36,7 +36,10 @@ def from_features(features: DataFrame) -> DataFrame:
     """The flat rows of features that :func:`to_features` made."""
     coordinates = F.col("geometry.coordinates")
     if features.schema["geometry"].dataType["coordinates"].dataType.elementType == DoubleType():
-        names, values = _POSITION, [coordinates[0], coordinates[1]]
+        names, positions = _POSITION, [coordinates]
     else:
-        names, values = _SIDES, [coordinates[0][corner][axis] for corner in (0, 2) for axis in (0, 1)]
-    return features.select("properties.*", *(value.alias(name) for name, value in zip(names, values)))
+        ring = coordinates[0]
+        names, positions = _SIDES, [ring[0], ring[2]]
+    values = (position[axis] for position in positions for axis in (0, 1))
+    named = (value.alias(name) for name, value in zip(names, values))
+    return features.select("properties.*", *named)

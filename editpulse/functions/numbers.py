@@ -9,6 +9,10 @@ def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def row_count() -> Column:
+    return F.count("*").alias("row_count")
+
+
 def total(value: Column | str) -> Column:
     """The sum of a column; 0 rather than null if there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
@@ -16,4 +20,4 @@ def total(value: Column | str) -> Column:
 
 def sums(*names: str) -> list[Column]:
     """The sum of each column under the column's own name."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum(`{name}`) AS `{name}`") for name in names]

@@ -1,5 +1,7 @@
 """Reading the tags of changesets and map elements."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,23 +33,20 @@ def histogram(values: Column) -> Column:
     Sorting brings equal entries together, so a long list costs n log n rather than n squared.
     """
 
-    def count_runs(ordered: Column) -> Column:
-        size = F.size(ordered)
-        ends = F.filter(
-            F.sequence(F.lit(0), size),
-            lambda end: (end > 0) & ~F.get(ordered, end - 1).eqNullSafe(F.get(ordered, end)),
-        )
-        return _let(
-            ends,
-            lambda ends: F.map_from_arrays(
-                F.transform(ends, lambda end: F.get(ordered, end - 1)),
-                F.transform(ends, lambda end, run: end - F.coalesce(F.get(ends, run - 1), F.lit(0))),
-            ),
-        )
+    def runs(ordered: Column) -> Column:
+        def ends_run(at: Column) -> Column:
+            return (at > 0) & ~F.get(ordered, at - 1).eqNullSafe(F.get(ordered, at))
+
+        def measure(ends: Column) -> Column:
+            entries = F.transform(ends, lambda end: F.get(ordered, end - 1))
+            lengths = F.transform(ends, lambda end, run: end - F.zeroifnull(F.get(ends, run - 1)))
+            return F.map_from_arrays(entries, lengths)
+
+        return _let(F.filter(F.sequence(F.lit(0), F.size(ordered)), ends_run), measure)
 
-    return _let(F.sort_array(F.coalesce(values, F.array())), count_runs)
+    return _let(F.sort_array(F.coalesce(values, F.array())), runs)
 
 
-def _let(value: Column, body) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once; inside a lambda Spark would compute it again for each element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.transform(F.array(value), body)[0]

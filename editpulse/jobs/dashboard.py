@@ -70,12 +70,10 @@ def export_chapter_map(
     return write_feature_collection(features, folder / "daily_chapter_activity.geojson")
 
 
-def dashboard_steps(
-    rows: DataFrame, folder: Location, map_layers: Iterable[Layer]
-) -> list[Callable[[], Export]]:
-    """The independent steps that write the timeline, the chapter map and some layers."""
-    exports = [export_timeline, export_chapter_map, *(layer.export for layer in map_layers)]
-    return [partial(export, rows, folder) for export in exports]
+def export_dashboard(rows: DataFrame, folder: Location, shown: Iterable[Layer]) -> list[Export]:
+    """Write the timeline, the chapter map and some map layers side by side."""
+    exports = [export_timeline, export_chapter_map, *(layer.export for layer in shown)]
+    return run_together(folder.spark, *(partial(export, rows, folder) for export in exports))
 
 
 def daily_activity(
@@ -169,9 +167,9 @@ def dashboard_export(
     """
     folder = output_folder(spark, output)
     rows = edits(ensure_extract(spark, data_dir, ds, folder))
-    map_layers = (weekly_layer(8), weekly_layer(10), POINT_LAYER, BOX_LAYER)
-    exports = run_together(spark, *dashboard_steps(rows, folder, map_layers))
-    return stack({export.location.name: _feature_totals(export.read()) for export in exports}, "file")
+    shown = (weekly_layer(8), weekly_layer(10), POINT_LAYER, BOX_LAYER)
+    exports = export_dashboard(rows, folder, shown)
+    return stack({export.name: _feature_totals(export.read()) for export in exports}, "file")
 
 
 def _feature_totals(records: DataFrame) -> DataFrame:

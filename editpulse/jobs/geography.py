@@ -11,21 +11,25 @@ from editpulse.plans.edits import with_position
 from editpulse.storage.scratch import output_folder
 
 
-def _edits_and_countries(spark: SparkSession, data_dir: str, ds: str) -> tuple[DataFrame, DataFrame]:
+def _inputs(spark: SparkSession, data_dir: str, ds: str) -> tuple[DataFrame, DataFrame]:
     return read_edits(spark, data_dir, ds), read_countries(spark, data_dir)
 
 
 def edits_with_country(spark: SparkSession, data_dir: str, ds: str = SNAPSHOT) -> DataFrame:
     """Every edit once for each country that contains it: twice on a border, never at sea."""
-    return countries.attributed(*_edits_and_countries(spark, data_dir, ds))
+    return countries.attributed(*_inputs(spark, data_dir, ds))
 
 
 def chapters_in_top_country(
-    spark: SparkSession, data_dir: str, ds: str = SNAPSHOT, today: date | None = None, count: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    ds: str = SNAPSHOT,
+    today: date | None = None,
+    count: int = 5,
 ) -> DataFrame:
     """The chapters that have done most in the latest month's most edited country."""
     today = report_day(spark, data_dir, ds, today)
-    return countries.chapters_in_top_country(*_edits_and_countries(spark, data_dir, ds), today, count)
+    return countries.chapters_in_top_country(*_inputs(spark, data_dir, ds), today, count)
 
 
 def median_distance_by_continent(
@@ -35,17 +39,17 @@ def median_distance_by_continent(
     continents: tuple[str, ...] = COMPARED_CONTINENTS,
 ) -> DataFrame:
     """How far from campus members edit: the exact monthly median in km, by continent edited."""
-    return countries.median_distances(*_edits_and_countries(spark, data_dir, ds), continents)
+    return countries.median_distances(*_inputs(spark, data_dir, ds), continents)
 
 
 def approx_distance_quantiles(spark: SparkSession, data_dir: str, ds: str = SNAPSHOT) -> DataFrame:
     """The estimated spread of distances from campus, per month and continent, in a single pass."""
-    return countries.distance_quantiles(*_edits_and_countries(spark, data_dir, ds))
+    return countries.distance_quantiles(*_inputs(spark, data_dir, ds))
 
 
 def local_editing_by_chapter(spark: SparkSession, data_dir: str, ds: str = SNAPSHOT) -> DataFrame:
     """Each chapter's features at home, abroad and in no country, and its median km from campus."""
-    return countries.local_editing(*_edits_and_countries(spark, data_dir, ds))
+    return countries.local_editing(*_inputs(spark, data_dir, ds))
 
 
 def chapter_footprints(spark: SparkSession, data_dir: str, ds: str = SNAPSHOT) -> DataFrame:

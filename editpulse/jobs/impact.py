@@ -33,7 +33,8 @@ def _export_gender_totals(placed: DataFrame, folder: Location) -> Export:
 
 
 def _export_country_totals(placed: DataFrame, year: int, folder: Location) -> Export:
-    return write_csv(yearly_totals(placed, year), folder / "edits_per_country.csv", order=["edit_a3"])
+    target = folder / "edits_per_country.csv"
+    return write_csv(yearly_totals(placed, year), target, order=["edit_a3"])
 
 
 def monthly_gender(
@@ -44,7 +45,9 @@ def monthly_gender(
     return _export_monthly_gender(placed, output_folder(spark, output)).read()
 
 
-def monthly_gender_wide(spark: SparkSession, data_dir: str, ds: str = defaults.SNAPSHOT) -> DataFrame:
+def monthly_gender_wide(
+    spark: SparkSession, data_dir: str, ds: str = defaults.SNAPSHOT
+) -> DataFrame:
     """Monthly mappers with a column for each gender, ready for a stacked area chart."""
     return gender.monthly_mappers_side_by_side(_read_placed_edits(spark, data_dir, ds))
 
@@ -86,7 +89,7 @@ def impact_report_export(
         partial(_export_country_totals, placed, year, folder),
     )
     totals = {
-        export.location.name: export.read().agg(
+        export.name: export.read().agg(
             F.count("*").alias("records"),
             total("mappers").alias("mappers"),
             total(features).alias("features"),

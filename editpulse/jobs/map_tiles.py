@@ -38,7 +38,8 @@ def map_tile_build(
     The table ``tiles`` has a folder for each layer and zoom, with files sorted by tile.
     """
     rows, folder = read_edits(spark, data_dir, ds), output_folder(spark, output)
-    exports = run_together(spark, *(partial(layer.export, rows, folder) for layer in WEB_MAP_LAYERS))
+    steps = (partial(layer.export, rows, folder) for layer in WEB_MAP_LAYERS)
+    exports = run_together(spark, *steps)
     tiled = {
         name: in_tiles(geojson.from_features(export.read()), zooms)
         for (name, (_, zooms)), export in zip(WEB_MAP.items(), exports)
@@ -64,5 +65,5 @@ def export_archives(rows: DataFrame, folder: Location) -> Export:
 def vector_tile_archive(
     spark: SparkSession, data_dir: str, ds: str = defaults.SNAPSHOT, output: str | None = None
 ) -> DataFrame:
-    """Encode the web map's four layers as vector tiles in PMTiles archives, and list the archives."""
+    """Encode the web map's four layers as vector tiles in PMTiles archives, and list these."""
     return export_archives(read_edits(spark, data_dir, ds), output_folder(spark, output)).read()

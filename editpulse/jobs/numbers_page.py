@@ -1,6 +1,5 @@
 """The website's numbers page: the chapter list, monthly graphs and the most edited countries."""
 
-from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -27,16 +26,17 @@ def export_chapters(rows: DataFrame, folder: Location) -> Export:
     return write_json_array(ordered, folder / "chapters_and_uids.jsonp", before="var chapters = ")
 
 
-def _export_months(months: DataFrame, today: date, period: str, folder: Location) -> Export:
-    # One row per month needs no distributed sort.
-    ordered = timeline.months_of_period(months, today, period).coalesce(1).orderBy("month")
-    records = ordered.withColumn("month", epoch_millis("month"))
-    return write_json_array(records, folder / f"monthly_activity_{period}.json")
+def export_months(rows: DataFrame, today: date, folder: Location) -> list[Export]:
+    """Write the series of each period, all from one pass over the edits."""
+    months = checkpoint(timeline.complete_months(rows, today))
 
+    def export(period: str) -> Export:
+        # One row per month needs no distributed sort.
+        ordered = timeline.months_of_period(months, today, period).coalesce(1).orderBy("month")
+        records = ordered.withColumn("month", epoch_millis("month"))
+        return write_json_array(records, folder / f"monthly_activity_{period}.json")
 
-def _monthly_steps(rows: DataFrame, today: date, folder: Location) -> list[Callable[[], Export]]:
-    months = checkpoint(timeline.complete_months(rows, today))
-    return [partial(_export_months, months, today, period, folder) for period in timeline.PERIODS]
+    return run_together(folder.spark, *(partial(export, period) for period in timeline.PERIODS))
 
 
 def _read_months(export: Export) -> DataFrame:
@@ -57,15 +57,17 @@ def export_top_countries(
     return write_json_array(records.orderBy("month"), folder / "top_edited_countries.json")
 
 
-def numbers_page_steps(
+def export_numbers_page(
     rows: DataFrame, countries: DataFrame, today: date, folder: Location
-) -> list[Callable[[], Export]]:
-    """The independent steps that write the chapters, the monthly series and the top countries."""
-    return [
+) -> list[Export]:
+    """Write the chapters, the monthly series and the top countries side by side."""
+    chapter_list, series, top_countries = run_together(
+        folder.spark,
         partial(export_chapters, rows, folder),
-        *_monthly_steps(rows, today, folder),
+        partial(export_months, rows, today, folder),
         partial(export_top_countries, rows, countries, today, folder),
-    ]
+    )
+    return [chapter_list, *series, top_countries]
 
 
 def chapters_index(
@@ -83,10 +85,10 @@ def monthly_activity(
     today: date | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Write the totals of complete months as JSON: all time, the last 1200 days and the last year."""
+    """Write the complete months' totals as JSON: all time, the last 1200 days and the last year."""
     today = report_day(spark, data_dir, ds, today)
-    steps = _monthly_steps(read_edits(spark, data_dir, ds), today, output_folder(spark, output))
-    return stack(dict(zip(timeline.PERIODS, map(_read_months, run_together(spark, *steps)))), "period")
+    series = export_months(read_edits(spark, data_dir, ds), today, output_folder(spark, output))
+    return stack(dict(zip(timeline.PERIODS, map(_read_months, series))), "period")
 
 
 def top_edited_countries(
@@ -105,7 +107,10 @@ def top_edited_countries(
     )
     pairs = export.read().select("month", F.posexplode("top_countries").alias("place", "pair"))
     return pairs.selectExpr(
-        "month", "place + 1 AS rank", "pair[0]::string AS edit_country", "pair[1]::bigint AS all_feats"
+        "month",
+        "place + 1 AS rank",
+        "pair[0]::string AS edit_country",
+        "pair[1]::bigint AS all_feats",
     )
 
 
@@ -120,13 +125,13 @@ def numbers_page_export(
 
     A monthly file's ``total`` is its new buildings, the country file's all its listed features.
     """
-    steps = numbers_page_steps(
+    exports = export_numbers_page(
         read_edits(spark, data_dir, ds),
         read_countries(spark, data_dir),
         report_day(spark, data_dir, ds, today),
         output_folder(spark, output),
     )
-    exports = chapter_list, *series, top_countries = run_together(spark, *steps)
+    chapter_list, *series, top_countries = exports
     listed = "aggregate(top_countries, 0L, (sum, pair) -> sum + pair[1]::bigint)"
     contents = [
         chapter_list.read().selectExpr("date(NULL) AS month", "bigint(NULL) AS amount"),
@@ -139,5 +144,4 @@ def numbers_page_export(
         F.max("month").alias("last_month"),
         F.sum("amount").alias("total"),
     )
-    names = (export.location.name for export in exports)
-    return stack({name: records.agg(*figures) for name, records in zip(names, contents)}, "file")
+    return stack({file.name: rows.agg(*figures) for file, rows in zip(exports, contents)}, "file")

@@ -1,12 +1,15 @@
 """The whole refresh, from raw tables to the published website files."""
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editpulse.jobs.dashboard import dashboard_steps
-from editpulse.jobs.inputs import build_rollup, read_countries, report_day
+from editpulse.jobs.dashboard import export_dashboard
+from editpulse.jobs.inputs import build_rollup, read_countries
 from editpulse.jobs.map_tiles import WEB_MAP_LAYERS, export_archives
-from editpulse.jobs.numbers_page import numbers_page_steps
+from editpulse.jobs.numbers_page import export_numbers_page
 from editpulse.jobs.snapshots import next_ds, open_store
 from editpulse.operators.frames import stack
 from editpulse.plans.edits import edits
@@ -43,17 +46,17 @@ def full_refresh(
         store.publish(build_rollup(spark, data_dir), ds)
     store.register()
 
-    rows, today = edits(store.read(ds)), report_day(spark, data_dir, ds, None)
+    rows, today = edits(store.read(ds)), date.fromisoformat(ds)
     site_folder = Location(spark, site) if site else folder / "site"
     with staging_folder(site_folder.parent) as staging:
-        finished = run_together(
+        dashboard, numbers_page = run_together(
             spark,
-            *dashboard_steps(rows, staging, WEB_MAP_LAYERS),
-            *numbers_page_steps(rows, read_countries(spark, data_dir), today, staging),
+            partial(export_dashboard, rows, staging, WEB_MAP_LAYERS),
+            partial(export_numbers_page, rows, read_countries(spark, data_dir), today, staging),
         )
-        published = [export.move_into(site_folder) for export in finished]
+        published = [export.move_into(site_folder) for export in dashboard + numbers_page]
     if archives:
         export_archives(rows, site_folder)
 
     figures = F.lit(ds).alias("ds"), F.count("*").alias("records")
-    return stack({file.location.name: file.read().agg(*figures) for file in published}, "file")
+    return stack({file.name: file.read().agg(*figures) for file in published}, "file")

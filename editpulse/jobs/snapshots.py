@@ -1,5 +1,7 @@
 """Creating, publishing, copying and checking snapshots."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from editpulse.functions.hexagons import with_hexagon
 from editpulse.jobs.inputs import build_rollup
 from editpulse.plans import snapshots, timeline
 from editpulse.plans.edits import edits, with_position
+from editpulse.session import run_together
 from editpulse.sources.tables import (
     RAW_TABLES,
     read_snapshot,
@@ -29,7 +32,7 @@ def open_store(folder: Location, table: str | None = None) -> SnapshotStore:
 
 
 def next_ds(spark: SparkSession, data_dir: str) -> str | None:
-    """The name of a snapshot made now: the day of the newest changeset by anyone, if there is one."""
+    """The name of a snapshot made now: the day of anyone's newest changeset, if there is one."""
     newest = F.to_date(F.max("created_at")).cast("string")
     return read_table(spark, data_dir, "changesets").agg(newest).first()[0]
 
@@ -61,22 +64,20 @@ def snapshot_publish(
     """
     require_columns(spark, data_dir, *RAW_TABLES)
     store = open_store(output_folder(spark, output), table)
-    store.add_missing(read_table(spark, data_dir, "daily_stats"))
+    rollup, _ = run_together(
+        spark,
+        partial(build_rollup, spark, data_dir),
+        partial(store.add_missing, read_table(spark, data_dir, "daily_stats")),
+    )
     if ds := next_ds(spark, data_dir):
-        store.publish(build_rollup(spark, data_dir), ds)
+        store.publish(rollup, ds)
     store.register()
     return snapshots.totals_by_snapshot(spark.table(store.table))
 
 
 def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the files of the snapshot table by ``ds``, to find stray, stale or tiny ones."""
-    rows = read_table(spark, data_dir, "daily_stats")
-    source = [F.col(f"_metadata.{name}").alias(name) for name in ("file_name", "file_size")]
-    return rows.groupBy("ds", *source).agg(
-        F.count("*").alias("row_count"),
-        F.min("edit_day").alias("first_day"),
-        F.max("edit_day").alias("latest_day"),
-    )
+    return snapshots.inventory(read_table(spark, data_dir, "daily_stats"))
 
 
 def snapshot_quality_checks(spark: SparkSession, data_dir: str, ds: str | None = None) -> DataFrame:
@@ -106,11 +107,10 @@ def snapshot_expiry(spark: SparkSession, data_dir: str, output: str | None = Non
     if len(remaining) > 1:
         raise RuntimeError(f"{copy} still holds the snapshots {', '.join(remaining)}")
 
-    after = store.read_all().groupBy("ds").agg(
-        F.count("*").alias("rows_after"),
-        F.expr("sum(new_features + edited_features) AS all_feats_after"),
-    )
-    return before.withColumn("kept", F.col("ds").isin(remaining)).join(after, "ds", "left").fillna(0)
+    features = F.expr("sum(new_features + edited_features) AS all_feats_after")
+    after = store.read_all().groupBy("ds").agg(F.count("*").alias("rows_after"), features)
+    marked = before.withColumn("kept", F.col("ds").isin(remaining))
+    return marked.join(after, "ds", "left").fillna(0)
 
 
 def ensure_extract(spark: SparkSession, data_dir: str, ds: str, folder: Location) -> DataFrame:

@@ -1,13 +1,15 @@
 WITH figures AS (
-    SELECT ds, {'edit_day': edit_day, 'uid': uid, 'quadkey': quadkey, 'chapter_id': chapter_id} AS work,
+    SELECT ds,
+        {'edit_day': edit_day, 'uid': uid, 'quadkey': quadkey, 'chapter_id': chapter_id} AS work,
         count(*) AS row_count, sum(new_features + edited_features)::BIGINT AS feats,
         sum(sum_edits)::BIGINT AS edits
     FROM daily_stats
     GROUP BY ALL
 )
 SELECT unnest(coalesce(earlier.work, later.work)),
-    CASE WHEN earlier.ds IS NULL THEN 'added' WHEN later.ds IS NULL THEN 'removed' ELSE 'changed' END
-        AS status,
+    CASE
+        WHEN earlier.ds IS NULL THEN 'added' WHEN later.ds IS NULL THEN 'removed' ELSE 'changed'
+    END AS status,
     earlier.row_count AS old_rows, later.row_count AS new_rows,
     earlier.feats AS old_feats, later.feats AS new_feats,
     earlier.edits AS old_edits, later.edits AS new_edits

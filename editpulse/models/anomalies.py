@@ -40,25 +40,34 @@ def evidence(changesets: DataFrame, history: DataFrame, members: DataFrame) -> D
     return paced.join(work, "id", "left").fillna(0, ["elements", "created", "deleted"])
 
 
+def _yardsticks(values: DataFrame) -> dict[str, tuple[float, float]]:
+    """The typical value and the spread of each column.
+
+    Both come from quantiles, so the outliers being looked for do not move them.
+    """
+    quantiles = (F.percentile_approx(name, [0.5, 0.9], 1000) for name in values.columns)
+    yardsticks = {}
+    for name, found in zip(values.columns, values.agg(*quantiles).first()):
+        median, high = found or (0.0, 0.0)
+        yardsticks[name] = median, max((high - median) / _NINTH_DECILE, _LEAST_SPREAD)
+    return yardsticks
+
+
 def score(facts: DataFrame, threshold: float) -> DataFrame:
     """Add a score per signal, the greatest as ``score``, and from ``threshold`` on its ``reason``.
 
     A score says by how many standard deviations the signal's logarithm exceeds the typical one.
-    Both come from quantiles, so the outliers being looked for do not move the yardstick. Each
-    account weighs the same in the quantiles of pace, where a bot would otherwise outvote everyone.
+    Each account weighs the same in the typical pace, where a bot would otherwise outvote everyone.
     """
     facts = materialize(facts)
     logarithms = {name: F.log1p(F.expr(signal)) for name, signal in SIGNALS.items()}
-    per_account = facts.groupBy("uid").agg(F.avg(logarithms["bot"]).alias("bot")).drop("uid")
-    per_changeset = facts.withColumns(logarithms).select("bulk_import", "mass_deletion")
-
-    scores = {}
-    for values in (per_changeset, per_account):
-        quantiles = values.agg(*(F.percentile_approx(name, [0.5, 0.9], 1000) for name in values.columns))
-        for name, found in zip(values.columns, quantiles.first()):
-            median, high = found or (0.0, 0.0)
-            spread = max((high - median) / _NINTH_DECILE, _LEAST_SPREAD)
-            scores[f"{name}_score"] = F.greatest((logarithms[name] - median) / spread, F.lit(0.0))
+    signals = facts.withColumns(logarithms)
+    pace = signals.groupBy("uid").agg(F.avg("bot").alias("bot")).drop("uid")
+    yardsticks = _yardsticks(signals.select("bulk_import", "mass_deletion")) | _yardsticks(pace)
+    scores = {
+        f"{name}_score": F.greatest((logarithms[name] - typical) / spread, F.lit(0.0))
+        for name, (typical, spread) in yardsticks.items()
+    }
 
     strongest = F.coalesce(*(F.when(F.expr(f"{name}_score = score"), name) for name in SIGNALS))
     unusual = F.col("score") >= threshold

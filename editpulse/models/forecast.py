@@ -1,4 +1,8 @@
-"""A forecast of daily active mappers: the recent level, times weekly rhythm, times growth."""
+"""A forecast of daily active mappers: the recent level, times weekly rhythm, times growth.
+
+The edits are reduced to one row per day, numbered by how far it lies ``ahead`` of the forecast's
+start. The windows here run over those few thousand rows, and look only at days before the start.
+"""
 
 from datetime import date
 
@@ -19,32 +23,34 @@ _GROWTH_LIMITS = (2 / 3, 3 / 2)
 
 
 def daily_mappers(edits: DataFrame, start: date, days: int) -> DataFrame:
-    """For some days from ``start``: the true ``users``, a flat ``baseline`` and the ``forecast``.
-
-    Both predictions use only the days before ``start``. The windows run over one row per day.
-    """
-    observed = edits.groupBy(F.datediff("edit_day", F.lit(start)).alias("ahead")).agg(mappers("users"))
+    """For some days from ``start``: the true ``users``, a flat ``baseline`` and a ``forecast``."""
+    ahead = F.datediff("edit_day", F.lit(start)).alias("ahead")
+    observed = edits.groupBy(ahead).agg(mappers("users"))
     horizon = edits.sparkSession.range(days).selectExpr("int(id) AS ahead")
     series = observed.join(horizon, "ahead", "full").fillna({"users": 0})
 
-    ahead, users, everything = F.col("ahead"), F.col("users"), Window.partitionBy()
+    level = _past_users(BASELINE_DAYS) / BASELINE_DAYS
+    predicted = series.withColumns({"baseline": level, "forecast": level * _rhythm() * _growth()})
+    return predicted.where(F.col("ahead").between(0, days - 1)).select(
+        F.date_add(F.lit(start), "ahead").alias("day"), "users", "baseline", "forecast"
+    )
+
 
-    def past(longest_ago: int, most_recent: int = 1) -> Column:
-        within = ahead.between(-longest_ago, -most_recent)
-        return F.sum(F.when(within, users).otherwise(0)).over(everything)
+def _past_users(longest_ago: int, most_recent: int = 1) -> Column:
+    within = F.col("ahead").between(-longest_ago, -most_recent)
+    return F.sum(F.when(within, F.col("users")).otherwise(0)).over(Window.partitionBy())
 
-    baseline = past(BASELINE_DAYS) / BASELINE_DAYS
 
-    faded = F.when(ahead < 0, users * F.pow(2.0, F.floor(ahead / 7) / _HALF_LIFE_WEEKS)).otherwise(0)
-    same_weekday = Window.partitionBy(F.pmod(ahead, 7))
-    rhythm = 7 * F.try_divide(F.sum(faded).over(same_weekday), F.sum(faded).over(everything))
+def _rhythm() -> Column:
+    """How busy the row's weekday has been against the average day."""
+    faded = F.expr(f"sum(if(ahead < 0, users * pow(2, floor(ahead / 7) / {_HALF_LIFE_WEEKS}), 0))")
+    same_weekday = Window.partitionBy(F.pmod("ahead", 7))
+    share = F.try_divide(faded.over(same_weekday), faded.over(Window.partitionBy()))
+    return F.coalesce(7 * share, F.lit(1.0))
 
-    yearly = clamp(F.try_divide(past(_YEAR_DAYS), past(2 * _YEAR_DAYS, _YEAR_DAYS + 1)), *_GROWTH_LIMITS)
-    growth = F.pow(F.coalesce(yearly, F.lit(1.0)), (ahead + BASELINE_DAYS / 2) / _YEAR_DAYS)
 
-    predicted = series.withColumns(
-        {"baseline": baseline, "forecast": baseline * F.coalesce(rhythm, F.lit(1.0)) * growth}
-    )
-    return predicted.where(ahead.between(0, days - 1)).select(
-        F.date_add(F.lit(start), ahead).alias("day"), "users", "baseline", "forecast"
-    )
+def _growth() -> Column:
+    """Last year's growth, continued from the middle of the baseline's days to the row's day."""
+    ratio = F.try_divide(_past_users(_YEAR_DAYS), _past_users(2 * _YEAR_DAYS, _YEAR_DAYS + 1))
+    yearly = clamp(F.coalesce(ratio, F.lit(1.0)), *_GROWTH_LIMITS)
+    return F.pow(yearly, (F.col("ahead") + BASELINE_DAYS / 2) / _YEAR_DAYS)

@@ -69,7 +69,7 @@ def predict_returns(edits: DataFrame, first: date, last: date) -> DataFrame:
             VectorAssembler(inputCols=list(_PREDICTORS), outputCol="features"),
             LogisticRegression(regParam=_SHRINKAGE, tol=1e-4),
         ]
-        model = Pipeline(stages=stages).fit(earlier.withColumn("label", F.col("returned").cast("int")))
-        later = model.transform(later)
+        labelled = earlier.withColumn("label", F.col("returned").cast("int"))
+        later = Pipeline(stages=stages).fit(labelled).transform(later)
         probability = vector_to_array(F.col("probability"))[1]
     return later.select("uid", "first_day", "returned", probability.alias("probability"))

@@ -25,7 +25,7 @@ def profiles(edits: DataFrame) -> DataFrame:
 
 
 def segment(edits: DataFrame, count: int) -> DataFrame:
-    """Each profile with its k-means ``segment``, numbered from the one that adds most new features."""
+    """Each profile with its k-means ``segment``, numbered by falling share of new features."""
     mappers = materialize(profiles(edits))
     if mappers.isEmpty():
         return mappers.withColumn("segment", F.lit(1))

@@ -6,7 +6,7 @@ the patches within its block, and only the links between patches go on to the di
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.operators.graphs import connected_components
@@ -40,7 +40,7 @@ def _label_patches(block: pa.Table) -> pa.Table:
 def label_regions(tiles: DataFrame) -> DataFrame:
     """Add to distinct tiles ``x``, ``y`` a ``region`` number that all connected tiles share."""
 
-    def blocks(axis: str):
+    def blocks(axis: str) -> Column:
         # A tile on the western or northern rim also visits the block beyond, which links the two.
         own, beyond = (F.floor((F.col(axis) - step) / BLOCK_TILES) for step in (0, 1))
         return F.posexplode(F.array_distinct(F.array(own, beyond))).alias(
@@ -59,8 +59,9 @@ def label_regions(tiles: DataFrame) -> DataFrame:
 
     homes = labelled.where("at_home")
     guests = labelled.where("NOT at_home").select("tile", F.col("patch").alias("visited"))
-    merged = connected_components(homes.join(guests, "tile").select("patch", "visited"))
-    joined = lookup_join(homes, merged.toDF("patch", "region"), ["patch"], "left", spread_by=["tile"])
+    links = homes.join(guests, "tile").select("patch", "visited")
+    merged = connected_components(links).toDF("patch", "region")
+    joined = lookup_join(homes, merged, ["patch"], "left", spread_by=["tile"])
     return joined.selectExpr(
         f"int(tile DIV {_STRIDE}) AS x",
         f"int(tile % {_STRIDE}) AS y",

@@ -1,19 +1,20 @@
 """The edited parts of the map: heat at every zoom, contiguous areas and regional centres."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editpulse.functions import tiles
 from editpulse.functions.hexagons import with_hexagon
-from editpulse.functions.numbers import sums
+from editpulse.functions.numbers import row_count, sums
 from editpulse.operators.clusters import k_means
 from editpulse.operators.joins import lookup_join
 from editpulse.operators.regions import label_regions
 from editpulse.plans.edits import first_and_last_day, mappers, with_position
 from editpulse.storage.scratch import materialize
 
-# The pyramid is built in bands of zooms. A tile at the top of a band has at most 4^7 at its bottom.
-_BANDS = (range(8, tiles.SNAPSHOT_ZOOM + 1), range(1, 8))
+# The pyramid is built in two bands. A tile at the top of a band has at most 4^7 at its bottom.
+_FINE_ZOOMS = range(8, tiles.SNAPSHOT_ZOOM + 1)
+_COARSE_ZOOMS = range(1, 8)
 
 # The busiest tiles of this zoom give the starting points of the regional centres.
 HOTSPOT_ZOOM = 6
@@ -23,25 +24,12 @@ SKETCH_SIZE_BITS = 12
 
 
 def pyramid(edits: DataFrame) -> DataFrame:
-    """Totals and exact distinct mappers for every edited tile at every zoom.
-
-    In quadkey order, a mapper's tiles under one parent follow each other. Counting the mapper only
-    for the first of them turns the distinct count into a sum, which needs no shuffle per zoom.
-    """
-    totals = [*sums("row_count", "all_feats"), F.max("last_day").alias("last_day")]
-    visits = edits.selectExpr("uid", "quadkey", "1 AS row_count", "all_feats", "edit_day AS last_day")
-    bands = []
-    for zooms in _BANDS:
-        visits = visits.groupBy("uid", tiles.parent("quadkey", zooms[-1]).alias("quadkey")).agg(*totals)
-        in_order = Window.partitionBy("uid", tiles.parent("quadkey", zooms[0])).orderBy("quadkey")
-        bands.append(
-            visits.withColumn("previous", F.lag("quadkey", default="").over(in_order))
-            .selectExpr("*", f"explode(sequence({zooms[0]}, {zooms[-1]})) AS zoom")
-            .withColumn("quadkey", F.left("quadkey", "zoom"))
-            .groupBy("quadkey")
-            .agg(*totals, F.count_if(~F.startswith("previous", "quadkey")).alias("mappers"))
-        )
-    return DataFrame.union(*bands).select(
+    """Totals and exact distinct mappers for every edited tile at every zoom."""
+    rows = edits.selectExpr("uid", "quadkey", "1 AS row_count", "all_feats", "edit_day AS last_day")
+    fine = _visits(rows, _FINE_ZOOMS[-1])
+    coarse = _visits(fine, _COARSE_ZOOMS[-1])
+    bands = _band(fine, _FINE_ZOOMS).union(_band(coarse, _COARSE_ZOOMS))
+    return bands.select(
         "quadkey",
         F.length("quadkey").alias("zoom"),
         tiles.quadkey_x("quadkey").alias("x"),
@@ -53,14 +41,35 @@ def pyramid(edits: DataFrame) -> DataFrame:
     )
 
 
+def _tile_totals() -> list[Column]:
+    return [*sums("row_count", "all_feats"), F.max("last_day").alias("last_day")]
+
+
+def _visits(rows: DataFrame, zoom: int) -> DataFrame:
+    return rows.groupBy("uid", tiles.parent("quadkey", zoom).alias("quadkey")).agg(*_tile_totals())
+
+
+def _band(visits: DataFrame, zooms: range) -> DataFrame:
+    """The tiles of some zooms, from each mapper's visits to those of the finest.
+
+    In quadkey order, a mapper's tiles under one parent follow each other. Counting the mapper only
+    for the first of them turns the distinct count into a sum, which needs no shuffle per zoom.
+    """
+    in_order = Window.partitionBy("uid", tiles.parent("quadkey", zooms[0])).orderBy("quadkey")
+    return (
+        visits.withColumn("previous", F.lag("quadkey", default="").over(in_order))
+        .selectExpr("*", f"explode(sequence({zooms[0]}, {zooms[-1]})) AS zoom")
+        .withColumn("quadkey", F.left("quadkey", "zoom"))
+        .groupBy("quadkey")
+        .agg(*_tile_totals(), F.count_if(~F.startswith("previous", "quadkey")).alias("mappers"))
+    )
+
+
 def hexagons(edits: DataFrame, resolution: int) -> DataFrame:
     """Totals for every edited H3 hexagon."""
     points = with_position(edits).select("lon", "lat", "uid", "all_feats", "edit_day")
-    return (
-        with_hexagon(points, resolution)
-        .groupBy("h3")
-        .agg(F.count("*").alias("row_count"), mappers(), *sums("all_feats"), *first_and_last_day())
-    )
+    cells = with_hexagon(points, resolution).groupBy("h3")
+    return cells.agg(row_count(), mappers(), *sums("all_feats"), *first_and_last_day())
 
 
 def mapped_areas(edits: DataFrame) -> DataFrame:
@@ -69,18 +78,19 @@ def mapped_areas(edits: DataFrame) -> DataFrame:
     grid = grid.select(tiles.quadkey_x("quadkey").alias("x"), tiles.quadkey_y("quadkey").alias("y"))
     key = tiles.quadkey(F.col("x"), F.col("y"), tiles.SNAPSHOT_ZOOM).alias("quadkey")
     regions = materialize(label_regions(grid).select(key, "region"))
+
+    # As a number the least quadkey needs no sort to find.
+    least = F.min(F.col("quadkey").cast("bigint")).cast("string")
     return (
-        lookup_join(edits, regions, ["quadkey"], spread_by=["uid", "edit_day"])
+        lookup_join(edits, regions, ["quadkey"], spread_by=["uid", "arbitrary_changeset"])
         .groupBy("region")
         .agg(
-            # As a number the least quadkey needs no sort to find.
-            F.min(F.col("quadkey").cast("bigint")).cast("string").alias("area_id"),
+            F.lpad(least, tiles.SNAPSHOT_ZOOM, "0").alias("area_id"),
             F.count_distinct("quadkey").alias("tiles"),
             mappers(),
             *sums("all_feats"),
             *first_and_last_day(),
         )
-        .withColumn("area_id", F.lpad("area_id", tiles.SNAPSHOT_ZOOM, "0"))
         .drop("region")
     )
 
@@ -89,22 +99,21 @@ def hotspot_centres(edits: DataFrame, count: int, iterations: int) -> DataFrame:
     """The centres that k-means finds among all edits, starting from the busiest tiles."""
     seed_tile = tiles.parent("quadkey", HOTSPOT_ZOOM).alias("tile")
     points = materialize(with_position(edits).select("lon", "lat", "all_feats", seed_tile))
-    row_count = F.count("*").alias("row_count")
-    seeds = points.groupBy("tile").agg(row_count, F.avg("lon").alias("lon"), F.avg("lat").alias("lat"))
+    seeds = points.groupBy("tile").agg(row_count(), F.avg("lon"), F.avg("lat"))
     busiest = seeds.orderBy(F.desc("row_count"), "tile").take(count)
-    starts = [(seed.lon, seed.lat) for seed in busiest]
-    return k_means(points, starts, iterations, row_count, *sums("all_feats")).fillna(0)
+    starts = [(lon, lat) for *_, lon, lat in busiest]
+    return k_means(points, starts, iterations, row_count(), *sums("all_feats")).fillna(0)
 
 
 def mapper_sketches(edits: DataFrame, zoom: int) -> DataFrame:
     """A theta sketch of the mappers in each tile and year; order and repeats do not affect it."""
-    return edits.groupBy(
-        tiles.parent("quadkey", zoom).alias("quadkey"), F.year("edit_day").alias("year")
-    ).agg(F.count("*").alias("row_count"), F.theta_sketch_agg("uid", SKETCH_SIZE_BITS).alias("sketch"))
+    tile, year = tiles.parent("quadkey", zoom).alias("quadkey"), F.year("edit_day").alias("year")
+    sketch = F.theta_sketch_agg("uid", SKETCH_SIZE_BITS).alias("sketch")
+    return edits.groupBy(tile, year).agg(row_count(), sketch)
 
 
 def mapper_estimates(sketches: DataFrame) -> DataFrame:
-    """The mappers per tile and year, and under a null year in all years, from the sketches alone."""
+    """The mappers per tile and year, and under a null year in all years, from sketches alone."""
     all_years = sketches.groupBy("quadkey").agg(
         *sums("row_count"), F.theta_union_agg("sketch", SKETCH_SIZE_BITS).alias("sketch")
     )

@@ -29,7 +29,7 @@ def hashtag_histograms(edits: DataFrame) -> DataFrame:
 
 
 def campaign_summary(edits: DataFrame) -> DataFrame:
-    """The duration, reach and features of each campaign. An edit counts whole for each of its own."""
+    """The duration, reach and features of each campaign. An edit counts whole in each it has."""
     uses = edits.withColumn("hashtag", F.explode(tags.campaigns(F.col("hashtags"))))
     return uses.groupBy("hashtag").agg(
         *first_and_last_day(),

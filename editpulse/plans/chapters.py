@@ -30,7 +30,7 @@ def footprints(points: DataFrame) -> DataFrame:
 
 
 def overlaps(edits: DataFrame) -> DataFrame:
-    """The pairs of chapters that share tiles, with the Jaccard similarity of their sets of tiles."""
+    """The pairs of chapters that share tiles, with the Jaccard similarity of their tiles."""
     of_chapters = edits.dropna(subset="chapter_id")
     pairs = shared_items(of_chapters, "chapter_id", "quadkey")
     pairs = pairs.toDF("chapter_a", "chapter_b", "shared_tiles")

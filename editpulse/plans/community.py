@@ -45,7 +45,7 @@ def campuses(members: DataFrame) -> DataFrame:
 
 
 def campus_surroundings(changesets: DataFrame, members: DataFrame, km: float) -> DataFrame:
-    """Who maps near each campus: the chapter's own members, those of other chapters, or outsiders."""
+    """Who maps near each campus: the chapter's own members, other members, or outsiders."""
     nearby = join_within(located_changesets(changesets), campuses(members), km)
     per_account = nearby.groupBy("chapter_id", "uid").agg(F.count("*").alias("changesets"))
     own = members.selectExpr("chapter_id", "uid", "true AS is_own").distinct()

@@ -85,13 +85,15 @@ def yearly_totals(placed: DataFrame, year: int) -> DataFrame:
     )
 
 
-def median_distances(edits: DataFrame, countries: DataFrame, continents: Sequence[str]) -> DataFrame:
+def median_distances(
+    edits: DataFrame, countries: DataFrame, continents: Sequence[str]
+) -> DataFrame:
     """Per month, the median distance from campus with a lower-case column for each continent."""
-    continent = F.col("edit_continent")
-    distances = in_countries(edits, countries, "edit_continent").select(
-        "month", continent, F.when(continent.isin(*continents), F.col("km_to_university")).alias("km")
-    )
-    medians = exact_medians(materialize(distances), ["month", "edit_continent"], "km")
+    keys = ["month", "edit_continent"]
+    # Edits on other continents need no median, but still give their month a row.
+    km = F.when(F.col("edit_continent").isin(*continents), F.col("km_to_university"))
+    distances = in_countries(edits, countries, "edit_continent").select(*keys, km.alias("km"))
+    medians = exact_medians(materialize(distances), keys, "km")
     wide = medians.groupBy("month").pivot("edit_continent", list(continents)).agg(F.max("median"))
     return wide.toDF(*(name.lower().replace(" ", "_") for name in wide.columns))
 

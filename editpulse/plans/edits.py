@@ -26,7 +26,7 @@ def edits(snapshot: DataFrame) -> DataFrame:
 
 
 def with_position(rows: DataFrame) -> DataFrame:
-    """Add the centroid's ``lon`` and ``lat``, unless the rows come from an extract that has them."""
+    """Add the centroid's ``lon`` and ``lat``, unless the rows have them, as an extract does."""
     if "lon" in rows.columns:
         return rows
     return wkb.with_point(rows, "centroid")

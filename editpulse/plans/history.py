@@ -86,16 +86,17 @@ def build_on_links(history: DataFrame) -> DataFrame:
     Each version is filed under the step before it and the step after it. Grouping by step then
     pairs the two authors and removes repeats at once, however many versions an element has.
     """
-    steps = history.dropna(subset="uid").selectExpr(
-        *ELEMENT,
-        "stack(2, element_version - 1, uid, NULL, element_version, NULL, uid) AS (step, later, earlier)",
-    )
-    authors = (
-        steps.where("step > 0")
+    before_and_after = "stack(2, element_version - 1, uid, NULL, element_version, NULL, uid)"
+    return (
+        history.dropna(subset="uid")
+        .selectExpr(*ELEMENT, f"{before_and_after} AS (step, later, earlier)")
+        .where("step > 0")
         .groupBy(*ELEMENT, "step")
         .agg(F.max("later").alias("source"), F.max("earlier").alias("target"))
+        .where("source != target")
+        .groupBy("source", "target")
+        .agg(F.count("*").alias("weight"))
     )
-    return authors.where("source != target").groupBy("source", "target").agg(F.count("*").alias("weight"))
 
 
 def influence(history: DataFrame, members: DataFrame, iterations: int) -> DataFrame:
@@ -122,7 +123,7 @@ def frequent_tags(history: DataFrame, share: float) -> DataFrame:
     """
     size = max(round(14 / share), 100)
     # The sketch counts texts. Leading with the key's length keeps any key and value apart.
-    uses = history.selectExpr("explode(tags)").selectExpr("length(key) || ':' || key || value AS tag")
+    uses = history.select(F.explode("tags")).selectExpr("length(key) || ':' || key || value AS tag")
     partial = uses.groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(
         F.expr(f"approx_top_k_accumulate(tag, {size}) AS sketch"), F.count("*").alias("total_uses")
     )

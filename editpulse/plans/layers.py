@@ -24,7 +24,8 @@ def chapter_activity(edits: DataFrame, zoom: int, count_mappers: bool = False) -
     counted = {"mappers": "uid"} if count_mappers else {}
     coarse = with_position(edits).withColumn("quadkey", tiles.parent("quadkey", zoom))
     keys = ["edit_day", "chapter", "quadkey"]
-    groups = group_with_centroid(coarse, keys, dict.fromkeys(("all_feats", *classes), F.sum), counted)
+    measures = dict.fromkeys(("all_feats", *classes), F.sum)
+    groups = group_with_centroid(coarse, keys, measures, counted)
     return groups.orderBy(*map(F.asc_nulls_last, keys)).select(
         F.col("edit_day").cast("string").alias("date"),
         "chapter",
@@ -62,14 +63,13 @@ def edit_points(edits: DataFrame) -> DataFrame:
 
 
 def edit_boxes(edits: DataFrame) -> DataFrame:
+    sides = {"min_lon": "west", "min_lat": "south", "max_lon": "east", "max_lat": "north"}
     timed = edits.withColumn("timestamp", epoch_seconds("edit_day"))
-    return timed.selectExpr(
-        *EDIT_PROPERTIES, "min_lon AS west", "min_lat AS south", "max_lon AS east", "max_lat AS north"
-    )
+    return timed.select(*EDIT_PROPERTIES, *sides).withColumnsRenamed(sides)
 
 
 def concentration(edits: DataFrame) -> DataFrame:
-    """Every edit as a marker, sized by the logarithm of its features so that imports fit the map."""
+    """Every edit as a marker, sized by the logarithm of its features so that imports fit."""
     marker_size = F.log1p("all_feats").alias("marker_size")
     return with_position(edits).select("lon", "lat", "new_features", marker_size)
 

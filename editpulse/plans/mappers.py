@@ -14,10 +14,9 @@ def cohort_retention(edits: DataFrame) -> DataFrame:
     However much a mapper edits, their set of months is no longer than the calendar.
     """
     careers = edits.groupBy("uid").agg(F.collect_set("month").alias("months"))
-    active = careers.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
-    counts = active.groupBy(
-        "cohort", F.months_between("month", "cohort").cast("int").alias("months_since")
-    ).agg(F.count("*").alias("mappers"))
+    active = careers.selectExpr("array_min(months) AS cohort", "explode(months) AS month")
+    age = F.months_between("month", "cohort").cast("int").alias("months_since")
+    counts = active.groupBy("cohort", age).agg(F.count("*").alias("mappers"))
     # Everyone is active in their first month, so no later count is greater.
     size = F.max("mappers").over(Window.partitionBy("cohort"))
     return counts.withColumns({"cohort_size": size, "retention": F.col("mappers") / size})

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions import sphere, tiles
-from editpulse.functions.numbers import sums
-from editpulse.plans.edits import mappers, with_position
+from editpulse.functions.numbers import row_count, sums
+from editpulse.plans.edits import first_and_last_day, mappers, with_position
 from editpulse.plans.rollup import SAMPLE_SIZE
 
 # Tiles at this zoom cover 0.37 square km at the equator.
@@ -54,6 +54,12 @@ def overall_counts(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def inventory(snapshots: DataFrame) -> DataFrame:
+    """The rows and days that each file holds of each snapshot, for rows straight from a scan."""
+    source = [F.col(f"_metadata.{name}").alias(name) for name in ("file_name", "file_size")]
+    return snapshots.groupBy("ds", *source).agg(row_count(), *first_and_last_day())
+
+
 def fault_counts(snapshots: DataFrame) -> DataFrame:
     """For each snapshot and fault, how many rows have it and their latest day; in a single scan."""
     km = sphere.distance_km(*map(F.col, ("lon", "lat", "chapter_lon", "chapter_lat")))
@@ -67,7 +73,7 @@ def fault_counts(snapshots: DataFrame) -> DataFrame:
         .withColumn("km", km)
         .selectExpr("ds", *days)
         .groupBy("ds")
-        .agg(F.count("*").alias("row_count"), *found)
+        .agg(row_count(), *found)
         .unpivot(["ds", "row_count"], list(FAULTS), "fault", "found")
         .select("ds", "fault", "row_count", "found.*")
     )
@@ -75,7 +81,7 @@ def fault_counts(snapshots: DataFrame) -> DataFrame:
 
 def totals_by_year(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy("ds", F.year("edit_day").alias("year")).agg(
-        F.count("*").alias("row_count"),
+        row_count(),
         mappers(),
         *sums("total_changesets", "sum_edits", "new_features", "edited_features"),
     )
@@ -83,7 +89,7 @@ def totals_by_year(snapshots: DataFrame) -> DataFrame:
 
 def totals_by_snapshot(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy("ds").agg(
-        F.count("*").alias("row_count"),
+        row_count(),
         mappers(),
         F.max("edit_day").alias("latest_day"),
         *sums("new_features", "edited_features"),

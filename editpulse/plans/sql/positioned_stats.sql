@@ -1,4 +1,4 @@
--- Every snapshot row with its centroid's coordinates: the bytes of each, reversed, read as a double.
+-- Every snapshot row with its centroid's coordinates: the bytes of each, reversed, as a double.
 SELECT *,
     (centroid[13:13] || centroid[12:12] || centroid[11:11] || centroid[10:10] || centroid[9:9]
         || centroid[8:8] || centroid[7:7] || centroid[6:6])::BIT::DOUBLE AS lon,

@@ -15,7 +15,7 @@ from editpulse.functions import tiles
 from editpulse.functions.numbers import clamp
 from editpulse.operators.joins import lookup_join
 from editpulse.sinks.files import Export, write_json_array
-from editpulse.sinks.tile_formats import EXTENT, archive
+from editpulse.sinks.tile_formats import EXTENT, bundle, encode_tiles
 from editpulse.storage.location import Location, staging_folder
 from editpulse.storage.scratch import materialize
 
@@ -41,14 +41,15 @@ def write_archives(
 
     def encode(group: pa.Table) -> pa.Table:
         layer, number = (group[name][0].as_py() for name in ("layer", "archive"))
-        content, tile_count = archive(layer, list(properties[layer]), group)
         zooms = group["z"].unique().to_pylist()
+        encoded = encode_tiles(layer, properties[layer], group)
+        content = bundle(layer, properties[layer], encoded, min(zooms), max(zooms))
         listing = {
             "file": f"{layer}-{number:04d}.pmtiles",
             "layer": layer,
             "min_zoom": min(zooms),
             "max_zoom": max(zooms),
-            "tiles": tile_count,
+            "tiles": len(encoded),
             "features": group.num_rows,
             "bytes": len(content),
         }
@@ -88,7 +89,8 @@ def _in_tile_units(features: DataFrame) -> DataFrame:
 
 def _assign_archives(features: DataFrame) -> DataFrame:
     """Number the archives along each layer's tiles, of which the zooms allow a few thousand."""
-    before = F.sum("count").over(Window.partitionBy("layer").orderBy("z", "x", "y")) - F.col("count")
+    in_order = Window.partitionBy("layer").orderBy("z", "x", "y")
+    before = F.sum("count").over(in_order) - F.col("count")
     plan = (
         features.groupBy(*_TILE)
         .count()

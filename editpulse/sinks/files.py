@@ -27,12 +27,16 @@ class Export:
     schema: StructType
     reader: Callable[[Location, StructType], DataFrame]
 
+    @property
+    def name(self) -> str:
+        return self.location.name
+
     def read(self) -> DataFrame:
         return self.reader(self.location, self.schema)
 
     def move_into(self, folder: Location) -> Export:
         """Move the file to a folder on the same file system, in place of one of the same name."""
-        target = folder / self.location.name
+        target = folder / self.name
         if self.location.is_folder() and target.is_folder():
             # No rename can replace a folder, so Spark writes the lines anew in parallel.
             lines = folder.spark.read.text(str(self.location))
@@ -51,7 +55,9 @@ def write_csv(rows: DataFrame, target: Location, order: Sequence[str]) -> Export
     return Export(target, rows.schema, read_csv)
 
 
-def write_json_array(rows: DataFrame, target: Location, before: str = "", after: str = "") -> Export:
+def write_json_array(
+    rows: DataFrame, target: Location, before: str = "", after: str = ""
+) -> Export:
     """One file with a JSON array of the rows in their order, between ``before`` and ``after``.
 
     Tasks render the records in parallel, each with a leading comma. Joining their part files drops

@@ -3,6 +3,8 @@
 import gzip
 import json
 import struct
+from collections.abc import Sequence
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,68 +22,83 @@ _SIGNED = 0x30
 _POINT, _POLYGON = 1, 3
 _MOVE_ONCE, _LINE_THRICE, _CLOSE = 9, 26, 15
 
-# The archive header; then its flags for tiles in id order, gzip twice, and vector tiles.
-_HEADER = "<7sB11Q6B4iB2i"
-_HEADER_BYTES = struct.calcsize(_HEADER)
+# An archive's flags: tiles in id order, gzip for the directory and for tiles, and vector tiles.
 _FLAGS = (1, 2, 2, 1)
-_WORLD = (-1_800_000_000, -850_511_288, 1_800_000_000, 850_511_288)
+_WORLD_BOUNDS = (-1_800_000_000, -850_511_288, 1_800_000_000, 850_511_288)
+_HEADER_BYTES = 127
 _FIRST_REQUEST_BYTES = 16_384
 
+# Stands in a matrix of numbers where nothing is to be written.
+_GAP = -1
+
 
 def _zigzag(numbers: np.ndarray) -> np.ndarray:
     return (numbers << 1) ^ (numbers >> 63)
 
 
 def _sizes(numbers: np.ndarray) -> np.ndarray:
-    """The bytes that each number takes as a varint. A negative one stands for a gap, with none."""
+    """The bytes that each number takes as a varint; none for a gap."""
     return np.searchsorted([0, *(128**power for power in range(1, 9))], numbers, side="right")
 
 
+def _side_by_side(*columns) -> np.ndarray:
+    """One matrix from columns, matrices and single numbers, which repeat in every row."""
+    rows = next((len(column) for column in columns if np.ndim(column)), 1)
+    return np.column_stack([c if np.ndim(c) else np.full(rows, c) for c in columns])
+
+
 def _varints(*columns) -> bytes:
-    """Numbers, columns or matrices side by side, written row by row."""
+    """Numbers side by side, written row by row with seven bits to a byte."""
     numbers = _side_by_side(*columns).ravel()
-    sizes = _sizes(numbers)[:, None]
-    place = np.arange(sizes.max(initial=0))
-    septets = (numbers[:, None] >> 7 * place) & 127 | (place < sizes - 1) * 128
-    return septets[place < sizes].astype(np.uint8).tobytes()
+    numbers = numbers[numbers != _GAP]
+    sizes = _sizes(numbers)
+    written, at = np.empty(sizes.sum(), np.uint8), np.cumsum(sizes) - sizes
+    while len(numbers):
+        continues = numbers > 127
+        written[at] = numbers & 127 | continues * 128
+        numbers, at = numbers[continues] >> 7, at[continues] + 1
+    return written.tobytes()
 
 
-def _side_by_side(*columns) -> np.ndarray:
-    rows = next((len(column) for column in columns if np.ndim(column)), 1)
-    return np.column_stack([c if np.ndim(c) else np.full(rows, c) for c in columns])
+def _packed(key: int, numbers: np.ndarray) -> np.ndarray:
+    """Each row of numbers as a field that starts with its key and its length."""
+    return _side_by_side(key, _sizes(numbers).sum(axis=1), numbers)
 
 
 def _field(key: int, content: bytes) -> bytes:
     return _varints(key, len(content)) + content
 
 
-def _tile(layer: str, names: list[str], values: np.ma.MaskedArray, boxes: np.ndarray) -> bytes:
-    """One layer of features, each a row of ``values`` and a box of left, top, width and height."""
-    known = ~np.ma.getmaskarray(values)
+def _drawing(boxes: np.ndarray) -> tuple[int, np.ndarray]:
+    """The geometry type and commands for rows of left, top, width and height."""
+    left, top, east, south = _zigzag(boxes).T
+    if not east.any():
+        return _POINT, _side_by_side(_MOVE_ONCE, left, top)
+    sides = (east, 0, 0, south, _zigzag(-boxes[:, 2]), 0)
+    return _POLYGON, _side_by_side(_MOVE_ONCE, left, top, _LINE_THRICE, *sides, _CLOSE)
+
+
+def _tile(layer: str, names: Sequence[str], values: np.ma.MaskedArray, boxes: np.ndarray) -> bytes:
+    """One layer with a feature for each row of ``values`` and ``boxes``."""
     table = np.unique(values.compressed())
     pairs = np.broadcast_arrays(np.arange(len(names)), np.searchsorted(table, values.data))
-    tags = np.where(known[..., None], np.stack(pairs, axis=-1), -1).reshape(len(values), -1)
-
-    left, top, width, height = _zigzag(boxes).T
-    kind, path = _POINT, [_MOVE_ONCE, left, top]
-    if width.any():
-        kind = _POLYGON
-        path += [_LINE_THRICE, width, 0, 0, height, _zigzag(-boxes[:, 2]), 0, _CLOSE]
-    path = _side_by_side(*path)
-
-    body = _side_by_side(
-        _TAGS, _sizes(tags).sum(1), tags, _TYPE, kind, _GEOMETRY, _sizes(path).sum(1), path
-    )
+    tags = np.where(values.mask[..., None], _GAP, np.stack(pairs, axis=-1)).reshape(len(values), -1)
+    kind, path = _drawing(boxes)
+    features = _side_by_side(_packed(_TAGS, tags), _TYPE, kind, _packed(_GEOMETRY, path))
     content = [
         _varints(_VERSION, 2, _EXTENT, EXTENT),
         _field(_NAME, layer.encode()),
-        _varints(_FEATURE, _sizes(body).sum(1), body),
+        _varints(_packed(_FEATURE, features)),
         *(_field(_KEY, name.encode()) for name in names),
-        _varints(_VALUE, 1 + _sizes(_zigzag(table)), _SIGNED, _zigzag(table)),
+        _varints(_packed(_VALUE, _side_by_side(_SIGNED, _zigzag(table)))),
     ]
     return _field(_LAYER, b"".join(content))
 
 
+def _compress(content: bytes) -> bytes:
+    return gzip.compress(content, compresslevel=5, mtime=0)
+
+
 def tile_id(z: int, x: int, y: int) -> int:
     """A tile's place in an archive: all lower zooms first, then along a Hilbert curve."""
     number = (4**z - 1) // 3
@@ -93,42 +110,59 @@ def tile_id(z: int, x: int, y: int) -> int:
     return number
 
 
-def _compress(content: bytes) -> bytes:
-    return gzip.compress(content, compresslevel=6, mtime=0)
-
-
-def archive(layer: str, names: list[str], features: pa.Table) -> tuple[bytes, int]:
-    """The archive and its number of tiles, for features with integer properties ``names``.
+def encode_tiles(layer: str, names: Sequence[str], features: pa.Table) -> dict[int, bytes]:
+    """The compressed tiles by id, for features with the integer properties ``names``.
 
     The other columns are the tile ``z``, ``x``, ``y`` and the box within it. Points have no size.
     """
     features = features.sort_by([(name, "ascending") for name in ("z", "x", "y", *names)])
 
     def matrix(*columns: str) -> np.ndarray:
-        return np.column_stack([features[c].fill_null(0).to_numpy() for c in columns]).astype(np.int64)
-
-    missing = np.column_stack([features[name].is_null().to_numpy() for name in names])
-    values, boxes = np.ma.array(matrix(*names), mask=missing), matrix("left", "top", "width", "height")
-    places, starts = np.unique(matrix("z", "x", "y"), axis=0, return_index=True)
-    tiles = {
-        tile_id(*place): _compress(_tile(layer, names, values[start:end], boxes[start:end]))
-        for place, start, end in zip(places.tolist(), starts, [*starts[1:], len(features)])
-    }
+        return np.column_stack([features[name].cast(pa.int64()).fill_null(0) for name in columns])
 
-    ids, count = sorted(tiles), len(tiles)
-    zooms = int(places[0, 0]), int(places[-1, 0])
-    # Steps between ids, run lengths, sizes, and offsets, where 0 follows on from the tile before.
-    entries = [np.diff(ids, prepend=0), [1] * count, [len(tiles[n]) for n in ids], np.arange(count) == 0]
-    directory = _compress(_varints(np.concatenate([[count], *entries])))
+    places, boxes = matrix("z", "x", "y"), matrix("left", "top", "width", "height")
+    missing = np.column_stack([features[name].is_null() for name in names])
+    values = np.ma.array(matrix(*names), mask=missing, shrink=False)
+    changes = np.flatnonzero(np.diff(places, axis=0).any(axis=1)) + 1
+
+    tiles = {}
+    for start, end in pairwise([0, *changes, len(features)]):
+        tile = _tile(layer, names, values[start:end], boxes[start:end])
+        tiles[tile_id(*places[start].tolist())] = _compress(tile)
+    return tiles
+
+
+def _directory(ids: list[int], sizes: list[int]) -> bytes:
+    """Steps between ids, run lengths, sizes, and offsets, where 0 follows on from the last tile."""
+    runs, offsets = [1] * len(ids), [1] + [0] * (len(ids) - 1)
+    directory = _compress(_varints([len(ids), *np.diff(ids, prepend=0), *runs, *sizes, *offsets]))
     if _HEADER_BYTES + len(directory) > _FIRST_REQUEST_BYTES:
-        raise ValueError(f"{count} tiles are too many for an archive without leaf directories")
-    described = {"id": layer, "fields": dict.fromkeys(names, "Number")}
-    described |= dict(zip(("minzoom", "maxzoom"), zooms))
-    metadata = _compress(json.dumps({"name": layer, "vector_layers": [described]}).encode())
-
-    sections, spans, offset = [directory, metadata, b"", b"".join(map(tiles.get, ids))], [], _HEADER_BYTES
-    for section in sections:
-        spans += [offset, len(section)]
-        offset += len(section)
-    header = struct.pack(_HEADER, b"PMTiles", 3, *spans, *[count] * 3, *_FLAGS, *zooms, *_WORLD, zooms[0], 0, 0)
-    return header + b"".join(sections), count
+        raise ValueError(f"{len(ids)} tiles are too many for an archive without leaf directories")
+    return directory
+
+
+def bundle(
+    layer: str, names: Sequence[str], tiles: dict[int, bytes], min_zoom: int, max_zoom: int
+) -> bytes:
+    """An archive of one layer's tiles."""
+    ids = sorted(tiles)
+    contents = [tiles[number] for number in ids]
+    fields = dict.fromkeys(names, "Number")
+    described = {"id": layer, "fields": fields, "minzoom": min_zoom, "maxzoom": max_zoom}
+    sections = {
+        "directory": _directory(ids, [len(content) for content in contents]),
+        "metadata": _compress(json.dumps({"name": layer, "vector_layers": [described]}).encode()),
+        "leaf directories": b"",
+        "tiles": b"".join(contents),
+    }
+    edges = accumulate(map(len, sections.values()), initial=_HEADER_BYTES)
+    header = [
+        struct.pack("<7sB", b"PMTiles", 3),
+        *(struct.pack("<2Q", start, end - start) for start, end in pairwise(edges)),
+        # The numbers of tiles addressed, of directory entries and of contents are all the same.
+        struct.pack("<3Q", len(ids), len(ids), len(ids)),
+        struct.pack("<6B4i", *_FLAGS, min_zoom, max_zoom, *_WORLD_BOUNDS),
+        # The first view: its zoom, longitude and latitude.
+        struct.pack("<B2i", min_zoom, 0, 0),
+    ]
+    return b"".join([*header, *sections.values()])

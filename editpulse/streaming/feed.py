@@ -1,4 +1,4 @@
-"""Jobs on the delivery feed, where a changeset comes again and again, unchecked and out of order."""
+"""Jobs on the delivery feed, where a changeset comes repeatedly, unchecked and out of order."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

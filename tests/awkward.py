@@ -117,7 +117,8 @@ def tables() -> dict[str, list[dict]]:
             km_to_university=pick([None, 0.0, 1.5, 1.5, pick(range(9000)) / 7]),
             ds=pick(["2023-12-11", "2024-06-09", "2024-06-09", *["2024-10-20"] * 5]),
         )
-        return row | membership(uid, pick([None, 10, 11, 12])) | pick([{"centroid": None}, *[{}] * 9])
+        row |= membership(uid, pick([None, 10, 11, 12]))
+        return row | pick([{"centroid": None}, *[{}] * 9])
 
     def delivery(seq: int) -> dict:
         faults = [{"created_at": None}, {"num_changes": None}, {"num_changes": -1}]

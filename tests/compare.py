@@ -48,8 +48,9 @@ def _close(actual, expected) -> bool:
 
 def _order(row: dict) -> tuple:
     values = [row[name] for name in sorted(row)]
-    exact = [sorted(v.items()) if isinstance(v, dict) else v for v in values if type(v) is not float]
-    return repr(exact), [round(v, 7) for v in values if type(v) is float]
+    values = [sorted(value.items()) if isinstance(value, dict) else value for value in values]
+    exact = [value for value in values if not isinstance(value, float)]
+    return repr(exact), [round(value, 7) for value in values if isinstance(value, float)]
 
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> None:

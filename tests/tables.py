@@ -18,8 +18,8 @@ from editpulse.sources.schemas import COUNTERS, TABLES
 def frame(spark: SparkSession, rows, schema: str) -> DataFrame:
     """A DataFrame of tuples that needs no Python worker to be read."""
     fields = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(fields.names, r)) for r in rows], to_arrow_schema(fields))
-    return spark.createDataFrame(table, fields)
+    named = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:

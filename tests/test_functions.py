@@ -28,7 +28,7 @@ def test_wkb_points_are_read_and_written_exactly(spark):
     points = [(draw(-180, 180), draw(-90, 90)) for _ in range(500)]
     points += [(0.0, 5e-324), (-180.0, 90.0), (2.0**-1022, -1e-300), (math.nextafter(64, 0), 64.0)]
     encoded = [wkb_point(*point) for point in points]
-    rows = wkb.with_point(frame(spark, [(data,) for data in [*encoded, None]], "data binary"), "data")
+    rows = wkb.with_point(frame(spark, zip([*encoded, None]), "data binary"), "data")
 
     assert values(rows, "lon", "lat") == [*points, (None, None)]
     assert values(rows, wkb.point(*position())) == [*encoded, None]
@@ -78,7 +78,11 @@ def test_distances_and_areas_of_known_figures(spark):
 
 
 def test_hashtags_and_editor_are_taken_as_typed(spark):
-    maps = [{}, {"hashtags": "", "created_by": " x"}, {"hashtags": "#A; #a ;;#b", "created_by": "E 1"}]
+    maps = [
+        {},
+        {"hashtags": "", "created_by": " x"},
+        {"hashtags": "#A; #a ;;#b", "created_by": "E 1"},
+    ]
     rows, column = frame(spark, [(m,) for m in maps], "tags map<string,string>"), F.col("tags")
     typed = tags.hashtags(column)
     assert values(rows, typed, tags.campaigns(typed), tags.editor(column)) == [

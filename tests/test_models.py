@@ -61,7 +61,8 @@ def test_newcomer_scores_ignore_gender_and_everything_after_the_first_month(spar
 
 def test_newcomers_are_scored_without_anyone_to_learn_from(spark, tmp_path):
     data_dir = write_tables(tmp_path, daily_stats=[stat(1, date(2022, 6, 1))])
-    assert [row.probability for row in jobs.newcomer_return_model(spark, data_dir).collect()] == [0.5]
+    [newcomer] = jobs.newcomer_return_model(spark, data_dir).collect()
+    assert newcomer.probability == 0.5
 
 
 def test_forecast_days_and_baseline(spark, data_dir):
@@ -71,7 +72,8 @@ def test_forecast_days_and_baseline(spark, data_dir):
 
     found = records(jobs.daily_mappers_forecast(spark, data_dir))
     assert all(0 <= row.pop("forecast") < 1e6 for row in found)
-    expected = [{"day": d, "users": n, "baseline": fmean(users[:56])} for d, n in zip(calendar, users)]
+    baseline = fmean(users[:56])
+    expected = [{"day": day, "users": n, "baseline": baseline} for day, n in zip(calendar, users)]
     assert_same_rows(found, expected[56:])
 
 
@@ -139,7 +141,8 @@ def test_planted_imports_bots_and_deletions_are_told_from_mapping_by_hand(spark,
         reasons[id] = reason
 
     for _ in range(400):
-        upload(draw.randrange(30), draw.uniform(0, 99), draw.randint(1, 20), draw.randrange(3), None)
+        uid, hours = draw.randrange(30), draw.uniform(0, 99)
+        upload(uid, hours, draw.randint(1, 20), draw.randrange(3), None)
     for step in range(300):
         upload(30, step / 300, 1, 0, "bot")
     upload(1, 200, 5000, 0, "bulk_import")
@@ -147,4 +150,5 @@ def test_planted_imports_bots_and_deletions_are_told_from_mapping_by_hand(spark,
 
     roster = [member(uid) for uid in range(31)]
     data_dir = write_tables(tmp_path, changesets=changesets, planet_history=history, members=roster)
-    assert dict(jobs.unusual_changesets(spark, data_dir).select("id", "reason").collect()) == reasons
+    scored = jobs.unusual_changesets(spark, data_dir)
+    assert dict(scored.select("id", "reason").collect()) == reasons

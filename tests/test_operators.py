@@ -35,7 +35,9 @@ def test_polygon_index_agrees_with_testing_every_edge(spark, cell_degrees):
 
     wavy = [(angle / 50, 4 + math.sin(angle / 3)) for angle in range(314)]
     coast = [(radius * math.cos(angle), radius * math.sin(angle)) for angle, radius in wavy]
-    polygons = {f"tangle {n}": [tangle(draw.randint(3, 9)) for _ in range(n % 3 + 1)] for n in range(9)}
+    polygons = {
+        f"tangle {n}": [tangle(draw.randint(3, 9)) for _ in range(n % 3 + 1)] for n in range(9)
+    }
     polygons |= {
         "nested": [rectangle(-n, -n, n, n) for n in (6.0, 4.0, 1.5)],
         "coast": [[*coast, coast[0]]],
@@ -129,8 +131,9 @@ def test_medians_of_crowded_groups_are_exact(spark, monkeypatch):
         "small": [1.0, 2.0, 4.0, 8.0],
         None: [draw() for _ in range(100)],
     }
-    rows = [(name, value) for name, values in groups.items() for value in values] + [("blank", None)]
-    found = dict(medians.exact_medians(frame(spark, rows, "k string, v double"), ["k"], "v").collect())
+    rows = [(name, value) for name, values in groups.items() for value in values]
+    measured = frame(spark, [*rows, ("blank", None)], "name string, value double")
+    found = dict(medians.exact_medians(measured, ["name"], "value").collect())
 
     known = {name: [v for v in values if v is not None] for name, values in groups.items()}
     assert found == {"blank": None} | {name: statistics.median(v) for name, v in known.items()}
@@ -140,7 +143,7 @@ def test_medians_of_crowded_groups_are_exact(spark, monkeypatch):
 def test_salted_join_equals_a_plain_join(spark, as_if_large, how):
     keys = [1] * 200 + [2, 3, 3, 9] + [None] * 20
     facts = frame(spark, [(key, n // 2) for n, key in enumerate(keys)], "key int, n int")
-    lookup = frame(spark, [(1, "a"), (1, "a"), (3, "b"), (4, "c"), (None, "d")], "key int, v string")
+    lookup = frame(spark, zip([1, 1, 3, 4, None], "aabcd"), "key int, letter string")
     salted = joins.lookup_join(facts, lookup, ["key"], how, spread_by=["n"])
     assert bag(salted) == bag(facts.join(lookup, "key", how))
 
@@ -152,7 +155,8 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large):
 
 
 def test_measured_size_covers_nested_text(spark):
-    rows = frame(spark, [(1, [("x" * 1000, [1.0] * 100)]), (2, None)], "a int, b array<struct<s string, n array<double>>>")
+    schema = "id int, entries array<struct<text string, numbers array<double>>>"
+    rows = frame(spark, [(1, [("x" * 1000, [1.0] * 100)]), (2, None)], schema)
     assert 1800 < joins.measure_bytes(rows) < 4000
 
 
@@ -174,12 +178,15 @@ def test_regions_agree_with_flood_fill_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(regions, "BLOCK_TILES", 8)
     draw = random.Random(6).random
     tiles = {(x, y) for x in range(48) for y in range(48) if draw() < 0.38}
-    tiles |= {(103, 104), (104, 103), (111, 111), (112, 112), (0, 32767), (32767, 0), (32767, 32767)}
+    tiles |= {(103, 104), (104, 103), (111, 111), (112, 112)}
+    tiles |= {(0, 32767), (32767, 0), (32767, 32767)}
 
     labelled = regions.label_regions(frame(spark, tiles, "x int, y int")).collect()
-    found = [{(t.x, t.y) for t in group} for group in brute_force.grouped(labelled, "region").values()]
+    groups = brute_force.grouped(labelled, "region").values()
+    found = [{(tile.x, tile.y) for tile in group} for group in groups]
+    expected = brute_force.components(tiles, brute_force.touching)
     assert len(labelled) == len(tiles)
-    assert sorted(found, key=min) == sorted(brute_force.components(tiles, brute_force.touching), key=min)
+    assert sorted(found, key=min) == sorted(expected, key=min)
 
 
 @pytest.mark.parametrize("block_owners", [4, 512])
@@ -209,4 +216,5 @@ def test_the_two_moving_averages_differ_at_the_start(spark):
         windows.full_window_mean("n", "day", 3),
         windows.running_total("n", "day"),
     )
-    assert sorted(bag(averaged)) == [(1, 2, None, 2), (5, 3, None, 6), (6, 5, 5, 15), (20, 5, 5, 17)]
+    expected = [(1, 2, None, 2), (5, 3, None, 6), (6, 5, 5, 15), (20, 5, 5, 17)]
+    assert sorted(bag(averaged)) == expected

@@ -31,7 +31,8 @@ def fail(*arguments):
 def test_first_load_stores_the_whole_rollup_and_never_overwrites(spark, awkward_dir, tmp_path):
     jobs.snapshot_first_load(spark, awkward_dir, output=str(tmp_path), table="first_load")
     written = data_files(tmp_path / "daily_stats.parquet/ds=2023-12-11")
-    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in written} == {"ZSTD"}
+    first_columns = [pq.read_metadata(file).row_group(0).column(0) for file in written]
+    assert {column.compression for column in first_columns} == {"ZSTD"}
     assert spark.table("first_load").schema.simpleString() == DAILY_STATS.simpleString()
 
     stored = records(spark.table("first_load").drop("ds"))
@@ -164,14 +165,15 @@ def test_a_stopped_refresh_resumes_from_its_snapshot(spark, awkward_dir, tmp_pat
         file.write_text("older")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
-        patch.setattr(refresh, "numbers_page_steps", lambda *arguments: [fail])
+        patch.setattr(refresh, "export_numbers_page", fail)
         jobs.full_refresh(spark, awkward_dir, output=str(tmp_path))
     assert [file.read_text() for file in older] == ["older", "older"]
 
     monkeypatch.setattr(refresh, "build_rollup", fail)
     report = records(jobs.full_refresh(spark, awkward_dir, output=str(tmp_path)))
     assert_same_rows(report, defined(awkward_dir, "full_refresh"))
-    assert {file.name for file in site.glob("[!.]*")} == {"index.html", *(r["file"] for r in report)}
+    published = {row["file"] for row in report}
+    assert {file.name for file in site.glob("[!.]*")} == {"index.html", *published}
     assert {entry.name for entry in tmp_path.iterdir()} == {"daily_stats.parquet", "site"}
 
 
