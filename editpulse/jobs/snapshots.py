@@ -50,6 +50,8 @@ def snapshot_first_load(
     """
     require_columns(spark, data_dir, *RAW_TABLES)
     store = open_store(output_folder(spark, output), table)
+    if store.exists():
+        raise FileExistsError(f"There already is a table {store.table} or data in {store.root}")
     store.create(build_rollup(spark, data_dir), ds)
     return snapshots.totals_by_year(spark.table(store.table))
 

@@ -98,7 +98,8 @@ def _gather(parts: DataFrame) -> DataFrame:
             F.slice(_sorted_ids(), 1, SAMPLE_SIZE).alias("sample_changeset_ids"),
             tags.histogram(F.collect_list("created_by")).cast("map<string,bigint>").alias("tools"),
             _joined("hashtags").alias("hashtags"),
-            F.collect_set(F.struct("lon", "lat")).alias("centres"),
+            # Adding zero turns -0.0 into 0.0, which a set would otherwise tell apart.
+            F.expr("collect_set(struct(lon + 0 AS lon, lat + 0 AS lat)) AS centres"),
         )
     )
     centroid = {

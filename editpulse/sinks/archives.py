@@ -108,8 +108,8 @@ def _assign_archives(features: DataFrame) -> DataFrame:
 def _write_files(archives: DataFrame, folder: Location) -> None:
     """Spark has no writer for binary files, but its text writer leaves bytes as they are.
 
-    It ends each value with a separator. An archive ends with the top byte of its last tile's size,
-    which is 0, so that byte is left off and given as the separator.
+    That way tasks write in parallel and a task that runs twice still leaves one file. The writer
+    ends each value with a separator, so an archive's closing zero is left off and given as that.
     """
     with staging_folder(folder) as staging:
         contents = archives.selectExpr("file", "string(substring(content, 1, int(bytes) - 1))")

@@ -4,7 +4,7 @@ import gzip
 import json
 import struct
 from collections.abc import Sequence
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -144,25 +144,25 @@ def _directory(ids: list[int], sizes: list[int]) -> bytes:
 def bundle(
     layer: str, names: Sequence[str], tiles: dict[int, bytes], min_zoom: int, max_zoom: int
 ) -> bytes:
-    """An archive of one layer's tiles."""
+    """An archive of one layer's tiles. It ends with a zero, the top byte of its metadata's size."""
     ids = sorted(tiles)
     contents = [tiles[number] for number in ids]
     fields = dict.fromkeys(names, "Number")
     described = {"id": layer, "fields": fields, "minzoom": min_zoom, "maxzoom": max_zoom}
-    sections = {
-        "directory": _directory(ids, [len(content) for content in contents]),
-        "metadata": _compress(json.dumps({"name": layer, "vector_layers": [described]}).encode()),
-        "leaf directories": b"",
-        "tiles": b"".join(contents),
-    }
-    edges = accumulate(map(len, sections.values()), initial=_HEADER_BYTES)
+    metadata = _compress(json.dumps({"name": layer, "vector_layers": [described]}).encode())
+    directory, data = _directory(ids, [len(content) for content in contents]), b"".join(contents)
+    data_start = _HEADER_BYTES + len(directory)
     header = [
         struct.pack("<7sB", b"PMTiles", 3),
-        *(struct.pack("<2Q", start, end - start) for start, end in pairwise(edges)),
+        # The start and length of the directory, the metadata, the leaf directories and the tiles.
+        struct.pack("<2Q", _HEADER_BYTES, len(directory)),
+        struct.pack("<2Q", data_start + len(data), len(metadata)),
+        struct.pack("<2Q", data_start, 0),
+        struct.pack("<2Q", data_start, len(data)),
         # The numbers of tiles addressed, of directory entries and of contents are all the same.
         struct.pack("<3Q", len(ids), len(ids), len(ids)),
         struct.pack("<6B4i", *_FLAGS, min_zoom, max_zoom, *_WORLD_BOUNDS),
         # The first view: its zoom, longitude and latitude.
         struct.pack("<B2i", min_zoom, 0, 0),
     ]
-    return b"".join([*header, *sections.values()])
+    return b"".join([*header, directory, data, metadata])

@@ -50,10 +50,12 @@ class SnapshotStore:
         rows = self.spark.read.schema(DAILY_STATS).parquet(str(self.root))
         return rows.select("*", F.col("_metadata.file_path").alias("file"))
 
+    def exists(self) -> bool:
+        """Whether the folder holds anything or the table's name is taken."""
+        return bool(self.root.children()) or self.spark.catalog.tableExists(self.table)
+
     def create(self, rows: DataFrame, ds: str) -> None:
         """Create and register the table with its first snapshot. An existing one is an error."""
-        if self.root.children() or self.spark.catalog.tableExists(self.table):
-            raise FileExistsError(f"There already is a table {self.table} or data in {self.root}")
         writer = _writer(rows.withColumn("ds", F.lit(checked_ds(ds))))
         writer.saveAsTable(self.table, mode="errorifexists", path=str(self.root))
         self._folder(ds).mark_complete()

@@ -18,7 +18,7 @@ from editpulse.storage.tables import AppendTable, KeyedTable
 class Summary:
     """A stored table that always equals ``summarise(details)`` as of one version of the details.
 
-    ``summarise`` groups by ``keys``, which are never null. The first key is a date, by which the
+    ``summarise`` groups by ``keys`` and returns no null ones. The first key is a date, by which the
     details should be sorted: changes cluster in time, so the scan can then skip most of them.
     """
 
@@ -41,7 +41,7 @@ class Summary:
         shown, latest, keys = self._table.version, self._details.version, self._table.keys
         if shown == latest:
             return
-        if shown < 0:
+        if shown < self._details.base_version:
             self._table.replace(self._summarise(self._details.read()), latest)
             return
 

@@ -48,11 +48,16 @@ class AppendTable:
         """The number of the latest commit, or -1 before the first."""
         return max((span.last for span in self._spans()), default=-1)
 
+    @property
+    def base_version(self) -> int:
+        """The latest version at which the whole table was written, or -1 before the first."""
+        return min((span.last for span in self._spans()), default=-1)
+
     def read(self) -> DataFrame:
         return self._combine(self._spans())
 
     def changes(self, after: int) -> DataFrame:
-        """At least the rows that came or went after a version; once compacted, older ones too."""
+        """At least the rows that came or went after a version, from the base version on."""
         return self._scan([span for span in self._spans() if span.last > after])
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:

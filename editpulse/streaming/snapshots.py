@@ -10,6 +10,7 @@ from editpulse.plans.edits import chapters_by_name, edits, mappers
 from editpulse.plans.mappers import milestones
 from editpulse.sources.tables import stream_table
 from editpulse.storage.scratch import output_folder
+from editpulse.storage.summaries import Summary
 from editpulse.storage.tables import AppendTable
 from editpulse.streaming.runner import consume, keep_aggregate
 
@@ -31,15 +32,17 @@ def stream_snapshot_series(
         "chapter",
         F.expr("new_features + edited_features AS all_feats"),
     )
-    details = AppendTable(folder / "details", rows.schema)
-    series = AppendTable(folder / "series", _months(details.read()).schema)
+    details = AppendTable(folder / "details", rows.schema, sort_by="month")
+    series = Summary(folder / "series", details, ["month"], _months)
 
     def store(batch: DataFrame, number: int) -> None:
-        shown, arrived = _newest(details.read()), _newest(batch)
-        current = batch.where(F.col("ds") == max(shown, arrived))
-        commit = details.replace if arrived > shown else details.append
-        commit(current.groupBy("ds", "month", "uid", "chapter").agg(*sums("all_feats")), number)
-        series.replace(_months(details.read()), number)
+        # The details are all of one snapshot, so any row names it.
+        shown, arrived = _newest(details.read().limit(1)), _newest(batch)
+        if arrived >= shown:
+            current = batch.where(F.col("ds") == arrived).groupBy("ds", "month", "uid", "chapter")
+            commit = details.replace if arrived > shown else details.append
+            commit(current.agg(*sums("all_feats")), number)
+        series.refresh()
 
     consume(rows, folder, store, every)
     return series.read()

@@ -51,6 +51,13 @@ def test_one_group_with_nearly_all_changesets(spark, tmp_path, as_if_large):
     assert_rollup_is_right(rollup, data_dir)
 
 
+def test_the_two_zeros_are_one_centre(spark, tmp_path):
+    changesets = [changeset(id, min_lon=at, max_lon=at) for id, at in enumerate([0.0, -0.0, 2**-8])]
+    history = [version(id, changeset=id) for id in range(3)]
+    tables = {"changesets": changesets, "planet_history": history, "members": [member()]}
+    assert jobs.daily_rollup(spark, write_tables(tmp_path, **tables)).first().centroid_lon == 2**-9
+
+
 def test_without_the_roster_each_day_appears_once(spark, data_dir):
     of_roster = {*MEMBERS.names, "km_to_university"} - {"uid"}
     days = brute_force.grouped(defined(data_dir, "rollup_figures"), *GROUP).values()

@@ -54,7 +54,7 @@ def read_archive(data: bytes) -> tuple[dict, dict[tuple[int, int, int], bytes]]:
     magic, version, *sections = struct.unpack_from("<7sB8Q", data)
     assert (magic, version) == (b"PMTiles", 3)
     root, metadata, _, tiles = (data[at : at + n] for at, n in zip(sections[::2], sections[1::2]))
-    assert data.endswith(tiles) and len(tiles) == sections[-1]
+    assert len(data) == 127 + sum(sections[1::2])
 
     count, *entries = _numbers(gzip.decompress(root))
     steps, runs, sizes, offsets = (entries[n * count : (n + 1) * count] for n in range(4))
