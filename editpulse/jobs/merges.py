@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse import defaults
+from editpulse.operators.joins import prefilter
 from editpulse.operators.windows import latest_per_key
 from editpulse.plans import rollup
 from editpulse.plans.changesets import enriched_changesets
@@ -31,6 +32,7 @@ def merge_changesets(
     # Ids rise with time, so their range lets the scan skip most of the history.
     ids = changesets.agg(F.min("id"), F.max("id")).first()
     nearby = history.where(F.col("changeset").between(*ids))
+    nearby = prefilter(nearby, changesets.selectExpr("id AS changeset"))
     parts = rollup.contributions(enriched_changesets(changesets, nearby, members))
     parts = parts.select("id", *rollup.GROUP, "lon", "lat", *_MERGED_MEASURES)
 

@@ -1,11 +1,11 @@
-"""Connected components and PageRank as loops of joins, checkpointed at every step."""
+"""Connected components and PageRank as loops of joins, with every step on shared storage."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions.numbers import sums, total
 from editpulse.operators.joins import SkewedFacts, lookup_join
-from editpulse.storage.scratch import checkpoint
+from editpulse.storage.scratch import checkpoint, materialize
 
 # The size of a row of a node and one number.
 _NODE_BYTES = 24
@@ -18,13 +18,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), so the number of steps
     grows with the logarithm of a chain's length, not with the length.
     """
-    links = checkpoint(_downhill(edges))
+    # Each step is written as a table, whose true size Spark knows. A checkpoint inherits an
+    # estimate, which every self-join squares until planning takes longer than the work.
+    links = materialize(_downhill(edges))
     while True:
         size, unsettled = _progress(links)
         if not unsettled:
             return links.toDF("node", "component")
-        flatter = checkpoint(_large_star(links, size))
-        links = checkpoint(_small_star(flatter, size))
+        flatter = materialize(_large_star(links, size))
+        links = materialize(_small_star(flatter, size))
 
 
 def _downhill(pairs: DataFrame) -> DataFrame:

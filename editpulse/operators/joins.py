@@ -147,3 +147,10 @@ def lookup_join(
 ) -> DataFrame:
     """Join a large, possibly skewed table or stream to a smaller one; see :class:`SkewedFacts`."""
     return SkewedFacts(facts, on, spread_by).join(lookup, how, lookup_bytes, **matching)
+
+
+def prefilter(facts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a join, drop the facts that match none of ``keys``, if that takes no shuffle."""
+    if measure_bytes(keys) > BROADCAST_BYTES:
+        return facts
+    return join_on(facts, F.broadcast(keys), keys.columns, "left_semi")

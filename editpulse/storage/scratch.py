@@ -45,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of ``rows`` with a reliable checkpoint; cheaper for the steps of a loop."""
+    """Cut the lineage of ``rows`` with a reliable checkpoint; quicker for small results."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(str(shared_folder(rows.sparkSession)))

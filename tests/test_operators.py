@@ -160,7 +160,7 @@ def test_measured_size_covers_nested_text(spark):
     assert 1800 < joins.measure_bytes(rows) < 4000
 
 
-def test_components_of_long_chains_and_hubs(spark):
+def test_components_of_long_chains_and_hubs(spark, as_if_large):
     draw = random.Random(4)
     chain = draw.sample(range(1000), 400)
     edges = [*itertools.pairwise(chain), *((5000, 2000 + n) for n in range(300)), (7000, 7000)]
