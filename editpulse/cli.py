@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -53,6 +54,14 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     parser.add_argument("--" + parameter.name.replace("_", "-"), **settings)
 
 
+def _add_common_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--save", metavar="PATH", help="store the result as new Parquet files")
+    parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("editpulse", description="Analytics on members' map edits.")
     subcommands = parser.add_subparsers(title="jobs", dest="job", metavar="JOB", required=True)
@@ -62,15 +71,17 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder that holds the input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
-        command.add_argument("--save", metavar="PATH", help="store the result as new Parquet files")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+        _add_common_options(command)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, save, show = (options.pop(name) for name in ("job", "save", "show"))
-    spark = build_session()
+    job, save, show, settings = (options.pop(name) for name in ("job", "save", "show", "conf"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("editpulse").setLevel(logging.INFO)
+
+    spark = build_session(overrides=dict(setting.split("=", 1) for setting in settings))
     result = COMMANDS[job](spark, **options)
     if save:
         result.write.parquet(save)

@@ -14,8 +14,9 @@ def with_steps(rows: DataFrame, *steps: Mapping[str, str]) -> DataFrame:
     single expression that doubles in size with each.
     """
     *earlier, last = steps
-    given = [f"`{name}`" for name in rows.columns if name not in last]
+    used_up = set(last).intersection(rows.columns).union(*earlier)
     for step in earlier:
         rows = rows.withColumns({name: F.expr(sql) for name, sql in step.items()})
+    kept = f"* EXCEPT ({', '.join(sorted(used_up))})" if used_up else "*"
     results = ", ".join(f"{sql} AS {name}" for name, sql in last.items())
-    return rows.selectExpr(*given, f"inline(array(struct({results})))")
+    return rows.selectExpr(kept, f"inline(array(struct({results})))")

@@ -1,5 +1,6 @@
 """The whole refresh, from raw tables to the published website files."""
 
+import logging
 from datetime import date
 from functools import partial
 
@@ -18,6 +19,8 @@ from editpulse.sources.tables import RAW_TABLES, require_columns
 from editpulse.storage.location import Location, staging_folder
 from editpulse.storage.scratch import output_folder
 
+logger = logging.getLogger(__name__)
+
 
 def full_refresh(
     spark: SparkSession,
@@ -42,7 +45,9 @@ def full_refresh(
 
     folder = output_folder(spark, output)
     store = open_store(folder, table)
-    if not store.is_published(ds):
+    if store.is_published(ds):
+        logger.info("Snapshot %s is there already; snapshot_publish would make it anew", ds)
+    else:
         store.publish(build_rollup(spark, data_dir), ds)
     store.register()
 
@@ -57,6 +62,7 @@ def full_refresh(
         published = [export.move_into(site_folder) for export in dashboard + numbers_page]
     if archives:
         export_archives(rows, site_folder)
+    logger.info("The files in %s now show snapshot %s", site_folder, ds)
 
     figures = F.lit(ds).alias("ds"), F.count("*").alias("records")
     return stack({file.name: file.read().agg(*figures) for file in published}, "file")

@@ -1,5 +1,6 @@
 """Creating, publishing, copying and checking snapshots."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,9 @@ from editpulse.sources.tables import (
 )
 from editpulse.storage.location import Location, PrivateFolder
 from editpulse.storage.scratch import materialize, output_folder
-from editpulse.storage.snapshots import SnapshotStore
+from editpulse.storage.snapshots import SnapshotStore, expire
+
+logger = logging.getLogger(__name__)
 
 SMOKE_CHECK_DAYS = 100
 
@@ -103,12 +106,7 @@ def snapshot_expiry(spark: SparkSession, data_dir: str, output: str | None = Non
         .agg(F.count("*").alias("rows_before"), F.count_distinct("file").alias("files_before"))
     )
 
-    for expired in copy.children("ds=")[:-1]:
-        copy.remove_child(expired)
-    remaining = store.names()
-    if len(remaining) > 1:
-        raise RuntimeError(f"{copy} still holds the snapshots {', '.join(remaining)}")
-
+    remaining = expire(copy)
     features = F.expr("sum(new_features + edited_features) AS all_feats_after")
     after = store.read_all().groupBy("ds").agg(F.count("*").alias("rows_after"), features)
     marked = before.withColumn("kept", F.col("ds").isin(remaining))
@@ -120,7 +118,9 @@ def ensure_extract(spark: SparkSession, data_dir: str, ds: str, folder: Location
     ds = resolve_ds(spark, data_dir, ds)
     target = folder / f"extract_{ds}.parquet"
     rows = snapshots.extract(read_snapshot(spark, data_dir, ds))
-    if not target.is_complete():
+    if target.is_complete():
+        logger.info("Using the existing %s", target)
+    else:
         rows.write.parquet(str(target), mode="overwrite", compression="zstd")
         target.mark_complete()
     return spark.read.schema(rows.schema).parquet(str(target))

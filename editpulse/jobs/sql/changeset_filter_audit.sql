@@ -3,7 +3,7 @@ WITH found AS (
         bool_and(element_type = 'node' AND element_version = 1 AND cardinality(tags) = 0) AS bare
     FROM planet_history
     GROUP BY ALL
-), judged AS (
+), screened AS (
     SELECT year(created_at)::INT AS year, num_changes, coalesce(versions, 0) AS versions,
         CASE
             WHEN uid IS NULL OR uid NOT IN (SELECT uid FROM members) THEN 'not_member'
@@ -18,5 +18,5 @@ WITH found AS (
 )
 SELECT year, outcome, count(*) AS changesets, sum(num_changes)::BIGINT AS num_changes,
     sum(versions)::BIGINT AS history_rows, count(*) FILTER (versions != num_changes) AS mismatched
-FROM judged
+FROM screened
 GROUP BY ALL

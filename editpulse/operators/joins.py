@@ -18,9 +18,6 @@ ROWS_PER_SALT = 500_000
 # The list of hot keys is itself broadcast, so it is bounded. Keys beyond it are joined unsplit.
 MAX_HOT_KEYS = 100_000
 
-# A stream cannot be counted in advance, so all its keys are split alike.
-STREAM_SALTS = 16
-
 _WORD_BYTES = 8
 _FILTERING_JOINS = ("left_semi", "left_anti")
 
@@ -79,7 +76,7 @@ def join_on(
 
 @dataclass(frozen=True)
 class SkewedFacts:
-    """A large table or stream, prepared for joins to smaller tables on the keys ``on``.
+    """A large table, prepared for joins to smaller tables on the keys ``on``.
 
     A lookup is broadcast if it fits ``BROADCAST_BYTES``. Otherwise the facts of each hot key are
     split by a hash of ``spread_by``, and only those keys' lookup rows are repeated to meet them.
@@ -123,8 +120,6 @@ class SkewedFacts:
         return salted.repartition(*keys).sortWithinPartitions(*keys).persist()
 
     def _with_salt_counts(self, rows: DataFrame) -> DataFrame:
-        if self.rows.isStreaming:
-            return rows.withColumn("_salts", F.lit(STREAM_SALTS))
         marked = join_on(rows, F.broadcast(self._hot_keys), self.on, "left", null_safe=True)
         return marked.fillna({"_salts": 1})
 
@@ -145,7 +140,7 @@ def lookup_join(
     lookup_bytes: int | None = None,
     **matching,
 ) -> DataFrame:
-    """Join a large, possibly skewed table or stream to a smaller one; see :class:`SkewedFacts`."""
+    """Join a large, possibly skewed table to a smaller one; see :class:`SkewedFacts`."""
     return SkewedFacts(facts, on, spread_by).join(lookup, how, lookup_bytes, **matching)
 
 

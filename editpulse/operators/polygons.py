@@ -38,7 +38,7 @@ _CONTAINS = """
 
 @dataclass(frozen=True)
 class PolygonIndex:
-    """Polygons cut into grid cells, ready to be joined to any number of point tables or streams.
+    """Polygons cut into grid cells, ready to be joined to any number of point tables.
 
     A polygon contains the points on any of its rings or inside an odd number of them, with straight
     edges in the lon/lat plane. Ring order and direction do not matter.

@@ -16,6 +16,8 @@ PROGRAMME_START = "2015-01-01 00:00:00"
 # A changeset this wide says nothing about where its author mapped.
 MAX_DIAMETER_KM = 1000
 
+CENTRE_AS_POINT = {"center_lon": "lon", "center_lat": "lat"}
+
 # The tag key that puts an element in each class.
 CLASS_KEYS = {"highways": "highway", "buildings": "building", "amenities": "amenity"}
 
@@ -53,10 +55,6 @@ def _corners() -> list[Column]:
     return [F.col(name) for name in ("min_lon", "min_lat", "max_lon", "max_lat")]
 
 
-def _centre(axis: str) -> Column:
-    return F.expr(f"(min_{axis} + max_{axis}) / 2")
-
-
 def by_members(rows: DataFrame, members: DataFrame, spread_by: str = "id") -> DataFrame:
     """The rows whose ``uid`` is on the roster, once each however often it is listed."""
     return lookup_join(rows, members.select("uid"), ["uid"], "left_semi", spread_by=[spread_by])
@@ -72,10 +70,10 @@ def with_membership(rows: DataFrame, members: DataFrame, spread_by: Sequence[str
     return marked.fillna({"is_member": False})
 
 
-def member_changesets(changesets: DataFrame, members: DataFrame) -> DataFrame:
-    """The members' changesets with their day, hashtags, editor, centre, tile and extent."""
-    centred = by_members(changesets.where(in_programme()), members).withColumns(
-        {"center_lon": _centre("lon"), "center_lat": _centre("lat")}
+def described(changesets: DataFrame) -> DataFrame:
+    """Anyone's changesets since the start with their day, hashtags, editor, tile and extent."""
+    centred = changesets.where(in_programme()).withColumns(
+        {f"center_{axis}": F.expr(f"(min_{axis} + max_{axis}) / 2") for axis in ("lon", "lat")}
     )
     centre = F.col("center_lon"), F.col("center_lat")
     return centred.select(
@@ -93,15 +91,18 @@ def member_changesets(changesets: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def local_changesets(changesets: DataFrame, members: DataFrame) -> DataFrame:
-    """The member changesets that have a box, and one small enough to place them on the map."""
-    return member_changesets(changesets, members).where(F.col("diameter") < MAX_DIAMETER_KM)
+def member_changesets(changesets: DataFrame, members: DataFrame) -> DataFrame:
+    return described(by_members(changesets, members))
+
+
+def local_changesets(changesets: DataFrame) -> DataFrame:
+    """The described changesets that have a box, and one small enough to place them on the map."""
+    return described(changesets).where(F.col("diameter") < MAX_DIAMETER_KM)
 
 
-def located_changesets(changesets: DataFrame) -> DataFrame:
-    """Anyone's changesets that can be placed on the map, at their centre's ``lon`` and ``lat``."""
-    local = changesets.where(in_programme() & (diameter_km() < MAX_DIAMETER_KM))
-    return local.withColumns({"lon": _centre("lon"), "lat": _centre("lat")})
+def centres(changesets: DataFrame) -> DataFrame:
+    """The local changesets as points, with their centre as ``lon`` and ``lat``."""
+    return local_changesets(changesets).withColumnsRenamed(CENTRE_AS_POINT)
 
 
 def element_counts(history: DataFrame) -> DataFrame:
@@ -122,7 +123,7 @@ def changeset_totals(changesets: DataFrame, history: DataFrame, members: DataFra
 def enriched_changesets(changesets: DataFrame, history: DataFrame, members: DataFrame) -> DataFrame:
     """The changesets that count towards a snapshot, with their geometry and counters."""
     counts = element_counts(history).withColumnRenamed("changeset", "id")
-    return local_changesets(changesets, members).join(counts, "id")
+    return local_changesets(by_members(changesets, members)).join(counts, "id")
 
 
 def filter_audit(changesets: DataFrame, history: DataFrame, members: DataFrame) -> DataFrame:

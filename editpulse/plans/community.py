@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from editpulse.functions.numbers import sums
 from editpulse.operators.nearby import join_within
 from editpulse.operators.windows import top_per_group
-from editpulse.plans.changesets import located_changesets, with_membership
+from editpulse.plans.changesets import centres, with_membership
 from editpulse.plans.edits import country_index
 
 
@@ -17,8 +17,8 @@ def share_by_country(changesets: DataFrame, members: DataFrame, countries: DataF
     """Per country and year: everyone's work, the members' part, and their share of the changes."""
     per_account = (
         country_index(countries)
-        .join(located_changesets(changesets))
-        .groupBy("edit_a3", F.year("created_at").alias("year"), "uid")
+        .join(centres(changesets))
+        .groupBy("edit_a3", F.year("edit_day").alias("year"), "uid")
         .agg(F.count("*").alias("changesets"), F.sum("num_changes").alias("changes"))
     )
     return (
@@ -46,7 +46,7 @@ def campuses(members: DataFrame) -> DataFrame:
 
 def campus_surroundings(changesets: DataFrame, members: DataFrame, km: float) -> DataFrame:
     """Who maps near each campus: the chapter's own members, other members, or outsiders."""
-    nearby = join_within(located_changesets(changesets), campuses(members), km)
+    nearby = join_within(centres(changesets), campuses(members), km)
     per_account = nearby.groupBy("chapter_id", "uid").agg(F.count("*").alias("changesets"))
     own = members.selectExpr("chapter_id", "uid", "true AS is_own").distinct()
     return (

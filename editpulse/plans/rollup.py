@@ -15,6 +15,7 @@ from editpulse.operators.centroids import Mergeable, group_with_centroid, merged
 from editpulse.operators.hull import convex_hulls, corner_rows, hull_of
 from editpulse.operators.joins import SkewedFacts, lookup_join, measure_bytes
 from editpulse.operators.windows import top_per_group
+from editpulse.plans.changesets import CENTRE_AS_POINT
 from editpulse.sources.schemas import COUNTERS, MEMBERS
 from editpulse.storage.scratch import checkpoint, materialize
 
@@ -33,12 +34,7 @@ _CENTROID = {"lon": "centroid_lon", "lat": "centroid_lat"}
 
 def contributions(changesets: DataFrame) -> DataFrame:
     """Each changeset as a group of one, under the rollup's column names."""
-    names = {
-        "center_lon": "lon",
-        "center_lat": "lat",
-        "num_changes": "sum_edits",
-        "area": "total_area",
-    }
+    names = CENTRE_AS_POINT | {"num_changes": "sum_edits", "area": "total_area"}
     return changesets.withColumnsRenamed(names).withColumn("total_changesets", F.expr("1L"))
 
 

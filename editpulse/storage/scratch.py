@@ -1,5 +1,6 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
+import logging
 import tempfile
 from functools import cache
 
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from editpulse.storage.location import Location, PrivateFolder
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,7 +31,9 @@ def shared_folder(spark: SparkSession) -> Location:
 
 def output_folder(spark: SparkSession, output: str | None) -> Location:
     """The folder that the caller asked for, or else a new one in the shared folder."""
-    return Location(spark, output) if output else PrivateFolder(shared_folder(spark), "output")
+    folder = Location(spark, output) if output else PrivateFolder(shared_folder(spark), "output")
+    logger.info("Writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The snapshot table: zstd Parquet with one folder per ``ds``, each holding the whole history."""
 
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,9 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from editpulse.sources.schemas import DAILY_STATS
 from editpulse.sources.tables import checked_ds
-from editpulse.storage.location import Location
+from editpulse.storage.location import Location, PrivateFolder
+
+logger = logging.getLogger(__name__)
 
 
 def _quoted(table: str) -> str:
@@ -77,6 +80,7 @@ class SnapshotStore:
             # A snapshot without rows names no partition, so nothing has been replaced yet.
             rows.limit(0).write.parquet(str(folder), mode="overwrite", compression="zstd")
         folder.mark_complete()
+        logger.info("Published %s", folder)
 
     def register(self) -> None:
         """Add the table and its snapshots to the catalog, as far as they are not there yet."""
@@ -91,3 +95,14 @@ class SnapshotStore:
 
     def _folder(self, ds: str) -> Location:
         return self.root / f"ds={checked_ds(ds)}"
+
+
+def expire(copy: PrivateFolder) -> list[str]:
+    """Remove all but the newest snapshot from a copy made in this run, and return what is left."""
+    for expired in copy.children("ds=")[:-1]:
+        copy.remove_child(expired)
+        logger.info("Expired %s", expired)
+    remaining = SnapshotStore(copy).names()
+    if len(remaining) > 1:
+        raise RuntimeError(f"{copy} still holds the snapshots {', '.join(remaining)}")
+    return remaining

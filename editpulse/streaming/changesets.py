@@ -7,22 +7,13 @@ from editpulse.functions.dates import mid_month
 from editpulse.functions.numbers import sums, total
 from editpulse.operators.centroids import merged
 from editpulse.plans import campaigns, rollup
-from editpulse.plans.changesets import (
-    COUNTER_RULES,
-    IS_COUNTED,
-    local_changesets,
-    member_changesets,
-)
+from editpulse.plans.changesets import COUNTER_RULES, IS_COUNTED, by_members, centres, described
 from editpulse.plans.edits import country_index, mappers
 from editpulse.sources.tables import read_table, stream_table
 from editpulse.storage.scratch import output_folder
 from editpulse.streaming.runner import keep_aggregate, keep_summary
 
 
-def _changesets_and_roster(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return stream_table(spark, data_dir, "changesets"), read_table(spark, data_dir, "members")
-
-
 def stream_tile_day_rollup(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -31,15 +22,20 @@ def stream_tile_day_rollup(
     Totals are stored per centre, so a centre that comes again in a later batch still counts once.
     """
     measures = rollup.VOLUMES | rollup.EXTENT
-    per_centre = [*rollup.GROUP, "lon", "lat"]
-    arrivals = rollup.contributions(local_changesets(*_changesets_and_roster(spark, data_dir)))
+    centre = [*rollup.GROUP, "lon", "lat"]
+    arrivals = rollup.contributions(centres(stream_table(spark, data_dir, "changesets")))
+
+    def per_centre(batch: DataFrame) -> DataFrame:
+        of_members = by_members(batch, read_table(spark, data_dir, "members"))
+        return of_members.groupBy(*centre).agg(*merged(measures))
+
     return keep_summary(
-        arrivals.select(*per_centre, *measures),
+        arrivals.select("id", *centre, *measures),
         output_folder(spark, output) / "rollup",
-        keys=["edit_day", "uid", "quadkey"],
-        condense=lambda batch: batch.groupBy(*per_centre).agg(*merged(measures)),
-        summarise=lambda centres: rollup.centred_totals(centres, measures),
-        every=every,
+        ["edit_day", "uid", "quadkey"],
+        every,
+        condense=per_centre,
+        summarise=lambda rows: rollup.centred_totals(rows, measures),
     )
 
 
@@ -52,7 +48,7 @@ def stream_changeset_totals(
     row per changeset rather than every element version.
     """
     counters = ("new_features", "edited_features", "edited_elements", "deleted_elements")
-    uploads = member_changesets(*_changesets_and_roster(spark, data_dir))
+    uploads = described(stream_table(spark, data_dir, "changesets"))
     versions = stream_table(spark, data_dir, "planet_history").where(IS_COUNTED)
     flags = (f"int({COUNTER_RULES[name]}) AS {name}" for name in counters)
     both = uploads.selectExpr("id AS changeset", "uid", "edit_day").unionByName(
@@ -62,8 +58,13 @@ def stream_changeset_totals(
         *(F.max(name).alias(name) for name in ("uid", "edit_day", "counted")),
         *(total(name).alias(name) for name in counters),
     )
-    matched = totals.where("uid IS NOT NULL AND counted").drop("counted")
-    return keep_aggregate(matched, output_folder(spark, output) / "totals", ["changeset"], every)
+    return keep_aggregate(
+        totals.where("counted").drop("counted"),
+        output_folder(spark, output) / "totals",
+        ["changeset"],
+        every,
+        select=lambda rows: by_members(rows, read_table(spark, data_dir, "members"), "changeset"),
+    )
 
 
 def stream_hashtag_windows(
@@ -82,21 +83,22 @@ def stream_country_activity(
 
     Totals are stored per mapper, which keeps the count of distinct mappers exact.
     """
-    centres = local_changesets(*_changesets_and_roster(spark, data_dir)).select(
-        mid_month("edit_day").alias("month"),
-        "uid",
-        "num_changes",
-        F.col("center_lon").alias("lon"),
-        F.col("center_lat").alias("lat"),
-    )
     keys = ["month", "edit_a3"]
+    countries = country_index(read_table(spark, data_dir, "countries"))
+    arrivals = centres(stream_table(spark, data_dir, "changesets"))
+    arrivals = arrivals.withColumn("month", mid_month("edit_day"))
+
+    def per_mapper(batch: DataFrame) -> DataFrame:
+        placed = countries.join(by_members(batch, read_table(spark, data_dir, "members")))
+        return placed.groupBy(*keys, "uid").agg(
+            F.count("*").alias("changesets"), F.sum("num_changes").alias("changes")
+        )
+
     return keep_summary(
-        country_index(read_table(spark, data_dir, "countries")).join(centres),
+        arrivals.select("id", "uid", "month", "num_changes", "lon", "lat"),
         output_folder(spark, output) / "totals",
-        keys=keys,
-        condense=lambda batch: batch.groupBy(*keys, "uid").agg(
-            F.count("*").alias("changesets"), F.sum("num_changes").alias("changes")
-        ),
+        keys,
+        every,
+        condense=per_mapper,
         summarise=lambda rows: rows.groupBy(*keys).agg(*sums("changesets", "changes"), mappers()),
-        every=every,
     )

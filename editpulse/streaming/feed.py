@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editpulse.functions.numbers import sums
 from editpulse.operators.joins import lookup_join, measure_bytes
 from editpulse.operators.windows import latest_per_key
 from editpulse.plans.edits import chapters_by_id
@@ -81,11 +80,12 @@ def stream_daily_activity(
             "num_changes",
         )
     )
-    memberships = read_table(spark, data_dir, "members").select("uid", "chapter_id")
-    roster_bytes = measure_bytes(memberships)
     latest = KeyedTable(folder / "details", states.schema, ["id"], sort_by="day")
     timeline = Summary(
-        folder / "timeline", latest, ["day"], lambda rows: _days(rows, memberships, roster_bytes)
+        folder / "timeline",
+        latest,
+        ["day"],
+        lambda rows: _days(rows, read_table(spark, data_dir, "members")),
     )
 
     def store(batch: DataFrame, number: int) -> None:
@@ -96,19 +96,20 @@ def stream_daily_activity(
     return timeline.read()
 
 
-def _days(changesets: DataFrame, memberships: DataFrame, roster_bytes: int) -> DataFrame:
+def _days(changesets: DataFrame, members: DataFrame) -> DataFrame:
+    """An account's day is joined to each of its chapters, and its volumes count at the first."""
     per_account = changesets.groupBy("day", "uid").agg(
         F.count("*").alias("changesets"),
         F.count_if("open").alias("open_changesets"),
         F.sum("num_changes").alias("changes"),
+        F.lit(1).alias("users"),
     )
-
-    def on_roster(lookup: DataFrame, how: str) -> DataFrame:
-        return lookup_join(
-            per_account, lookup, ["uid"], how, spread_by=["day"], lookup_bytes=roster_bytes
-        ).groupBy("day")
-
-    volumes = on_roster(memberships, "left_semi").agg(
-        *sums("changesets", "open_changesets", "changes"), F.count("*").alias("users")
+    listed = members.select("uid", "chapter_id")
+    roster = listed.groupBy("uid").agg(F.collect_set("chapter_id").alias("chapter_ids"))
+    joined = lookup_join(
+        per_account, roster, ["uid"], spread_by=["day"], lookup_bytes=2 * measure_bytes(listed)
     )
-    return volumes.join(on_roster(memberships.distinct(), "inner").agg(chapters_by_id()), "day")
+    volumes = ("changesets", "open_changesets", "changes", "users")
+    once = (F.expr(f"sum({name}) FILTER (WHERE nvl(nth, 0) = 0) AS {name}") for name in volumes)
+    per_chapter = joined.selectExpr("*", "posexplode_outer(chapter_ids) AS (nth, chapter_id)")
+    return per_chapter.groupBy("day").agg(*once, chapters_by_id())

@@ -1,13 +1,21 @@
-"""Running a stream into stored tables."""
+"""Running a stream into stored tables.
 
+Lookups in the roster or the country layer are made per micro-batch, not on the stream. A batch can
+be counted, so its hot keys can be found and split, and it sees the roster as it stands then.
+"""
+
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from editpulse.storage.location import Location
+from editpulse.storage.scratch import checkpoint
 from editpulse.storage.summaries import Summary
 from editpulse.storage.tables import AppendTable, KeyedTable
 
+logger = logging.getLogger(__name__)
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -22,8 +30,13 @@ def consume(
     Returns once all files present at the start are done. With an interval such as ``"5 minutes"``
     it keeps looking for new ones instead.
     """
+
+    def handle(batch: DataFrame, number: int) -> None:
+        on_batch(batch, number)
+        logger.info("Stored batch %d in %s", number, folder)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     query = writer.start(checkpointLocation=str(folder / "checkpoint"))
     try:
         query.awaitTermination()
@@ -32,17 +45,19 @@ def consume(
 
 
 def keep_aggregate(
-    aggregate: DataFrame, location: Location, keys: Sequence[str], every: str | None
+    aggregate: DataFrame,
+    location: Location,
+    keys: Sequence[str],
+    every: str | None,
+    select: Step = lambda rows: rows,
 ) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregate into a table, and return the table."""
+    """Upsert a streaming aggregate's changed rows, or those that ``select`` keeps, into a table."""
     table = KeyedTable(location, aggregate.schema, keys)
 
     def store(changed: DataFrame, number: int) -> None:
-        if number > table.version:
-            table.upsert(changed, number)
-        else:
-            # The table has this batch already, but Spark saves its state only if it is computed.
-            changed.write.format("noop").mode("append").save()
+        # Spark saves its state as it computes a batch. That has to happen once and in full, even if
+        # the table has the batch already.
+        table.upsert(select(checkpoint(changed)), number)
 
     consume(aggregate, location.parent, store, every)
     return table.read()
@@ -52,12 +67,13 @@ def keep_summary(
     stream: DataFrame,
     location: Location,
     keys: Sequence[str],
+    every: str | None,
     condense: Step,
     summarise: Step,
-    every: str | None,
 ) -> DataFrame:
     """Store each batch in condensed form, summarise the groups it touches, and return them all."""
-    details = AppendTable(location.parent / "details", condense(stream).schema, sort_by=keys[0])
+    no_rows = stream.sparkSession.read.schema(stream.schema).parquet()
+    details = AppendTable(location.parent / "details", condense(no_rows).schema, sort_by=keys[0])
     summary = Summary(location, details, keys, summarise)
 
     def store(batch: DataFrame, number: int) -> None:
