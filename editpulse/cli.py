@@ -13,6 +13,8 @@ from editpulse import jobs, streaming
 from editpulse.session import build_session
 from editpulse.sources.boundaries import read_boundaries
 from editpulse.sources.tables import read_table, register_views, table_path
+from editpulse.storage.location import Location
+from editpulse.storage.tables import read_stored
 
 Job = Callable[..., DataFrame]
 
@@ -37,7 +39,12 @@ def import_countries(spark: SparkSession, data_dir: str, geojson: str) -> DataFr
     return read_table(spark, data_dir, "countries").drop("rings")
 
 
-COMMANDS: dict[str, Job] = JOBS | {"sql": sql, "import_countries": import_countries}
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table that a merge or streaming job keeps, given that job's output folder."""
+    return read_stored(Location(spark, data_dir) / name)
+
+
+COMMANDS = JOBS | {tool.__name__: tool for tool in (sql, import_countries, stored_table)}
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -31,13 +31,16 @@ _DIGIT_BITS = 3
 
 
 def with_hexagon(points: DataFrame, resolution: int) -> DataFrame:
-    """Add as ``h3`` the hexadecimal id of the hexagon at ``lon`` and ``lat``; null without them."""
+    """Add the id of the hexagon at ``lon`` and ``lat``, or null without them.
+
+    Datasets use either of two forms, so ``h3`` has it as text and ``h3_number`` as an integer.
+    """
     if not 0 <= resolution <= MAX_RESOLUTION:
         raise ValueError(f"resolution must be from 0 to {MAX_RESOLUTION}, not {resolution}")
     rows = _snap(_nearest_face(points), resolution)
     for level in range(resolution, 0, -1):
         rows = _climb(rows, level)
-    return _pack(rows, resolution).select(*points.columns, "h3")
+    return _pack(rows, resolution).select(*points.columns, "h3", "h3_number")
 
 
 def _nearest_face(points: DataFrame) -> DataFrame:
@@ -104,7 +107,8 @@ def _pack(rows: DataFrame, resolution: int) -> DataFrame:
         rows,
         {"_base": f"{cells}[_face][int(_i) + 2][int(_j) + 2]"},
         {"_turn": "_base[int(_leading) + 1]"},
-        {"h3": f"if(lon + lat IS NULL, NULL, lower(hex({' | '.join(fields)})))"},
+        {"_id": f"if(lon + lat IS NULL, NULL, {' | '.join(fields)})"},
+        {"h3": "lower(hex(_id))", "h3_number": "_id"},
     )
 
 

@@ -102,6 +102,6 @@ def approx_mappers_by_tile(
     to the edits, as the rows for all years, with a null year, are.
     """
     sketches = areas.mapper_sketches(read_edits(spark, data_dir, ds), zoom)
-    target = str(output_folder(spark, output) / "mapper_sketches")
+    target = (output_folder(spark, output) / "mapper_sketches").replaceable()
     sketches.write.parquet(target, mode="overwrite")
     return areas.mapper_estimates(spark.read.schema(sketches.schema).parquet(target))

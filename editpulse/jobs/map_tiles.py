@@ -46,7 +46,7 @@ def map_tile_build(
     }
     # Unlike a plain repartition, a rebalance splits a crowded tile over several tasks.
     features = stack(tiled, "layer").hint("rebalance", *_TILE).sortWithinPartitions(*_TILE)
-    target = str(folder / "tiles")
+    target = (folder / "tiles").replaceable()
     features.write.parquet(target, mode="overwrite", partitionBy=["layer", "z"], compression="zstd")
 
     stored = spark.read.schema(features.schema).parquet(target)

@@ -121,7 +121,7 @@ def ensure_extract(spark: SparkSession, data_dir: str, ds: str, folder: Location
     if target.is_complete():
         logger.info("Using the existing %s", target)
     else:
-        rows.write.parquet(str(target), mode="overwrite", compression="zstd")
+        rows.write.parquet(target.replaceable(), mode="overwrite", compression="zstd")
         target.mark_complete()
     return spark.read.schema(rows.schema).parquet(str(target))
 

@@ -23,7 +23,7 @@ GROUP = ["uid", "quadkey", "edit_day"]
 SAMPLE_SIZE = 5
 
 # A group with more changesets than this is crowded.
-GATHER_LIMIT = 20_000
+GATHER_LIMIT = 50_000
 
 VOLUMES = {"total_changesets": F.sum, "sum_edits": F.sum}
 EXTENT = {"min_lon": F.min, "max_lon": F.max, "min_lat": F.min, "max_lat": F.max}

@@ -40,7 +40,7 @@ class Export:
         if self.location.is_folder() and target.is_folder():
             # No rename can replace a folder, so Spark writes the lines anew in parallel.
             lines = folder.spark.read.text(str(self.location))
-            lines.write.mode("overwrite").text(str(target))
+            lines.write.mode("overwrite").text(target.replaceable())
         else:
             self.location.move_to(target)
         return replace(self, location=target)
@@ -83,5 +83,5 @@ def write_feature_collection(features: DataFrame, target: Location) -> Export:
 
 def write_feature_sequence(features: DataFrame, target: Location) -> Export:
     """A folder of part files with one GeoJSON feature on each line."""
-    features.write.options(**_KEEP_NULLS).json(str(target), mode="overwrite")
+    features.write.options(**_KEEP_NULLS).json(target.replaceable(), mode="overwrite")
     return Export(target, features.schema, read_json_lines)

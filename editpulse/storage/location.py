@@ -67,6 +67,13 @@ class Location:
         names = sorted(entry.getPath().getName() for entry in entries)
         return [self / name for name in names if name.startswith(prefix)]
 
+    def replaceable(self) -> str:
+        """The path, for Spark to write anew. A folder with files not by Spark is refused."""
+        for entry in self.children():
+            if not entry.name.startswith(("part-", "_", ".")) and "=" not in entry.name:
+                raise FileExistsError(f"Replacing {self} would lose {entry.name}")
+        return self.uri
+
     def make_folder(self) -> None:
         self._filesystem.mkdirs(self._path)
 

@@ -78,7 +78,7 @@ class SnapshotStore:
         self.copy_in(rows.withColumn("ds", F.lit(ds)))
         if earlier == {file.name for file in folder.children("part-")}:
             # A snapshot without rows names no partition, so nothing has been replaced yet.
-            rows.limit(0).write.parquet(str(folder), mode="overwrite", compression="zstd")
+            rows.limit(0).write.parquet(folder.replaceable(), mode="overwrite", compression="zstd")
         folder.mark_complete()
         logger.info("Published %s", folder)
 

@@ -31,6 +31,19 @@ class _Span(NamedTuple):
     folder: Location
 
 
+def _spans(location: Location) -> list[_Span]:
+    """The fewest complete folders that hold every commit of a table, oldest first."""
+    found = [
+        _Span(*map(int, folder.name.split("-")[1:3]), folder)
+        for folder in location.children("commits-")
+    ]
+    spans = []
+    for span in sorted(found, key=lambda span: (span.first, -span.last)):
+        if (not spans or span.first > spans[-1].last) and span.folder.is_complete():
+            spans.append(span)
+    return spans
+
+
 class AppendTable:
     """A table whose rows are those of all its commits. It takes one writer at a time.
 
@@ -46,19 +59,19 @@ class AppendTable:
     @property
     def version(self) -> int:
         """The number of the latest commit, or -1 before the first."""
-        return max((span.last for span in self._spans()), default=-1)
+        return max((span.last for span in _spans(self.location)), default=-1)
 
     @property
     def base_version(self) -> int:
         """The latest version at which the whole table was written, or -1 before the first."""
-        return min((span.last for span in self._spans()), default=-1)
+        return min((span.last for span in _spans(self.location)), default=-1)
 
     def read(self) -> DataFrame:
-        return self._combine(self._spans())
+        return self._combine(_spans(self.location))
 
     def changes(self, after: int) -> DataFrame:
         """At least the rows that came or went after a version, from the base version on."""
-        return self._scan([span for span in self._spans() if span.last > after])
+        return self._scan([span for span in _spans(self.location) if span.last > after])
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Commit rows under a number, by default the next. A number in use is skipped."""
@@ -69,7 +82,7 @@ class AppendTable:
         self._commit(rows, version, supersede=True)
 
     def _commit(self, rows: DataFrame, version: int | None, supersede: bool = False) -> None:
-        spans = self._spans()
+        spans = _spans(self.location)
         following = spans[-1].last + 1 if spans else 0
         version = following if version is None else version
         if version < following:
@@ -109,18 +122,6 @@ class AppendTable:
                 folder.remove()
         self._own_folders = [folder for folder in self._own_folders if folder.name in in_use]
 
-    def _spans(self) -> list[_Span]:
-        """The fewest complete folders that hold every commit, oldest first."""
-        found = [
-            _Span(*map(int, folder.name.split("-")[1:3]), folder)
-            for folder in self.location.children("commits-")
-        ]
-        spans = []
-        for span in sorted(found, key=lambda span: (span.first, -span.last)):
-            if (not spans or span.first > spans[-1].last) and span.folder.is_complete():
-                spans.append(span)
-        return spans
-
     def _scan(self, spans: Sequence[_Span]) -> DataFrame:
         reader = self.location.spark.read.schema(self._schema)
         return reader.parquet(*(str(span.folder) for span in spans))
@@ -172,9 +173,13 @@ class KeyedTable(AppendTable):
         deleted = F.lit(False) if delete_when is None else delete_when
         self._commit(rows.withColumn(_DELETED, deleted), version)
 
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        super()._write(rows.withMetadata(_DELETED, {"keys": self.keys}), first, last)
+
     def _versions_of(self, rows: DataFrame) -> DataFrame:
         """Every stored row, current or not, that has the key of one of these."""
-        return join_on(self._scan(self._spans()), rows, self.keys, "left_semi", null_safe=True)
+        stored = self._scan(_spans(self.location))
+        return join_on(stored, rows, self.keys, "left_semi", null_safe=True)
 
     def _combine(self, spans: Sequence[_Span]) -> DataFrame:
         """Later commits win. The oldest folder, usually the largest, is only filtered."""
@@ -186,3 +191,14 @@ class KeyedTable(AppendTable):
             numbered = stack({span.last: self._scan([span]) for span in spans[1:]}, "_version")
             later = latest_per_key(numbered, self.keys, "_version").drop("_version")
         return untouched.unionByName(later)
+
+
+def read_stored(location: Location) -> DataFrame:
+    """The current rows of either kind of table, also while a job is writing to it."""
+    spans = _spans(location)
+    if not spans:
+        raise FileNotFoundError(f"There is no stored table in {location}")
+    schema = location.spark.read.parquet(str(spans[-1].folder)).schema
+    if _DELETED not in schema.names:
+        return AppendTable(location, schema).read()
+    return KeyedTable(location, schema[:-1], schema[_DELETED].metadata["keys"]).read()

@@ -44,6 +44,12 @@ def test_sql_sees_the_tables_and_the_named_jobs(awkward_dir, run):
     assert found.count() == len(defined(awkward_dir, "enriched_changesets"))
 
 
+def test_a_stored_table_can_be_read_by_its_folder(spark, awkward_dir, tmp_path, run):
+    jobs.roster_upsert(spark, awkward_dir, output=str(tmp_path))
+    roster = run("stored_table", tmp_path, "--name", "roster")
+    assert_same_rows(roster, defined(awkward_dir, "roster_upsert"))
+
+
 def test_a_snapshot_name_has_to_be_a_date(awkward_dir, run):
     with pytest.raises(ValueError):
         run("snapshot_extract", awkward_dir, "--ds", "../elsewhere")

@@ -99,6 +99,15 @@ def test_a_rerun_replaces_the_files_and_nothing_else(spark, awkward_dir, tmp_pat
     assert not list(tmp_path.glob("staging-*"))
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, awkward_dir, tmp_path):
+    bystander = tmp_path / "aggregated_by_zoom/z15_daily.geojsonseq/notes.txt"
+    bystander.parent.mkdir(parents=True)
+    bystander.write_text("keep")
+    with pytest.raises(FileExistsError, match="would lose notes.txt"):
+        jobs.point_daily(spark, awkward_dir, output=str(tmp_path))
+    assert bystander.read_text() == "keep"
+
+
 def test_workshop_map_is_ordered_by_the_tile_that_it_leaves_out(spark, awkward_dir, tmp_path):
     jobs.workshop_chapter_export(spark, awkward_dir, output=str(tmp_path))
     features = read_json(tmp_path / "daily_chapter_activity_workshop.geojson")["features"]

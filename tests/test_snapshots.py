@@ -150,10 +150,10 @@ def test_every_row_gets_the_hexagon_of_its_centroid(spark, tmp_path):
     rows = [stat(1, lon=0.0, lat=0.0), stat(1, lon=0.0, lat=0.0), stat(2, centroid=None)]
     rows += [stat(3, lon=13.377704, lat=52.516262), stat(4, ds="2024-06-09")]
     indexed = jobs.hex_cell_index(spark, write_tables(tmp_path, daily_stats=rows))
-    assert Counter((row.uid, row.h3) for row in indexed.collect()) == {
-        (1, "88754e6499fffff"): 2,
-        (2, None): 1,
-        (3, "881f1d4887fffff"): 1,
+    assert Counter((row.uid, row.h3, row.h3_number) for row in indexed.collect()) == {
+        (1, "88754e6499fffff", 0x88754E6499FFFFF): 2,
+        (2, None, None): 1,
+        (3, "881f1d4887fffff", 0x881F1D4887FFFFF): 1,
     }
 
 

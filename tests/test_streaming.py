@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,6 +11,7 @@ import pytest
 from editpulse import streaming
 from editpulse.sources import tables as sources
 from editpulse.storage import tables as storage
+from editpulse.storage.location import Location
 from tests import awkward
 from tests.compare import assert_same_rows, defined
 from tests.tables import add_file, changeset, member, stat, write_tables
@@ -54,6 +57,32 @@ def test_shuffled_batches_with_a_stop_between_them(spark, tmp_path, configure, m
     assert_same_rows(job(spark, deliver(2, 3), output=str(output)), defined(data, name))
 
 
+def test_a_running_stream_takes_on_new_files_while_its_table_is_read(spark, tmp_path):
+    data, output = tmp_path / "data", tmp_path / "output"
+    arrived = add_file(data, "changesets", [changeset(1)])
+    later = add_file(tmp_path / "elsewhere", "changesets", [changeset(2)])
+    data_dir = write_tables(data, members=[member()])
+
+    def changesets_so_far() -> int:
+        query.processAllAvailable()
+        return storage.read_stored(Location(spark, output / "rollup")).first().total_changesets
+
+    with ThreadPoolExecutor() as pool:
+        options = {"output": str(output), "every": "1 second"}
+        job = pool.submit(streaming.stream_tile_day_rollup, spark, data_dir, **options)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            assert changesets_so_far() == 1
+            later.rename(arrived.with_name("later.parquet"))
+            time.sleep(1.5)
+            assert changesets_so_far() == 2
+        finally:
+            query.stop()
+    assert job.result().count() == 1
+
+
 def test_a_file_counts_however_old_it_looks(spark, tmp_path):
     data, output = tmp_path / "data", str(tmp_path / "output")
     for number in range(2):
@@ -109,6 +138,6 @@ def test_bad_deliveries_are_set_aside_with_their_reason(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", changesets=[changeset(1)], changeset_feed=feed)
 
     table = streaming.stream_changeset_upsert(spark, data_dir, output=str(tmp_path))
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine/*"))
+    quarantine = storage.read_stored(Location(spark, tmp_path / "quarantine"))
     assert [(row.id, row.seq) for row in table.collect()] == [(1, None)]
     assert {row.seq: row.reason for row in quarantine.collect()} == dict(enumerate(faults))
