@@ -8,9 +8,10 @@ from editpulse.plans.changesets import by_members, in_programme
 from editpulse.storage.scratch import materialize
 
 # What gives each kind of changeset away. Reported changes stand in where history is missing.
+# People sleep, so a day's uploads weigh more if they are spread over more than half of its hours.
 SIGNALS = {
     "bulk_import": "if(elements > 0, created, num_changes)",
-    "bot": "uploads_that_hour",
+    "bot": "uploads_that_day * greatest(hours_that_day / 12, 1)",
     "mass_deletion": "deleted",
 }
 
@@ -22,21 +23,20 @@ _LEAST_SPREAD = 0.9
 
 
 def evidence(changesets: DataFrame, history: DataFrame, members: DataFrame) -> DataFrame:
-    """What each member changeset did, and how many its account uploaded in the same clock hour."""
-    uploads = by_members(changesets.where(in_programme()), members).selectExpr(
-        "id",
-        "uid",
-        "created_at",
-        "num_changes",
-        "unix_date(date(created_at)) * 24 + hour(created_at) AS hour",
+    """What each member changeset did, and how busy its account was on that day."""
+    uploads = by_members(changesets.where(in_programme()), members).select(
+        "id", "uid", "created_at", "num_changes", F.to_date("created_at").alias("day")
+    )
+    pace = uploads.groupBy("uid", "day").agg(
+        F.count("*").alias("uploads_that_day"),
+        F.expr("bit_count(bit_or(shiftleft(1, hour(created_at)))) AS hours_that_day"),
     )
-    pace = uploads.groupBy("uid", "hour").agg(F.count("*").alias("uploads_that_hour"))
     work = history.groupBy(F.col("changeset").alias("id")).agg(
         F.count("*").alias("elements"),
         F.expr("count_if(element_version = 1) AS created"),
         F.expr("count_if(NOT visible) AS deleted"),
     )
-    paced = lookup_join(uploads, materialize(pace), ["uid", "hour"], spread_by=["id"]).drop("hour")
+    paced = lookup_join(uploads, materialize(pace), ["uid", "day"], spread_by=["id"]).drop("day")
     return paced.join(work, "id", "left").fillna(0, ["elements", "created", "deleted"])
 
 

@@ -7,7 +7,7 @@ to that range leaves the median as it is, and leaves few distinct values to gath
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editpulse.functions.numbers import clamp
@@ -20,12 +20,12 @@ GATHER_LIMIT = 100_000
 _BUCKETS = 4096
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """The keys and the ``median`` of a column's finite values; null for a group without any.
+def exact_medians(rows: DataFrame, keys: Sequence[str], column: str, *others: Column) -> DataFrame:
+    """Per key, the ``median`` of a column's finite values or null, and any other aggregates.
 
     ``rows`` is read more than once, so store it first if it is costly to compute.
     """
-    values = rows.select(*keys, F.col(column).alias("_value"))
+    values = rows.withColumn("_value", F.col(column))
     extents = values.groupBy(*keys).agg(
         F.min("_value").alias("_low"),
         F.max("_value").alias("_high"),
@@ -37,7 +37,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], column: str) -> DataFram
         ranges, narrowed = checkpoint(_narrow(_clamped(values, ranges, keys, "inner"), keys)), True
     if narrowed:
         values = _clamped(values, ranges, keys, "left")
-    return values.groupBy(*keys).agg(F.median("_value").alias("median"))
+    return values.groupBy(*keys).agg(F.median("_value").alias("median"), *others)
 
 
 def _clamped(values: DataFrame, ranges: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -120,16 +120,11 @@ def local_editing(edits: DataFrame, countries: DataFrame) -> DataFrame:
         F.expr("sum(if(edit_country = country, all_feats, 0)) AS home_feats"),
         F.expr("sum(if(edit_country IS NULL, all_feats, 0)) AS unplaced_feats"),
     )
-    return (
-        of_chapters.groupBy("chapter_id")
-        .agg(*sums("all_feats"))
-        .join(split, "chapter_id")
-        .join(exact_medians(of_chapters, ["chapter_id"], "km_to_university"), "chapter_id")
-        .selectExpr(
-            "chapter_id",
-            "home_feats",
-            "all_feats - home_feats - unplaced_feats AS abroad_feats",
-            "unplaced_feats",
-            "median AS median_km",
-        )
+    totals = exact_medians(of_chapters, ["chapter_id"], "km_to_university", *sums("all_feats"))
+    return totals.join(split, "chapter_id").selectExpr(
+        "chapter_id",
+        "home_feats",
+        "all_feats - home_feats - unplaced_feats AS abroad_feats",
+        "unplaced_feats",
+        "median AS median_km",
     )

@@ -17,7 +17,7 @@ from editpulse.operators.joins import lookup_join
 from editpulse.sinks.files import Export, write_json_array
 from editpulse.sinks.tile_formats import EXTENT, bundle, encode_tiles
 from editpulse.storage.location import Location, staging_folder
-from editpulse.storage.scratch import materialize
+from editpulse.storage.scratch import checkpoint, materialize
 
 # The features that an archive aims for. It can come to three times as many.
 ARCHIVE_FEATURES = 100_000
@@ -28,6 +28,10 @@ MANIFEST = "archives.json"
 _BUFFER = 64
 
 _TILE = ["layer", "z", "x", "y"]
+_ARCHIVE_SCHEMA = """
+    file string, layer string, min_zoom bigint, max_zoom bigint,
+    tiles bigint, features bigint, bytes bigint, content binary
+"""
 
 
 def write_archives(
@@ -56,13 +60,8 @@ def write_archives(
         return pa.Table.from_pylist([listing | {"content": content}])
 
     grouped = _assign_archives(materialize(_in_tile_units(features))).groupBy("layer", "archive")
-    archives = materialize(
-        grouped.applyInArrow(
-            encode,
-            "file string, layer string, min_zoom bigint, max_zoom bigint, tiles bigint,"
-            " features bigint, bytes bigint, content binary",
-        )
-    )
+    # A checkpoint is read row by row, whereas Parquet would buffer a hundred archives at once.
+    archives = checkpoint(grouped.applyInArrow(encode, _ARCHIVE_SCHEMA))
     _write_files(archives, folder)
     return write_json_array(archives.drop("content").orderBy("file"), folder / MANIFEST)
 

@@ -145,10 +145,14 @@ def test_planted_imports_bots_and_deletions_are_told_from_mapping_by_hand(spark,
         upload(uid, hours, draw.randint(1, 20), draw.randrange(3), None)
     for step in range(300):
         upload(30, step / 300, 1, 0, "bot")
+    for step in range(96):
+        upload(31, step / 4, 1, 0, "bot")
+    for step in range(48):
+        upload(32, 9 + step / 6, 15, 0, None)
     upload(1, 200, 5000, 0, "bulk_import")
     upload(2, 200, 0, 800, "mass_deletion")
 
-    roster = [member(uid) for uid in range(31)]
+    roster = [member(uid) for uid in range(33)]
     data_dir = write_tables(tmp_path, changesets=changesets, planet_history=history, members=roster)
     scored = jobs.unusual_changesets(spark, data_dir)
     assert dict(scored.select("id", "reason").collect()) == reasons
