@@ -29,10 +29,7 @@ def merge_changesets(
     Beside the rollup lies a ledger of its changesets by id. Only groups that gain a changeset are
     counted again, from the ledger, so merging the same changeset twice changes nothing.
     """
-    # Ids rise with time, so their range lets the scan skip most of the history.
-    ids = changesets.agg(F.min("id"), F.max("id")).first()
-    nearby = history.where(F.col("changeset").between(*ids))
-    nearby = prefilter(nearby, changesets.selectExpr("id AS changeset"))
+    nearby = prefilter(history, changesets.selectExpr("id AS changeset"))
     parts = rollup.contributions(enriched_changesets(changesets, nearby, members))
     parts = parts.select("id", *rollup.GROUP, "lon", "lat", *_MERGED_MEASURES)
 

@@ -144,8 +144,14 @@ def lookup_join(
     return SkewedFacts(facts, on, spread_by).join(lookup, how, lookup_bytes, **matching)
 
 
-def prefilter(facts: DataFrame, keys: DataFrame) -> DataFrame:
-    """Ahead of a join, drop the facts that match none of ``keys``, if that takes no shuffle."""
-    if measure_bytes(keys) > BROADCAST_BYTES:
-        return facts
-    return join_on(facts, F.broadcast(keys), keys.columns, "left_semi")
+def prefilter(facts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Ahead of a join, drop facts that have none of some integer ids, as far as that is cheap.
+
+    The range of the ids goes down to the scan. The ids themselves are broadcast if they fit.
+    """
+    [key] = ids.columns
+    low, high, count = ids.agg(F.min(key), F.max(key), F.count("*")).first()
+    in_range = facts.where(F.col(key).between(low, high))
+    if count * _fixed_bytes(ids.schema) > BROADCAST_BYTES:
+        return in_range
+    return join_on(in_range, F.broadcast(ids), [key], "left_semi")
