@@ -14,6 +14,7 @@ from editpulse.plans.edits import edits, with_position
 from editpulse.session import run_together
 from editpulse.sources.tables import (
     RAW_TABLES,
+    has_table,
     read_snapshot,
     read_table,
     require_columns,
@@ -64,16 +65,15 @@ def snapshot_publish(
 ) -> DataFrame:
     """Add a snapshot of the raw tables beside the earlier ones, and report on all of them.
 
-    A new store starts with the snapshots of the data folder. Running the job again, also after a
-    stop, replaces the new snapshot and touches no other.
+    The output folder also gets those snapshots of the data folder that it lacks. Running the job
+    again, also after a stop, replaces the new snapshot and touches no other.
     """
     require_columns(spark, data_dir, *RAW_TABLES)
     store = open_store(output_folder(spark, output), table)
-    rollup, _ = run_together(
-        spark,
-        partial(build_rollup, spark, data_dir),
-        partial(store.add_missing, read_table(spark, data_dir, "daily_stats")),
-    )
+    steps = [partial(build_rollup, spark, data_dir)]
+    if has_table(spark, data_dir, "daily_stats"):
+        steps.append(partial(store.add_missing, read_table(spark, data_dir, "daily_stats")))
+    rollup, *_ = run_together(spark, *steps)
     if ds := next_ds(spark, data_dir):
         store.publish(rollup, ds)
     store.register()

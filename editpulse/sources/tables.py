@@ -1,5 +1,6 @@
 """Readers for a data folder, where each table is a Parquet file or folder ``<table>.parquet``."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from editpulse.sources.schemas import DAILY_STATS, TABLES
 from editpulse.storage.location import Location
 
+logger = logging.getLogger(__name__)
+
 LATEST = "latest"
 
 # What every snapshot is made from.
@@ -24,6 +27,10 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    return Location(spark, table_path(data_dir, table)).exists()
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One input table, with its declared schema."""
     return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
@@ -58,6 +65,8 @@ def read_snapshot(spark: SparkSession, data_dir: str, ds: str) -> DataFrame:
     folder = table / f"ds={chosen}"
     if table.is_folder() and folder.exists():
         return spark.read.schema(DAILY_STATS).option("basePath", str(table)).parquet(str(folder))
+    if table.children("ds="):
+        logger.warning("There is no snapshot %s in %s", chosen, table)
     return read_table(spark, data_dir, "daily_stats").where(F.col("ds") == chosen)
 
 
@@ -86,7 +95,7 @@ def _latest_ds(spark: SparkSession, data_dir: str) -> str | None:
 def register_views(spark: SparkSession, data_dir: str) -> None:
     """Make the tables found in the data folder available to Spark SQL under their names."""
     for table in TABLES:
-        if Location(spark, table_path(data_dir, table)).exists():
+        if has_table(spark, data_dir, table):
             read_table(spark, data_dir, table).createOrReplaceTempView(table)
 
 

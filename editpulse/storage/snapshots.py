@@ -65,6 +65,8 @@ class SnapshotStore:
 
     def copy_in(self, snapshots: DataFrame) -> None:
         """Store rows by their own ``ds``. Snapshots of those names give way once all is written."""
+        if self.root.exists() and not self.root.is_folder():
+            raise NotADirectoryError(f"{self.root} is a single file, which cannot take snapshots")
         _writer(snapshots).save(str(self.root), mode="overwrite", partitionOverwriteMode="dynamic")
 
     def add_missing(self, snapshots: DataFrame) -> None:

@@ -1,5 +1,7 @@
 """Jobs that follow the snapshot table as its files land."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from editpulse.functions.numbers import sums
 from editpulse.plans.edits import chapters_by_name, edits, mappers
 from editpulse.plans.mappers import milestones
 from editpulse.sources.tables import stream_table
+from editpulse.storage.location import Location
 from editpulse.storage.scratch import output_folder
 from editpulse.storage.summaries import Summary
 from editpulse.storage.tables import AppendTable
@@ -21,12 +24,13 @@ def stream_snapshot_series(
     """Refresh the monthly website series whenever files of a new snapshot land.
 
     The series shows the newest snapshot seen so far. Its first file replaces all older months, and
-    files of older snapshots are ignored from then on.
+    files of older snapshots are ignored from then on. A snapshot published again starts afresh.
     """
     folder = output_folder(spark, output)
     # A row without a centroid counts towards no month, but still announces its snapshot.
     rows = stream_table(spark, data_dir, "daily_stats").select(
         "ds",
+        F.col("_metadata.file_path").alias("file"),
         F.when(F.col("centroid").isNotNull(), mid_month("edit_day")).alias("month"),
         "uid",
         "chapter",
@@ -36,20 +40,27 @@ def stream_snapshot_series(
     series = Summary(folder / "series", details, ["month"], _months)
 
     def store(batch: DataFrame, number: int) -> None:
-        # The details are all of one snapshot, so any row names it.
-        shown, arrived = _newest(details.read().limit(1)), _newest(batch)
-        if arrived >= shown:
-            current = batch.where(F.col("ds") == arrived).groupBy("ds", "month", "uid", "chapter")
-            commit = details.replace if arrived > shown else details.append
-            commit(current.agg(*sums("all_feats")), number)
+        # The details are all of one snapshot, so any row names it and one of its files.
+        shown = details.read().select("ds", "file").first()
+        arrived = batch.select("ds", "file").orderBy(F.desc("ds")).first()
+        if arrived and (not shown or arrived.ds >= shown.ds):
+            continues = shown and shown.ds == arrived.ds and _still_there(spark, shown.file)
+            commit = details.append if continues else details.replace
+            commit(_per_mapper(batch, arrived.ds).withColumn("file", F.lit(arrived.file)), number)
         series.refresh()
 
     consume(rows, folder, store, every)
     return series.read()
 
 
-def _newest(rows: DataFrame) -> str:
-    return rows.agg(F.max("ds")).first()[0] or ""
+def _still_there(spark: SparkSession, uri: str) -> bool:
+    """Publishing a snapshot again replaces all of its files."""
+    return Location(spark, unquote(uri)).exists()
+
+
+def _per_mapper(rows: DataFrame, ds: str) -> DataFrame:
+    groups = rows.where(F.col("ds") == ds).groupBy("ds", "month", "uid", "chapter")
+    return groups.agg(*sums("all_feats"))
 
 
 def _months(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from editpulse.sources.tables import read_snapshot
 from editpulse.storage.location import Location
 from tests import awkward, brute_force
 from tests.compare import assert_same_rows, defined, query, records
-from tests.tables import changeset, stat, tile_key, tile_of, write_tables
+from tests.tables import add_file, changeset, member, stat, tile_key, tile_of, version, write_tables
 
 
 def data_files(folder: Path) -> dict[Path, int]:
@@ -69,6 +69,23 @@ def test_publishing_again_touches_only_the_new_snapshot(spark, samples, tmp_path
     assert [row.partition for row in spark.sql("SHOW PARTITIONS published").collect()] == names
 
 
+def test_a_data_folder_can_get_its_first_and_later_snapshots(spark, tmp_path):
+    add_file(tmp_path, "members", [member()])
+    for day in (1, 2):
+        add_file(tmp_path, "changesets", [changeset(day, created_at=datetime(2024, 5, day))])
+        add_file(tmp_path, "planet_history", [version(day, changeset=day)])
+        report = jobs.snapshot_publish(spark, str(tmp_path), output=str(tmp_path))
+    assert {row.ds: row.row_count for row in report.collect()} == {"2024-05-01": 1, "2024-05-02": 2}
+
+
+def test_snapshots_in_a_single_file_are_not_published_over(spark, tmp_path):
+    data_dir = write_tables(tmp_path, changesets=[changeset(1)], daily_stats=[stat()])
+    before = (tmp_path / "daily_stats.parquet").read_bytes()
+    with pytest.raises(NotADirectoryError):
+        jobs.snapshot_publish(spark, data_dir, output=data_dir)
+    assert (tmp_path / "daily_stats.parquet").read_bytes() == before
+
+
 def test_a_snapshot_without_rows_replaces_one_with_rows(spark, tmp_path):
     by_stranger = changeset(1, uid=99, created_at=datetime(2024, 10, 20))
     snapshots = [stat(ds="2024-06-09"), stat(ds="2024-10-20")]

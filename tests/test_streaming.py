@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from editpulse import streaming
+from editpulse.jobs.snapshots import open_store
 from editpulse.sources import tables as sources
 from editpulse.storage import tables as storage
 from editpulse.storage.location import Location
@@ -124,6 +125,15 @@ def test_only_the_newest_snapshot_shows_in_the_series(spark, tmp_path):
     assert series_after("2024-11-01", 5, centroid=None) == []
 
 
+def test_a_snapshot_published_again_is_not_counted_twice(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(sources, "BATCH_BYTES", 1)
+    data, ds = Location(spark, tmp_path / "with a space"), "2024-10-20"
+    for _ in range(2):
+        open_store(data).publish(sources.read_snapshot(spark, awkward_dir, ds).repartition(2), ds)
+        series = streaming.stream_snapshot_series(spark, str(data), output=str(tmp_path))
+        assert_same_rows(series, defined(awkward_dir, "stream_snapshot_series"))
+
+
 def test_bad_deliveries_are_set_aside_with_their_reason(spark, tmp_path):
     faults = {
         "no_id": {"id": None},
