@@ -4,8 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from editpulse import defaults
-from editpulse.defaults import SNAPSHOT
+from editpulse.defaults import FOCUS_AFTER, FOCUS_CONTINENT, SNAPSHOT
 from editpulse.jobs.inputs import read_countries, read_edits
 from editpulse.plans import campaigns, mappers, timeline
 from editpulse.plans.countries import on_continent
@@ -37,8 +36,8 @@ def continent_daily_users(
     spark: SparkSession,
     data_dir: str,
     ds: str = SNAPSHOT,
-    continent: str = defaults.FOCUS_CONTINENT,
-    after: date = defaults.FOCUS_AFTER,
+    continent: str = FOCUS_CONTINENT,
+    after: date = FOCUS_AFTER,
 ) -> DataFrame:
     """The daily active mappers on one continent, with an average over seven mapping days."""
     rows, countries = read_edits(spark, data_dir, ds), read_countries(spark, data_dir)
@@ -49,8 +48,8 @@ def continent_cumulative_features(
     spark: SparkSession,
     data_dir: str,
     ds: str = SNAPSHOT,
-    continent: str = defaults.FOCUS_CONTINENT,
-    after: date = defaults.FOCUS_AFTER,
+    continent: str = FOCUS_CONTINENT,
+    after: date = FOCUS_AFTER,
 ) -> DataFrame:
     """The running total of features edited on one continent."""
     rows, countries = read_edits(spark, data_dir, ds), read_countries(spark, data_dir)

@@ -55,9 +55,11 @@ def _corners() -> list[Column]:
     return [F.col(name) for name in ("min_lon", "min_lat", "max_lon", "max_lat")]
 
 
-def by_members(rows: DataFrame, members: DataFrame, spread_by: str = "id") -> DataFrame:
+def by_members(
+    rows: DataFrame, members: DataFrame, spread_by: Sequence[str] = ("id",)
+) -> DataFrame:
     """The rows whose ``uid`` is on the roster, once each however often it is listed."""
-    return lookup_join(rows, members.select("uid"), ["uid"], "left_semi", spread_by=[spread_by])
+    return lookup_join(rows, members.select("uid"), ["uid"], "left_semi", spread_by=spread_by)
 
 
 def with_membership(rows: DataFrame, members: DataFrame, spread_by: Sequence[str]) -> DataFrame:
@@ -92,6 +94,7 @@ def described(changesets: DataFrame) -> DataFrame:
 
 
 def member_changesets(changesets: DataFrame, members: DataFrame) -> DataFrame:
+    """The described changesets of those who are on the roster."""
     return described(by_members(changesets, members))
 
 

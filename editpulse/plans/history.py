@@ -74,7 +74,7 @@ def feature_survival(history: DataFrame, members: DataFrame) -> DataFrame:
         )
     )
     return (
-        by_members(per_creator, members, spread_by="year")
+        by_members(per_creator, members, spread_by=["year"])
         .groupBy("feature_class", "year")
         .agg(*sums("created", "touched_by_others", "deleted"))
     )

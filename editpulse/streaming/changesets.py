@@ -63,7 +63,7 @@ def stream_changeset_totals(
         output_folder(spark, output) / "totals",
         ["changeset"],
         every,
-        select=lambda rows: by_members(rows, read_table(spark, data_dir, "members"), "changeset"),
+        select=lambda rows: by_members(rows, read_table(spark, data_dir, "members"), ["changeset"]),
     )
 
 

@@ -37,7 +37,7 @@ def stream_mapping_sessions(
         # Changesets of one clock hour share a session, which leaves a member 24 spans a day.
         hourly = batch.groupBy("uid", F.to_date("session_start"), F.hour("session_start"))
         spans = hourly.agg(*_combined()).selectExpr(*uploads.columns, "false AS stored")
-        spans = by_members(spans, read_table(spark, data_dir, "members"), "session_start")
+        spans = by_members(spans, read_table(spark, data_dir, "members"), ["session_start"])
         if table.version >= 0:
             spans = checkpoint(spans)
             spans = spans.unionByName(_near(table.read(), spans).selectExpr("*", "true AS stored"))
