@@ -4,10 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from editpulse.plans.changesets import enriched_changesets
+from editpulse.plans.changesets import element_counts, enrich
 from editpulse.plans.edits import edits
 from editpulse.plans.rollup import daily_rollup
 from editpulse.sources.tables import read_raw_tables, read_snapshot, read_table, resolve_ds
+from editpulse.storage.location import Location
+from editpulse.streaming.history import caught_up_counts
 
 
 def read_edits(spark: SparkSession, data_dir: str, ds: str) -> DataFrame:
@@ -19,10 +21,17 @@ def read_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "countries")
 
 
-def build_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rollup as the raw tables stand now."""
+def build_rollup(spark: SparkSession, data_dir: str, memory: Location | None = None) -> DataFrame:
+    """The rollup as the raw tables stand now.
+
+    With a ``memory`` folder, only history files that no earlier call has counted are read.
+    """
     changesets, history, members = read_raw_tables(spark, data_dir)
-    return daily_rollup(enriched_changesets(changesets, history, members), members)
+    if memory:
+        counts = caught_up_counts(spark, data_dir, memory / "counted_history")
+    else:
+        counts = element_counts(history)
+    return daily_rollup(enrich(changesets, counts, members), members)
 
 
 def report_day(spark: SparkSession, data_dir: str, ds: str, today: date | None) -> date:

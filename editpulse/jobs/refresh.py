@@ -29,12 +29,14 @@ def full_refresh(
     site: str | None = None,
     table: str | None = None,
     archives: bool = False,
+    incremental: bool = False,
 ) -> DataFrame:
     """Publish a snapshot of the raw tables and make the website's eleven data files from it.
 
     The files reach the ``site`` folder, by default ``site`` under the output folder, only once all
     of them are finished. With ``archives`` the web map's tile archives follow. After a stop, run
-    the job again with the same output: a finished snapshot is not computed twice.
+    the job again with the same output: a finished snapshot is not computed twice. If the history
+    grows by new files only, ``incremental`` saves reading those that an earlier run has counted.
 
     Returns the records in each published file; nothing is published without any changesets.
     """
@@ -48,7 +50,7 @@ def full_refresh(
     if store.is_published(ds):
         logger.info("Snapshot %s is there already; snapshot_publish would make it anew", ds)
     else:
-        store.publish(build_rollup(spark, data_dir), ds)
+        store.publish(build_rollup(spark, data_dir, folder if incremental else None), ds)
     store.register()
 
     rows, today = edits(store.read(ds)), date.fromisoformat(ds)

@@ -61,16 +61,22 @@ def snapshot_first_load(
 
 
 def snapshot_publish(
-    spark: SparkSession, data_dir: str, output: str | None = None, table: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    table: str | None = None,
+    incremental: bool = False,
 ) -> DataFrame:
     """Add a snapshot of the raw tables beside the earlier ones, and report on all of them.
 
     The output folder also gets those snapshots of the data folder that it lacks. Running the job
-    again, also after a stop, replaces the new snapshot and touches no other.
+    again, also after a stop, replaces the new snapshot and touches no other. If the history grows
+    by new files only, ``incremental`` saves reading those that an earlier run has counted.
     """
     require_columns(spark, data_dir, *RAW_TABLES)
-    store = open_store(output_folder(spark, output), table)
-    steps = [partial(build_rollup, spark, data_dir)]
+    folder = output_folder(spark, output)
+    store = open_store(folder, table)
+    steps = [partial(build_rollup, spark, data_dir, folder if incremental else None)]
     if has_table(spark, data_dir, "daily_stats"):
         steps.append(partial(store.add_missing, read_table(spark, data_dir, "daily_stats")))
     rollup, *_ = run_together(spark, *steps)

@@ -125,8 +125,13 @@ def changeset_totals(changesets: DataFrame, history: DataFrame, members: DataFra
 
 def enriched_changesets(changesets: DataFrame, history: DataFrame, members: DataFrame) -> DataFrame:
     """The changesets that count towards a snapshot, with their geometry and counters."""
-    counts = element_counts(history).withColumnRenamed("changeset", "id")
-    return local_changesets(by_members(changesets, members)).join(counts, "id")
+    return enrich(changesets, element_counts(history), members)
+
+
+def enrich(changesets: DataFrame, counts: DataFrame, members: DataFrame) -> DataFrame:
+    """The enriched changesets, given the :func:`element_counts` in place of the history."""
+    local = local_changesets(by_members(changesets, members))
+    return local.join(counts.withColumnRenamed("changeset", "id"), "id")
 
 
 def filter_audit(changesets: DataFrame, history: DataFrame, members: DataFrame) -> DataFrame:

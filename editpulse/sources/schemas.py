@@ -97,6 +97,9 @@ MEMBER_UPDATES = StructType(
     + MEMBERS.fields
 )
 
+# The element history, reduced to what the rollup needs of it.
+ELEMENT_COUNTS = StructType(_fields(LongType(), "changeset", *COUNTERS))
+
 TABLES = {
     "changesets": CHANGESETS,
     "planet_history": PLANET_HISTORY,

@@ -78,6 +78,24 @@ def test_a_data_folder_can_get_its_first_and_later_snapshots(spark, tmp_path):
     assert {row.ds: row.row_count for row in report.collect()} == {"2024-05-01": 1, "2024-05-02": 2}
 
 
+def test_an_incremental_snapshot_equals_a_full_one(spark, awkward_dir, tmp_path):
+    world, data = awkward.tables(), tmp_path / "data"
+
+    def publish(members: list[dict]) -> None:
+        data_dir = write_tables(data, changesets=world["changesets"], members=members)
+        jobs.snapshot_publish(spark, data_dir, str(tmp_path), "in_steps", incremental=True)
+
+    counted = add_file(data, "planet_history", world["planet_history"][:300])
+    publish(members=[member()])
+    # A second reading of the counted file would now find nothing.
+    pq.write_table(pq.read_table(counted)[:0], counted)
+    add_file(data, "planet_history", world["planet_history"][300:])
+    publish(world["members"])
+
+    jobs.snapshot_first_load(spark, awkward_dir, table="at_once")
+    assert_same_rows(spark.table("in_steps").drop("ds"), records(spark.table("at_once").drop("ds")))
+
+
 def test_snapshots_in_a_single_file_are_not_published_over(spark, tmp_path):
     data_dir = write_tables(tmp_path, changesets=[changeset(1)], daily_stats=[stat()])
     before = (tmp_path / "daily_stats.parquet").read_bytes()
