@@ -41,7 +41,7 @@ class Summary:
         shown, latest, keys = self._table.version, self._details.version, self._table.keys
         if shown == latest:
             return
-        if shown < self._details.base_version:
+        if not self._details.knows_changes(after=shown):
             self._table.replace(self._summarise(self._details.read()), latest)
             return
 

@@ -61,16 +61,15 @@ class AppendTable:
         """The number of the latest commit, or -1 before the first."""
         return max((span.last for span in _spans(self.location)), default=-1)
 
-    @property
-    def base_version(self) -> int:
-        """The latest version at which the whole table was written, or -1 before the first."""
-        return min((span.last for span in _spans(self.location)), default=-1)
+    def knows_changes(self, after: int) -> bool:
+        """Whether a version is still apart from later ones, not replaced or compacted with them."""
+        return any(span.last == after for span in _spans(self.location))
 
     def read(self) -> DataFrame:
         return self._combine(_spans(self.location))
 
     def changes(self, after: int) -> DataFrame:
-        """At least the rows that came or went after a version, from the base version on."""
+        """At least the rows that came or went after a version, if the table knows them."""
         return self._scan([span for span in _spans(self.location) if span.last > after])
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:

@@ -5,6 +5,7 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.storage import tables
@@ -55,6 +56,25 @@ def test_keyed_table_and_its_summary_follow_a_dictionary(spark, tmp_path, monkey
     assert len(list((tmp_path / "rows").iterdir())) <= 6
 
 
+def test_a_summary_catches_up_with_changes_that_were_compacted_away(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+
+    def rows_on(day: int, keys: int) -> DataFrame:
+        return spark.range(keys).selectExpr("xxhash64(id) AS key", f"DATE '2024-01-0{day}' AS day")
+
+    table = KeyedTable(Location(spark, tmp_path / "rows"), rows_on(1, 0).schema, ["key"])
+    per_day = Summary(
+        Location(spark, tmp_path / "days"), table, ["day"], lambda rows: rows.groupBy("day").count()
+    )
+    table.upsert(rows_on(1, keys=5000))
+    table.upsert(rows_on(2, keys=1))
+    per_day.refresh()
+    table.upsert(rows_on(3, keys=1))
+    table.upsert(rows_on(4, keys=1))
+    per_day.refresh()
+    assert {day.day: count for day, count in per_day.read().collect()} == {1: 4999, 4: 1}
+
+
 def test_a_private_folder_removes_nothing_outside_itself(spark, tmp_path):
     (tmp_path / "kept").mkdir()
     folder = PrivateFolder(Location(spark, tmp_path), "work")
