@@ -22,6 +22,47 @@ JOBS: dict[str, Job] = {
     name: getattr(group, name) for group in (jobs, streaming) for name in group.__all__
 }
 
+# What each option means, in whichever job has it.
+OPTIONS = {
+    "after": "count only days later than this",
+    "archives": "also publish the tile archives",
+    "continent": "the continent to report on",
+    "continents": "the continents to compare",
+    "count": "how many to list or to find",
+    "cutoff": "the moment from which changesets are new",
+    "days": "how many days to forecast",
+    "ds": "the snapshot, as yyyy-MM-dd; where one is read, also 'latest'",
+    "end": "the day after the last",
+    "every": "keep running and look for new files at this interval, such as '5 minutes'",
+    "first": "score those who started on this day or later, and learn from the others",
+    "geojson": "the file to read",
+    "incremental": "read only the history files that are new since the last run",
+    "iterations": "how many steps to take",
+    "km": "the greatest distance from a campus",
+    "last": "score those who started on this day or earlier",
+    "lengths": "the lengths of the windows in days",
+    "min_days": "the mapping days that make an active contributor",
+    "min_mappers": "the fewest mappers that make an event",
+    "name": "the table's folder",
+    "new": "the later snapshot",
+    "old": "the earlier snapshot",
+    "output": "the folder to write to; by default a new one in the shared folder",
+    "query": "the statement to run",
+    "recent_days": "for how many days after an upload a member counts as active",
+    "resolution": "the H3 resolution, from 0 to 15",
+    "share": "the share of all uses from which a tag is sure to be listed",
+    "site": "the website's data folder",
+    "start": "the first day",
+    "table": "the snapshot table's name in the catalog",
+    "threshold": "the score from which a changeset is unusual",
+    "today": "the day that the report is made for; by default that of the snapshot",
+    "view": "the name of the temporary view",
+    "views": "jobs whose results the statement uses as views",
+    "year": "the calendar year to report on",
+    "zoom": "the zoom of the tiles to group by",
+    "zooms": "the zooms of the tiles to group by",
+}
+
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
@@ -57,8 +98,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         settings["required"] = True
     else:
         settings["default"] = parameter.default
-        settings["help"] = f"default: {parameter.default}" if parameter.default else None
-    parser.add_argument("--" + parameter.name.replace("_", "-"), **settings)
+    about = OPTIONS.get(parameter.name, "")
+    if settings.get("default"):
+        about += f" (default: {parameter.default})"
+    parser.add_argument("--" + parameter.name.replace("_", "-"), help=about, **settings)
 
 
 def _add_common_options(parser: argparse.ArgumentParser) -> None:

@@ -1,5 +1,6 @@
 """The command line."""
 
+import inspect
 import json
 from datetime import date
 
@@ -30,6 +31,11 @@ def test_every_command_explains_itself(name, capsys):
     assert f"usage: editpulse {name}" in capsys.readouterr().out
 
 
+def test_every_option_is_explained():
+    signatures = (list(inspect.signature(job).parameters) for job in cli.COMMANDS.values())
+    assert {name for names in signatures for name in names[2:]} == set(cli.OPTIONS)
+
+
 def test_options_reach_the_job(spark, awkward_dir, run):
     options = "--ds 2024-06-09 --start 2023-01-01 --count 2".split()
     expected = jobs.top_countries_by_new_features(
