@@ -3,7 +3,8 @@
 A point is inside a polygon if a ray from it to the east crosses an odd number of edges. Each
 polygon is cut into the cells that it covers. A cell keeps only the edges that pass through it, plus
 one bit that stands for all the edges to its east. So a cell far from any border needs no geometry,
-and one on the border costs the same however detailed the rest of the polygon is.
+and one on the border costs the same however detailed the rest of the polygon is. A cell with many
+edges files them by horizontal band, and a point meets only those of its own band.
 
 Coordinates are divided by the cell size on the way in, so that cell borders are whole numbers.
 """
@@ -24,10 +25,14 @@ _MARGIN = 1e-9
 
 _CELL = ["_row", "_column"]
 
+# A cell gets a band for about eight edges, up to 64. A power of two keeps the bands' borders exact.
+_BAND_COUNT = "shiftleft(1, least(int(log2(greatest(size(edges) / 8, 1))), 6))"
+_OWN_BAND = "_bands[int(pmod(floor(_y * size(_bands)), size(_bands)))]"
+
 # Edges run upwards, so the cross product is positive for a point to their west. A point on an edge
 # turns the running answer null, which no later edge can undo, and which counts as inside.
-_CONTAINS = """
-    _edges IS NULL OR aggregate(_edges, _odd, (odd, e) -> CASE
+_CONTAINS = f"""
+    _bands IS NULL OR aggregate({_OWN_BAND}, _odd, (odd, e) -> CASE
         WHEN _y < e.y1 OR _y > e.y2 THEN odd
         WHEN (e.x2 - e.x1) * (_y - e.y1) > (e.y2 - e.y1) * (_x - e.x1) THEN odd != (_y < e.y2)
         WHEN (e.x2 - e.x1) * (_y - e.y1) < (e.y2 - e.y1) * (_x - e.x1) THEN odd
@@ -75,7 +80,7 @@ class PolygonIndex:
             lookup_bytes=self.size_bytes,
             condition=F.expr(_CONTAINS),
         )
-        return joined.drop("_x", "_y", "_odd", "_edges", *_CELL)
+        return joined.drop("_x", "_y", "_odd", "_bands", *_CELL)
 
 
 def _edges(polygons: DataFrame, cell_degrees: float) -> DataFrame:
@@ -105,7 +110,7 @@ def _edges_by_cell(edges: DataFrame) -> DataFrame:
 
 
 def _pieces(edges: DataFrame) -> DataFrame:
-    """One row per polygon and cell that it reaches into; ``_edges`` is null for a cell inside it.
+    """One row per polygon and cell that it reaches into; ``_bands`` is null for a cell inside it.
 
     ``_odd`` says whether an odd number of edges cross the cell's lower border further east. For
     rays higher up in the cell that changes only where the outline passes from the cell's own edges
@@ -132,11 +137,14 @@ def _pieces(edges: DataFrame) -> DataFrame:
         (F.sum("crossings").over(eastwards) % 2 == 1).alias("_odd"),
         (F.lead("_column").over(eastwards) - F.col("_column") - 1).alias("gap"),
     )
-    covered = stretches.selectExpr("*", "explode(sequence(0, if(_odd, gap, 0))) AS step")
+    covered = stretches.selectExpr(
+        "*", f"{_BAND_COUNT} AS n", "explode(sequence(0, if(_odd, gap, 0))) AS step"
+    )
+    in_band = "filter(edges, e -> e.y2 >= _row + band / n AND e.y1 < _row + (band + 1) / n)"
     return covered.selectExpr(
         "_row",
         "_column + step AS _column",
         "_odd",
-        "if(step = 0, edges, NULL) AS _edges",
+        f"if(step = 0, transform(sequence(0, n - 1), band -> {in_band}), NULL) AS _bands",
         "polygon.*",
     )

@@ -46,6 +46,7 @@ def test_polygon_index_agrees_with_testing_every_edge(spark, cell_degrees):
         "nothing": [],
     }
     points = [(x / 2, y / 4) for x in range(-14, 15) for y in range(-26, 27)]
+    points += [(x + 0.123, -1e-300) for x in range(-7, 7)]
     points += coast[::9] + [(draw.uniform(-7, 7), draw.uniform(-7, 7)) for _ in range(500)]
 
     index = PolygonIndex.build(frame(spark, polygons.items(), POLYGONS), cell_degrees)
