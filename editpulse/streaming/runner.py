@@ -5,9 +5,11 @@ be counted, so its hot keys can be found and split, and it sees the roster as it
 """
 
 import logging
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from editpulse.storage.location import Location
 from editpulse.storage.scratch import checkpoint
@@ -18,6 +20,31 @@ logger = logging.getLogger(__name__)
 
 Step = Callable[[DataFrame], DataFrame]
 
+# Without a watermark state only grows, so it belongs on disk and not in the executors' heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_starting = threading.Lock()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Supply the state settings that the session lacks. A query keeps those it starts with."""
+    with _starting:
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
 
 def consume(
     stream: DataFrame,
@@ -37,7 +64,8 @@ def consume(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    query = writer.start(checkpointLocation=str(folder / "checkpoint"))
+    with _state_on_disk(stream.sparkSession):
+        query = writer.start(checkpointLocation=str(folder / "checkpoint"))
     try:
         query.awaitTermination()
     finally:

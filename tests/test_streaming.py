@@ -13,6 +13,7 @@ from editpulse.jobs.snapshots import open_store
 from editpulse.sources import tables as sources
 from editpulse.storage import tables as storage
 from editpulse.storage.location import Location
+from editpulse.streaming.runner import STATE_SETTINGS
 from tests import awkward
 from tests.compare import assert_same_rows, defined
 from tests.tables import add_file, changeset, member, stat, write_tables
@@ -84,6 +85,12 @@ def test_a_running_stream_takes_on_new_files_while_its_table_is_read(spark, tmp_
     assert job.result().count() == 1
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, awkward_dir, tmp_path):
+    streaming.stream_hashtag_windows(spark, awkward_dir, output=str(tmp_path))
+    assert list((tmp_path / "checkpoint/state").rglob("*.changelog"))
+    assert not any(spark.conf.get(key, None) for key in STATE_SETTINGS)
+
+
 def test_a_file_counts_however_old_it_looks(spark, tmp_path):
     data, output = tmp_path / "data", str(tmp_path / "output")
     for number in range(2):
