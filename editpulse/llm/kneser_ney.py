@@ -1,71 +1,189 @@
-"""Interpolated Kneser-Ney models of characters, for two classes that share their backoff.
+"""Interpolated Kneser-Ney models of ordinary and of toxic text, which share their backoff.
 
-Texts are folded onto a small alphabet, so every n-gram has its cell in a table of fixed size. The
-models thus take in any amount of text without pruning, and scoring is one lookup per character.
-Characters also carry over to inflections and misspellings that words would not.
+Each model has three levels, and each level passes its discounted counts down to the next:
+
+1. word pairs, by how often they occur;
+2. words, by how many different words precede them, so that copies of a page count only once;
+3. stems, which carry what is known of a word over to its rare forms.
+
+What is left goes to the counts of both classes together. An expression that is too rare to tell
+the classes apart is therefore about as likely in each.
 """
 
-import string
-from collections.abc import Sequence
+import zlib
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from editpulse.functions.numbers import sums
+from editpulse.llm.batches import string_slices
+from editpulse.operators.joins import lookup_join
+from editpulse.storage.scratch import materialize
+
+CLASSES = ("ordinary", "toxic")
+
+STEM_LETTERS = 5
+
+# The least discounts of pairs, words and stems. Pairs need much, as every copy repeats them.
+PAIR_DISCOUNT, WORD_DISCOUNT, STEM_DISCOUNT = 10.0, 1.5, 3.0
+
+# A discount is also at least this share of its level's total. Only counts above the discount have
+# to be stored, so a level never has over two million entries, however much text is counted.
+DISCOUNT_SHARE = 5e-7
+
+# A word's code is a hash of its stem followed by these bits of its own hash; a pair is two codes.
+_CODE_BITS, _OWN_BITS = 32, 12
+
+_PUNCTUATION = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+_BLANK_PUNCTUATION = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
+_END = b" ."
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, words.cast("binary").to_numpy(False)), np.uint64)
+
+
+def word_pairs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Each word with the one before it, and the row of its text. A text's end counts as a word."""
+    plain = [text.encode().translate(_BLANK_PUNCTUATION) + _END for text in texts]
+    pieces = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pa.array(plain).view(pa.string())))
+    words = pc.list_flatten(pieces).dictionary_encode()
+    lower = pc.utf8_lower(words.dictionary)
+    stems = _hashes(pc.utf8_slice_codeunits(lower, 0, STEM_LETTERS)) >> _OWN_BITS
+    codes = (stems << _OWN_BITS | _hashes(lower) % 2**_OWN_BITS)[words.indices.to_numpy()]
+    pairs = np.roll(codes, 1) << _CODE_BITS | codes
+    return pairs.view(np.int64), pc.list_parent_indices(pieces).to_numpy()
+
 
-ORDER = 4
-SYMBOLS = 48
-CELLS = SYMBOLS**ORDER
+class Ratios(NamedTuple):
+    """The toxic probability over the ordinary one, by key, and the same for the backoff weights."""
 
-DISCOUNT = 0.75
+    pairs: pd.Series
+    after_word: pd.Series
+    words: pd.Series
+    rare_word: float
+    stems: pd.Series
+    rare_stem: float
 
-_BLANK = ord(" ")
-_PADDING = b" " * (ORDER - 1)
-_LEAD_BYTES = bytes(range(0xC0, 0x100))
+    def by_level(self, pairs: np.ndarray) -> list[np.ndarray]:
+        """The ratios of the second words under the whole models, and under each lower level."""
 
+        def look_up(table: pd.Series, keys: np.ndarray, otherwise) -> np.ndarray:
+            places = table.index.get_indexer(keys)
+            return np.where(places < 0, otherwise, table.to_numpy()[places] if len(table) else 1.0)
 
-def _symbol(byte: int) -> int:
-    """0 between words, 1 to 26 for a to z, 27 for digits, and the rest for all beyond ASCII."""
-    if byte >= 0x80:
-        return 28 + byte % (SYMBOLS - 28)
-    return 27 if chr(byte).isdigit() else string.ascii_lowercase.find(chr(byte)) + 1
+        words = pairs & (2**_CODE_BITS - 1)
+        of_stem = look_up(self.stems, words >> _OWN_BITS, self.rare_stem)
+        of_word = look_up(self.words, words, self.rare_word * of_stem)
+        backoff = look_up(self.after_word, pairs >> _CODE_BITS, 1.0)
+        return [look_up(self.pairs, pairs, backoff * of_word), of_word, of_stem]
 
 
-_FOLDING = bytes(_BLANK + _symbol(byte) for byte in range(256))
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for label in (0, 1):
+            for texts in string_slices([batch["text"].filter(pc.equal(batch["label"], label))]):
+                pairs, counts = np.unique(word_pairs(texts)[0], return_counts=True)
+                yield pa.record_batch([pairs, counts * (1 - label), counts * label], ["key", *CLASSES])
 
 
-def ngram_cells(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The cell of every n-gram of the texts, end to end, and how many each text has."""
-    words = (text.lower().encode().translate(_FOLDING, _LEAD_BYTES).split() for text in texts)
-    folded = [_PADDING + b" ".join(own) for own in words]
-    symbols = np.frombuffer(b"".join([*folded, _PADDING]), np.uint8) - _BLANK
-    cells = np.zeros(len(symbols) - len(_PADDING), np.int32)
-    for step in range(ORDER):
-        cells *= SYMBOLS
-        cells += symbols[step : step + len(cells)]
-    return cells, np.fromiter(map(len, folded), np.int64)
+def _counts(examples: DataFrame, discount: float) -> DataFrame:
+    """The counts of each ``level``, in one pass over the pairs. Rare pairs are not stored."""
+    pairs = examples.mapInArrow(_tally, "key long, ordinary long, toxic long")
+    levels = f"""stack(3,
+        'pair', key, ordinary, toxic,
+        'context', shiftright(key, {_CODE_BITS}), ordinary, toxic,
+        'word', key & {2**_CODE_BITS - 1}, least(ordinary, 1), least(toxic, 1)
+    ) AS (level, key, ordinary, toxic)"""
+    rows = pairs.groupBy("key").agg(*sums(*CLASSES)).selectExpr(levels)
+    needed = rows.where((F.col("level") != "pair") | _above(discount))
+    return materialize(needed.groupBy("level", "key").agg(*sums(*CLASSES)))
 
 
-def _interpolate(counts: np.ndarray, backoff: np.ndarray) -> np.ndarray:
-    """Discount the counts in each context, and deal out what is freed by ``backoff``."""
-    counts = counts.astype(np.float32)
-    totals = counts.sum(axis=-1, keepdims=True)
-    freed = DISCOUNT * (counts > 0).sum(axis=-1, keepdims=True, dtype=np.float32)
-    freed[totals == 0] = 1
-    return (np.maximum(counts - DISCOUNT, 0) + freed * backoff) / np.maximum(totals, 1)
+def _above(discount: float) -> Column:
+    return F.greatest(*CLASSES) > discount
 
 
-def _backoff(seen: np.ndarray) -> np.ndarray:
-    """The model one order below ``seen``, from how many different symbols precede each n-gram."""
-    if seen.ndim == 1:
-        return np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
-    continuations = seen.sum(axis=0)
-    return _interpolate(continuations, _backoff(continuations > 0))
+def _per_class(rows: DataFrame, **columns: str) -> DataFrame:
+    """Add columns once for each class, which ``{c}`` in their SQL stands for."""
+    for name, sql in columns.items():
+        rows = rows.withColumns({f"{name}_{c}": F.expr(sql.format(c=c)) for c in CLASSES})
+    return rows
 
 
-def class_models(counts: np.ndarray) -> list[np.ndarray]:
-    """For each row of counts by cell, the probability of a cell's last symbol after the others.
+def _unigrams(counts: DataFrame, least_discount: float) -> tuple[DataFrame, float, float]:
+    """Add what each entry keeps (``own``) and frees (``freed``), and the ``backoff`` weight.
 
-    All classes back off to the same continuation counts, taken from their n-grams together. So an
-    expression that is too rare to tell the classes apart is about as likely in each.
+    Also returns the discount and the ratio of the backoff weights.
     """
-    tables = counts.reshape(-1, *[SYMBOLS] * ORDER)
-    shared = _backoff(tables.any(axis=0))
-    return [_interpolate(table, shared).ravel() for table in tables]
+    totals = counts.agg(*sums(*CLASSES)).first()
+    discount = max(least_discount, sum(totals) * DISCOUNT_SHARE)
+    rows = _per_class(counts, freed=f"least({{c}}, {discount}D)")
+    weights = rows.agg(*((F.sum(f"freed_{c}") / totals[c]).alias(c) for c in CLASSES)).first()
+    for c in CLASSES:
+        own = (F.col(c) - F.col(f"freed_{c}")) / totals[c]
+        rows = rows.withColumns({f"own_{c}": own, f"backoff_{c}": F.lit(weights[c])})
+    shared = F.expr("freed_ordinary + freed_toxic") / sum(weights[c] * totals[c] for c in CLASSES)
+    return rows.withColumn("shared", shared), discount, weights.toxic / weights.ordinary
+
+
+def _with_lower(rows: DataFrame, key: Column, lower: DataFrame, *columns: str) -> DataFrame:
+    """Add the probabilities that the next lower level has under ``key``."""
+    named = lower.selectExpr("key AS lower", *(f"p_{c} AS lower_{c}" for c in CLASSES), *columns)
+    return lookup_join(rows.withColumn("lower", key), named, ["lower"], spread_by=["key"])
+
+
+def _fetch(rows: DataFrame, name: str = "p") -> pd.Series:
+    table = rows.selectExpr("key", f"float({name}_toxic / {name}_ordinary) AS ratio").toArrow()
+    return pd.Series(table["ratio"].to_numpy(), index=table["key"].to_numpy())
+
+
+def _pair_ratios(counts: DataFrame, discount: float, words: DataFrame) -> list[pd.Series]:
+    """The ratios of the stored pairs, and of the backoff weights after their first words."""
+    pairs = _per_class(counts.where("level = 'pair'"), own=f"greatest({{c}} - {discount}D, 0)")
+    pairs = pairs.withColumn("context", F.shiftright("key", _CODE_BITS))
+    kept = pairs.groupBy(F.col("context").alias("key")).agg(*sums("own_ordinary", "own_toxic"))
+    contexts = _per_class(
+        materialize(counts.where("level = 'context'").join(kept, "key")),
+        total="greatest({c}, 1)",
+        backoff="1 - own_{c} / total_{c}",
+    )
+    weights = [f"{name}_{c}" for name in ("total", "backoff") for c in CLASSES]
+    by_context = contexts.selectExpr("key AS context", *weights)
+    pairs = lookup_join(pairs, by_context, ["context"], spread_by=["key"])
+
+    word = F.col("key").bitwiseAND(2**_CODE_BITS - 1)
+    following = counts.where("level = 'pair'").select(word.alias("key"))
+    needed = materialize(lookup_join(words, following, ["key"], "left_semi", spread_by=["key"]))
+    interpolated = "own_{c} / total_{c} + backoff_{c} * lower_{c}"
+    pairs = _per_class(_with_lower(pairs, word, needed), p=interpolated)
+    return [_fetch(pairs), _fetch(contexts, "backoff")]
+
+
+def fit_ratios(examples: DataFrame) -> Ratios:
+    """Estimate both models from every ``text``. Its ``label`` is 0 or 1, and both have to occur."""
+    most_words = examples.agg(F.expr("sum(nvl(octet_length(text), 0) / 2 + 2)")).first()[0]
+    pair_discount = max(PAIR_DISCOUNT, most_words * DISCOUNT_SHARE)
+    counts = _counts(examples, pair_discount)
+
+    stem = F.shiftright("key", _OWN_BITS)
+    words, word_discount, rare_word = _unigrams(counts.where("level = 'word'"), WORD_DISCOUNT)
+    freed = (F.sum(f"freed_{c}").alias(c) for c in CLASSES)
+    stems = words.groupBy(stem.alias("key")).agg(*freed, F.sum("shared").alias("of_stem"))
+    stems, stem_discount, rare_stem = _unigrams(materialize(stems), STEM_DISCOUNT)
+    stems = _per_class(stems, p="own_{c} + backoff_{c} * shared")
+    words = _with_lower(words, stem, stems, "of_stem")
+    words = _per_class(words, p="own_{c} + backoff_{c} * lower_{c} * shared / of_stem")
+    return Ratios(
+        *_pair_ratios(counts, pair_discount, words),
+        _fetch(words.where(_above(word_discount))),
+        rare_word,
+        _fetch(stems.where(_above(stem_discount))),
+        rare_stem,
+    )

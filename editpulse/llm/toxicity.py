@@ -2,34 +2,38 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.llm.batches import offsets_of, string_slices
-from editpulse.llm.kneser_ney import CELLS, class_models, ngram_cells
+from editpulse.llm.batches import flat, lists_of, string_slices
+from editpulse.llm.kneser_ney import Ratios, fit_ratios, word_pairs
 from editpulse.operators.joins import lookup_join
 from editpulse.storage.scratch import materialize
 
-# Even a toxic text is mostly ordinary language, so its model follows the ordinary one but for this
-# share. Chance differences between the classes, such as a much-copied page, then weigh little.
-TOXIC_SHARE = 0.02
+# Even a toxic text is mostly ordinary language, so its likelihood follows the ordinary model but
+# for this share. Small differences between the models then weigh little against telling words.
+TOXIC_SHARE = 0.002
 
-# The scores are calibrated on each fold of the examples with the models of the other folds.
-FOLDS = 3
+# One example in so many is kept from the models, to learn how their verdicts map to scores.
+CALIBRATION_STEP = 5
 
-# Ratios are rounded to this for calibration. They are bounded, and so is the number of bins.
-_BIN_WIDTH = 1e-4
+# How firmly each level's weight is drawn towards 1, which matters when examples are few.
+_RIDGE = 0.5
 
 
-def _mean_ratios(log_ratios: np.ndarray, texts: list[str]) -> np.ndarray:
-    """Each text's toxic less its ordinary log-likelihood, per character."""
-    cells, lengths = ngram_cells(texts)
-    return np.add.reduceat(log_ratios[cells], offsets_of(lengths)[:-1], dtype=float) / lengths
+def _evidence(ratios: Ratios, texts: list[str]) -> np.ndarray:
+    """Each text's toxic less its ordinary log-likelihood per word, at each level of the models.
+
+    Large values are compressed, so that a few plain cases do not decide the calibration. A
+    constant follows, for the intercept.
+    """
+    pairs, rows = word_pairs(texts)
+    gains = (np.log1p(TOXIC_SHARE * (level - 1)) for level in ratios.by_level(pairs))
+    means = np.array([np.bincount(rows, gain) for gain in gains]) / np.bincount(rows)
+    return np.column_stack([*np.arcsinh(means / TOXIC_SHARE), np.ones(len(texts))])
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -38,105 +42,84 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two models' log ratio for each n-gram, 11 MB, and the curve that makes it a score."""
+    """The two language models, and the weights that turn their comparison into a probability."""
 
-    log_ratios: np.ndarray
-    slope: float
-    intercept: float
+    ratios: Ratios | None
+    weights: np.ndarray | None
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic. A null text scores as an empty one."""
+        if self.ratios is None:
+            return F.lit(0.0)
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in string_slices(batches):
-                ratios = _mean_ratios(self.log_ratios, texts)
-                yield pa.array(_sigmoid(self.slope * ratios + self.intercept))
+                yield pa.array(_sigmoid((_evidence(self.ratios, texts) * self.weights).sum(axis=1)))
 
         return toxicity(text)
 
 
-def _strata(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Array]]:
-    """The texts of each batch by fold and label."""
-    for batch in batches:
-        folds, labels = batch["fold"].to_numpy(), batch["label"].to_numpy()
-        for fold, label in set(zip(folds.tolist(), labels.tolist())):
-            yield fold, label, batch["text"].filter((folds == fold) & (labels == label))
-
-
-def _tally(fold: int, label: int, values: np.ndarray) -> pa.RecordBatch:
-    distinct, counts = np.unique(values, return_counts=True)
-    columns = np.stack(np.broadcast_arrays(fold, label, distinct.astype(np.int64), counts))
-    return pa.record_batch(list(columns), names=["fold", "label", "value", "count"])
-
-
-def _tally_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for fold, label, texts in _strata(batches):
-        for some in string_slices([texts]):
-            yield _tally(fold, label, ngram_cells(some)[0])
-
-
-def _tally_ratios(tables: list[np.ndarray], batches: Iterator[pa.RecordBatch]):
-    for fold, label, texts in _strata(batches):
-        for some in string_slices([texts]):
-            yield _tally(fold, label, np.rint(_mean_ratios(tables[fold], some) / _BIN_WIDTH))
-
-
-def _totals(examples: DataFrame, tally) -> DataFrame:
-    """How often ``tally`` finds each value, by fold and label."""
-    found = examples.mapInArrow(tally, "fold long, label long, value long, count long")
-    return found.groupBy("fold", "label", "value").agg(F.sum("count").alias("count"))
-
-
-def _log_ratios(ngrams: DataFrame) -> np.ndarray:
-    """The table of a :class:`ToxicityModel`. At most two counts per cell are fetched for it."""
-    totals = ngrams.groupBy("label", "value").agg(F.sum("count")).toArrow()
-    labels, cells, found = (column.to_numpy() for column in totals.columns)
-    counts = np.zeros((2, CELLS), np.float32)
-    counts[labels, cells] = found
-    ordinary, toxic = class_models(counts)
-    return np.log1p(TOXIC_SHARE * (toxic / ordinary - 1)).astype(np.float16)
-
-
-def _calibrate(bins: pa.Table) -> tuple[float, float]:
-    """Platt's logistic curve through binned ratios, by Newton's method: slope and intercept."""
-    labels, counts = bins["label"].to_numpy(), bins["count"].to_numpy()
-    ordinary, toxic = np.bincount(labels, counts)
+def _logistic_weights(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Logistic regression by Newton's method, on labels that are softened as Platt does."""
+    ordinary, toxic = np.bincount(labels, minlength=2)
     targets = np.where(labels, (toxic + 1) / (toxic + 2), 1 / (ordinary + 2))
-    inputs = np.stack([pc.multiply(bins["value"], _BIN_WIDTH).to_numpy(), np.ones(len(bins))])
-
-    def loss(curve: np.ndarray) -> float:
-        return counts @ (np.logaddexp(0, curve @ inputs) - targets * (curve @ inputs))
-
-    curve = np.zeros(2)
-    for _ in range(100):
-        scores = _sigmoid(curve @ inputs)
-        curvature = (inputs * counts * scores * (1 - scores)) @ inputs.T
-        step = np.linalg.pinv(curvature) @ inputs @ (counts * (targets - scores))
-        curve = min((curve + step * size for size in (0, 1, 1 / 4, 1 / 16, 1 / 256)), key=loss)
-    if curve[0] <= 0:
-        return 0.0, float(np.log(toxic / ordinary))
-    return float(curve[0]), float(curve[1])
-
-
-def fit_toxicity(examples: DataFrame, *, text: str = "text", label: str = "toxic") -> ToxicityModel:
-    """Count the n-grams of all examples whose ``label`` is 0 or 1, and calibrate the scores.
-
-    Other labels, null among them, and other columns are ignored. A null text is empty, and a
-    repeated row counts each time. Without examples of both classes, every text scores 0.
+    ridge = np.diag([_RIDGE] * (inputs.shape[1] - 1) + [0])
+
+    def loss(weights: np.ndarray) -> float:
+        logits, penalty = inputs @ weights, (weights - 1) @ ridge @ (weights - 1) / 2
+        return (np.logaddexp(0, logits) - targets * logits).sum() + penalty
+
+    weights = np.zeros(inputs.shape[1])
+    for _ in range(25):
+        scores = _sigmoid(inputs @ weights)
+        curvature = (inputs.T * scores * (1 - scores)) @ inputs + ridge
+        step = np.linalg.solve(curvature, inputs.T @ (targets - scores) - ridge @ (weights - 1))
+        weights = min((weights + step * size for size in (1, 1 / 4, 1 / 32, 0)), key=loss)
+    return weights
+
+
+def _calibrate(ratios: Ratios, examples: DataFrame, rows: int) -> np.ndarray:
+    @F.arrow_udf("array<double>")
+    def evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in string_slices(batches):
+            found = _evidence(ratios, texts)
+            yield lists_of(found.ravel(), np.full(len(texts), found.shape[1]))
+
+    judged = examples.select("lot", "label", evidence("text").alias("evidence"))
+    sample = materialize(judged).distinct().orderBy("lot", "label").limit(rows).toArrow()
+    inputs = flat(sample["evidence"]).reshape(len(sample), -1)
+    return _logistic_weights(inputs, sample["label"].to_numpy())
+
+
+def fit_toxicity(
+    examples: DataFrame,
+    *,
+    text: str = "text",
+    label: str = "toxic",
+    calibration_rows: int = 200_000,
+) -> ToxicityModel:
+    """Learn from the examples whose ``label`` is 0 or 1.
+
+    Four fifths are counted for the models. The scores are calibrated on the distinct texts of the
+    other fifth, or on a sample of ``calibration_rows`` of them. If a part would lack a class, all
+    examples serve for both. Without examples of both classes, every text scores 0.
+
+    Other labels, null among them, and other columns are ignored. A null text is empty.
     """
-    known = examples.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    # Copies share a fold, so that none is calibrated by a model that has seen it.
-    fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS))
-    known = known.where("label IN (0, 1)").withColumn("fold", fold)
-    ngrams = materialize(_totals(known, _tally_ngrams))
-    if ngrams.select("label").distinct().count() < 2:
-        return ToxicityModel(np.zeros(CELLS, np.float16), 0.0, -np.inf)
-
-    others = [_log_ratios(ngrams.where(F.col("fold") != own)) for own in range(FOLDS)]
-    bins = _totals(known, partial(_tally_ratios, others)).toArrow()
-    in_order = bins.sort_by([(name, "ascending") for name in bins.column_names])
-    return ToxicityModel(_log_ratios(ngrams), *_calibrate(in_order))
+    known = examples.select(
+        F.col(text).alias("text"),
+        F.col(label).cast("int").alias("label"),
+        F.xxhash64(text).alias("lot"),
+    ).where("label IN (0, 1)")
+    # Copies stay on one side, so that no text is calibrated by models that have seen it.
+    aside = F.pmod("lot", F.lit(CALIBRATION_STEP)) == 0
+    present = known.select("label", aside).distinct().collect()
+    if len({row.label for row in present}) < 2:
+        return ToxicityModel(None, None)
+    counted, unseen = (known.where(~aside), known.where(aside)) if len(present) == 4 else [known] * 2
+    ratios = fit_ratios(counted.select("text", "label"))
+    return ToxicityModel(ratios, _calibrate(ratios, unseen, calibration_rows))
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
