@@ -9,8 +9,8 @@ from typing import NamedTuple
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("button canvas iframe noscript script select style svg template textarea title".split())
-_FURNITURE = set("aside dialog footer form menu nav".split())
-_CONTAINERS = set("article body div header main section".split()) | _FURNITURE
+_FURNITURE = set("aside dialog footer menu nav".split())
+_CONTAINERS = set("article body div form header main section".split()) | _FURNITURE
 _BLOCKS = (
     set("address blockquote br caption center dd details dl dt fieldset figcaption figure".split())
     | set("hr li ol p pre summary table td th tr ul".split())
@@ -38,6 +38,7 @@ class Context(NamedTuple):
     region: int = 0
     article: bool = False
     furniture: bool = False
+    form: bool = False
     heading: bool = False
     link: bool = False
     unseen: bool = False
@@ -65,6 +66,7 @@ class _LineReader(HTMLParser):
         self._stack, self._open = [Context()], Counter()
         self._pieces, self._context = [], None
         self._tags = self._link_chars = self._regions = 0
+        self._regions_with_text = set()
 
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCKS:
@@ -100,6 +102,7 @@ class _LineReader(HTMLParser):
         if self._context:
             text = " ".join("".join(self._pieces).split())
             self.lines.append(Line(text, self._tags, self._link_chars, self._context))
+            self._regions_with_text.add(self._context.region)
             self._tags = 0
         self._pieces, self._context, self._link_chars = [], None, 0
 
@@ -119,19 +122,33 @@ class _LineReader(HTMLParser):
         hidden = tag in _UNSEEN or "hidden" in attributes or "display:none" in style
 
         region = outer.region
-        if tag in _CONTAINERS and not self._open["article"]:
+        # A table that comes before any text lays out the page; a later one belongs to that text.
+        lays_out = tag == "td" and region not in self._regions_with_text
+        if (tag in _CONTAINERS or lays_out) and not self._open["article"]:
             region = self._regions = self._regions + 1
         return Context(
             tag,
             region,
             outer.article or is_main or tag == "article",
             (outer.furniture or named) and not is_main,
+            (outer.form or tag == "form") and not is_main,
             outer.heading or tag in HEADINGS,
             (outer.link and tag not in _CONTAINERS) or (tag == "a" and "href" in attributes),
             outer.unseen or hidden or (named and tag == "span" and not self._open["code"]),
         )
 
 
+def _mark_forms(lines: list[Line]) -> list[Line]:
+    """Forms are furniture, unless one is wrapped around a whole page, headings and all."""
+    contexts = [line.context for line in lines]
+    if all(x.form for x in contexts) and any(x.heading for x in contexts):
+        return lines
+    return [
+        line._replace(context=x._replace(furniture=True)) if x.form else line
+        for line, x in zip(lines, contexts)
+    ]
+
+
 def read_lines(html: str) -> list[Line]:
     """The blocks of visible text in page order, references decoded and white space collapsed."""
     reader = _LineReader()
@@ -139,4 +156,4 @@ def read_lines(html: str) -> list[Line]:
     reader.feed(re.sub(r"&#\d{100,};?", "�", html))
     reader.close()
     reader.end_line()
-    return reader.lines
+    return _mark_forms(reader.lines)

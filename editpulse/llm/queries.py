@@ -141,3 +141,17 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     pages = read(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, URL_RULES).drop("url")
+
+
+QUERIES = (
+    top_k_search,
+    jaccard_join,
+    toxicity_scores,
+    embedding_dedup,
+    document_shards,
+    html_extraction,
+    source_mixture,
+    secret_scan,
+    bpe_round_trip,
+    url_filter,
+)

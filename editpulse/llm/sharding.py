@@ -122,12 +122,12 @@ def assign_shards(
 def write_shards(assigned: DataFrame, folder: Location) -> DataFrame:
     """Write one Parquet file per shard under ``shards`` and list them in ``directory``.
 
-    Returns the rows as read back.
+    Returns the rows as read back. A folder that has shards already is refused, since a training
+    run may be reading them.
     """
-    shards = folder / "shards"
-    writer = assigned.repartition("shard").write.partitionBy("shard").mode("overwrite")
-    writer.options(compression="zstd", partitionOverwriteMode="static").parquet(shards.replaceable())
-    stored = assigned.sparkSession.read.schema(assigned.schema).parquet(str(shards))
+    shards = str(folder / "shards")
+    assigned.repartition("shard").write.parquet(shards, partitionBy="shard", compression="zstd")
+    stored = assigned.sparkSession.read.schema(assigned.schema).parquet(shards)
     listing = stored.groupBy("prefix", "shard").agg(F.count("*").alias("n_rows"), *sums("n_bytes"))
-    listing.write.parquet((folder / "directory").replaceable(), mode="overwrite")
+    listing.write.parquet(str(folder / "directory"))
     return stored
