@@ -1,5 +1,6 @@
 """Joins that broadcast only what has been measured, and do not pile a hot key onto one task."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -15,8 +16,11 @@ BROADCAST_BYTES = 64 * 2**20
 # A hot key is split into parts of about this many rows.
 ROWS_PER_SALT = 500_000
 
-# The list of hot keys is itself broadcast, so it is bounded. Keys beyond it are joined unsplit.
-MAX_HOT_KEYS = 100_000
+# The list of hot keys is broadcast up to this size, and shuffled beyond it.
+HOT_KEY_BYTES = 16 * 2**20
+
+# A set of ids is described to a scan by up to this many ranges, which together cover all of them.
+SCAN_RANGES = 64
 
 _WORD_BYTES = 8
 _FILTERING_JOINS = ("left_semi", "left_anti")
@@ -102,7 +106,8 @@ class SkewedFacts:
         if how in _FILTERING_JOINS:
             lookup = lookup.distinct()
         every_salt = F.expr("explode(sequence(0, _salts - 1))")
-        copies = self._with_salt_counts(lookup).withColumn("_salt", every_salt).drop("_salts")
+        counted = self._with_salt_counts(lookup, spread=F.lit(0))
+        copies = counted.withColumn("_salt", every_salt).drop("_salts")
         keys = [*self.on, "_salt"]
         return join_on(self._salted, copies.hint("merge"), keys, how, **matching).drop("_salt")
 
@@ -112,22 +117,44 @@ class SkewedFacts:
 
     @cached_property
     def _salted(self) -> DataFrame:
-        salt = F.pmod(F.hash(*self.spread_by), "_salts")
-        salted = self._with_salt_counts(self.rows).withColumn("_salt", salt).drop("_salts")
+        spread = F.hash(*self.spread_by)
+        counted = self._with_salt_counts(self.rows, spread)
+        salted = counted.withColumn("_salt", F.pmod(spread, "_salts")).drop("_salts")
         if not self.reused:
             return salted
         keys = [*self.on, "_salt"]
         return salted.repartition(*keys).sortWithinPartitions(*keys).persist()
 
-    def _with_salt_counts(self, rows: DataFrame) -> DataFrame:
-        marked = join_on(rows, F.broadcast(self._hot_keys), self.on, "left", null_safe=True)
+    def _with_salt_counts(self, rows: DataFrame, spread: Column) -> DataFrame:
+        """Add into how many ``_salts`` each row's key is split."""
+        hot, size = self._hot_keys
+        if size <= HOT_KEY_BYTES:
+            marked = join_on(rows, F.broadcast(hot), self.on, "left", null_safe=True)
+        else:
+            # This join meets the same hot keys, so all rows take one of several lanes to it.
+            hottest, all_salts = hot.agg(F.max("_salts"), F.sum("_salts")).first()
+            lanes = _lanes(hottest or 1, all_salts or 1, shuffle_partitions(rows))
+            copies = hot.withColumn("_lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
+            in_lanes = rows.withColumn("_lane", F.pmod(spread, F.lit(lanes)))
+            keys = [*self.on, "_lane"]
+            marked = join_on(in_lanes, copies, keys, "left", null_safe=True).drop("_lane")
         return marked.fillna({"_salts": 1})
 
     @cached_property
-    def _hot_keys(self) -> DataFrame:
+    def _hot_keys(self) -> tuple[DataFrame, int]:
+        """Every key that needs several salts, and the size of that list in bytes."""
         salts = F.ceil(F.count("*") / ROWS_PER_SALT).cast("int").alias("_salts")
-        hot = self.rows.groupBy(*self.on).agg(salts).where(F.col("_salts") > 1)
-        return checkpoint(hot.orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
+        hot = checkpoint(self.rows.groupBy(*self.on).agg(salts).where(F.col("_salts") > 1))
+        return hot, measure_bytes(hot)
+
+
+def _lanes(hottest: int, all_salts: int, partitions: int) -> int:
+    """Enough lanes that the hottest key weighs no more in one than an average partition does."""
+    return min(hottest, math.ceil(partitions * hottest / all_salts))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def lookup_join(
@@ -144,14 +171,30 @@ def lookup_join(
     return SkewedFacts(facts, on, spread_by).join(lookup, how, lookup_bytes, **matching)
 
 
-def prefilter(facts: DataFrame, ids: DataFrame) -> DataFrame:
-    """Ahead of a join, drop facts that have none of some integer ids, as far as that is cheap.
+def id_ranges(ids: DataFrame) -> tuple[Column, int]:
+    """A condition that holds for all of some integer ids, and how many ids there are.
 
-    The range of the ids goes down to the scan. The ids themselves are broadcast if they fit.
+    It lists the stretches in which the ids lie. A Parquet scan tests these against its statistics,
+    and skips the row groups and pages in between.
     """
     [key] = ids.columns
-    low, high, count = ids.agg(F.min(key), F.max(key), F.count("*")).first()
-    in_range = facts.where(F.col(key).between(low, high))
+    low, high, count, nulls = ids.selectExpr(
+        f"min({key})", f"max({key})", "count(*)", f"count_if({key} IS NULL)"
+    ).first()
+    tests = [f"{key} IS NULL"] if nulls else ["false"]
+    if low is not None:
+        stretch = F.expr(f"{key} div {(high - low) // (SCAN_RANGES - 1) + 1}")
+        found = ids.dropna().groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+        tests += [f"({key} >= {first} AND {key} <= {last})" for _, first, last in sorted(found)]
+    return F.expr(" OR ".join(tests)), count
+
+
+def prefilter(facts: DataFrame, ids: DataFrame, *, clustered: bool = False) -> DataFrame:
+    """Ahead of a shuffle, drop facts that have none of some integer ids, if these can be broadcast.
+
+    Ids that are ``clustered``, like those of recent uploads, also narrow the scan at any size.
+    """
+    in_range, count = id_ranges(ids) if clustered else (F.lit(True), ids.count())
     if count * _fixed_bytes(ids.schema) > BROADCAST_BYTES:
-        return in_range
-    return join_on(in_range, F.broadcast(ids), [key], "left_semi")
+        return facts.where(in_range)
+    return join_on(facts.where(in_range), F.broadcast(ids), ids.columns, "left_semi")

@@ -15,6 +15,7 @@ from editpulse.operators.hull import convex_hulls
 from editpulse.operators.nearby import join_within
 from editpulse.operators.polygons import PolygonIndex
 from tests import brute_force
+from tests.compare import physical_plan
 from tests.tables import frame, rectangle
 
 POLYGONS = "name string, rings array<array<struct<lon double, lat double>>>"
@@ -149,6 +150,17 @@ def test_salted_join_equals_a_plain_join(spark, as_if_large, how):
     assert bag(salted) == bag(facts.join(lookup, "key", how))
 
 
+def test_hot_keys_too_many_to_broadcast_are_all_still_split(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_BYTES", -1)
+    facts = spark.range(9000).selectExpr("if(id % 3 = 0, -1, id % 50) AS key", "id")
+    lookup = spark.range(-1, 40).toDF("key")
+    joined = joins.lookup_join(facts, lookup, ["key"], spread_by=["id"])
+    assert "Broadcast" not in physical_plan(joined)
+    assert bag(joined) == bag(facts.join(lookup, "key"))
+    tasks = Counter(key for key, _ in bag(joined.select("key", F.spark_partition_id())))
+    assert min(tasks.values()) > 3
+
+
 def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large):
     facts = spark.range(4000).selectExpr("if(id < 3600, 0, id) AS key", "id")
     joined = joins.lookup_join(facts, spark.range(4000).toDF("key"), ["key"], spread_by=["id"])
