@@ -10,10 +10,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegralType, StructField, StructType
 
 from editpulse.operators.frames import stack
-from editpulse.operators.joins import join_on
+from editpulse.operators.joins import id_ranges, join_on
 from editpulse.operators.windows import latest_per_key
 from editpulse.storage.location import Location, PrivateFolder
 
@@ -31,14 +31,15 @@ class _Span(NamedTuple):
     folder: Location
 
 
+def _all_spans(location: Location) -> list[_Span]:
+    folders = location.children("commits-")
+    return [_Span(*map(int, folder.name.split("-")[1:3]), folder) for folder in folders]
+
+
 def _spans(location: Location) -> list[_Span]:
     """The fewest complete folders that hold every commit of a table, oldest first."""
-    found = [
-        _Span(*map(int, folder.name.split("-")[1:3]), folder)
-        for folder in location.children("commits-")
-    ]
     spans = []
-    for span in sorted(found, key=lambda span: (span.first, -span.last)):
+    for span in sorted(_all_spans(location), key=lambda span: (span.first, -span.last)):
         if (not spans or span.first > spans[-1].last) and span.folder.is_complete():
             spans.append(span)
     return spans
@@ -95,13 +96,15 @@ class AppendTable:
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         folder = PrivateFolder(self.location, f"commits-{first:08d}-{last:08d}")
-        rows = rows.select(*self._schema.names)
-        if self._sort_by:
-            rows = rows.sortWithinPartitions(self._sort_by)
-        rows.write.parquet(str(folder), compression="zstd")
+        arranged = self._arrange(rows.select(*self._schema.names), is_base=first == 0)
+        arranged.write.parquet(str(folder), compression="zstd")
         folder.mark_complete()
         self._own_folders.append(folder)
 
+    def _arrange(self, rows: DataFrame, is_base: bool) -> DataFrame:
+        """Lay out a folder's files. The base folder is the one that starts with the first commit."""
+        return rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows
+
     def _compact(self, spans: list[_Span]) -> None:
         """Fold the folders into one, but leave old ones alone while each outweighs all later ones.
 
@@ -130,7 +133,11 @@ class AppendTable:
 
 
 class KeyedTable(AppendTable):
-    """A table with one row per key, where null equals null. A commit holds only what it changes."""
+    """A table with one row per key, where null equals null. A commit holds only what it changes.
+
+    If the first key is an integer, each file holds a range of it, and looking up a batch reads only
+    the ranges that the batch touches.
+    """
 
     def __init__(
         self,
@@ -142,6 +149,7 @@ class KeyedTable(AppendTable):
         flagged = StructType([*schema, StructField(_DELETED, BooleanType())])
         super().__init__(location, flagged, sort_by)
         self.keys = list(keys)
+        self._ranged = isinstance(schema[keys[0]].dataType, IntegralType)
 
     def read(self) -> DataFrame:
         return super().read().where(~F.col(_DELETED)).drop(_DELETED)
@@ -175,9 +183,19 @@ class KeyedTable(AppendTable):
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         super()._write(rows.withMetadata(_DELETED, {"keys": self.keys}), first, last)
 
+    def _arrange(self, rows: DataFrame, is_base: bool) -> DataFrame:
+        if not self._ranged:
+            return super()._arrange(rows, is_base)
+        if is_base:
+            rows = rows.repartitionByRange(self.keys[0])
+        return rows.sortWithinPartitions(self._sort_by or self.keys[0], self.keys[0])
+
     def _versions_of(self, rows: DataFrame) -> DataFrame:
         """Every stored row, current or not, that has the key of one of these."""
-        stored = self._scan(_spans(self.location))
+        spans = _spans(self.location)
+        stored = self._scan(spans)
+        if spans and self._ranged:
+            stored = stored.where(id_ranges(rows.select(self.keys[0]))[0])
         return join_on(stored, rows, self.keys, "left_semi", null_safe=True)
 
     def _combine(self, spans: Sequence[_Span]) -> DataFrame:
@@ -201,3 +219,13 @@ def read_stored(location: Location) -> DataFrame:
     if _DELETED not in schema.names:
         return AppendTable(location, schema).read()
     return KeyedTable(location, schema[:-1], schema[_DELETED].metadata["keys"]).read()
+
+
+def superseded_folders(location: Location) -> list[Location]:
+    """The folders of a table that later commits have made redundant, and that no new reader opens.
+
+    A writer removes only those that it made itself, so the ones of earlier runs are left over.
+    """
+    complete = [span.folder for span in _all_spans(location) if span.folder.is_complete()]
+    in_use = {span.folder.name for span in _spans(location)}
+    return [folder for folder in complete if folder.name not in in_use]

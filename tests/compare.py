@@ -22,6 +22,12 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(collected: DataFrame) -> int:
+    """How many rows the scans gave when a plan without adaptive execution was collected."""
+    scans = collected._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 def query(data_dir, statement: str) -> list[dict]:
     """Run DuckDB SQL over the tables in a data folder."""
     with duckdb.connect() as connection:

@@ -13,6 +13,7 @@ from editpulse.storage.location import Location, PrivateFolder
 from editpulse.storage.scratch import CHECKPOINT_SETTING, checkpoint, materialize, shared_folder
 from editpulse.storage.summaries import Summary
 from editpulse.storage.tables import AppendTable, KeyedTable
+from tests.compare import rows_scanned
 from tests.tables import frame
 
 
@@ -75,6 +76,27 @@ def test_a_summary_catches_up_with_changes_that_were_compacted_away(spark, tmp_p
     assert {day.day: count for day, count in per_day.read().collect()} == {1: 4999, 4: 1}
 
 
+def test_a_small_batch_reads_only_the_key_ranges_that_it_touches(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(1_000_000).selectExpr("id * 7919 % 1000000 AS key", "0 AS seq")
+    table = KeyedTable(Location(spark, tmp_path), rows.schema, ["key"])
+    table.replace(rows)
+    batch = spark.range(50).selectExpr("id + id % 2 * 900000 AS key", "1 AS seq")
+    table.upsert(batch, sequence="seq")
+
+    versions = table.changes(after=0)
+    assert len(versions.collect()) == 100
+    assert rows_scanned(versions) < 50_000
+
+
+def test_folders_that_an_earlier_run_has_superseded_are_listed(spark, tmp_path):
+    location = Location(spark, tmp_path)
+    for _ in range(2):
+        AppendTable(location, spark.range(0).schema).replace(spark.range(2))
+    [leftover] = tables.superseded_folders(location)
+    assert leftover.name.startswith("commits-00000000-00000000")
+
+
 def test_a_private_folder_removes_nothing_outside_itself(spark, tmp_path):
     (tmp_path / "kept").mkdir()
     folder = PrivateFolder(Location(spark, tmp_path), "work")
