@@ -1,13 +1,21 @@
 """What most jobs read."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from editpulse.plans.changesets import element_counts, enrich
+from editpulse.plans.changesets import enrich, enriched_changesets, local_by_members
 from editpulse.plans.edits import edits
 from editpulse.plans.rollup import daily_rollup
-from editpulse.sources.tables import read_raw_tables, read_snapshot, read_table, resolve_ds
+from editpulse.sources.tables import (
+    RAW_TABLES,
+    read_raw_tables,
+    read_snapshot,
+    read_table,
+    require_columns,
+    resolve_ds,
+)
 from editpulse.storage.location import Location
 from editpulse.streaming.history import caught_up_counts
 
@@ -21,17 +29,27 @@ def read_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "countries")
 
 
-def build_rollup(spark: SparkSession, data_dir: str, memory: Location | None = None) -> DataFrame:
-    """The rollup as the raw tables stand now.
+def checked_raw_tables(spark: SparkSession, data_dir: str, inputs: Sequence[str]) -> list[DataFrame]:
+    """The raw tables of the folder, or the catalog tables ``inputs``, if no column is missing."""
+    if not inputs:
+        require_columns(spark, data_dir, *RAW_TABLES)
+    return read_raw_tables(spark, data_dir, inputs)
+
+
+def build_rollup(
+    spark: SparkSession, data_dir: str, memory: Location | None = None, inputs: Sequence[str] = ()
+) -> DataFrame:
+    """The rollup as the raw tables stand now: those of the folder, or the catalog tables ``inputs``.
 
     With a ``memory`` folder, only history files that no earlier call has counted are read.
     """
-    changesets, history, members = read_raw_tables(spark, data_dir)
+    if memory and inputs:
+        raise ValueError("Only the history of a data folder can be read incrementally")
+    changesets, history, members = read_raw_tables(spark, data_dir, inputs)
     if memory:
         counts = caught_up_counts(spark, data_dir, memory / "counted_history")
-    else:
-        counts = element_counts(history)
-    return daily_rollup(enrich(changesets, counts, members), members)
+        return daily_rollup(enrich(local_by_members(changesets, members), counts), members)
+    return daily_rollup(enriched_changesets(changesets, history, members), members)
 
 
 def report_day(spark: SparkSession, data_dir: str, ds: str, today: date | None) -> date:

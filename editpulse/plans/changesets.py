@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from editpulse.functions import sphere, tags, tiles
 from editpulse.functions.numbers import sums
-from editpulse.operators.joins import lookup_join, measure_bytes
+from editpulse.operators.joins import lookup_join, measure_bytes, prefilter
 from editpulse.sources.schemas import BOUNDS, COUNTERS
 
 # The programme's records start here. A changeset made at this very moment is not part of them.
@@ -95,7 +95,7 @@ def described(changesets: DataFrame) -> DataFrame:
 
 def member_changesets(changesets: DataFrame, members: DataFrame) -> DataFrame:
     """The described changesets of those who are on the roster."""
-    return described(by_members(changesets, members))
+    return by_members(described(changesets), members)
 
 
 def local_changesets(changesets: DataFrame) -> DataFrame:
@@ -120,17 +120,22 @@ def element_counts(history: DataFrame) -> DataFrame:
 def changeset_totals(changesets: DataFrame, history: DataFrame, members: DataFrame) -> DataFrame:
     """The counters of the members' changesets."""
     wanted = by_members(changesets.where(in_programme()), members).selectExpr("id AS changeset")
-    return element_counts(history).join(wanted, "changeset")
+    return element_counts(prefilter(history, wanted)).join(wanted, "changeset")
 
 
 def enriched_changesets(changesets: DataFrame, history: DataFrame, members: DataFrame) -> DataFrame:
     """The changesets that count towards a snapshot, with their geometry and counters."""
-    return enrich(changesets, element_counts(history), members)
+    local = local_by_members(changesets, members)
+    return enrich(local, element_counts(prefilter(history, local.selectExpr("id AS changeset"))))
 
 
-def enrich(changesets: DataFrame, counts: DataFrame, members: DataFrame) -> DataFrame:
-    """The enriched changesets, given the :func:`element_counts` in place of the history."""
-    local = local_changesets(by_members(changesets, members))
+def local_by_members(changesets: DataFrame, members: DataFrame) -> DataFrame:
+    """The members' local changesets. Describing them first keeps unused tags out of the join."""
+    return by_members(local_changesets(changesets), members)
+
+
+def enrich(local: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add their :func:`element_counts` to changesets, and drop those that have none."""
     return local.join(counts.withColumnRenamed("changeset", "id"), "id")
 
 

@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions import sphere, tags, wkb
+from editpulse.operators import joins
 from editpulse.operators.centroids import Mergeable, group_with_centroid, merged
 from editpulse.operators.hull import convex_hulls, corner_rows, hull_of
-from editpulse.operators.joins import SkewedFacts, lookup_join, measure_bytes
+from editpulse.operators.joins import SkewedFacts, measure_bytes
 from editpulse.operators.windows import top_per_group
 from editpulse.plans.changesets import CENTRE_AS_POINT
 from editpulse.sources.schemas import COUNTERS, MEMBERS
 from editpulse.storage.scratch import checkpoint, materialize
+from editpulse.storage.snapshots import newest_first
 
 GROUP = ["uid", "quadkey", "edit_day"]
 SAMPLE_SIZE = 5
@@ -29,6 +31,9 @@ VOLUMES = {"total_changesets": F.sum, "sum_edits": F.sum}
 EXTENT = {"min_lon": F.min, "max_lon": F.max, "min_lat": F.min, "max_lat": F.max}
 _MEASURES = {**dict.fromkeys(COUNTERS, F.sum), **VOLUMES, **EXTENT, "total_area": F.sum}
 
+# The map of hashtag counts as a list with every repeat.
+REPEATS = "flatten(transform(map_entries(hashtags), tag -> array_repeat(tag.key, int(tag.value))))"
+
 _CENTROID = {"lon": "centroid_lon", "lat": "centroid_lat"}
 
 
@@ -46,8 +51,8 @@ def centred_totals(parts: DataFrame, measures: Mapping[str, Mergeable]) -> DataF
 def mapper_tile_days(enriched: DataFrame) -> DataFrame:
     """Everything about a mapper's day in a tile that does not depend on the roster.
 
-    The sample is the group's least ids and the hashtags are sorted, so a rerun gives equal rows.
-    The centroid comes both as WKB and as two numbers.
+    The sample is the group's least ids, so a rerun gives equal rows. ``hashtags`` maps each hashtag
+    to its number of uses. The centroid comes both as WKB and as two numbers.
     """
     needed = [*GROUP, "id", "lon", "lat", "created_by", "hashtags", *_MEASURES]
     parts = materialize(contributions(enriched).select(*needed))
@@ -66,7 +71,7 @@ def mapper_tile_days(enriched: DataFrame) -> DataFrame:
         *EXTENT,
         "total_area",
         F.when(F.size("tools") > 0, F.col("tools")).alias("tools"),
-        F.sort_array("hashtags").alias("hashtags"),
+        "hashtags",
     )
 
 
@@ -92,8 +97,8 @@ def _gather(parts: DataFrame) -> DataFrame:
         .agg(
             *merged(_MEASURES),
             F.slice(_sorted_ids(), 1, SAMPLE_SIZE).alias("sample_changeset_ids"),
-            tags.histogram(F.collect_list("created_by")).cast("map<string,bigint>").alias("tools"),
-            _joined("hashtags").alias("hashtags"),
+            _uses(F.collect_list("created_by")).alias("tools"),
+            _uses(F.flatten(F.collect_list("hashtags"))).alias("hashtags"),
             # Adding zero turns -0.0 into 0.0, which a set would otherwise tell apart.
             F.expr("collect_set(struct(lon + 0 AS lon, lat + 0 AS lat)) AS centres"),
         )
@@ -110,32 +115,21 @@ def _reduce(parts: DataFrame) -> DataFrame:
     first_ids = top_per_group(parts.select(*GROUP, "id"), GROUP, ["id"], SAMPLE_SIZE)
     samples = first_ids.groupBy(*GROUP).agg(_sorted_ids().alias("sample_changeset_ids"))
     hulls = convex_hulls(parts, GROUP).drop("points")
-    return _totals(parts).join(samples, GROUP).join(hulls, GROUP)
-
+    totals = parts.groupBy(*GROUP).agg(*merged(_MEASURES))
+    tools = _counted(parts, F.col("created_by"), "tools")
+    hashtags = _counted(parts, F.explode_outer("hashtags"), "hashtags")
+    return totals.join(samples, GROUP).join(hulls, GROUP).join(tools, GROUP).join(hashtags, GROUP)
 
-def _totals(parts: DataFrame) -> DataFrame:
-    """The measures, editors and hashtags of each group.
 
-    Changesets with the same editor and hashtags travel as one row with a count. The repeats are
-    only spelled out after the last shuffle, which the two final groupings share.
-    """
-    measures = merged(_MEASURES)
-    repeated = F.flatten(F.array_repeat("hashtags", F.col("total_changesets").cast("int")))
-    uses = F.when(F.col("created_by").isNotNull(), F.struct("created_by", "total_changesets"))
-    tools = F.map_from_entries(F.sort_array(F.collect_list(uses)))
-    return (
-        parts.groupBy(*GROUP, "created_by", "hashtags")
-        .agg(*measures)
-        .repartition(*GROUP)
-        .groupBy(*GROUP, "created_by")
-        .agg(*measures, _joined(repeated).alias("hashtags"))
-        .groupBy(*GROUP)
-        .agg(*measures, tools.alias("tools"), _joined("hashtags").alias("hashtags"))
-    )
+def _counted(parts: DataFrame, value: Column, name: str) -> DataFrame:
+    """Each group's map from a value to its uses. Tasks count before they shuffle."""
+    counts = parts.select(*GROUP, value.alias("value")).groupBy(*GROUP, "value").count()
+    entries = F.collect_list(F.when(F.col("value").isNotNull(), F.struct("value", "count")))
+    return counts.groupBy(*GROUP).agg(F.map_from_entries(F.sort_array(entries)).alias(name))
 
 
-def _joined(lists: Column | str) -> Column:
-    return F.flatten(F.collect_list(lists))
+def _uses(values: Column) -> Column:
+    return tags.histogram(values).cast("map<string,bigint>")
 
 
 def _sorted_ids() -> Column:
@@ -143,18 +137,22 @@ def _sorted_ids() -> Column:
 
 
 def daily_rollup(enriched: DataFrame, members: DataFrame) -> DataFrame:
-    """Each mapper-tile-day once for every chapter of the mapper, with its distance from campus."""
+    """Each mapper-tile-day once for every chapter of the mapper, with its distance from campus.
+
+    Each partition starts with its newest day, as the files of a snapshot do. The hashtags are
+    listed with all their repeats, which are spelled out only after the last shuffle and sort.
+    """
     days = mapper_tile_days(enriched)
-    joined = lookup_join(
-        days,
-        members.distinct(),
-        ["uid"],
-        spread_by=["quadkey", "edit_day"],
-        lookup_bytes=measure_bytes(members),
-    )
+    roster_bytes = measure_bytes(members)
+    if roster_bytes > joins.BROADCAST_BYTES:
+        # Finding the hot mappers would otherwise build every group a second time.
+        days = materialize(days)
+    facts = SkewedFacts(days, ["uid"], spread_by=["quadkey", "edit_day"])
+    joined = facts.join(members.distinct(), "inner", roster_bytes)
+    listed = joined.sortWithinPartitions(*newest_first()).withColumn("hashtags", F.expr(REPEATS))
     ends = ("chapter_lon", "chapter_lat", *_CENTROID.values())
     keys = ["edit_day", "quadkey", "uid", "chapter_id"]
-    return joined.select(
+    return listed.select(
         *dict.fromkeys([*keys, *days.columns, *MEMBERS.names]),
         sphere.distance_km(*map(F.col, ends)).alias("km_to_university"),
     )

@@ -1,6 +1,7 @@
 """Readers for a data folder, where each table is a Parquet file or folder ``<table>.parquet``."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,11 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
+def quoted(name: str) -> str:
+    """The name of a catalog table, with or without its database, made safe for SQL."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+
+
 def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
     return Location(spark, table_path(data_dir, table)).exists()
 
@@ -40,18 +46,34 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def read_raw_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The changesets, the element history and the roster."""
-    return read_tables(spark, data_dir, *RAW_TABLES)
+def read_raw_tables(
+    spark: SparkSession, data_dir: str | None, names: Sequence[str] = ()
+) -> list[DataFrame]:
+    """The changesets, the element history and the roster, from the folder or by catalog ``names``."""
+    if not names:
+        return read_tables(spark, data_dir, *RAW_TABLES)
+    if len(names) != len(RAW_TABLES):
+        raise ValueError(f"Name one catalog table for each of {', '.join(RAW_TABLES)}")
+    return [read_catalog_table(spark, name, table) for name, table in zip(names, RAW_TABLES)]
+
+
+def read_catalog_table(spark: SparkSession, name: str, table: str) -> DataFrame:
+    """The catalog table ``name`` as it stands now, with just the declared columns of ``table``."""
+    spark.catalog.refreshTable(name)
+    rows = spark.table(name)
+    _check_columns(rows, name, table)
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in TABLES[table]))
 
 
 def require_columns(spark: SparkSession, data_dir: str, *tables: str) -> None:
     """Fail if a table lacks a declared column, which Spark would otherwise read as all null."""
     for table in tables:
-        found = spark.read.parquet(table_path(data_dir, table)).columns
-        missing = [name for name in TABLES[table].names if name not in found]
-        if missing:
-            raise ValueError(f"Table {table} lacks the columns {', '.join(missing)}")
+        _check_columns(spark.read.parquet(table_path(data_dir, table)), table, table)
+
+
+def _check_columns(rows: DataFrame, name: str, table: str) -> None:
+    if missing := [column for column in TABLES[table].names if column not in rows.columns]:
+        raise ValueError(f"Table {name} lacks the columns {', '.join(missing)}")
 
 
 def read_snapshot(spark: SparkSession, data_dir: str, ds: str) -> DataFrame:
@@ -70,6 +92,14 @@ def read_snapshot(spark: SparkSession, data_dir: str, ds: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_stats").where(F.col("ds") == chosen)
 
 
+def require_snapshot(spark: SparkSession, data_dir: str, ds: str) -> None:
+    """Fail unless the snapshot has rows or has been published without any."""
+    chosen = resolve_ds(spark, data_dir, ds)
+    folder = Location(spark, table_path(data_dir, "daily_stats")) / f"ds={chosen}"
+    if read_snapshot(spark, data_dir, chosen).isEmpty() and not folder.is_complete():
+        raise LookupError(f"There is no snapshot {ds} in {folder.parent}")
+
+
 def checked_ds(ds: str) -> str:
     """Refuse anything but a date as the name of a snapshot, as it ends up in paths and in SQL."""
     if date.fromisoformat(ds).isoformat() != ds:

@@ -3,30 +3,33 @@
 import hashlib
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from editpulse.sources.schemas import DAILY_STATS
-from editpulse.sources.tables import checked_ds
+from editpulse.sources.tables import checked_ds, quoted
 from editpulse.storage.location import Location, PrivateFolder
 
 logger = logging.getLogger(__name__)
 
 
-def _quoted(table: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in table.split("."))
+def newest_first() -> tuple[Column, Column]:
+    """The order within a snapshot's files, in which a report on a period can skip most pages."""
+    return F.desc("edit_day"), F.desc("uid")
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
-    """Each file starts with its newest day, so that a report on a period can skip most pages."""
-    newest_first = F.desc("edit_day"), F.desc("uid")
-    ordered = rows.select(*DAILY_STATS.names).sortWithinPartitions("ds", *newest_first)
-    return ordered.write.format("parquet").partitionBy("ds").option("compression", "zstd")
+    writer = rows.select(*DAILY_STATS.names).write.format("parquet")
+    return writer.partitionBy("ds").option("compression", "zstd")
 
 
 class SnapshotStore:
-    """A folder of snapshots and its catalog table, by default named after the folder's path."""
+    """A folder of snapshots and its catalog table, by default named after the folder's path.
+
+    :meth:`create` and :meth:`publish` keep the order of their rows, which should be
+    :func:`newest_first`.
+    """
 
     def __init__(self, root: Location, table: str | None = None):
         self.root = root.absolute()
@@ -65,6 +68,9 @@ class SnapshotStore:
 
     def copy_in(self, snapshots: DataFrame) -> None:
         """Store rows by their own ``ds``. Snapshots of those names give way once all is written."""
+        self._overwrite(snapshots.sortWithinPartitions("ds", *newest_first()))
+
+    def _overwrite(self, snapshots: DataFrame) -> None:
         if self.root.exists() and not self.root.is_folder():
             raise NotADirectoryError(f"{self.root} is a single file, which cannot take snapshots")
         _writer(snapshots).save(str(self.root), mode="overwrite", partitionOverwriteMode="dynamic")
@@ -77,7 +83,7 @@ class SnapshotStore:
         """Write one snapshot in place of any of that name, and leave the others as they are."""
         folder = self._folder(ds)
         earlier = {file.name for file in folder.children("part-")}
-        self.copy_in(rows.withColumn("ds", F.lit(ds)))
+        self._overwrite(rows.withColumn("ds", F.lit(ds)))
         if earlier == {file.name for file in folder.children("part-")}:
             # A snapshot without rows names no partition, so nothing has been replaced yet.
             rows.limit(0).write.parquet(folder.replaceable(), mode="overwrite", compression="zstd")
@@ -86,7 +92,7 @@ class SnapshotStore:
 
     def register(self) -> None:
         """Add the table and its snapshots to the catalog, as far as they are not there yet."""
-        table, path = _quoted(self.table), str(self.root).replace("\\", r"\\").replace("'", r"\'")
+        table, path = quoted(self.table), str(self.root).replace("\\", r"\\").replace("'", r"\'")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({DAILY_STATS.toDDL()}) USING parquet "
             f"OPTIONS (compression 'zstd') PARTITIONED BY (ds) LOCATION '{path}'"
@@ -99,12 +105,8 @@ class SnapshotStore:
         return self.root / f"ds={checked_ds(ds)}"
 
 
-def expire(copy: PrivateFolder) -> list[str]:
-    """Remove all but the newest snapshot from a copy made in this run, and return what is left."""
+def expire(copy: PrivateFolder) -> None:
+    """Remove all but the newest snapshot from a copy made in this run."""
     for expired in copy.children("ds=")[:-1]:
         copy.remove_child(expired)
         logger.info("Expired %s", expired)
-    remaining = SnapshotStore(copy).names()
-    if len(remaining) > 1:
-        raise RuntimeError(f"{copy} still holds the snapshots {', '.join(remaining)}")
-    return remaining

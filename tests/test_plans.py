@@ -45,6 +45,23 @@ def test_the_history_is_reduced_before_its_only_shuffle(plan_of):
     assert re.search(r"hashpartitioning\(changeset.*\n.*partial_count", plan)
 
 
+def test_the_history_of_other_accounts_is_dropped_before_it_is_counted(plan_of):
+    counting = plan_of(jobs.enriched_changesets).split("partial_count", 1)[1]
+    assert re.search(r"BroadcastHashJoin \[changeset.*LeftSemi", counting)
+
+
+def test_unused_tags_stay_out_of_the_roster_join(plan_of, as_if_large):
+    shuffled = re.findall(r"hashpartitioning\(uid.*\n(.*)", plan_of(jobs.member_changesets))
+    assert shuffled and not any(re.search(r"\btags#", columns) for columns in shuffled)
+
+
+def test_hashtags_are_spelled_out_after_the_last_shuffle_and_sort(plan_of, as_if_large, configure):
+    configure("spark.sql.debug.maxToStringFields", "100")
+    above, below = plan_of(jobs.daily_rollup).split("array_repeat")
+    assert not re.search("Exchange|Sort|sort_array|Python", above)
+    assert "Sort [edit_day" in below
+
+
 def test_ordinary_rollup_groups_take_one_shuffle(plan_of):
     assert shuffle_keys(plan_of(jobs.mapper_tile_days)) == [["uid", "quadkey", "edit_day"]]
 

@@ -1,6 +1,7 @@
 """The rollup: its figures against SQL, and its outlines against gift wrapping."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -62,6 +63,8 @@ def test_without_the_roster_each_day_appears_once(spark, data_dir):
     of_roster = {*MEMBERS.names, "km_to_university"} - {"uid"}
     days = brute_force.grouped(defined(data_dir, "rollup_figures"), *GROUP).values()
     expected = [{name: day[0][name] for name in day[0].keys() - of_roster} for day in days]
+    for day in expected:
+        day["hashtags"] = dict(Counter(day["hashtags"]))
     assert_same_rows(jobs.mapper_tile_days(spark, data_dir).drop("convex_hull"), expected)
 
 
