@@ -9,10 +9,10 @@ from editpulse import defaults
 from editpulse.operators.joins import prefilter
 from editpulse.operators.windows import latest_per_key
 from editpulse.plans import rollup
-from editpulse.plans.changesets import enriched_changesets
+from editpulse.plans.changesets import element_counts, enrich, local_by_members
 from editpulse.sources.tables import read_raw_tables, read_table
 from editpulse.storage.location import Location
-from editpulse.storage.scratch import output_folder
+from editpulse.storage.scratch import materialize, output_folder
 from editpulse.storage.summaries import Summary
 from editpulse.storage.tables import KeyedTable
 
@@ -21,28 +21,34 @@ MEMBERSHIP = ["uid", "chapter_id"]
 _MERGED_MEASURES = rollup.VOLUMES | {"new_features": F.sum, "edited_features": F.sum}
 
 
+def _ledger_rows(local: DataFrame, history: DataFrame) -> DataFrame:
+    parts = rollup.contributions(enrich(local, element_counts(history)))
+    return parts.select("id", *rollup.GROUP, "lon", "lat", *_MERGED_MEASURES)
+
+
 def merge_changesets(
     folder: Location, changesets: DataFrame, history: DataFrame, members: DataFrame
 ) -> DataFrame:
-    """Merge changesets into the rollup stored in a folder, and return the whole rollup.
+    """Merge the changesets that the rollup in a folder lacks, and return the whole rollup.
 
-    Beside the rollup lies a ledger of its changesets by id. Only groups that gain a changeset are
-    counted again, from the ledger, so merging the same changeset twice changes nothing.
+    Beside the rollup lies a ledger of its changesets by id. Only the history of the others is read,
+    and only the groups that gain one are counted again, from the ledger.
     """
-    nearby = prefilter(history, changesets.selectExpr("id AS changeset"))
-    parts = rollup.contributions(enriched_changesets(changesets, nearby, members))
-    parts = parts.select("id", *rollup.GROUP, "lon", "lat", *_MERGED_MEASURES)
-
-    ledger = KeyedTable(folder / "ledger", parts.schema, ["id"], sort_by="edit_day")
+    local = local_by_members(changesets, members)
+    schema = _ledger_rows(local, history).schema
+    ledger = KeyedTable(folder / "ledger", schema, ["id"], sort_by="edit_day")
     stored = Summary(
         folder / "rollup",
         ledger,
         ["edit_day", "uid", "quadkey"],
         lambda rows: rollup.centred_totals(rows, _MERGED_MEASURES),
     )
-    # An earlier run may have stopped between the ledger and the rollup.
-    stored.refresh()
-    ledger.upsert(parts)
+    missing = materialize(local.join(ledger.read(), "id", "left_anti"))
+    nearby = prefilter(history, missing.selectExpr("id AS changeset"), clustered=True)
+    parts = materialize(_ledger_rows(missing, nearby))
+    if not parts.isEmpty():
+        ledger.upsert(parts)
+    # This also completes an earlier run that stopped between the ledger and the rollup.
     stored.refresh()
     return stored.read()
 
@@ -53,18 +59,17 @@ def rollup_incremental_merge(
     cutoff: datetime = defaults.MERGE_CUTOFF,
     output: str | None = None,
 ) -> DataFrame:
-    """Merge the changesets made from ``cutoff`` on into a stored mapper-tile-day rollup.
+    """Merge all changesets that a stored mapper-tile-day rollup lacks, however late they come.
 
-    If the output folder has no rollup yet, it first gets one of all earlier changesets. The result
-    equals a full rebuild.
+    If the output folder has no rollup yet, it first gets one of the changesets before ``cutoff``.
+    The result equals a full rebuild.
     """
     folder = output_folder(spark, output)
     changesets, history, members = read_raw_tables(spark, data_dir)
-    is_new = F.col("created_at") >= F.lit(cutoff.isoformat()).cast("timestamp_ntz")
-    if not (folder / "rollup").is_complete():
-        merge_changesets(folder, changesets.where(~is_new), history, members)
-        (folder / "rollup").mark_complete()
-    return merge_changesets(folder, changesets.where(is_new), history, members)
+    if not (folder / "rollup").exists():
+        earlier = F.col("created_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
+        merge_changesets(folder, changesets.where(earlier), history, members)
+    return merge_changesets(folder, changesets, history, members)
 
 
 def roster_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
