@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from editpulse.sources.files import CSV_OPTIONS, read_csv, read_json_array, read_json_lines
 from editpulse.storage.location import Location, staging_folder
+from editpulse.storage.releases import release
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -34,16 +35,9 @@ class Export:
     def read(self) -> DataFrame:
         return self.reader(self.location, self.schema)
 
-    def move_into(self, folder: Location) -> Export:
-        """Move the file to a folder on the same file system, in place of one of the same name."""
-        target = folder / self.name
-        if self.location.is_folder() and target.is_folder():
-            # No rename can replace a folder, so Spark writes the lines anew in parallel.
-            lines = folder.spark.read.text(str(self.location))
-            lines.write.mode("overwrite").text(target.replaceable())
-        else:
-            self.location.move_to(target)
-        return replace(self, location=target)
+    def move_into(self, folder: Location, attic: Location | None = None) -> Export:
+        """Rename the file into a folder, as :func:`~editpulse.storage.releases.release` does."""
+        return replace(self, location=release(self.location, folder, attic))
 
 
 def write_csv(rows: DataFrame, target: Location, order: Sequence[str]) -> Export:
@@ -68,11 +62,11 @@ def write_json_array(
         lines.write.text(str(staging))
         parts = [part for part in staging.children("part-") if part.size()]
         parts.sort(key=lambda part: int(part.name.split("-")[1]))
-        opening, first, closing, whole = (staging / n for n in ("open", "first", "close", "whole"))
+        opening, closing, whole = (staging / name for name in ("open", "close", "whole"))
         opening.write_text(f"{before}[\n")
-        first.join_from(parts[:1], skip=len(","))
         closing.write_text(f"]{after}\n")
-        whole.join_from([opening, first, *parts[1:], closing])
+        records = [(part, 0 if number else len(",")) for number, part in enumerate(parts)]
+        whole.join_from([(opening, 0), *records, (closing, 0)])
         whole.move_to(target)
     return Export(target, rows.schema, read_json_array)
 

@@ -67,11 +67,12 @@ class Location:
         names = sorted(entry.getPath().getName() for entry in entries)
         return [self / name for name in names if name.startswith(prefix)]
 
-    def replaceable(self) -> str:
-        """The path, for Spark to write anew. A folder with files not by Spark is refused."""
-        for entry in self.children():
-            if not entry.name.startswith(("part-", "_", ".")) and "=" not in entry.name:
-                raise FileExistsError(f"Replacing {self} would lose {entry.name}")
+    def replaceable(self, own_suffixes: tuple[str, ...] = ()) -> str:
+        """The path, to be written anew. A folder with files not by Spark or the job is refused."""
+        for name in (entry.name for entry in self.children()):
+            by_spark = name.startswith(("part-", "_", ".")) or "=" in name
+            if not by_spark and not name.endswith(own_suffixes):
+                raise FileExistsError(f"Replacing {self} would lose {name}")
         return self.uri
 
     def make_folder(self) -> None:
@@ -82,22 +83,28 @@ class Location:
         with closing(self._filesystem.create(self._path, False)) as stream:
             stream.write(text.encode())
 
-    def join_from(self, pieces: Sequence[Location], skip: int = 0) -> None:
-        """Create this file from pieces in the same folder, less the first ``skip`` bytes of each.
+    def join_from(self, pieces: Sequence[tuple[Location, int]]) -> None:
+        """Create this file from pieces in the same folder, each from a given byte on.
 
-        The pieces may be used up: HDFS only relinks their blocks. On other stores the bytes are
-        streamed in constant memory.
+        The pieces may be used up. A store that can concatenate, such as HDFS, only relinks those
+        that are taken whole. All other bytes are streamed once, in constant memory.
         """
-        filesystem = self._filesystem
-        sources = [piece._path for piece in pieces if piece.size()]
-        if sources and not skip and filesystem.hasPathCapability(self._path, _CONCAT_CAPABILITY):
-            self.write_text("")
-            filesystem.concat(self._path, self._java_array("Path", sources))
+        if not self._filesystem.hasPathCapability(self._path, _CONCAT_CAPABILITY):
+            self._copy_from(pieces)
             return
-        with closing(filesystem.create(self._path, False)) as target:
-            for source in sources:
-                with closing(filesystem.open(source)) as stream:
-                    stream.seek(skip)
+        whole = []
+        for piece, start in pieces:
+            whole.append(self.parent / f"rest-of-{piece.name}" if start else piece)
+            if start:
+                whole[-1]._copy_from([(piece, start)])
+        self.write_text("")
+        self._filesystem.concat(self._path, self._java_array("Path", [x._path for x in whole]))
+
+    def _copy_from(self, pieces: Sequence[tuple[Location, int]]) -> None:
+        with closing(self._filesystem.create(self._path, False)) as target:
+            for piece, start in pieces:
+                with closing(self._filesystem.open(piece._path)) as stream:
+                    stream.seek(start)
                     stream.transferTo(target)
 
     def move_to(self, target: Location) -> None:

@@ -167,3 +167,22 @@ def test_an_array_keeps_its_order_over_many_parts(spark, tmp_path):
     assert read_json(tmp_path / "numbers.json") == [{"id": n} for n in range(45, 500)]
     write_json_array(spark.range(0), target)
     assert read_json(tmp_path / "numbers.json") == []
+
+
+@pytest.mark.parametrize("concatenates", [False, True])
+def test_no_part_of_an_array_is_copied_twice(spark, tmp_path, monkeypatch, concatenates):
+    copied = []
+
+    def copy_from(target: Location, pieces: list, copy=Location._copy_from) -> None:
+        copied.extend(piece.name[:10] for piece, _ in pieces)
+        copy(target, pieces)
+
+    monkeypatch.setattr(Location, "_copy_from", copy_from)
+    if concatenates:
+        # Without its checksums the local file system offers to concatenate, as HDFS does.
+        unchecked = Location(spark, tmp_path)._filesystem.getRawFileSystem()
+        monkeypatch.setattr(Location, "_filesystem", property(lambda _: unchecked))
+    write_json_array(spark.range(0, 30, 1, 3), Location(spark, tmp_path / "ids.json"))
+    assert read_json(tmp_path / "ids.json") == [{"id": id} for id in range(30)]
+    parts = ["part-00000", "part-00001", "part-00002"]
+    assert copied == (parts[:1] if concatenates else ["open", *parts, "close"])
