@@ -1,5 +1,6 @@
 """The map layers, cut into the tiles that the web map asks for."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,10 @@ from editpulse.jobs.inputs import read_edits
 from editpulse.operators.frames import stack
 from editpulse.plans.layers import in_tiles
 from editpulse.session import run_together
-from editpulse.sinks.archives import write_archives
+from editpulse.sinks.archives import OWN_FILES, ArchiveLayout, write_archives
 from editpulse.sinks.files import Export
-from editpulse.storage.location import Location
+from editpulse.storage.location import Location, staging_folder
+from editpulse.storage.releases import release
 from editpulse.storage.scratch import output_folder
 
 # The web map's name for each layer, and the zooms at which it shows it.
@@ -27,6 +29,8 @@ WEB_MAP = {
 }
 WEB_MAP_LAYERS = [layer for layer, _ in WEB_MAP.values()]
 
+ARCHIVE_FOLDER = "archives"
+
 _TILE = ("layer", "z", "x", "y")
 
 
@@ -53,17 +57,33 @@ def map_tile_build(
     return stored.groupBy(*_TILE).agg(F.count("*").alias("features"), *sums("all_feats"))
 
 
-def export_archives(rows: DataFrame, folder: Location) -> Export:
+def export_archives(rows: DataFrame, staging: Location, layout: ArchiveLayout) -> Export:
+    """Write the folder of archives under ``staging``, and return its manifest."""
     tiled = {
         name: in_tiles(layer.shapes(rows), zooms).withColumn("is_box", F.lit(layer is BOX_LAYER))
         for name, (layer, zooms) in WEB_MAP.items()
     }
     properties = {name: layer.properties for name, (layer, _) in WEB_MAP.items()}
-    return write_archives(stack(tiled, "layer"), properties, folder)
+    return write_archives(stack(tiled, "layer"), properties, staging / ARCHIVE_FOLDER, layout)
 
 
 def vector_tile_archive(
-    spark: SparkSession, data_dir: str, ds: str = defaults.SNAPSHOT, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    ds: str = defaults.SNAPSHOT,
+    output: str | None = None,
+    area_zoom: int = ArchiveLayout.area_zoom,
+    period: str = ArchiveLayout.period,
+    parts: int = ArchiveLayout.parts,
 ) -> DataFrame:
-    """Encode the web map's four layers as vector tiles in PMTiles archives, and list these."""
-    return export_archives(read_edits(spark, data_dir, ds), output_folder(spark, output)).read()
+    """Encode the web map's four layers as vector tiles in PMTiles archives, and list these.
+
+    There is an archive for each layer, area, period and part that has features. Their folder
+    ``archives`` is replaced as a whole, so none of an earlier run remains in it.
+    """
+    layout, folder = ArchiveLayout(area_zoom, period, parts), output_folder(spark, output)
+    (folder / ARCHIVE_FOLDER).replaceable(OWN_FILES)
+    with staging_folder(folder) as staging:
+        manifest = export_archives(read_edits(spark, data_dir, ds), staging, layout)
+        released = release(staging / ARCHIVE_FOLDER, folder)
+    return replace(manifest, location=released / manifest.name).read()

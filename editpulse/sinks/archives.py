@@ -1,56 +1,102 @@
 """Vector tile archives for the web map, with nothing thinned out.
 
-One tile can hold a large share of all features, far more than a task or a browser can take at once.
-So a layer is spread over as many archives as it needs, each covering a run of neighbouring tiles,
-and a crowded tile is dealt out over several. The map stacks the archives that the manifest lists.
+A layer is filed in archives by area and period, under the same names however much data there is.
+The manifest and each archive's header say what it covers, so a map loads only those in view.
 """
 
+import math
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions import tiles
 from editpulse.functions.numbers import clamp
-from editpulse.operators.joins import lookup_join
 from editpulse.sinks.files import Export, write_json_array
 from editpulse.sinks.tile_formats import EXTENT, bundle, encode_tiles
 from editpulse.storage.location import Location, staging_folder
-from editpulse.storage.scratch import checkpoint, materialize
-
-# The features that an archive aims for. It can come to three times as many.
-ARCHIVE_FEATURES = 100_000
+from editpulse.storage.scratch import checkpoint
 
 MANIFEST = "archives.json"
+OWN_FILES = (".pmtiles", MANIFEST)
+
+PERIOD_FORMATS = {"year": "yyyy", "month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 # Boxes are cut off this far outside their tile, so that the cut is never drawn.
 _BUFFER = 64
 
-_TILE = ["layer", "z", "x", "y"]
+_RENAMING_THREADS = 16
+
+_KEY = ("layer", "area", "period", "part")
+_SIDES = ("west", "south", "east", "north")
 _ARCHIVE_SCHEMA = """
-    file string, layer string, min_zoom bigint, max_zoom bigint,
+    file string, layer string, area string, period string, part bigint,
+    west double, south double, east double, north double, min_zoom bigint, max_zoom bigint,
     tiles bigint, features bigint, bytes bigint, content binary
 """
 
 
+@dataclass(frozen=True)
+class ArchiveLayout:
+    """Which features share an archive. One task builds each, so large maps need a finer layout."""
+
+    # An archive's area is a tile of this zoom, named by its quadkey.
+    area_zoom: int = 1
+    period: str = "year"
+    # With several parts, each feature goes to one of them by a hash of its content.
+    parts: int = 1
+
+    def __post_init__(self):
+        if self.period not in PERIOD_FORMATS or min(self.area_zoom, self.parts) < 1:
+            raise ValueError(f"Need a positive zoom and parts, and one of {list(PERIOD_FORMATS)}")
+
+    def assign(self, features: DataFrame) -> DataFrame:
+        quadkey = F.right(tiles.quadkey(F.col("x"), F.col("y"), tiles.MAX_ZOOM), "z")
+        day = F.expr("date_from_unix_date(int(floor(timestamp / 86400)))")
+        key = {
+            "area": tiles.parent(quadkey, self.area_zoom),
+            "period": F.date_format(day, PERIOD_FORMATS[self.period]),
+            "part": F.pmod(F.xxhash64(*features.columns), F.lit(self.parts)),
+        }
+        return features.withColumns(key)
+
+
+def _bounds(area: str) -> tuple[float, float, float, float]:
+    """The west, south, east and north side of a tile, given its quadkey."""
+    x, y = (int("".join(str(int(digit) >> bit & 1) for digit in area), 2) for bit in (0, 1))
+    west, east = ((x + step) / 2 ** len(area) * 360 - 180 for step in (0, 1))
+    north, south = (
+        math.degrees(math.atan(math.sinh(math.pi - math.tau * (y + step) / 2 ** len(area))))
+        for step in (0, 1)
+    )
+    return west, south, east, north
+
+
 def write_archives(
-    features: DataFrame, properties: Mapping[str, Sequence[str]], folder: Location
+    features: DataFrame,
+    properties: Mapping[str, Sequence[str]],
+    folder: Location,
+    layout: ArchiveLayout,
 ) -> Export:
-    """Write ``<layer>-<number>.pmtiles`` files and their manifest, which is returned.
+    """Fill a new folder with ``<layer>-<area>-<period>-<part>.pmtiles``, and return its manifest.
 
-    ``features`` has a ``layer``, a tile, the four sides of its shape and ``is_box``.
+    ``features`` has a ``layer``, a tile, a ``timestamp``, the sides of its shape and ``is_box``.
     ``properties`` names the integer columns that each layer carries.
     """
 
     def encode(group: pa.Table) -> pa.Table:
-        layer, number = (group[name][0].as_py() for name in ("layer", "archive"))
+        key = {name: group[name][0].as_py() for name in _KEY}
+        layer, title, bounds = key["layer"], "-".join(map(str, key.values())), _bounds(key["area"])
         zooms = group["z"].unique().to_pylist()
         encoded = encode_tiles(layer, properties[layer], group)
-        content = bundle(layer, properties[layer], encoded, min(zooms), max(zooms))
+        content = bundle(title, layer, properties[layer], encoded, zooms, bounds)
         listing = {
-            "file": f"{layer}-{number:04d}.pmtiles",
-            "layer": layer,
+            "file": f"{title}.pmtiles",
+            **key,
+            **dict(zip(_SIDES, bounds)),
             "min_zoom": min(zooms),
             "max_zoom": max(zooms),
             "tiles": len(encoded),
@@ -59,7 +105,7 @@ def write_archives(
         }
         return pa.Table.from_pylist([listing | {"content": content}])
 
-    grouped = _assign_archives(materialize(_in_tile_units(features))).groupBy("layer", "archive")
+    grouped = _in_tile_units(layout.assign(features)).groupBy(*_KEY)
     # A checkpoint is read row by row, whereas Parquet would buffer a hundred archives at once.
     archives = checkpoint(grouped.applyInArrow(encode, _ARCHIVE_SCHEMA))
     _write_files(archives, folder)
@@ -81,27 +127,8 @@ def _in_tile_units(features: DataFrame) -> DataFrame:
         "top": top,
         "width": F.greatest(right - left, least),
         "height": F.greatest(bottom - top, least),
-        "serial": F.monotonically_increasing_id(),
     }
-    return features.withColumns(placed).drop("west", "south", "east", "north", "is_box")
-
-
-def _assign_archives(features: DataFrame) -> DataFrame:
-    """Number the archives along each layer's tiles, of which the zooms allow a few thousand."""
-    in_order = Window.partitionBy("layer").orderBy("z", "x", "y")
-    before = F.sum("count").over(in_order) - F.col("count")
-    plan = (
-        features.groupBy(*_TILE)
-        .count()
-        .select(
-            *_TILE,
-            F.floor(before / ARCHIVE_FEATURES).alias("first"),
-            F.ceil(F.col("count") / ARCHIVE_FEATURES).alias("shares"),
-        )
-    )
-    planned = lookup_join(features, materialize(plan), _TILE, spread_by=["serial"])
-    archive_number = F.col("first") + F.pmod(F.xxhash64("serial"), "shares")
-    return planned.withColumn("archive", archive_number).drop("first", "shares", "serial")
+    return features.withColumns(placed).drop(*_SIDES, "is_box")
 
 
 def _write_files(archives: DataFrame, folder: Location) -> None:
@@ -110,8 +137,11 @@ def _write_files(archives: DataFrame, folder: Location) -> None:
     That way tasks write in parallel and a task that runs twice still leaves one file. The writer
     ends each value with a separator, so an archive's closing zero is left off and given as that.
     """
-    with staging_folder(folder) as staging:
+
+    def rename(written: Location) -> None:
+        written.children("part-")[0].move_to(folder / written.name.removeprefix("file="))
+
+    with staging_folder(folder) as staging, ThreadPoolExecutor(_RENAMING_THREADS) as pool:
         contents = archives.selectExpr("file", "string(substring(content, 1, int(bytes) - 1))")
         contents.write.partitionBy("file").text(str(staging), compression="none", lineSep="\0")
-        for written in staging.children("file="):
-            written.children("part-")[0].move_to(folder / written.name.removeprefix("file="))
+        list(pool.map(rename, staging.children("file=")))

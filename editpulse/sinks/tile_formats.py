@@ -24,7 +24,6 @@ _MOVE_ONCE, _LINE_THRICE, _CLOSE = 9, 26, 15
 
 # An archive's flags: tiles in id order, gzip for the directory and for tiles, and vector tiles.
 _FLAGS = (1, 2, 2, 1)
-_WORLD_BOUNDS = (-1_800_000_000, -850_511_288, 1_800_000_000, 850_511_288)
 _HEADER_BYTES = 127
 _FIRST_REQUEST_BYTES = 16_384
 
@@ -115,7 +114,8 @@ def encode_tiles(layer: str, names: Sequence[str], features: pa.Table) -> dict[i
 
     The other columns are the tile ``z``, ``x``, ``y`` and the box within it. Points have no size.
     """
-    features = features.sort_by([(name, "ascending") for name in ("z", "x", "y", *names)])
+    order = ("z", "x", "y", *names, "left", "top", "width", "height")
+    features = features.sort_by([(name, "ascending") for name in order])
 
     def matrix(*columns: str) -> np.ndarray:
         return np.column_stack([features[name].cast(pa.int64()).fill_null(0) for name in columns])
@@ -142,14 +142,20 @@ def _directory(ids: list[int], sizes: list[int]) -> bytes:
 
 
 def bundle(
-    layer: str, names: Sequence[str], tiles: dict[int, bytes], min_zoom: int, max_zoom: int
+    title: str,
+    layer: str,
+    names: Sequence[str],
+    tiles: dict[int, bytes],
+    zooms: Sequence[int],
+    bounds: Sequence[float],
 ) -> bytes:
     """An archive of one layer's tiles. It ends with a zero, the top byte of its metadata's size."""
-    ids = sorted(tiles)
+    ids, min_zoom, max_zoom = sorted(tiles), min(zooms), max(zooms)
+    west, south, east, north = (round(degrees * 10**7) for degrees in bounds)
     contents = [tiles[number] for number in ids]
     fields = dict.fromkeys(names, "Number")
     described = {"id": layer, "fields": fields, "minzoom": min_zoom, "maxzoom": max_zoom}
-    metadata = _compress(json.dumps({"name": layer, "vector_layers": [described]}).encode())
+    metadata = _compress(json.dumps({"name": title, "vector_layers": [described]}).encode())
     directory, data = _directory(ids, [len(content) for content in contents]), b"".join(contents)
     data_start = _HEADER_BYTES + len(directory)
     header = [
@@ -161,8 +167,8 @@ def bundle(
         struct.pack("<2Q", data_start, len(data)),
         # The numbers of tiles addressed, of directory entries and of contents are all the same.
         struct.pack("<3Q", len(ids), len(ids), len(ids)),
-        struct.pack("<6B4i", *_FLAGS, min_zoom, max_zoom, *_WORLD_BOUNDS),
+        struct.pack("<6B4i", *_FLAGS, min_zoom, max_zoom, west, south, east, north),
         # The first view: its zoom, longitude and latitude.
-        struct.pack("<B2i", min_zoom, 0, 0),
+        struct.pack("<B2i", min_zoom, (west + east) // 2, (south + north) // 2),
     ]
     return b"".join([*header, directory, data, metadata])

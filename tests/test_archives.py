@@ -1,24 +1,34 @@
 """The tile archives, decoded again by an independent reader."""
 
 import math
+import struct
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
 from editpulse import jobs
-from editpulse.sinks import archives
 from editpulse.sinks.tile_formats import EXTENT, tile_id
 from tests import brute_force
 from tests.compare import assert_same_rows, defined, records
-from tests.tables import stat, write_tables
+from tests.tables import stat, tile_key, tile_of, write_tables
 from tests.tile_reader import read_archive, read_features
 
 
+def assert_bounds_are_the_area(listed: dict, content: bytes) -> None:
+    sides = west, south, east, north = [listed[x] for x in ("west", "south", "east", "north")]
+    assert list(struct.unpack_from("<4i", content, 102)) == [round(side * 1e7) for side in sides]
+    zoom = len(listed["area"])
+    for corner in ((west + 1e-6, north - 1e-6), (east - 1e-6, south + 1e-6)):
+        assert tile_key(*tile_of(*corner, zoom), zoom) == listed["area"]
+    assert east - west == 360 / 2**zoom
+
+
 def decoded(folder: Path, manifest: list[dict]) -> list[dict]:
     """The features of all archives, each of which has to be as the manifest describes it."""
     features = []
     for listed in manifest:
-        content = (folder / listed["file"]).read_bytes()
+        content = (folder / "archives" / listed["file"]).read_bytes()
         metadata, tiles = read_archive(content)
         found = [
             {"layer": layer, "z": z, "x": x, "y": y, "properties": properties, "corners": corners}
@@ -28,17 +38,17 @@ def decoded(folder: Path, manifest: list[dict]) -> list[dict]:
         assert [layer["id"] for layer in metadata["vector_layers"]] == [listed["layer"]]
         sizes = len(content), len(tiles), len(found)
         assert sizes == (listed["bytes"], listed["tiles"], listed["features"])
+        for feature in found:
+            moment = datetime.fromtimestamp(feature["properties"]["timestamp"], UTC)
+            assert moment.isoformat().startswith(listed["period"])
+            assert tile_key(feature["x"], feature["y"], feature["z"]).startswith(listed["area"])
+        assert_bounds_are_the_area(listed, content)
         features += found
     return features
 
 
-def test_every_feature_is_in_its_tiles_and_no_archive_is_large(
-    spark, data_dir, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(archives, "ARCHIVE_FEATURES", 150)
-    manifest = records(jobs.vector_tile_archive(spark, data_dir, output=str(tmp_path)))
-    assert max(listed["features"] for listed in manifest) <= 450
-
+def test_every_feature_is_in_its_tiles(spark, data_dir, tmp_path):
+    manifest = records(jobs.vector_tile_archive(spark, data_dir, output=str(tmp_path), area_zoom=2))
     tile = ("layer", "z", "x", "y")
     totals = []
     for key, features in brute_force.grouped(decoded(tmp_path, manifest), *tile).items():
@@ -47,6 +57,21 @@ def test_every_feature_is_in_its_tiles_and_no_archive_is_large(
     assert_same_rows(totals, defined(data_dir, "map_tile_build"))
 
 
+def test_parts_split_a_crowded_tile_and_a_rerun_leaves_no_stale_archive(spark, tmp_path):
+    rows = [stat(uid, new_features=uid) for uid in range(300)]
+    data_dir, output = write_tables(tmp_path, daily_stats=rows), str(tmp_path)
+    split = records(jobs.vector_tile_archive(spark, data_dir, output=output, period="day", parts=3))
+    assert [70 < x["features"] < 130 for x in split if x["layer"] == "z15agg"] == [True] * 3
+
+    whole = {row.file for row in jobs.vector_tile_archive(spark, data_dir, output=output).collect()}
+    assert len(whole) == 4 and "z15agg-1-2024-0.pmtiles" in whole
+    assert {file.name for file in tmp_path.glob("archives/[!.]*")} == {*whole, "archives.json"}
+
+    (tmp_path / "archives/notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        jobs.vector_tile_archive(spark, data_dir, output=output)
+
+
 def test_shapes_and_properties_come_back(spark, tmp_path):
     row = stat(lon=36.8, lat=-1.3, reach=0.25, chapter_id=None, new_features=2**40, new_highways=3)
     data_dir = write_tables(tmp_path, daily_stats=[row])
