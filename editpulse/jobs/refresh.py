@@ -8,19 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.jobs.dashboard import export_dashboard
-from editpulse.jobs.inputs import build_rollup, read_countries
-from editpulse.jobs.map_tiles import WEB_MAP_LAYERS, export_archives
+from editpulse.jobs.inputs import build_rollup, checked_raw_tables, read_countries
+from editpulse.jobs.map_tiles import ARCHIVE_FOLDER, WEB_MAP_LAYERS, export_archives
 from editpulse.jobs.numbers_page import export_numbers_page
 from editpulse.jobs.snapshots import next_ds, open_store
 from editpulse.operators.frames import stack
-from editpulse.plans.edits import edits
+from editpulse.plans.edits import edits, with_position
 from editpulse.session import run_together
-from editpulse.sources.tables import RAW_TABLES, require_columns
+from editpulse.sinks.archives import OWN_FILES, ArchiveLayout
+from editpulse.sources.tables import require_columns
 from editpulse.storage.location import Location, staging_folder
-from editpulse.storage.scratch import output_folder
+from editpulse.storage.releases import REPLACED, finish_releases, release
+from editpulse.storage.scratch import materialize, output_folder
 
 logger = logging.getLogger(__name__)
 
+# The wide columns of a snapshot, which no file of the website shows.
+_NOT_SHOWN = ("convex_hull", "sample_changeset_ids", "tools", "hashtags", "gender")
+
 
 def full_refresh(
     spark: SparkSession,
@@ -30,40 +35,54 @@ def full_refresh(
     table: str | None = None,
     archives: bool = False,
     incremental: bool = False,
+    inputs: tuple[str, ...] = (),
+    area_zoom: int = ArchiveLayout.area_zoom,
+    period: str = ArchiveLayout.period,
+    parts: int = ArchiveLayout.parts,
 ) -> DataFrame:
     """Publish a snapshot of the raw tables and make the website's eleven data files from it.
 
-    The files reach the ``site`` folder, by default ``site`` under the output folder, only once all
-    of them are finished. With ``archives`` the web map's tile archives follow. After a stop, run
-    the job again with the same output: a finished snapshot is not computed twice. If the history
-    grows by new files only, ``incremental`` saves reading those that an earlier run has counted.
+    The files are renamed into the ``site`` folder, by default ``site`` under the output folder,
+    once all of them are finished; with ``archives`` the web map's tile archives are among them.
+    Replaced layers are kept in ``_replaced`` beside the site. After a stop, run the job again with
+    the same output: a finished snapshot is not computed twice. If the history grows by new files
+    only, ``incremental`` saves reading those that an earlier run has counted.
 
-    Returns the records in each published file; nothing is published without any changesets.
+    Returns the records in each data file; nothing is published without any changesets.
     """
-    require_columns(spark, data_dir, *RAW_TABLES, "countries")
-    ds = next_ds(spark, data_dir)
+    layout = ArchiveLayout(area_zoom, period, parts)
+    require_columns(spark, data_dir, "countries")
+    ds = next_ds(checked_raw_tables(spark, data_dir, inputs)[0])
     if not ds:
         return spark.createDataFrame([], "file string, ds string, records bigint")
 
     folder = output_folder(spark, output)
+    site_folder = Location(spark, site) if site else folder / "site"
+    attic = site_folder.parent / REPLACED
+    finish_releases(site_folder, attic)
     store = open_store(folder, table)
     if store.is_published(ds):
         logger.info("Snapshot %s is there already; snapshot_publish would make it anew", ds)
     else:
-        store.publish(build_rollup(spark, data_dir, folder if incremental else None), ds)
+        store.publish(build_rollup(spark, data_dir, folder if incremental else None, inputs), ds)
     store.register()
 
-    rows, today = edits(store.read(ds)), date.fromisoformat(ds)
-    site_folder = Location(spark, site) if site else folder / "site"
+    # All exports share one narrow copy of the snapshot, in which the centroids are decoded.
+    rows = edits(materialize(with_position(store.read(ds).drop(*_NOT_SHOWN))))
+    countries, today = read_countries(spark, data_dir), date.fromisoformat(ds)
     with staging_folder(site_folder.parent) as staging:
-        dashboard, numbers_page = run_together(
+        dashboard, numbers_page, *_ = run_together(
             spark,
             partial(export_dashboard, rows, staging, WEB_MAP_LAYERS),
-            partial(export_numbers_page, rows, read_countries(spark, data_dir), today, staging),
+            partial(export_numbers_page, rows, countries, today, staging),
+            *([partial(export_archives, rows, staging, layout)] if archives else []),
         )
-        published = [export.move_into(site_folder) for export in dashboard + numbers_page]
-    if archives:
-        export_archives(rows, site_folder)
+        for export in dashboard:
+            (site_folder / export.name).replaceable()
+        if archives:
+            (site_folder / ARCHIVE_FOLDER).replaceable(OWN_FILES)
+            release(staging / ARCHIVE_FOLDER, site_folder, attic)
+        published = [export.move_into(site_folder, attic) for export in dashboard + numbers_page]
     logger.info("The files in %s now show snapshot %s", site_folder, ds)
 
     figures = F.lit(ds).alias("ds"), F.count("*").alias("records")

@@ -3,25 +3,18 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse import defaults
 from editpulse.functions.hexagons import with_hexagon
-from editpulse.jobs.inputs import build_rollup
+from editpulse.jobs.inputs import build_rollup, checked_raw_tables
 from editpulse.plans import snapshots, timeline
 from editpulse.plans.edits import edits, with_position
 from editpulse.session import run_together
-from editpulse.sources.tables import (
-    RAW_TABLES,
-    has_table,
-    read_snapshot,
-    read_table,
-    require_columns,
-    resolve_ds,
-    table_path,
-)
-from editpulse.storage.location import Location, PrivateFolder
+from editpulse.sources.tables import has_table, read_snapshot, read_table, resolve_ds, table_path
+from editpulse.storage.location import Location, PrivateFolder, staging_folder
+from editpulse.storage.releases import finish_releases, release
 from editpulse.storage.scratch import materialize, output_folder
 from editpulse.storage.snapshots import SnapshotStore, expire
 
@@ -29,16 +22,17 @@ logger = logging.getLogger(__name__)
 
 SMOKE_CHECK_DAYS = 100
 
+WORKING_COPY = "working-copy"
+
 
 def open_store(folder: Location, table: str | None = None) -> SnapshotStore:
     """The snapshot table in a folder, placed so that the folder can serve as a data folder."""
     return SnapshotStore(Location(folder.spark, table_path(str(folder), "daily_stats")), table)
 
 
-def next_ds(spark: SparkSession, data_dir: str) -> str | None:
+def next_ds(changesets: DataFrame) -> str | None:
     """The name of a snapshot made now: the day of anyone's newest changeset, if there is one."""
-    newest = F.to_date(F.max("created_at")).cast("string")
-    return read_table(spark, data_dir, "changesets").agg(newest).first()[0]
+    return changesets.agg(F.to_date(F.max("created_at")).cast("string")).first()[0]
 
 
 def snapshot_first_load(
@@ -47,16 +41,17 @@ def snapshot_first_load(
     ds: str = defaults.FIRST_SNAPSHOT,
     output: str | None = None,
     table: str | None = None,
+    inputs: tuple[str, ...] = (),
 ) -> DataFrame:
     """Create and register the snapshot table from the raw tables, and report it by year.
 
     ``ds`` only labels the snapshot. The job fails rather than touch a table that exists.
     """
-    require_columns(spark, data_dir, *RAW_TABLES)
+    checked_raw_tables(spark, data_dir, inputs)
     store = open_store(output_folder(spark, output), table)
     if store.exists():
         raise FileExistsError(f"There already is a table {store.table} or data in {store.root}")
-    store.create(build_rollup(spark, data_dir), ds)
+    store.create(build_rollup(spark, data_dir, inputs=inputs), ds)
     return snapshots.totals_by_year(spark.table(store.table))
 
 
@@ -66,6 +61,7 @@ def snapshot_publish(
     output: str | None = None,
     table: str | None = None,
     incremental: bool = False,
+    inputs: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add a snapshot of the raw tables beside the earlier ones, and report on all of them.
 
@@ -73,14 +69,14 @@ def snapshot_publish(
     again, also after a stop, replaces the new snapshot and touches no other. If the history grows
     by new files only, ``incremental`` saves reading those that an earlier run has counted.
     """
-    require_columns(spark, data_dir, *RAW_TABLES)
+    changesets, *_ = checked_raw_tables(spark, data_dir, inputs)
     folder = output_folder(spark, output)
     store = open_store(folder, table)
-    steps = [partial(build_rollup, spark, data_dir, folder if incremental else None)]
+    steps = [partial(build_rollup, spark, data_dir, folder if incremental else None, inputs)]
     if has_table(spark, data_dir, "daily_stats"):
         steps.append(partial(store.add_missing, read_table(spark, data_dir, "daily_stats")))
     rollup, *_ = run_together(spark, *steps)
-    if ds := next_ds(spark, data_dir):
+    if ds := next_ds(changesets):
         store.publish(rollup, ds)
     store.register()
     return snapshots.totals_by_snapshot(spark.table(store.table))
@@ -97,22 +93,42 @@ def snapshot_quality_checks(spark: SparkSession, data_dir: str, ds: str | None =
     return snapshots.fault_counts(rows)
 
 
+def _holdings(copy: Location) -> DataFrame:
+    figures = F.count("*").alias("rows_before"), F.count_distinct("file").alias("files_before")
+    return materialize(SnapshotStore(copy).read_all().groupBy("ds").agg(*figures))
+
+
+def _newest_in_brief(stats: DataFrame) -> Row | None:
+    """The newest snapshot's name with figures that change when it is published again."""
+    figures = F.count("*"), F.expr("sum(hash(edit_day, uid, chapter_id, sum_edits, new_features))")
+    return stats.groupBy("ds").agg(*figures).orderBy(F.desc("ds")).first()
+
+
 def snapshot_expiry(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Make a working copy of the snapshots and expire all but the newest from it.
+    """Keep a working copy of the snapshots, from which all but the newest have expired.
 
-    Readers of the copy then need no ``ds`` filter. Each run makes a new ``working-copy-*`` folder
-    and removes nothing outside it. Returns what each snapshot held before and holds now.
+    Readers of the folder ``working-copy`` need no ``ds`` filter. A rerun finds nothing more to
+    remove, and copies again only if the newest snapshot has changed. Returns what each snapshot of
+    the copy held before and holds now.
     """
-    copy = PrivateFolder(output_folder(spark, output), "working-copy")
-    store = SnapshotStore(copy)
-    store.copy_in(read_table(spark, data_dir, "daily_stats"))
-    before = materialize(
-        store.read_all()
-        .groupBy("ds")
-        .agg(F.count("*").alias("rows_before"), F.count_distinct("file").alias("files_before"))
-    )
-
-    remaining = expire(copy)
+    folder, stats = output_folder(spark, output), read_table(spark, data_dir, "daily_stats")
+    finish_releases(folder)
+    store = SnapshotStore(folder / WORKING_COPY)
+    if store.root.is_complete() and _newest_in_brief(store.read_all()) == _newest_in_brief(stats):
+        before = _holdings(store.root)
+    else:
+        store.root.replaceable()
+        with staging_folder(folder) as staging:
+            copy = PrivateFolder(staging, "copy")
+            SnapshotStore(copy).copy_in(stats)
+            before = _holdings(copy)
+            expire(copy)
+            copy.mark_complete()
+            copy.move_to(staging / WORKING_COPY)
+            release(staging / WORKING_COPY, folder)
+
+    if len(remaining := store.names()) > 1:
+        raise RuntimeError(f"{store.root} still holds the snapshots {', '.join(remaining)}")
     features = F.expr("sum(new_features + edited_features) AS all_feats_after")
     after = store.read_all().groupBy("ds").agg(F.count("*").alias("rows_after"), features)
     marked = before.withColumn("kept", F.col("ds").isin(remaining))
@@ -120,16 +136,20 @@ def snapshot_expiry(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def ensure_extract(spark: SparkSession, data_dir: str, ds: str, folder: Location) -> DataFrame:
-    """The extract of a snapshot in a folder; it is written unless a complete one is there."""
+    """The extract of a snapshot in a folder; it is written unless a complete one is there.
+
+    An extract without rows never counts, since its snapshot may not have landed yet.
+    """
     ds = resolve_ds(spark, data_dir, ds)
     target = folder / f"extract_{ds}.parquet"
     rows = snapshots.extract(read_snapshot(spark, data_dir, ds))
-    if target.is_complete():
+    read = partial(spark.read.schema(rows.schema).parquet, str(target))
+    if target.is_complete() and not read().isEmpty():
         logger.info("Using the existing %s", target)
     else:
         rows.write.parquet(target.replaceable(), mode="overwrite", compression="zstd")
         target.mark_complete()
-    return spark.read.schema(rows.schema).parquet(str(target))
+    return read()
 
 
 def snapshot_extract(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions import sphere, tiles
+from editpulse.functions.hexagons import with_hexagon
 from editpulse.functions.numbers import row_count, sums
 from editpulse.plans.edits import first_and_last_day, mappers, with_position
 from editpulse.plans.rollup import SAMPLE_SIZE
@@ -11,6 +12,9 @@ from editpulse.plans.rollup import SAMPLE_SIZE
 # Tiles at this zoom cover 0.37 square km at the equator.
 CELL_ZOOM = 16
 
+# Hexagons of this resolution cover 0.74 square km on average.
+HEXAGON_RESOLUTION = 8
+
 # The columns by which a snapshot row is recognised in listings.
 ROW_LABELS = ("ds", "edit_day", "uid", "chapter_id", "quadkey", "new_features", "edited_features")
 
@@ -37,9 +41,10 @@ FAULTS = {
 
 
 def extract(snapshot: DataFrame) -> DataFrame:
-    """All rows and columns, with the decoded centroid and its grid ``cell``."""
+    """All rows and columns, with the decoded centroid, its grid ``cell`` and its hexagon ``h3``."""
     cell = tiles.quadkey_at(F.col("lon"), F.col("lat"), CELL_ZOOM)
-    return with_position(snapshot).withColumn("cell", cell)
+    in_cells = with_position(snapshot).withColumn("cell", cell)
+    return with_hexagon(in_cells, HEXAGON_RESOLUTION).drop("h3_number")
 
 
 def overall_counts(snapshot: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """The life of a snapshot: created, published, extracted, checked and expired."""
 
+import json
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editpulse import jobs
@@ -14,6 +16,7 @@ from editpulse.jobs.snapshots import open_store
 from editpulse.sources.schemas import DAILY_STATS
 from editpulse.sources.tables import read_snapshot
 from editpulse.storage.location import Location
+from editpulse.storage.releases import REPLACED
 from tests import awkward, brute_force
 from tests.compare import assert_same_rows, defined, query, records
 from tests.tables import add_file, changeset, member, stat, tile_key, tile_of, version, write_tables
@@ -160,6 +163,36 @@ def test_expiry_keeps_only_the_newest_snapshot_of_its_own_copy(spark, data_dir,
     assert query(data_dir, "FROM daily_stats") == source
 
 
+def test_expiring_again_removes_and_copies_nothing(spark, tmp_path):
+    data, output = tmp_path / "data", tmp_path / "output"
+
+    def expire() -> dict[str, bool]:
+        report = jobs.snapshot_expiry(spark, str(data), output=str(output))
+        return {row.ds: row.kept for row in report.collect()}
+
+    add_file(data, "daily_stats", [stat(ds="2024-06-09"), stat(ds="2024-10-20")])
+    assert expire() == {"2024-06-09": False, "2024-10-20": True}
+    written = data_files(output)
+    assert expire() == {"2024-10-20": True}
+    assert data_files(output) == written
+
+    add_file(data, "daily_stats", [stat(ds="2024-11-01")])
+    assert expire()["2024-11-01"]
+    assert [folder.name for folder in output.glob("working-copy/ds=*")] == ["ds=2024-11-01"]
+
+
+@pytest.mark.parametrize("job", [jobs.snapshot_extract, jobs.dashboard_export])
+def test_a_run_before_the_snapshot_lands_leaves_no_lasting_extract(spark, tmp_path, job):
+    data, output = tmp_path / "data", str(tmp_path / "output")
+    add_file(data, "daily_stats", [stat(ds="2024-06-09")])
+    early = records(job(spark, str(data), output=output))
+    add_file(data, "daily_stats", [stat(lon=0.0, lat=0.0)])
+    late = records(job(spark, str(data), output=output))
+    assert late != early and all(row.get("all_feats", 1) == 1 for row in late)
+    stored = spark.read.parquet(f"{output}/extract_2024-10-20.parquet")
+    assert [row.h3 for row in stored.collect()] == ["88754e6499fffff"]
+
+
 def test_extract_adds_points_and_cells_to_every_row(spark, data_dir):
     extract = jobs.snapshot_extract(spark, data_dir)
     expected = [row for row in defined(data_dir, "positioned_stats") if row["ds"] == "2024-10-20"]
@@ -209,7 +242,52 @@ def test_a_stopped_refresh_resumes_from_its_snapshot(spark, awkward_dir, tmp_pat
     assert_same_rows(report, defined(awkward_dir, "full_refresh"))
     published = {row["file"] for row in report}
     assert {file.name for file in site.glob("[!.]*")} == {"index.html", *published}
-    assert {entry.name for entry in tmp_path.iterdir()} == {"daily_stats.parquet", "site"}
+    assert {x.name for x in tmp_path.iterdir()} == {"daily_stats.parquet", "site", REPLACED}
+
+
+def test_a_second_refresh_renames_its_layers_and_survives_a_stop_midway(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    def run() -> DataFrame:
+        return jobs.full_refresh(spark, awkward_dir, output=str(tmp_path), archives=True)
+
+    def move_all_but_one(source: Location, target: Location, move=Location.move_to) -> None:
+        (fail if target.name == layer.name else move)(source, target)
+
+    layer = tmp_path / "site/z15_daily.geojsonseq"
+    run()
+    first_parts = {file.name for file in layer.iterdir()}
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
+        patch.setattr(Location, "move_to", move_all_but_one)
+        run()
+    [waiting] = tmp_path.glob("site/.incoming-*")
+    second_parts = {file.name for file in waiting.iterdir()}
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
+        patch.setattr(refresh, "open_store", fail)
+        run()
+    assert {file.name for file in layer.iterdir()} == second_parts != first_parts
+    assert {file.name for file in tmp_path.glob(f"{REPLACED}/*-{layer.name}/*")} == first_parts
+
+    assert_same_rows(run(), defined(awkward_dir, "full_refresh"))
+    manifest = json.loads((tmp_path / "site/archives/archives.json").read_text())
+    archives = {file.name for file in tmp_path.glob("site/archives/*.pmtiles")}
+    assert archives == {listed["file"] for listed in manifest} != set()
+
+
+def test_late_changesets_are_merged_and_an_idle_run_commits_nothing(spark, tmp_path):
+    data, output = tmp_path / "data", tmp_path / "output"
+    for ids in ([1, 20], [10]):
+        uploads = [changeset(id, created_at=datetime(2024, 3, id)) for id in ids]
+        add_file(data, "changesets", uploads)
+        add_file(data, "planet_history", [version(id, changeset=id) for id in ids])
+        data_dir = write_tables(data, members=[member()])
+        merged = jobs.rollup_incremental_merge(spark, data_dir, output=str(output))
+    assert sorted(row.edit_day.day for row in merged.collect()) == [1, 10, 20]
+
+    written = data_files(output)
+    assert jobs.rollup_incremental_merge(spark, data_dir, output=str(output)).count() == 3
+    assert data_files(output) == written
 
 
 def test_merging_the_same_changesets_again_changes_nothing(spark, awkward_dir, tmp_path):
