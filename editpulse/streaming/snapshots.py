@@ -1,5 +1,6 @@
 """Jobs that follow the snapshot table as its files land."""
 
+import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ from editpulse.storage.summaries import Summary
 from editpulse.storage.tables import AppendTable
 from editpulse.streaming.runner import consume, keep_aggregate
 
+# Spark puts the same random id into the names of all files of one write.
+_WRITE_ID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
+
 
 def stream_snapshot_series(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
@@ -24,7 +28,8 @@ def stream_snapshot_series(
     """Refresh the monthly website series whenever files of a new snapshot land.
 
     The series shows the newest snapshot seen so far. Its first file replaces all older months, and
-    files of older snapshots are ignored from then on. A snapshot published again starts afresh.
+    files of older snapshots are ignored from then on. Files that were read stay counted if they are
+    moved away, except that a snapshot published again starts afresh.
     """
     folder = output_folder(spark, output)
     # A row without a centroid counts towards no month, but still announces its snapshot.
@@ -40,27 +45,32 @@ def stream_snapshot_series(
     series = Summary(folder / "series", details, ["month"], _months)
 
     def store(batch: DataFrame, number: int) -> None:
-        # The details are all of one snapshot, so any row names it and one of its files.
-        shown = details.read().select("ds", "file").first()
+        # The details are all of one snapshot, so any row names it.
+        shown = details.read().select("ds").first()
         arrived = batch.select("ds", "file").orderBy(F.desc("ds")).first()
         if arrived and (not shown or arrived.ds >= shown.ds):
-            continues = shown and shown.ds == arrived.ds and _still_there(spark, shown.file)
-            commit = details.append if continues else details.replace
-            commit(_per_mapper(batch, arrived.ds).withColumn("file", F.lit(arrived.file)), number)
+            afresh = not shown or shown.ds < arrived.ds or _replaces(arrived.file, details.read())
+            commit = details.replace if afresh else details.append
+            commit(_condensed(batch.where(F.col("ds") == arrived.ds)), number)
         series.refresh()
 
     consume(rows, folder, store, every)
     return series.read()
 
 
-def _still_there(spark: SparkSession, uri: str) -> bool:
-    """Publishing a snapshot again replaces all of its files."""
-    return Location(spark, unquote(uri)).exists()
+def _replaces(arrived: str, details: DataFrame) -> bool:
+    """Whether a file is of a new write of its snapshot, which has left none of the files read."""
+    write = _WRITE_ID.search(arrived.rpartition("/")[2])
+    if not write:
+        return False
+    spark, files = details.sparkSession, details.select("file").dropna().toLocalIterator()
+    return not any(write[0] in uri or Location(spark, unquote(uri)).exists() for (uri,) in files)
 
 
-def _per_mapper(rows: DataFrame, ds: str) -> DataFrame:
-    groups = rows.where(F.col("ds") == ds).groupBy("ds", "month", "uid", "chapter")
-    return groups.agg(*sums("all_feats"))
+def _condensed(rows: DataFrame) -> DataFrame:
+    """A row for each month, mapper and chapter, and one without a month for each file."""
+    sets = [["ds", "month", "uid", "chapter"], ["ds", "file"]]
+    return rows.groupingSets(sets, "ds", "file", "month", "uid", "chapter").agg(*sums("all_feats"))
 
 
 def _months(rows: DataFrame) -> DataFrame:

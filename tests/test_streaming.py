@@ -132,6 +132,23 @@ def test_only_the_newest_snapshot_shows_in_the_series(spark, tmp_path):
     assert series_after("2024-11-01", 5, centroid=None) == []
 
 
+@pytest.mark.parametrize("archived", [1, 3])
+def test_files_that_are_archived_after_reading_stay_in_the_series(spark, tmp_path, archived):
+    data, output = tmp_path / "data", str(tmp_path / "output")
+
+    def deliver(month: int) -> Path:
+        file = add_file(data, "daily_stats", [stat(day=stat()["edit_day"].replace(month=month))])
+        return file.rename(file.with_stem(f"month-{month}"))
+
+    files = [deliver(month) for month in (1, 2, 3)]
+    streaming.stream_snapshot_series(spark, str(data), output=output)
+    for file in files[:archived]:
+        file.rename(tmp_path / file.name)
+    deliver(4)
+    series = streaming.stream_snapshot_series(spark, str(data), output=output)
+    assert {row.month.month: row.all_feats for row in series.collect()} == {1: 1, 2: 1, 3: 1, 4: 1}
+
+
 def test_a_snapshot_published_again_is_not_counted_twice(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(sources, "BATCH_BYTES", 1)
     data, ds = Location(spark, tmp_path / "with a space"), "2024-10-20"
