@@ -10,6 +10,9 @@ SNAPSHOT = "2024-10-20"
 PERIOD_START = date(2024, 1, 1)
 PERIOD_END = date(2024, 8, 18)
 
+# The map is rebuilt as it stood when the reporting period ended.
+MAP_MOMENT = datetime(2024, 8, 18)
+
 REPORT_YEAR = 2023
 WORKSHOP_START = date(2023, 1, 1)
 
@@ -20,7 +23,7 @@ COMPARED_CONTINENTS = ("Africa", "Asia", "Europe")
 # Mapping days that make someone an active contributor.
 ACTIVE_DAYS = 42
 
-# Where the stored rollup ends and the changesets to merge into it begin.
+# Where the first stored rollup ends and the changesets to merge into it begin.
 MERGE_CUTOFF = datetime(2024, 3, 16, 12)
 
 # The first and last starting day of the newcomers to be scored; earlier ones are learned from.

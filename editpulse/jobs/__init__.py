@@ -46,7 +46,9 @@ from editpulse.jobs.geography import (
 from editpulse.jobs.history import (
     approx_frequent_tags,
     feature_survival,
+    map_state_extract,
     mapper_influence_rank,
+    member_tag_changes,
     nodes_per_country,
 )
 from editpulse.jobs.impact import (
@@ -139,6 +141,7 @@ __all__ = [
     "hexagon_activity",
     "impact_report_export",
     "local_editing_by_chapter",
+    "map_state_extract",
     "map_tile_build",
     "mapathon_days",
     "mapped_area_components",
@@ -148,6 +151,7 @@ __all__ = [
     "median_distance_by_continent",
     "member_changesets",
     "member_share_by_country",
+    "member_tag_changes",
     "monthly_activity",
     "monthly_gender",
     "monthly_gender_wide",

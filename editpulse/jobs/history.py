@@ -1,9 +1,15 @@
 """Jobs on the element history of all accounts, members or not."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from editpulse import defaults
 from editpulse.plans import history
 from editpulse.sources.tables import read_table, read_tables
+from editpulse.storage.location import staging_folder
+from editpulse.storage.releases import release
+from editpulse.storage.scratch import output_folder
 
 
 def nodes_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +30,28 @@ def mapper_influence_rank(spark: SparkSession, data_dir: str, iterations: int =
 def approx_frequent_tags(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
     """The most used tags, which show what is mapped besides buildings, highways and amenities."""
     return history.frequent_tags(read_table(spark, data_dir, "planet_history"), share)
+
+
+def member_tag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What members' edits change: the tags that they add, remove or alter, by year and key."""
+    return history.tag_changes(*read_tables(spark, data_dir, "planet_history", "members"))
+
+
+def map_state_extract(
+    spark: SparkSession,
+    data_dir: str,
+    moment: datetime = defaults.MAP_MOMENT,
+    output: str | None = None,
+) -> DataFrame:
+    """Store the whole map as it stood at a moment, marking what members created or last touched.
+
+    The table is named after the moment, and takes the place of an earlier one once it is finished.
+    """
+    tables = read_tables(spark, data_dir, "planet_history", "members")
+    state, folder = history.map_state(*tables, moment), output_folder(spark, output)
+    name = f"map_{moment.isoformat().replace(':', '')}.parquet"
+    (folder / name).replaceable()
+    with staging_folder(folder) as staging:
+        state.write.parquet(str(staging / name), compression="zstd")
+        stored = release(staging / name, folder)
+    return spark.read.schema(state.schema).parquet(str(stored))

@@ -1,12 +1,15 @@
 """Questions about the whole element history, the largest table."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions.numbers import sums
 from editpulse.operators.graphs import page_rank
-from editpulse.plans.changesets import CLASS_KEYS, by_members
-from editpulse.plans.edits import country_index
+from editpulse.operators.joins import prefilter
+from editpulse.plans.changesets import CLASS_KEYS, by_members, with_membership
+from editpulse.plans.edits import country_index, mappers
 from editpulse.storage.scratch import materialize
 
 ELEMENT = ["element_type", "id"]
@@ -140,3 +143,59 @@ def frequent_tags(history: DataFrame, share: float) -> DataFrame:
         F.col("count").alias("uses_estimate"),
         "total_uses",
     )
+
+
+def map_state(history: DataFrame, members: DataFrame, moment: datetime) -> DataFrame:
+    """The elements that were visible just before ``moment``, each in its highest version.
+
+    ``created_by_member`` is null if the first version is missing. Tasks reduce their own versions
+    of an element to one row, so the history is shuffled once and never sorted by version.
+    """
+    state = ["element_version", "changeset", "edited_at", "lon", "lat", "tags"]
+    earlier = history.where(F.col("edited_at") < F.lit(moment.isoformat()).cast("timestamp_ntz"))
+    elements = (
+        with_membership(earlier, members, spread_by=["id"])
+        .groupBy(*ELEMENT)
+        .agg(
+            F.max_by(F.struct(*state, "visible", "is_member"), "element_version").alias("state"),
+            F.size(F.collect_set("element_version")).cast("bigint").alias("versions"),
+            F.expr("bool_or(is_member) FILTER (WHERE element_version = 1) AS created_by_member"),
+        )
+    )
+    return elements.where("state.visible").selectExpr(
+        *ELEMENT,
+        *(f"state.{name}" for name in state),
+        "versions",
+        "state.is_member AS last_by_member",
+        "created_by_member",
+    )
+
+
+def tag_changes(history: DataFrame, members: DataFrame) -> DataFrame:
+    """By year and key, the tags that members add, remove or alter against the version before.
+
+    Versions meet in a join on element and number, a key that no two different rows share.
+    """
+    version = [*ELEMENT, "element_version"]
+    visible = history.where("visible")
+    later = visible.where("element_version > 1")
+    own = later.select(*version, "uid", F.year("edited_at").alias("year"), "tags")
+    edits = materialize(by_members(own, members).dropDuplicates(version))
+    before = (
+        prefilter(visible, edits.select("id"))
+        .selectExpr(*ELEMENT, "element_version + 1 AS element_version", "tags AS old")
+        .dropDuplicates(version)
+    )
+    change = """CASE
+        WHEN old[tag_key] IS NULL THEN 'added'
+        WHEN tags[tag_key] IS NULL THEN 'removed'
+        WHEN old[tag_key] != tags[tag_key] THEN 'altered'
+    END"""
+    return (
+        edits.join(before, version)
+        .withColumn("tag_key", F.explode(F.array_union(F.map_keys("tags"), F.map_keys("old"))))
+        .withColumn("change", F.expr(change))
+        .dropna(subset="change")
+        .groupBy("year", "tag_key", "change")
+        .agg(F.count("*").alias("edits"), F.count_distinct(*ELEMENT).alias("elements"), mappers())
+    )
