@@ -12,9 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from editpulse import jobs, streaming
 from editpulse.session import build_session
 from editpulse.sources.boundaries import read_boundaries
-from editpulse.sources.tables import read_table, register_views, table_path
+from editpulse.sources.tables import (
+    RAW_TABLES,
+    read_table,
+    register_views,
+    require_snapshot,
+    table_path,
+)
 from editpulse.storage.location import Location
-from editpulse.storage.tables import read_stored
+from editpulse.storage.tables import read_stored, superseded_folders
+from editpulse.warehouse import Warehouse
 
 Job = Callable[..., DataFrame]
 
@@ -26,6 +33,7 @@ JOBS: dict[str, Job] = {
 OPTIONS = {
     "after": "count only days later than this",
     "archives": "also publish the tile archives",
+    "area_zoom": "the zoom of the tile that an archive covers",
     "continent": "the continent to report on",
     "continents": "the continents to compare",
     "count": "how many to list or to find",
@@ -37,16 +45,20 @@ OPTIONS = {
     "first": "score those who started on this day or later, and learn from the others",
     "geojson": "the file to read",
     "incremental": "read only the history files that are new since the last run",
+    "inputs": "catalog tables to read as the changesets, the history and the roster",
     "iterations": "how many steps to take",
     "km": "the greatest distance from a campus",
     "last": "score those who started on this day or earlier",
     "lengths": "the lengths of the windows in days",
     "min_days": "the mapping days that make an active contributor",
     "min_mappers": "the fewest mappers that make an event",
+    "moment": "count only edits made before this",
     "name": "the table's folder",
     "new": "the later snapshot",
     "old": "the earlier snapshot",
     "output": "the folder to write to; by default a new one in the shared folder",
+    "parts": "over how many archives the features of an area and period are spread",
+    "period": "the time that an archive covers: year, month or day",
     "query": "the statement to run",
     "recent_days": "for how many days after an upload a member counts as active",
     "resolution": "the H3 resolution, from 0 to 15",
@@ -80,12 +92,39 @@ def import_countries(spark: SparkSession, data_dir: str, geojson: str) -> DataFr
     return read_table(spark, data_dir, "countries").drop("rings")
 
 
+def warehouse_load(
+    spark: SparkSession,
+    data_dir: str,
+    inputs: tuple[str, ...] = RAW_TABLES,
+    table: str | None = None,
+) -> DataFrame:
+    """Load a snapshot from three catalog tables into the data folder, and total all by year."""
+    warehouse = Warehouse(spark, *inputs, output=data_dir, table=table)
+    warehouse.load()
+    return warehouse.report()
+
+
 def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table that a merge or streaming job keeps, given that job's output folder."""
     return read_stored(Location(spark, data_dir) / name)
 
 
-COMMANDS = JOBS | {tool.__name__: tool for tool in (sql, import_countries, stored_table)}
+def stored_leftovers(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """List the folders of a stored table that it no longer needs, and that can be deleted."""
+    folders = superseded_folders(Location(spark, data_dir) / name)
+    return spark.createDataFrame([(str(x), x.size()) for x in folders], "folder string, bytes long")
+
+
+_TOOLS = (sql, import_countries, warehouse_load, stored_table, stored_leftovers)
+COMMANDS = JOBS | {tool.__name__: tool for tool in _TOOLS}
+
+
+def _check_snapshots(spark: SparkSession, job: str, options: dict) -> None:
+    """A mistyped snapshot would give an empty result, and put empty files in place of good ones."""
+    # The first load makes the snapshot that it names, and a stream waits for it.
+    if job != "snapshot_first_load" and job not in streaming.__all__:
+        for ds in filter(None, map(options.get, ("ds", "old", "new"))):
+            require_snapshot(spark, options["data_dir"], ds)
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -132,6 +171,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("editpulse").setLevel(logging.INFO)
 
     spark = build_session(overrides=dict(setting.split("=", 1) for setting in settings))
+    _check_snapshots(spark, job, options)
     result = COMMANDS[job](spark, **options)
     if save:
         result.write.parquet(save)

@@ -14,7 +14,7 @@ SNAPSHOT_ZOOM = 15
 MAX_ZOOM = 18
 
 # Beyond the edge of the map at 85.05 degrees, but short of the poles where the projection fails.
-_POLAR_LATITUDE = 89.0
+POLAR_LATITUDE = 89.0
 
 
 def world_x(lon: Column) -> Column:
@@ -24,7 +24,7 @@ def world_x(lon: Column) -> Column:
 
 def world_y(lat: Column) -> Column:
     """The position on the world map, from 0 in the north to 1 in the south."""
-    sine = F.sin(F.radians(clamp(lat, -_POLAR_LATITUDE, _POLAR_LATITUDE)))
+    sine = F.sin(F.radians(clamp(lat, -POLAR_LATITUDE, POLAR_LATITUDE)))
     return 0.5 - F.log((1 + sine) / (1 - sine)) / (4 * math.pi)
 
 

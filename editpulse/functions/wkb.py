@@ -5,6 +5,7 @@ double, but putting the IEEE 754 fields together with integer arithmetic is exac
 """
 
 import struct
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -74,9 +75,13 @@ def _encode(outlines: pa.Array) -> pa.Array:
     return pa.array([_shape(data[start:end]) for start, end in zip([0, *ends], ends)], pa.binary())
 
 
+def outline_function() -> Callable[[Column], Column]:
+    return F.arrow_udf(_encode, "binary")
+
+
 def outline(corners: Column) -> Column:
     """An array of (lon, lat) corners as a WKB point, line or closed polygon, by their number."""
-    return F.arrow_udf(_encode, "binary")(corners)
+    return outline_function()(corners)
 
 
 def point(lon: Column, lat: Column) -> Column:

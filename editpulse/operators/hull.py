@@ -1,6 +1,6 @@
 """Planar convex hulls of groups of points."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 from itertools import accumulate, pairwise
 
@@ -95,9 +95,13 @@ def _hull_of_each(groups: pa.Array) -> pa.Array:
     return pa.array(hulls, pa.list_(pa.struct([("lon", pa.float64()), ("lat", pa.float64())])))
 
 
+def hull_function() -> Callable[[Column], Column]:
+    return F.arrow_udf(_hull_of_each, ArrayType(POINT))
+
+
 def hull_of(points: Column) -> Column:
     """The corners of the hull of a list of (lon, lat), which is neither null nor very long."""
-    return F.arrow_udf(_hull_of_each, ArrayType(POINT))(points)
+    return hull_function()(points)
 
 
 def convex_hulls(points: DataFrame, keys: Sequence[str]) -> DataFrame:

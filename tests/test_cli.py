@@ -61,6 +61,12 @@ def test_a_snapshot_name_has_to_be_a_date(awkward_dir, run):
         run("snapshot_extract", awkward_dir, "--ds", "../elsewhere")
 
 
+def test_an_unknown_snapshot_is_refused_before_anything_is_written(awkward_dir, tmp_path, run):
+    with pytest.raises(LookupError, match="no snapshot 2024-10-02"):
+        run("dashboard_export", awkward_dir, "--ds", "2024-10-02", "--output", tmp_path)
+    assert not list(tmp_path.iterdir())
+
+
 def test_countries_come_back_from_geojson(spark, tmp_path, run):
     def feature(country: dict) -> dict:
         rings = [[[at["lon"], at["lat"]] for at in ring] for ring in country["rings"]]
