@@ -3,7 +3,7 @@
 The construction is that of Berglund, Martens and van der Merwe, "Constructing a BPE Tokenization
 DFA" (2024). It starts with one state that accepts every byte, and applies a gadget per merge (u, v):
 
-1. wherever u can be read, a new arc uv leads to the state that v leads to;
+1. wherever u and then v can be read, a new arc uv leads straight to where v does;
 2. u now leads to a copy of its old state that lacks the arc v.
 
 All arcs with one label end in the same state, so the transition table only has to say which labels
@@ -23,6 +23,10 @@ Merge = tuple[int, int, int]
 Spelling = tuple[bytes, bool, bool]
 
 
+def _has_arc(row: array, column: int) -> bool:
+    return bisect_right(row, column) % 2 == 0
+
+
 def _without(row: array, start: int, stop: int) -> array:
     """A copy of a state's row with a gap from ``start`` to ``stop``."""
     before, after = bisect_left(row, start), bisect_right(row, stop)
@@ -46,10 +50,13 @@ class MergeAutomaton:
         self.start = array("H" if len(spellings) < 2**16 else "I")
         targets = dict.fromkeys(single, self.start)
         for (left, right, merged), (offset, gap) in zip(merges, reversed(layout)):
-            if merged in targets or left not in targets or right not in targets:
+            if merged in columns or left not in columns or right not in columns:
                 raise ValueError("Each merge has to make a new token from earlier ones")
-            columns[merged], targets[merged] = columns[left] + offset, targets[right]
-            targets[left] = _without(targets[left], columns[right], columns[right] + gap)
+            columns[merged] = columns[left] + offset
+            # Earlier merges may have left no path that reads the two tokens in a row.
+            if left in targets and right in targets and _has_arc(targets[left], columns[right]):
+                targets[merged] = targets[right]
+                targets[left] = _without(targets[left], columns[right], columns[right] + gap)
 
         self.inner, self.final = {}, {}
         for token, target in targets.items():
@@ -71,7 +78,7 @@ class MergeAutomaton:
         state, start, stop = self.start, 0, min(length, longest)
         while start < length:
             arc = (final if stop == length else inner).get(word[start:stop])
-            if arc and bisect_right(state, arc[1]) % 2 == 0:
+            if arc and _has_arc(state, arc[1]):
                 labels.append(arc[0])
                 trail.append((state, start, stop))
                 state, start, stop = arc[2], stop, min(length, stop + longest)
