@@ -17,7 +17,13 @@ _BLOCKS = (
     | HEADINGS
     | _CONTAINERS
 )
-_ENDED_BY_SIBLING = {"dd", "dt", "li", "td", "th", "tr"}
+# The elements whose end tag may be left out before each of these.
+_IMPLIED_ENDS = {
+    "li": {"li"},
+    **dict.fromkeys(("dd", "dt"), {"dd", "dt"}),
+    **dict.fromkeys(("td", "th"), {"td", "th"}),
+    "tr": {"td", "th", "tr"},
+}
 
 # Words in a class, id or role with which sites name what is not the article.
 _FURNITURE_WORDS = set(
@@ -71,9 +77,10 @@ class _LineReader(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCKS:
             self.end_line()
-            self._close("p" if tag != "br" else "")
-            if tag in _ENDED_BY_SIBLING and self._stack[-1].tag == tag:
-                self._close(tag)
+            if tag != "br":
+                self._close("p")
+            while self._stack[-1].tag in _IMPLIED_ENDS.get(tag, ()):
+                self._close(self._stack[-1].tag)
         self._tags += 1
         if tag not in _EMPTY:
             self._stack.append(self._enter(tag, dict(attrs)))
