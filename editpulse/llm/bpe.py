@@ -47,9 +47,9 @@ def _check_supported(settings: dict) -> None:
     options = [model.get(x) for x in ("dropout", "continuing_subword_prefix", "ignore_merges")]
     for token in settings["added_tokens"]:
         options += [token[x] for x in ("single_word", "lstrip", "rstrip", "normalized")]
-    byte_level = "ByteLevel" in json.dumps(settings["pre_tokenizer"])
+    byte_level = model["type"] == "BPE" and "ByteLevel" in json.dumps(settings["pre_tokenizer"])
     decoder = (settings["decoder"] or {}).get("type")
-    if model["type"] != "BPE" or not byte_level or decoder not in (None, "ByteLevel") or any(options):
+    if not byte_level or decoder not in (None, "ByteLevel") or any(options):
         raise ValueError("Only plain byte-level BPE tokenizers are supported")
 
 
@@ -124,8 +124,8 @@ class BpeTokenizer:
         def words(text: str) -> list[str]:
             if pattern and not _BEYOND_LATIN.search(text):
                 return pattern.findall(text.lower())
-            pieces = splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)
-            return [_bytes_of(piece).decode() for piece, _ in pieces]
+            normal = normalizer.normalize_str(text) if normalizer else text
+            return [_bytes_of(piece).decode() for piece, _ in splitter.pre_tokenize_str(normal)]
 
         return words
 
@@ -159,5 +159,5 @@ class BpeTokenizer:
         if labels.null_count:
             rows = pc.list_parent_indices(ids).filter(labels.is_valid()).to_numpy()
             labels, lengths = labels.drop_null(), np.bincount(rows, minlength=len(ids))
-        joined = pc.binary_join(lists_of(labels, lengths), b"" if self._settings["decoder"] else b" ")
-        return pa.array(strings(joined), pa.string())
+        between = b"" if self._settings["decoder"] else b" "
+        return pa.array(strings(pc.binary_join(lists_of(labels, lengths), between)), pa.string())

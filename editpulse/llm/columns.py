@@ -48,7 +48,3 @@ def one_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     )
     chosen = several.groupBy("key").agg(F.max_by("row", F.struct("content")).alias("row"))
     return unpack_row(single.select("row").union(chosen.select("row")))
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

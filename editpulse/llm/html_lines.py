@@ -8,7 +8,9 @@ from typing import NamedTuple
 # Elements by what they mean for the text, after the HTML standard.
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("button canvas iframe noscript script select style svg template textarea title".split())
+_UNSEEN = set(
+    "button canvas iframe noscript script select style svg template textarea title".split()
+)
 _FURNITURE = set("aside dialog footer menu nav".split())
 _CONTAINERS = set("article body div form header main section".split()) | _FURNITURE
 _BLOCKS = (

@@ -43,7 +43,7 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 
 def _dense_lines(lines: list[Line], sigma: float) -> list[Line]:
-    """The lines of the high cluster, which are rich in text both alone and with their neighbours."""
+    """The lines of the high cluster, rich in text both alone and with their neighbours."""
     # On a logarithmic scale, one very long paragraph does not make the others look like markup.
     ratios = np.log1p(tag_ratios(lines))
     smoothed = smooth(ratios, sigma)

@@ -89,7 +89,7 @@ class JaccardJoin:
         )
 
     def pairs(self) -> DataFrame:
-        """Each match between representatives: ``doc_id``, a greater ``other_id``, ``similarity``."""
+        """Each match of representatives: ``doc_id``, a greater ``other_id``, ``similarity``."""
         schema = "doc_id long, other_id long, similarity double"
         join = partial(_matches, self._threshold)
         return links.join_tiles(self._entries, links.every_chunk(), join, schema)
@@ -108,8 +108,8 @@ class JaccardJoin:
             components = connected_components(components.union(remaining))
 
         placed = links.with_component(self.members, components)
-        documents = self._texts.select("id").join(self._sets, "id", "left").join(placed, "id", "left")
-        return documents.selectExpr(
+        documents = self._texts.select("id").join(self._sets, "id", "left")
+        return documents.join(placed, "id", "left").selectExpr(
             "id AS doc_id",
             "coalesce(size, 0) AS n_shingles",
             "coalesce(component_id, id) AS component_id",

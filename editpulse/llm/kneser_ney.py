@@ -90,7 +90,8 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for label in (0, 1):
             for texts in string_slices([batch["text"].filter(pc.equal(batch["label"], label))]):
                 pairs, counts = np.unique(word_pairs(texts)[0], return_counts=True)
-                yield pa.record_batch([pairs, counts * (1 - label), counts * label], ["key", *CLASSES])
+                by_class = counts * (1 - label), counts * label
+                yield pa.record_batch([pairs, *by_class], ["key", *CLASSES])
 
 
 def _counts(examples: DataFrame, discount: float) -> DataFrame:

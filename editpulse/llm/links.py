@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.llm.columns import shuffle_partitions
-from editpulse.operators.joins import lookup_join
+from editpulse.operators.joins import lookup_join, shuffle_partitions
 from editpulse.storage.scratch import materialize
 
 # Takes a list's key, its rows in one tile, and masks of the tile's left and right chunk.

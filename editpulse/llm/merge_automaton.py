@@ -1,7 +1,7 @@
 """A deterministic automaton that accepts exactly the token sequences that BPE can produce.
 
 The construction is that of Berglund, Martens and van der Merwe, "Constructing a BPE Tokenization
-DFA" (2024). It starts with one state that accepts every byte, and applies a gadget per merge (u, v):
+DFA" (2024). From one state that accepts every byte, it applies a gadget for each merge (u, v):
 
 1. wherever u and then v can be read, a new arc uv leads straight to where v does;
 2. u now leads to a copy of its old state that lacks the arc v.

@@ -84,7 +84,7 @@ def _by_source(rows: DataFrame, lookup: DataFrame, *keys: str, spread_by: str) -
 
 
 def _schedule(blocks: DataFrame, target: MixTarget, seed: int) -> DataFrame:
-    """The blocks to draw in each ``epoch``, with the ``room`` that their source's quota has left."""
+    """The blocks to draw in each ``epoch``, with the ``room`` left in their source's quota."""
     sizes = blocks.groupBy("source").agg(F.sum("block_tokens").alias("tokens"))
     weights = materialize(source_weights(sizes, target).where("quota > 0"))
     epochs = F.expr("explode(sequence(0, int((quota - 1) div tokens)))")

@@ -107,15 +107,16 @@ def _candidates(
     """Each left row with the right rows that share enough pivots with it, every pair once."""
     rows, length = described.shape
     order = np.argsort(described[right], axis=None)
-    listed_pivots, listed_rows = described[right].ravel()[order], np.flatnonzero(right)[order // length]
+    listed_pivots = described[right].ravel()[order]
+    listed_rows = np.flatnonzero(right)[order // length]
     probes = np.flatnonzero(left)
     for start in range(0, len(probes), _ROWS_AT_ONCE):
         batch = probes[start : start + _ROWS_AT_ONCE]
         first = np.searchsorted(listed_pivots, described[batch].ravel())
         counts = np.searchsorted(listed_pivots, described[batch].ravel(), "right") - first
         cells = np.repeat(np.arange(len(first)) // length * rows, counts)
-        shared = np.bincount(cells + listed_rows[ranges(first, counts)], minlength=len(batch) * rows)
-        enough = shared.reshape(-1, rows) >= min_shared
+        cells += listed_rows[ranges(first, counts)]
+        enough = np.bincount(cells, minlength=len(batch) * rows).reshape(-1, rows) >= min_shared
         enough &= ~left | (np.arange(rows) < batch[:, None])
         for index in np.flatnonzero(enough.any(axis=1)):
             yield batch[index], np.flatnonzero(enough[index])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from editpulse.llm.columns import let
 
 # The encodings in which keys are written, the narrowest first, each with the strings that suggest
-# it. Letters of one case are no sign of base 32 or 36 without a digit; ordinary words are like that.
+# it. Letters of one case are no sign of base 32 or 36 without a digit, as words are like that.
 ENCODINGS = (
     (r"[0-9]+", digits),
     (r"[0-9a-f]+", digits + "abcdef"),
@@ -65,10 +65,8 @@ def _with_next(values: Column, combine) -> Column:
 
 def _standardised(token: Column, alphabet: Column) -> Column:
     """Each symbol's place in the alphabet, scaled to mean 0 and variance 1 for random symbols."""
-    k = F.length(alphabet)
-    return F.transform(
-        F.split(token, ""), lambda x: (F.position(x, alphabet) - (k + 1) / 2) / F.sqrt((k**2 - 1) / 12)
-    )
+    mean, spread = (F.length(alphabet) + 1) / 2, F.sqrt((F.length(alphabet) ** 2 - 1) / 12)
+    return F.transform(F.split(token, ""), lambda x: (F.position(x, alphabet) - mean) / spread)
 
 
 def battery(token: Column) -> Column:
@@ -123,7 +121,8 @@ def discoveries(candidates: Column, rate: float) -> Column:
     """The structs whose first field ``p`` passes Benjamini and Hochberg's procedure at ``rate``."""
 
     def leading(ranked: Column) -> Column:
-        passing = F.transform(ranked, lambda x, i: F.when(x.p * F.size(ranked) <= rate * (i + 1), i + 1))
+        tests = F.size(ranked)
+        passing = F.transform(ranked, lambda x, i: F.when(x.p * tests <= rate * (i + 1), i + 1))
         return F.slice(ranked, 1, F.zeroifnull(F.array_max(passing)))
 
     return let(F.sort_array(candidates), leading)

@@ -121,7 +121,9 @@ def redact(text: Column, spans: Column, placeholder: str = PLACEHOLDER) -> Colum
         # Text is uncovered just where the i-th end comes before the (i + 1)-th start.
         firsts = F.array_prepend(F.sort_array(found["end"]), 0)
         lasts = F.array_append(F.sort_array(found["start"]), F.length(text))
-        between = F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("at"), (b - a).alias("n")))
+        between = F.zip_with(
+            firsts, lasts, lambda at, end: F.struct(at.alias("at"), (end - at).alias("n"))
+        )
         return F.filter(between, lambda gap, i: (gap.n > 0) | (i == 0) | (i == F.size(found)))
 
     def rewritten(found: Column) -> Column:

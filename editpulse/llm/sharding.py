@@ -84,8 +84,8 @@ def _directory(loads: DataFrame, limit: int) -> Iterator[tuple[int, DataFrame]]:
         oversized = level.where("bucket IS NULL").select("slot")
         if oversized.isEmpty():
             return
-        loads = materialize(lookup_join(loads, oversized, ["slot"], "left_semi", spread_by=["hash"]))
-        bits = min(_LEVEL_BITS, HASH_BITS - depth)
+        pending = lookup_join(loads, oversized, ["slot"], "left_semi", spread_by=["hash"])
+        loads, bits = materialize(pending), min(_LEVEL_BITS, HASH_BITS - depth)
 
 
 def assign_shards(

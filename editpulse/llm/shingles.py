@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.llm.batches import flat, lists_of, offsets_of, ranges, run_starts, text_ranges
-from editpulse.llm.columns import shuffle_partitions
+from editpulse.operators.joins import shuffle_partitions
 from editpulse.storage.scratch import materialize
 
 # About how many occurrences of shingles a task counts at a time.

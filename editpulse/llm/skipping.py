@@ -90,7 +90,7 @@ class SkippingJoin:
         return self.holders[tokens][:, sets >> 3] >> (sets & 7).astype(np.uint8) & 1
 
     def _candidates(self, probe: int, available: np.ndarray) -> np.ndarray:
-        """Read only the blocks of a fitting size, each up to the first position that is too late."""
+        """Read only blocks of a fitting size, each up to the first position that is too late."""
         size = self.sizes[probe]
         prefix = self.offsets[probe] + np.arange(self.prefixes[probe])
         own = prefix[self.listed[prefix]]

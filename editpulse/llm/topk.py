@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editpulse.llm.batches import lengths_of, matrix
-from editpulse.llm.columns import is_finite, one_per_id, shuffle_partitions
+from editpulse.llm.columns import is_finite, one_per_id
+from editpulse.operators.joins import shuffle_partitions
 
 BLOCK_ROWS = 8
 
@@ -23,6 +24,7 @@ TASK_NUMBERS = 2**19
 _STRIDE = 128
 
 _LONG = np.iinfo(np.int64)
+_HITS = "query_id long, vec_id long, score long"
 
 
 def quantize(vector: Column | str, scale: int = 1024) -> Column:
@@ -129,6 +131,6 @@ def top_k(
         .groupBy("batch", "shard")
         for side, part, count in ((asked, "shard", shards), (stored, "batch", batches))
     )
-    hits = asked.cogroup(stored).applyInArrow(search_shard, "query_id long, vec_id long, score long")
+    hits = asked.cogroup(stored).applyInArrow(search_shard, _HITS)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -117,7 +117,9 @@ def fit_toxicity(
     present = known.select("label", aside).distinct().collect()
     if len({row.label for row in present}) < 2:
         return ToxicityModel(None, None)
-    counted, unseen = (known.where(~aside), known.where(aside)) if len(present) == 4 else [known] * 2
+    counted, unseen = known.where(~aside), known.where(aside)
+    if len(present) < 4:
+        counted = unseen = known
     ratios = fit_ratios(counted.select("text", "label"))
     return ToxicityModel(ratios, _calibrate(ratios, unseen, calibration_rows))
 

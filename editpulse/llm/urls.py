@@ -15,7 +15,7 @@ ALLOW, BLOCK = "allow", "block"
 # Every task holds the whole trie, at up to 400 bytes a node. A longer list is refused.
 MAX_NODES = 2_000_000
 
-# A node maps labels or segments to nodes. None of these holds a slash, so two keys that do are free:
+# A node maps labels or segments to nodes. These hold no slash, so two keys with one are free:
 # one leads from a host to its paths, the other to the rules that end in the next segment.
 _PATHS, _RULES = "/paths", "/rules"
 
@@ -54,7 +54,7 @@ def _fitting_rules(trie: dict, host: str, path: str) -> Iterator[tuple]:
             if node is None:
                 break
             if rules := node.get(_RULES):
-                # A rule may end within a segment. Try the rules or the beginnings, whichever are fewer.
+                # A rule may end within a segment. Try the rules, or its beginnings if fewer.
                 cuts = range(len(segment) + 1)
                 tried = rules if len(rules) < len(cuts) else (segment[:cut] for cut in cuts)
                 yield from (rules[x] for x in tried if x in rules and segment.startswith(x))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 SYLLABLES = "ba de fi go hu ja ke li mo nu pa re si to vu".split()
-INSULTS = ["zorgwit", "zorgface", "quaxling", "xyrdle"]
+INSULTS = ["zorgawit", "zorgaface", "zorgaling", "xyrdle"]
 
 DOCS = "doc_id long, text string"
 

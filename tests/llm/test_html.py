@@ -37,8 +37,8 @@ LAYOUTS = {
         f"<!-- {OTHER} --><div hidden>{OTHER}</div>{STORY}<p style='display: none'>{OTHER}"
     ),
     "one box per block": (
-        f"<div>{LINKS}</div><div><h1>Title</h1></div><div>{FIRST}</div><div>Yes.</div><div>one</div>"
-        f"<div>two</div><div>{SECOND}<br>End.</div><div>{LINKS}</div>"
+        f"<div>{LINKS}</div><div><h1>Title</h1></div><div>{FIRST}</div><div>Yes.</div>"
+        f"<div>one</div><div>two</div><div>{SECOND}<br>End.</div><div>{LINKS}</div>"
     ),
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><small>© 2024</small></table>",
     "all in a form": f"<form><div>{LINKS}</div><div>{STORY}</div><input></form>",
@@ -68,7 +68,8 @@ def test_odd_pages(spark):
         LINKS: "",
         "<footer>Only a footer</footer><form>Your name <input></form>": "",
         "no  markup\n😀": "no markup 😀",
-        "<p>a&amp;lt;&nbsp;b<b>old</b> &#233;&#x1F600; &bogus; 1 < 2": "a&lt; bold é😀 &bogus; 1 < 2",
+        "<p>a&amp;lt;&nbsp;b<b>old</b>": "a&lt; bold",
+        "&#233;&#x1F600; &bogus; 1 < 2": "é😀 &bogus; 1 < 2",
         f"</div></p><![odd]><p>x &#{'9' * 5000};": "x �",
         "<div>" * 50_000 + "deep" + "</b>" * 50_000: "deep",
         f"<p>{FIRST}" * 10_000: "\n".join([FIRST] * 10_000),

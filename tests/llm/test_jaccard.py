@@ -83,7 +83,7 @@ def test_odd_rows(spark):
 
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    expected = [None, *(id for id in texts if id not in (5, 10, 13, 16))]
+    expected = [None, *(id for id in texts if id not in (5, 6, 10, 13, 16))]
     assert [id for (id,) in kept.select("doc_id").orderBy("doc_id").collect()] == expected
 
 

@@ -60,7 +60,7 @@ def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [None, 1.0], [math.nan, 1.0], [math.inf, 1.0]] * 2
     alike = [(20, [1.0, 0.0]), (21, [1e-200]), (22, [1e200, 1.0, 1.0])]
     rows = [*enumerate(unusable), *alike, alike[0], (None, [1.0, 0.0]), (23, [0.0, 1.0])]
-    embeddings = frame(spark, [(*row, 0, "clash") for row in rows], f"{SCHEMA}, id int, kept string")
+    embeddings = frame(spark, [(*row, 0, 0) for row in rows], f"{SCHEMA}, id int, kept int")
     expected = [(id, 0, id, True) for id in [*range(12), 23]]
     expected += [(id, 2, 20, id == 20) for id, _ in alike]
     assert sorted(map(tuple, near_duplicates(embeddings).collect())) == sorted(expected)

@@ -19,7 +19,11 @@ from tests.llm.corpus import DOCS, prose, read_rows
 from tests.tables import frame
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-FORMS = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+FORMS = [
+    ("assign", ASSIGNMENT, 2, 8),
+    ("access", "AKIA[A-Z0-9]+", 0, 16),
+    ("hex", "[0-9a-f]+", 0, 32),
+]
 
 ORDINARY = """
     internationalization Donaudampfschifffahrtsgesellschaft getUserAccountSettingsByName
@@ -79,7 +83,8 @@ def test_random_keys_of_every_encoding_are_found(spark, length, recall):
 
 def test_long_words_names_and_patterns_are_left_alone(spark):
     texts = [*ORDINARY, "thisIsAVeryLongName1" * 10_000]
-    assert [x for x, found in zip(texts, applied(spark, texts, find_secrets("text"))) if found] == []
+    found = applied(spark, texts, find_secrets("text"))
+    assert [text for text, spans in zip(texts, found) if spans] == []
 
 
 def test_the_statistics_follow_their_formulas(spark):
@@ -101,7 +106,7 @@ def test_the_statistics_follow_their_formulas(spark):
 
 def test_false_discovery_control_steps_up(spark):
     lists = [[], [0.04], [0.04, 0.9], [0.9, 0.03, 0.035, 0.02]]
-    rows = frame(spark, [([{"p": p} for p in ps],) for ps in lists], "tests array<struct<p double>>")
+    rows = frame(spark, [([(p,) for p in ps],) for ps in lists], "tests array<struct<p double>>")
     kept = rows.select(discoveries(F.col("tests"), 0.05)["p"]).collect()
     assert [row[0] for row in kept] == [[], [0.04], [], [0.02, 0.03, 0.035]]
 
@@ -112,8 +117,9 @@ def test_redaction_merges_overlaps_and_leaves_nothing_to_find(spark):
         "": "",
         "nothing here": "nothing here",
         "a" * 32: "[SECRET]",
-        f'😀 token = "X{"0" * 32}Y{"1" * 32}Z" and AKIA{"B" * 16}': '😀 token = "[SECRET]" and [SECRET]',
+        f"😀 token=X{'0' * 32}Y{'1' * 32}Z, AKIA{'B' * 16}": "😀 token=[SECRET], [SECRET]",
         f"{'f' * 32}AKIA{'B' * 16}\n": "[SECRET]\n",
     }
-    assert applied(spark, cases, redact(F.col("text"), find_secrets("text"))) == list(cases.values())
+    redacted = applied(spark, cases, redact(F.col("text"), find_secrets("text")))
+    assert redacted == list(cases.values())
     assert not any(applied(spark, cases.values(), find_secrets("text")))

@@ -45,7 +45,8 @@ def textbook_models(rows: list[tuple[str, int]]):
 
     def interpolate(counts: Counter, key: int, discount: float, lower: float) -> float:
         freed = sum(min(count, discount) for count in counts.values())
-        return (max(counts[key] - discount, 0) + freed * lower) / counts.total() if counts else lower
+        kept = max(counts[key] - discount, 0)
+        return (kept + freed * lower) / counts.total() if counts else lower
 
     def probability(label: int, before: int, word: int) -> float:
         stem = word >> 12
@@ -98,16 +99,20 @@ def test_held_out_labels_change_no_score(spark, samples, tmp_path):
 def test_a_much_copied_example_and_odd_texts(spark):
     draw = random.Random(2)
     rows = examples(draw, 400)
-    rows += [rows[0]] * 200 + [(None, 0), ("", 0), ("zorgwit", None), ("zorgwit", 7)]
+    rows += [rows[0]] * 200 + [(None, 0), ("", 0), ("xyrdle", None), ("xyrdle", 7)]
     table = frame(spark, [(*row, "clash") for row in rows], f"{EXAMPLES}, label string")
     model = fit_toxicity(table)
 
     long = prose(draw, 400_000)
-    texts, labels = zip(*examples(draw, 100), (long, 0), (insulting(draw, long), 1), ("ZORGWITS!", 1))
+    unusual = [(long, 0), (insulting(draw, long), 1), ("XYRDLE!", 1)]
+    texts, labels = zip(*examples(draw, 100), *unusual)
     null, empty, signs, *others = scores(spark, model, [None, "", " ?! ", *texts])
     assert 0 < null == empty == signs < 0.5
     assert tuple(np.array(others) >= 0.5) == labels
 
+    new_form_of_an_insult, new_word = scores(spark, model, ["ba zorgahead", "ba blockhead"])
+    assert new_form_of_an_insult > 2 * new_word
+
 
 def test_a_phrase_of_harmless_words(spark):
     def threatening(draw: random.Random, text: str) -> str:
