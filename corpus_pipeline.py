@@ -16,7 +16,7 @@ from editpulse.storage.scratch import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents finds toxic. Null text counts as empty."""
+    """Drop what a model of the folder's labelled documents finds toxic. Null text is empty."""
     return docs.where(queries.toxicity_model(spark, sf_dir).score("text") < queries.TOXIC_FROM)
 
 
@@ -29,7 +29,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a placeholder in place of each secret. Rows without any, or without text, do not change."""
+    """Replace each secret by a placeholder. Rows without any, or without text, do not change."""
     scanned = docs.select(whole_row(), find_secrets("text").alias("spans"))
     redacted = scanned.withColumn("text", redact(F.col("row.text"), F.col("spans")))
     length = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
@@ -38,7 +38,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin large sources and repeat small ones, with a row per draw. Blank texts are never drawn."""
+    """Thin large sources and repeat small ones, with a row per draw. Blank texts are not drawn."""
     return unpack_row(mix_sources(docs.select(whole_row(), "doc_id", "text", "source")))
 
 
