@@ -29,7 +29,9 @@ def read_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "countries")
 
 
-def checked_raw_tables(spark: SparkSession, data_dir: str, inputs: Sequence[str]) -> list[DataFrame]:
+def checked_raw_tables(
+    spark: SparkSession, data_dir: str, inputs: Sequence[str]
+) -> list[DataFrame]:
     """The raw tables of the folder, or the catalog tables ``inputs``, if no column is missing."""
     if not inputs:
         require_columns(spark, data_dir, *RAW_TABLES)
@@ -39,7 +41,7 @@ def checked_raw_tables(spark: SparkSession, data_dir: str, inputs: Sequence[str]
 def build_rollup(
     spark: SparkSession, data_dir: str, memory: Location | None = None, inputs: Sequence[str] = ()
 ) -> DataFrame:
-    """The rollup as the raw tables stand now: those of the folder, or the catalog tables ``inputs``.
+    """The rollup of the folder's raw tables, or of the catalog tables ``inputs``, as of now.
 
     With a ``memory`` folder, only history files that no earlier call has counted are read.
     """

@@ -49,7 +49,7 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 def read_raw_tables(
     spark: SparkSession, data_dir: str | None, names: Sequence[str] = ()
 ) -> list[DataFrame]:
-    """The changesets, the element history and the roster, from the folder or by catalog ``names``."""
+    """The changesets, the history and the roster, from the folder or by catalog ``names``."""
     if not names:
         return read_tables(spark, data_dir, *RAW_TABLES)
     if len(names) != len(RAW_TABLES):

@@ -102,7 +102,7 @@ class AppendTable:
         self._own_folders.append(folder)
 
     def _arrange(self, rows: DataFrame, is_base: bool) -> DataFrame:
-        """Lay out a folder's files. The base folder is the one that starts with the first commit."""
+        """Lay out a folder's files. The base folder is the one with the first commit."""
         return rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows
 
     def _compact(self, spans: list[_Span]) -> None:
