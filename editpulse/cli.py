@@ -1,10 +1,10 @@
 """The command line. Every job is a subcommand, and its keyword arguments are the options."""
 
-import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,7 +127,7 @@ def _check_snapshots(spark: SparkSession, job: str, options: dict) -> None:
             require_snapshot(spark, options["data_dir"], ds)
 
 
-def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _add_option(parser: ArgumentParser, parameter: inspect.Parameter, about: str) -> None:
     """An option for a parameter of the type ``T``, ``T | None`` or ``tuple[T, ...]``."""
     kind = next(iter(typing.get_args(parameter.annotation)), parameter.annotation)
     settings = {"action": "store_true"} if kind is bool else {"type": _PARSERS.get(kind, kind)}
@@ -137,13 +137,12 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         settings["required"] = True
     else:
         settings["default"] = parameter.default
-    about = OPTIONS.get(parameter.name, "")
     if settings.get("default"):
         about += f" (default: {parameter.default})"
     parser.add_argument("--" + parameter.name.replace("_", "-"), help=about, **settings)
 
 
-def _add_common_options(parser: argparse.ArgumentParser) -> None:
+def _add_common_options(parser: ArgumentParser) -> None:
     parser.add_argument("--save", metavar="PATH", help="store the result as new Parquet files")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     parser.add_argument(
@@ -151,28 +150,32 @@ def _add_common_options(parser: argparse.ArgumentParser) -> None:
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("editpulse", description="Analytics on members' map edits.")
+def build_parser(commands: Mapping[str, Job], meanings: Mapping[str, str]) -> ArgumentParser:
+    parser = ArgumentParser("editpulse", description="Analytics on members' map edits.")
     subcommands = parser.add_subparsers(title="jobs", dest="job", metavar="JOB", required=True)
-    for name, job in COMMANDS.items():
+    for name, job in commands.items():
         about = inspect.getdoc(job).replace("``", "")
         command = subcommands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            _add_option(command, parameter)
+            _add_option(command, parameter, meanings.get(parameter.name, ""))
         _add_common_options(command)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    commands: Mapping[str, Job] = COMMANDS,
+    more_options: Mapping[str, str] | None = None,
+) -> None:
+    options = vars(build_parser(commands, OPTIONS | (more_options or {})).parse_args(arguments))
     job, save, show, settings = (options.pop(name) for name in ("job", "save", "show", "conf"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("editpulse").setLevel(logging.INFO)
 
     spark = build_session(overrides=dict(setting.split("=", 1) for setting in settings))
     _check_snapshots(spark, job, options)
-    result = COMMANDS[job](spark, **options)
+    result = commands[job](spark, **options)
     if save:
         result.write.parquet(save)
         result = spark.read.parquet(save)

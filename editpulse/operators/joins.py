@@ -91,7 +91,7 @@ class SkewedFacts:
 
     rows: DataFrame
     on: Sequence[str]
-    spread_by: Sequence[str]
+    spread_by: Sequence[Column | str]
     reused: bool = False
 
     def join(
@@ -163,7 +163,7 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     *,
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     lookup_bytes: int | None = None,
     **matching,
 ) -> DataFrame:
