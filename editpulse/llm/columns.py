@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 from editpulse.operators.joins import lookup_join
 from editpulse.storage.scratch import materialize
 
+_COPIES_AT_ONCE = 4096
+
+# By default JSON keeps only milliseconds.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
@@ -48,3 +56,23 @@ def one_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     )
     chosen = several.groupBy("key").agg(F.max_by("row", F.struct("content")).alias("row"))
     return unpack_row(single.select("row").union(chosen.select("row")))
+
+
+def row_digest() -> Column:
+    """A digest of all that is in ``row``, whatever its types."""
+    return F.md5(F.to_json("row", _EXACT_TIMES))
+
+
+def fold_equal(rows: DataFrame) -> DataFrame:
+    """Equal rows as one, with their ``digest`` and their number of ``copies``."""
+    others = [name for name in rows.columns if name != "row"]
+    groups = rows.groupBy(*others, row_digest().alias("digest"))
+    return groups.agg(F.first("row").alias("row"), F.count("*").alias("copies"))
+
+
+def unfold(folded: DataFrame) -> DataFrame:
+    """Each row once per ``copy``, from 1 to ``copies``. Many tasks share a large number."""
+    starts = F.expr(f"explode(sequence(1L, copies, {_COPIES_AT_ONCE}L))")
+    numbers = F.expr(f"explode(sequence(start, least(copies, start + {_COPIES_AT_ONCE - 1})))")
+    batches = folded.where("copies > 0").withColumn("start", starts).repartition("digest", "start")
+    return batches.withColumn("copy", numbers)

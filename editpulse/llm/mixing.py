@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from editpulse.llm.columns import unpack_row, whole_row
+from editpulse.llm.columns import fold_equal, unfold, unpack_row, whole_row
 from editpulse.operators.joins import lookup_join
 from editpulse.storage.scratch import materialize
 
@@ -100,6 +100,15 @@ def _schedule(blocks: DataFrame, target: MixTarget, seed: int) -> DataFrame:
     )
 
 
+def _fill_room(last_blocks: DataFrame) -> DataFrame:
+    """As many rows of each source's last block as its ``room`` takes. Repeats travel as one row."""
+    in_block = Window.partitionBy("source").orderBy("lot", "digest")
+    tokens = F.col("n_tokens") * F.col("copies")
+    lined_up = fold_equal(last_blocks).withColumn("earlier", F.sum(tokens).over(in_block) - tokens)
+    taken = lined_up.withColumn("copies", F.expr("least(copies, (room - earlier) div n_tokens)"))
+    return unfold(taken).select(*last_blocks.columns)
+
+
 def mix_sources(
     docs: DataFrame,
     target: MixTarget = MixTarget(),
@@ -141,7 +150,5 @@ def mix_sources(
         _by_source(rows.where(has_tokens), schedule.where(condition), "block", spread_by="lot")
         for condition in ("block_tokens <= room", "block_tokens > room")
     )
-    in_block = Window.partitionBy("source").orderBy("lot").rowsBetween(Window.unboundedPreceding, 0)
-    cut = last.withColumn("drawn", F.sum("n_tokens").over(in_block)).where("drawn <= room")
-    draws = whole.unionByName(cut.drop("drawn"))
+    draws = whole.unionByName(_fill_room(last))
     return unpack_row(draws, "n_tokens", "weight", "epoch", "position")

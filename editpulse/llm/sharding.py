@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions.numbers import sums
-from editpulse.llm.columns import unpack_row, whole_row
+from editpulse.llm.columns import fold_equal, row_digest, unfold, unpack_row, whole_row
 from editpulse.operators.joins import lookup_join
 from editpulse.storage.location import Location
 from editpulse.storage.scratch import materialize
@@ -27,8 +27,6 @@ HASH_BITS = 62
 # the first looks at this many more bits.
 _LEVEL_BITS = 8
 
-_COPIES_AT_ONCE = 4096
-
 
 def _hash(*columns: Column | str) -> Column:
     """The deepest bucket of a row."""
@@ -45,18 +43,11 @@ def _loads(rows: DataFrame) -> DataFrame:
 
 def _rehash(rows: DataFrame, heavy: DataFrame) -> DataFrame:
     """Hash the rows of ``heavy`` keys by content, and equal rows by their number, to part them."""
-    rows = rows.withColumn("content", F.md5(F.to_json("row")))
     light, crowded = (
-        lookup_join(rows, heavy, ["hash"], how, spread_by=["content"])
+        lookup_join(rows, heavy, ["hash"], how, spread_by=[row_digest()])
         for how in ("left_anti", "left_semi")
     )
-    distinct = crowded.groupBy("content", "n_bytes").agg(
-        F.first("row").alias("row"), F.count("*").alias("copies")
-    )
-    starts = F.expr(f"explode(sequence(1L, copies, {_COPIES_AT_ONCE}L))")
-    numbers = F.expr(f"explode(sequence(start, least(copies, start + {_COPIES_AT_ONCE - 1})))")
-    batches = distinct.withColumn("start", starts).repartition("content", "start")
-    parted = batches.withColumn("copy", numbers).withColumn("hash", _hash("content", "copy"))
+    parted = unfold(fold_equal(crowded)).withColumn("hash", _hash("digest", "copy"))
     return light.select("row", "hash", "n_bytes").union(parted.select("row", "hash", "n_bytes"))
 
 

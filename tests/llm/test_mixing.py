@@ -79,3 +79,8 @@ def test_odd_rows(spark):
     expected = [(None, 2), (3, 1), (3, 1), (4, 500_000)]
     assert Counter(map(tuple, draws)) == Counter((*row, 2, 1.0) for row in expected)
     assert mix_sources(docs, MixTarget(budget=30), tokens=F.col("block")).count() == 15
+
+
+def test_a_block_of_equal_rows_is_cut_at_the_budget(spark):
+    same = spark.range(30_000).selectExpr("NULL AS doc_id", "'a b' AS text", "'web' AS source")
+    assert mix_sources(same, MixTarget(budget=20_001)).count() == 10_000
