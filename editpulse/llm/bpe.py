@@ -119,15 +119,20 @@ class BpeTokenizer:
         normalizer, splitter = stages.normalizer, stages.pre_tokenizer
         steps = (self._settings["normalizer"] or {}) | self._settings["pre_tokenizer"]
         usual = (steps.get("normalizers"), steps.get("pretokenizers"))
-        pattern = regex.compile(_WORDS) if usual == (_LOWER_CASING, _WORD_SPLITTING) else None
+        pattern = regex.compile(_WORDS)
 
-        def words(text: str) -> list[str]:
-            if pattern and not _BEYOND_LATIN.search(text):
-                return pattern.findall(text.lower())
+        def by_library(text: str) -> list[str]:
             normal = normalizer.normalize_str(text) if normalizer else text
             return [_bytes_of(piece).decode() for piece, _ in splitter.pre_tokenize_str(normal)]
 
-        return words
+        def by_pattern(text: str) -> list[str]:
+            if not _BEYOND_LATIN.search(text):
+                return pattern.findall(text.lower())
+            if " " not in text:
+                return by_library(text)
+            return [word for piece in text.split(" ") for word in by_pattern(piece)]
+
+        return by_pattern if usual == (_LOWER_CASING, _WORD_SPLITTING) else by_library
 
     def _encoded(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
         words, walk = self._word_splitter(), self._automaton.encode
