@@ -12,6 +12,7 @@ _UNSEEN = set(
     "button canvas iframe noscript script select style svg template textarea title".split()
 )
 _FURNITURE = set("aside dialog footer menu nav".split())
+_NEVER_FURNITURE = set("a b body code em html i strong".split())
 _CONTAINERS = set("article body div form header main section".split()) | _FURNITURE
 _BLOCKS = (
     set("address blockquote br caption center dd details dl dt fieldset figcaption figure".split())
@@ -123,7 +124,8 @@ class _LineReader(HTMLParser):
 
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> Context:
         outer = self._stack[-1]
-        words = _name_words(attributes) if attributes and tag not in ("html", "body") else set()
+        in_code = self._open["code"] or self._open["pre"]
+        words = set() if tag in _NEVER_FURNITURE or in_code else _name_words(attributes)
         is_main = tag == "main" or attributes.get("role") == "main"
         page_header = not outer.article and (tag == "header" or "header" in words)
         named = tag in _FURNITURE or page_header or not words.isdisjoint(_FURNITURE_WORDS)
@@ -143,7 +145,7 @@ class _LineReader(HTMLParser):
             (outer.form or tag == "form") and not is_main,
             outer.heading or tag in HEADINGS,
             (outer.link and tag not in _CONTAINERS) or (tag == "a" and "href" in attributes),
-            outer.unseen or hidden or (named and tag == "span" and not self._open["code"]),
+            outer.unseen or hidden or (named and tag not in _BLOCKS),
         )
 
 

@@ -67,6 +67,8 @@ def test_odd_pages(spark):
         "": "",
         LINKS: "",
         "<footer>Only a footer</footer><form>Your name <input></form>": "",
+        "<p><a class='nav'>See</a> <span class='ad'>Buy</span>this": "See this",
+        "<pre><span class='comment'># why</span></pre>": "# why",
         "no  markup\n😀": "no markup 😀",
         "<p>a&amp;lt;&nbsp;b<b>old</b>": "a&lt; bold",
         "&#233;&#x1F600; &bogus; 1 < 2": "é😀 &bogus; 1 < 2",
