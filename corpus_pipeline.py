@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder.
 return the columns of ``documents``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from editpulse.llm.columns import unpack_row, whole_row
 from editpulse.llm.jaccard import drop_near_duplicates
 from editpulse.llm.mixing import mix_sources
 from editpulse.llm.secret_scan import find_secrets, redact
+from editpulse.session import build_session
 from editpulse.storage.scratch import materialize
 
 
@@ -43,10 +46,18 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The ``token_ids`` of every row and their number; none for a null text."""
-    ids = queries.load_tokenizer().encode("text").alias("token_ids")
-    encoded = docs.select("doc_id", "lang", "source", ids)
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """The ``token_ids`` of every row, none for a null text, and a digest of what they decode to.
+
+    With the digest, a training job can tell whether it has loaded the same vocabulary.
+    """
+    labels = ["doc_id", "lang", "source"]
+    coded = docs.select(*labels, queries.load_tokenizer().round_trip("text").alias("coded"))
+    return coded.selectExpr(
+        *labels,
+        "coded.ids AS token_ids",
+        "bigint(size(coded.ids)) AS n_tokens",
+        "sha2(coded.decoded, 256) AS decoded_sha256",
+    )
 
 
 STAGES = [
@@ -64,3 +75,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents and labels")
+    parser.add_argument("output", help="a new folder for the tokenised rows")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
