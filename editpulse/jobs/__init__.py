@@ -70,6 +70,7 @@ from editpulse.jobs.models import (
     daily_mappers_forecast,
     mapper_segments,
     newcomer_return_model,
+    predicted_reviews,
     unusual_changesets,
 )
 from editpulse.jobs.numbers_page import (
@@ -163,6 +164,7 @@ __all__ = [
     "overall_counts",
     "period_report",
     "point_daily",
+    "predicted_reviews",
     "rollup_incremental_merge",
     "roster_upsert",
     "row_hashtag_histograms",

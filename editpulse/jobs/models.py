@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from editpulse import defaults
 from editpulse.jobs.inputs import read_edits
-from editpulse.models import anomalies, forecast, newcomers, segments
-from editpulse.sources.tables import read_raw_tables
+from editpulse.models import anomalies, forecast, newcomers, reviews, segments
+from editpulse.sources.tables import read_raw_tables, read_table, read_tables
 
 
 def newcomer_return_model(
@@ -39,9 +39,22 @@ def mapper_segments(
     return segments.segment(read_edits(spark, data_dir, ds), count)
 
 
-def unusual_changesets(spark: SparkSession, data_dir: str, threshold: float = 3.5) -> DataFrame:
+def unusual_changesets(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
     """Score every member changeset for signs of a bulk import, a bot or a mass deletion.
 
     Those marked ``unusual`` deserve a moderator's look before they count in the statistics.
     """
-    return anomalies.score(anomalies.evidence(*read_raw_tables(spark, data_dir)), threshold)
+    return anomalies.score(anomalies.member_evidence(*read_raw_tables(spark, data_dir)), threshold)
+
+
+def predicted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict a reviewer's verdict on every member changeset, to put the review queue in order.
+
+    Reviewed changesets are more often at fault than others, so the chances run high.
+    """
+    uploads = read_tables(spark, data_dir, "reviewed_changesets", "reviewed_history")
+    return reviews.predict_verdicts(
+        anomalies.evidence(*uploads),
+        read_table(spark, data_dir, "changeset_reviews"),
+        anomalies.member_evidence(*read_raw_tables(spark, data_dir)),
+    )

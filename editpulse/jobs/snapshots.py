@@ -155,7 +155,7 @@ def ensure_extract(spark: SparkSession, data_dir: str, ds: str, folder: Location
 def snapshot_extract(
     spark: SparkSession, data_dir: str, ds: str = defaults.SNAPSHOT, output: str | None = None
 ) -> DataFrame:
-    """Copy one snapshot once, with decoded points and a grid cell, for the exports to share."""
+    """Copy one snapshot once, with decoded points, cells and hexagons, for the exports to share."""
     extract = ensure_extract(spark, data_dir, ds, output_folder(spark, output))
     return extract.select(*snapshots.ROW_LABELS, "lon", "lat", "cell")
 

@@ -1,43 +1,58 @@
 """Member changesets that do not look like mapping by hand."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from editpulse.operators.joins import lookup_join
 from editpulse.plans.changesets import by_members, in_programme
 from editpulse.storage.scratch import materialize
 
-# What gives each kind of changeset away. Reported changes stand in where history is missing.
-# People sleep, so a day's uploads weigh more if they are spread over more than half of its hours.
+# What a changeset can do to an element.
+ACTIONS = {
+    "created": "element_version = 1",
+    "retagged": "element_version > 1 AND visible AND size(tags) > 0",
+    "deleted": "NOT visible",
+}
+
+# What gives each kind of changeset away. Such work is often split over several uploads, so the
+# account's whole hour counts too. Reported changes stand in where history is missing. People sleep,
+# so a day's uploads weigh more if they are spread over more than half of its hours.
 SIGNALS = {
-    "bulk_import": "if(elements > 0, created, num_changes)",
-    "bot": "uploads_that_day * greatest(hours_that_day / 12, 1)",
-    "mass_deletion": "deleted",
+    "creating": "if(elements > 0, sqrt(created * created_that_hour), num_changes)",
+    "retagging": "if(retagged > 0.7 * elements, retagged_that_hour, 0)",
+    "deleting": "if(deleted > 0.7 * elements, deleted_that_hour, deleted)",
+    "pace": "uploads_that_day * greatest(hours_that_day / 12, 1)",
 }
+REASONS = {"bulk_import": ["creating"], "bot": ["retagging", "pace"], "mass_deletion": ["deleting"]}
 
-# The ninth decile of a normal distribution lies this many standard deviations above its median.
-_NINTH_DECILE = 1.2816
+# The third quartile of a normal distribution lies this many standard deviations above its median.
+_THIRD_QUARTILE = 0.6745
 
 # Most changesets delete nothing. Without a least spread, a single deletion would stand out.
 _LEAST_SPREAD = 0.9
 
 
-def evidence(changesets: DataFrame, history: DataFrame, members: DataFrame) -> DataFrame:
-    """What each member changeset did, and how busy its account was on that day."""
-    uploads = by_members(changesets.where(in_programme()), members).select(
-        "id", "uid", "created_at", "num_changes", F.to_date("created_at").alias("day")
+def evidence(changesets: DataFrame, history: DataFrame) -> DataFrame:
+    """What each changeset did, and how busy its account was in that hour and on that day."""
+    counts = (F.expr(f"count_if({test}) AS {name}") for name, test in ACTIONS.items())
+    work = history.groupBy(F.expr("changeset AS id")).agg(F.expr("count(*) AS elements"), *counts)
+    timed = changesets.selectExpr(
+        "id", "uid", "created_at", "num_changes", "date(created_at) day", "hour(created_at) hour"
     )
-    pace = uploads.groupBy("uid", "day").agg(
-        F.count("*").alias("uploads_that_day"),
-        F.expr("bit_count(bit_or(shiftleft(1, hour(created_at)))) AS hours_that_day"),
+    uploads = materialize(timed.join(work, "id", "left").fillna(0, ["elements", *ACTIONS]))
+    hours = uploads.groupBy("uid", "day", "hour").agg(
+        F.count("*").alias("uploads_that_hour"),
+        *(F.sum(name).alias(f"{name}_that_hour") for name in ACTIONS),
     )
-    work = history.groupBy(F.col("changeset").alias("id")).agg(
-        F.count("*").alias("elements"),
-        F.expr("count_if(element_version = 1) AS created"),
-        F.expr("count_if(NOT visible) AS deleted"),
-    )
-    paced = lookup_join(uploads, materialize(pace), ["uid", "day"], spread_by=["id"]).drop("day")
-    return paced.join(work, "id", "left").fillna(0, ["elements", "created", "deleted"])
+    day = Window.partitionBy("uid", "day")
+    pace = hours.withColumn("uploads_that_day", F.sum("uploads_that_hour").over(day))
+    pace = materialize(pace.withColumn("hours_that_day", F.count("*").over(day)))
+    paced = lookup_join(uploads, pace, ["uid", "day", "hour"], spread_by=["id"], null_safe=True)
+    return paced.drop("day", "hour")
+
+
+def member_evidence(changesets: DataFrame, history: DataFrame, members: DataFrame) -> DataFrame:
+    return evidence(by_members(changesets.where(in_programme()), members), history)
 
 
 def _yardsticks(values: DataFrame) -> dict[str, tuple[float, float]]:
@@ -45,31 +60,37 @@ def _yardsticks(values: DataFrame) -> dict[str, tuple[float, float]]:
 
     Both come from quantiles, so the outliers being looked for do not move them.
     """
-    quantiles = (F.percentile_approx(name, [0.5, 0.9], 1000) for name in values.columns)
+    quantiles = (F.percentile_approx(name, [0.5, 0.75], 1000) for name in values.columns)
     yardsticks = {}
     for name, found in zip(values.columns, values.agg(*quantiles).first()):
         median, high = found or (0.0, 0.0)
-        yardsticks[name] = median, max((high - median) / _NINTH_DECILE, _LEAST_SPREAD)
+        yardsticks[name] = median, max((high - median) / _THIRD_QUARTILE, _LEAST_SPREAD)
     return yardsticks
 
 
 def score(facts: DataFrame, threshold: float) -> DataFrame:
-    """Add a score per signal, the greatest as ``score``, and from ``threshold`` on its ``reason``.
+    """Add a score per reason, the greatest as ``score``, and from ``threshold`` on its ``reason``.
 
     A score says by how many standard deviations the signal's logarithm exceeds the typical one.
     Each account weighs the same in the typical pace, where a bot would otherwise outvote everyone.
+    Creations are measured against the changesets that create anything.
     """
     facts = materialize(facts)
     logarithms = {name: F.log1p(F.expr(signal)) for name, signal in SIGNALS.items()}
-    signals = facts.withColumns(logarithms)
-    pace = signals.groupBy("uid").agg(F.avg("bot").alias("bot")).drop("uid")
-    yardsticks = _yardsticks(signals.select("bulk_import", "mass_deletion")) | _yardsticks(pace)
-    scores = {
-        f"{name}_score": F.greatest((logarithms[name] - typical) / spread, F.lit(0.0))
+    signals = facts.select("uid", *(value.alias(name) for name, value in logarithms.items()))
+    pace = signals.groupBy("uid").agg(F.avg("pace").alias("pace")).drop("uid")
+    work = signals.selectExpr("nullif(creating, 0) AS creating", "retagging", "deleting")
+    yardsticks = _yardsticks(work) | _yardsticks(pace)
+    deviations = {
+        name: (logarithms[name] - typical) / spread
         for name, (typical, spread) in yardsticks.items()
     }
+    scores = {
+        f"{reason}_score": F.greatest(*(deviations[name] for name in names), F.lit(0.0))
+        for reason, names in REASONS.items()
+    }
 
-    strongest = F.coalesce(*(F.when(F.expr(f"{name}_score = score"), name) for name in SIGNALS))
+    strongest = F.coalesce(*(F.when(F.expr(f"{name}_score = score"), name) for name in REASONS))
     unusual = F.col("score") >= threshold
     return (
         facts.withColumns(scores)

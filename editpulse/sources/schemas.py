@@ -97,6 +97,14 @@ MEMBER_UPDATES = StructType(
     + MEMBERS.fields
 )
 
+CHANGESET_REVIEWS = StructType(
+    [
+        StructField("changeset", LongType()),
+        StructField("reviewed_at", TimestampNTZType()),
+        StructField("verdict", StringType()),
+    ]
+)
+
 # The element history, reduced to what the rollup needs of it.
 ELEMENT_COUNTS = StructType(_fields(LongType(), "changeset", *COUNTERS))
 
@@ -108,4 +116,7 @@ TABLES = {
     "daily_stats": DAILY_STATS,
     "changeset_feed": CHANGESET_FEED,
     "member_updates": MEMBER_UPDATES,
+    "reviewed_changesets": CHANGESETS,
+    "reviewed_history": PLANET_HISTORY,
+    "changeset_reviews": CHANGESET_REVIEWS,
 }

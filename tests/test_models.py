@@ -5,9 +5,13 @@ from datetime import date, datetime, timedelta
 from statistics import fmean
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from editpulse import defaults, jobs
+from editpulse.models import anomalies, reviews
 from editpulse.models.segments import SHARES
+from editpulse.sources.tables import read_tables
 from tests import brute_force
 from tests.compare import assert_same_rows, defined, query, records
 from tests.tables import changeset, member, stat, version, write_tables
@@ -156,3 +160,33 @@ def test_planted_imports_bots_and_deletions_are_told_from_mapping_by_hand(spark,
     data_dir = write_tables(tmp_path, changesets=changesets, planet_history=history, members=roster)
     scored = jobs.unusual_changesets(spark, data_dir)
     assert dict(scored.select("id", "reason").collect()) == reasons
+
+
+@pytest.fixture(scope="module")
+def reviewed(spark, large_sample) -> tuple[DataFrame, DataFrame]:
+    """The evidence on the reviewed changesets, and their reviews."""
+    tables = "reviewed_changesets", "reviewed_history", "changeset_reviews"
+    *uploads, verdicts = read_tables(spark, large_sample, *tables)
+    return anomalies.evidence(*uploads), verdicts
+
+
+def agreement(predicted: DataFrame, verdicts: DataFrame) -> dict[str, float]:
+    """For each verdict of the reviewers, the share of changesets on which the prediction agrees."""
+    said = verdicts.selectExpr("changeset AS id", "verdict AS said").dropna().distinct()
+    compared = predicted.join(said, "id").groupBy("said")
+    return dict(compared.agg(F.expr("avg(int(said = verdict))")).collect())
+
+
+def test_unusual_changesets_are_mostly_those_that_reviewers_object_to(reviewed):
+    facts, verdicts = reviewed
+    named = F.expr("replace(nvl(reason, 'fine'), 'bulk_')")
+    shares = agreement(anomalies.score(facts, 3.0).withColumn("verdict", named), verdicts)
+    assert shares["fine"] > 0.97 and min(shares["bot"], shares["mass_deletion"]) > 0.8
+
+
+def test_verdicts_are_predicted_for_accounts_that_the_model_has_not_seen(reviewed):
+    facts, verdicts = reviewed
+    unseen = F.expr("pmod(hash(uid), 4) = 0")
+    predicted = reviews.predict_verdicts(facts.where(~unseen), verdicts, facts.where(unseen))
+    shares = agreement(predicted, verdicts)
+    assert len(shares) == 4 and shares["fine"] > 0.95 and min(shares.values()) > 0.8
