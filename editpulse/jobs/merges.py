@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse import defaults
-from editpulse.operators.joins import prefilter
+from editpulse.operators.joins import lookup_join, prefilter
 from editpulse.operators.windows import latest_per_key
 from editpulse.plans import rollup
 from editpulse.plans.changesets import element_counts, enrich, local_by_members
@@ -14,7 +14,7 @@ from editpulse.sources.tables import read_raw_tables, read_table
 from editpulse.storage.location import Location
 from editpulse.storage.scratch import materialize, output_folder
 from editpulse.storage.summaries import Summary
-from editpulse.storage.tables import KeyedTable
+from editpulse.storage.tables import AppendTable, KeyedTable
 
 MEMBERSHIP = ["uid", "chapter_id"]
 
@@ -31,23 +31,24 @@ def merge_changesets(
 ) -> DataFrame:
     """Merge the changesets that the rollup in a folder lacks, and return the whole rollup.
 
-    Beside the rollup lies a ledger of its changesets by id. Only the history of the others is read,
-    and only the groups that gain one are counted again, from the ledger.
+    Beside the rollup lies a ledger of its changesets, which is compared with these by id alone.
+    Only the history of the missing ones is read, and only their groups are counted again.
     """
     local = local_by_members(changesets, members)
     schema = _ledger_rows(local, history).schema
-    ledger = KeyedTable(folder / "ledger", schema, ["id"], sort_by="edit_day")
+    ledger = AppendTable(folder / "ledger", schema, sort_by="edit_day")
     stored = Summary(
         folder / "rollup",
         ledger,
         ["edit_day", "uid", "quadkey"],
         lambda rows: rollup.centred_totals(rows, _MERGED_MEASURES),
     )
-    missing = materialize(local.join(ledger.read(), "id", "left_anti"))
-    nearby = prefilter(history, missing.selectExpr("id AS changeset"), clustered=True)
+    ids = materialize(local.select("id").join(ledger.read(), "id", "left_anti"))
+    missing = lookup_join(local, ids, ["id"], "left_semi", spread_by=["id"])
+    nearby = prefilter(history, ids.toDF("changeset"), clustered=True)
     parts = materialize(_ledger_rows(missing, nearby))
     if not parts.isEmpty():
-        ledger.upsert(parts)
+        ledger.append(parts)
     # This also completes an earlier run that stopped between the ledger and the rollup.
     stored.refresh()
     return stored.read()

@@ -47,7 +47,7 @@ class Summary:
 
         touched = checkpoint(self._details.changes(after=shown).select(*keys).distinct())
         days = touched.agg(F.collect_set(keys[0])).first()[0]
-        nearby = self._details.read().where(F.col(keys[0]).isin(days))
+        nearby = self._details.read_where(F.col(keys[0]).isin(days))
         affected = lookup_join(nearby, touched, keys, "left_semi", spread_by=nearby.columns)
         groups = self._summarise(affected).withColumn("_remains", F.lit(True))
         self._table.upsert(

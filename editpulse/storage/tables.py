@@ -69,6 +69,10 @@ class AppendTable:
     def read(self) -> DataFrame:
         return self._combine(_spans(self.location))
 
+    def read_where(self, condition: Column) -> DataFrame:
+        """The rows that meet a condition, which reaches the scan of every folder."""
+        return self.read().where(condition)
+
     def changes(self, after: int) -> DataFrame:
         """At least the rows that came or went after a version, if the table knows them."""
         return self._scan([span for span in _spans(self.location) if span.last > after])
@@ -154,6 +158,17 @@ class KeyedTable(AppendTable):
     def read(self) -> DataFrame:
         return super().read().where(~F.col(_DELETED)).drop(_DELETED)
 
+    def read_where(self, condition: Column) -> DataFrame:
+        spans = _spans(self.location)
+        if len(spans) < 2:
+            return super().read_where(condition)
+        found = self._numbered(spans).where(condition & ~F.col(_DELETED))
+        later = self._near(self._numbered(spans[1:]), found)
+        rivals = later.select(*self.keys, F.col("_version").alias("_rival"))
+        outdated = F.col("_rival") > F.col("_version")
+        current = join_on(found, rivals, self.keys, "left_anti", null_safe=True, condition=outdated)
+        return current.drop("_version", _DELETED)
+
     def changes(self, after: int) -> DataFrame:
         return self._versions_of(super().changes(after))
 
@@ -192,12 +207,16 @@ class KeyedTable(AppendTable):
 
     def _versions_of(self, rows: DataFrame) -> DataFrame:
         """Every stored row, current or not, that has the key of one of these."""
-        spans = _spans(self.location)
-        stored = self._scan(spans)
-        if spans and self._ranged:
-            stored = stored.where(id_ranges(rows.select(self.keys[0]))[0])
+        stored = self._near(self._scan(_spans(self.location)), rows)
         return join_on(stored, rows, self.keys, "left_semi", null_safe=True)
 
+    def _near(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """Narrow a scan to the ranges of the first key in which some rows lie."""
+        return stored.where(id_ranges(rows.select(self.keys[0]))[0]) if self._ranged else stored
+
+    def _numbered(self, spans: Sequence[_Span]) -> DataFrame:
+        return stack({span.last: self._scan([span]) for span in spans}, "_version")
+
     def _combine(self, spans: Sequence[_Span]) -> DataFrame:
         """Later commits win. The oldest folder, usually the largest, is only filtered."""
         if len(spans) < 2:
@@ -205,7 +224,7 @@ class KeyedTable(AppendTable):
         oldest, later = self._scan(spans[:1]), self._scan(spans[1:])
         untouched = join_on(oldest, later, self.keys, "left_anti", null_safe=True)
         if len(spans) > 2:
-            numbered = stack({span.last: self._scan([span]) for span in spans[1:]}, "_version")
+            numbered = self._numbered(spans[1:])
             later = latest_per_key(numbered, self.keys, "_version").drop("_version")
         return untouched.unionByName(later)
 

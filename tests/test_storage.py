@@ -88,6 +88,11 @@ def test_a_small_batch_reads_only_the_key_ranges_that_it_touches(spark, tmp_path
     assert len(versions.collect()) == 100
     assert rows_scanned(versions) < 50_000
 
+    table.upsert(rows.where("key > 10").withColumn("seq", F.lit(2)))
+    unrevised = table.read_where(F.col("seq") == 1)
+    assert sorted(row.key for row in unrevised.collect()) == [0, 2, 4, 6, 8, 10]
+    assert rows_scanned(unrevised) < 2_000_000 / 3
+
 
 def test_folders_that_an_earlier_run_has_superseded_are_listed(spark, tmp_path):
     location = Location(spark, tmp_path)
