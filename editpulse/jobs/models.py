@@ -48,7 +48,7 @@ def unusual_changesets(spark: SparkSession, data_dir: str, threshold: float = 3.
 
 
 def predicted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict a reviewer's verdict on every member changeset, to put the review queue in order.
+    """Predict a moderator's verdict on every member changeset, to put the review queue in order.
 
     Reviewed changesets are more often at fault than others, so the chances run high.
     """

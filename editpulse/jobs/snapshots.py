@@ -98,10 +98,9 @@ def _holdings(copy: Location) -> DataFrame:
     return materialize(SnapshotStore(copy).read_all().groupBy("ds").agg(*figures))
 
 
-def _newest_in_brief(stats: DataFrame) -> Row | None:
-    """The newest snapshot's name with figures that change when it is published again."""
-    figures = F.count("*"), F.expr("sum(hash(edit_day, uid, chapter_id, sum_edits, new_features))")
-    return stats.groupBy("ds").agg(*figures).orderBy(F.desc("ds")).first()
+def _in_brief(snapshot: DataFrame) -> Row:
+    """A snapshot's name, with figures that change when it is published with other rows."""
+    return snapshot.agg(F.max("ds"), F.count("*"), F.sum(F.hash(*snapshots.ROW_LABELS))).first()
 
 
 def snapshot_expiry(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -114,7 +113,8 @@ def snapshot_expiry(spark: SparkSession, data_dir: str, output: str | None = Non
     folder, stats = output_folder(spark, output), read_table(spark, data_dir, "daily_stats")
     finish_releases(folder)
     store = SnapshotStore(folder / WORKING_COPY)
-    if store.root.is_complete() and _newest_in_brief(store.read_all()) == _newest_in_brief(stats):
+    newest = partial(read_snapshot, spark, data_dir, "latest")
+    if store.root.is_complete() and _in_brief(store.read_all()) == _in_brief(newest()):
         before = _holdings(store.root)
     else:
         store.root.replaceable()

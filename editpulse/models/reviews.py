@@ -1,4 +1,4 @@
-"""What a reviewer would say about a changeset, learned from the changesets that were reviewed."""
+"""What a moderator would say about a changeset, learned from those that were reviewed."""
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
@@ -26,9 +26,9 @@ def _with_shares(facts: DataFrame) -> DataFrame:
 def predict_verdicts(reviewed: DataFrame, reviews: DataFrame, unreviewed: DataFrame) -> DataFrame:
     """The likeliest ``verdict`` on each unreviewed changeset, and the chance of each verdict.
 
-    Both tables of changesets come from :func:`~editpulse.models.anomalies.evidence`. Reviewers make
-    mistakes, so this is a forest of shallow trees, which no single review can sway. Without any
-    decided review, all is fine.
+    Both tables of changesets come from :func:`~editpulse.models.anomalies.evidence`. Moderators
+    make mistakes, so this is a forest of shallow trees, which no single review can sway. Without
+    any decided review, all is fine.
     """
     label = F.array_position(F.lit(VERDICTS), F.col("verdict")) - 1
     labels = reviews.select(F.col("changeset").alias("id"), label.alias("label")).distinct()
