@@ -26,7 +26,7 @@ SKETCH_SIZE_BITS = 12
 def pyramid(edits: DataFrame) -> DataFrame:
     """Totals and exact distinct mappers for every edited tile at every zoom."""
     rows = edits.selectExpr("uid", "quadkey", "1 AS row_count", "all_feats", "edit_day AS last_day")
-    fine = _visits(rows, _FINE_ZOOMS[-1])
+    fine = materialize(_visits(rows, _FINE_ZOOMS[-1]))
     coarse = _visits(fine, _COARSE_ZOOMS[-1])
     bands = _band(fine, _FINE_ZOOMS).union(_band(coarse, _COARSE_ZOOMS))
     return bands.select(

@@ -171,7 +171,7 @@ def reviewed(spark, large_sample) -> tuple[DataFrame, DataFrame]:
 
 
 def agreement(predicted: DataFrame, verdicts: DataFrame) -> dict[str, float]:
-    """For each verdict of the moderators, the share of changesets on which the prediction agrees."""
+    """For each verdict given, the share of changesets on which the prediction agrees."""
     said = verdicts.selectExpr("changeset AS id", "verdict AS said").dropna().distinct()
     compared = predicted.join(said, "id").groupBy("said")
     return dict(compared.agg(F.expr("avg(int(said = verdict))")).collect())
