@@ -1,14 +1,31 @@
 """Helpers for the Arrow batches and numpy arrays that tasks work on."""
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # How much text a task works on at a time. A longer text is still taken whole.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand over a slice at a time instead of 64 MB, unless the session has a size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
 
 
 def text_ranges(texts: pa.Array) -> Iterator[slice]:
@@ -28,6 +45,7 @@ def string_slices(batches: Iterable[pa.Array]) -> Iterator[list[str]]:
     for texts in batches:
         for rows in text_ranges(texts):
             yield strings(texts[rows])
+    release_memory()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

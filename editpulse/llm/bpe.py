@@ -18,7 +18,7 @@ from editpulse.llm.batches import lengths_of, lists_of, string_slices, strings
 from editpulse.llm.merge_automaton import MergeAutomaton
 
 # A task remembers the ids of this many words.
-CACHED_WORDS = 2**18
+CACHED_WORDS = 2**17
 
 # Byte-level vocabularies spell visible Latin-1 bytes as themselves, and the others from U+0100 on.
 _INVISIBLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions.numbers import sums
-from editpulse.llm.batches import string_slices
+from editpulse.llm.batches import strings, text_ranges
 from editpulse.operators.joins import lookup_join
 from editpulse.storage.scratch import materialize
 
@@ -88,8 +88,9 @@ class Ratios(NamedTuple):
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for label in (0, 1):
-            for texts in string_slices([batch["text"].filter(pc.equal(batch["label"], label))]):
-                pairs, counts = np.unique(word_pairs(texts)[0], return_counts=True)
+            texts = batch["text"].filter(pc.equal(batch["label"], label))
+            for rows in text_ranges(texts):
+                pairs, counts = np.unique(word_pairs(strings(texts[rows]))[0], return_counts=True)
                 by_class = counts * (1 - label), counts * label
                 yield pa.record_batch([pairs, *by_class], ["key", *CLASSES])
 

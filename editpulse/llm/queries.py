@@ -6,6 +6,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from editpulse.llm.batches import use_small_batches
 from editpulse.llm.bpe import BpeTokenizer
 from editpulse.llm.html_text import main_text
 from editpulse.llm.jaccard import JaccardJoin
@@ -34,6 +35,8 @@ URL_RULES = (
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table of the data folder, with the session set up for passing its long rows to tasks."""
+    use_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, table))
 
 

@@ -19,7 +19,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.llm.batches import flat, lists_of, offsets_of, ranges, run_starts, text_ranges
+from editpulse.llm.batches import (
+    flat,
+    lists_of,
+    offsets_of,
+    ranges,
+    release_memory,
+    run_starts,
+    text_ranges,
+)
 from editpulse.operators.joins import shuffle_partitions
 from editpulse.storage.scratch import materialize
 
@@ -143,14 +151,13 @@ def _send(layout: _Layout, width: int, batches: Iterator[pa.RecordBatch]):
         yield _parcels(layout.bucket_of(address), found)
 
 
-def _shared_tokens(shingles: np.ndarray, ids: np.ndarray) -> list[np.ndarray]:
-    """Document, frequency, token, anchor and weight, for shingles of more than one document."""
+def _shared_tokens(shingles: np.ndarray, ids: np.ndarray, hot: np.ndarray) -> list[np.ndarray]:
+    """Document, frequency, token, anchor and weight, for shared shingles that are not hot."""
     order = np.argsort(shingles)
-    starts = run_starts(shingles[order])
+    equal = np.diff(shingles[order]) == 0
+    order = order[(np.append(equal, False) | np.append(False, equal)) & ~hot[order]]
+    starts, holders = run_starts(shingles[order]), ids[order]
     counts = np.diff(starts, append=len(order))
-    starts, counts = starts[counts > 1], counts[counts > 1]
-    holders = ids[order[ranges(starts, counts)]]
-    starts = offsets_of(counts)[:-1]
     signatures = np.add.reduceat(_scramble(holders), starts)
     tokens, first, weights = np.unique(signatures, return_index=True, return_counts=True)
     anchors, counts = np.minimum.reduceat(holders, starts)[first], counts[first]
@@ -166,8 +173,9 @@ def _count(layout: _Layout, bucket: pa.Table) -> pa.Table:
     parts = [
         (ids[sizes > 0], 0, 0, 0, sizes[sizes > 0]),
         (ids[hot], layout.frequencies[known], shingles[hot], layout.anchors[known], 1),
-        _shared_tokens(shingles[~hot], ids[~hot]),
+        _shared_tokens(shingles, ids, hot),
     ]
+    release_memory()
     columns = np.hstack([np.stack(np.broadcast_arrays(*part)) for part in parts])
     named = dict(zip(("id", "frequency", "token", "anchor", "weight"), columns))
     return pa.table(_parcels(layout.bucket_of(named["id"]), named))
