@@ -20,6 +20,9 @@ BLOCK_ROWS = 8
 # A task searches one shard of the corpus for one batch of queries, each of about so many numbers.
 TASK_NUMBERS = 2**19
 
+# Ids that differ only in these last bits share a shard, so that blocks hold true neighbours.
+_RUN_BITS = 6
+
 # The most blocks that are scored between two looks at the k-th score.
 _STRIDE = 128
 
@@ -85,7 +88,8 @@ def _dealt(rows: DataFrame, key: str, vector: str, part: str) -> tuple[DataFrame
     usable = one_per_id(named, "id", "vector").where(F.col("id").isNotNull() & is_finite("vector"))
     numbers = usable.agg(F.sum(F.size("vector") + 1)).first()[0] or 1
     parts = math.ceil(numbers / TASK_NUMBERS)
-    return usable.withColumn(part, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")), parts
+    run = F.xxhash64(F.shiftright("id", _RUN_BITS))
+    return usable.withColumn(part, F.pmod(run, F.lit(parts)).cast("int")), parts
 
 
 def top_k(
