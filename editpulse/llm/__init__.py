@@ -1 +1,6 @@
-"""Operators that prepare text and embeddings for training language models."""
+"""Operators that prepare text and embeddings for training language models.
+
+Those that take and return a column work on each row by itself: a repeated row gets the same value
+each time, an empty table stays empty, and no other column is touched. Those that take a table say
+what they do in these cases. All of them read a text whole, however long it is.
+"""

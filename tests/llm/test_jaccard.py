@@ -6,7 +6,6 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from editpulse.llm import definitions, jaccard, queries, shingles
 from editpulse.llm.jaccard import JaccardJoin, drop_near_duplicates
