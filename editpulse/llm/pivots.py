@@ -20,11 +20,11 @@ from editpulse.llm import links
 from editpulse.llm.batches import flat, lengths_of, lists_of, matrix, ranges
 from editpulse.llm.columns import is_finite, one_per_id
 from editpulse.operators.graphs import connected_components
-from editpulse.operators.joins import lookup_join
+from editpulse.operators.joins import lookup_join, shuffle_partitions
 from editpulse.storage.scratch import materialize
 
-# A chunk of a pivot's list holds about this many vectors.
-CHUNK_VECTORS = 4096
+# A chunk of a pivot's list is as large as an average partition, within these bounds.
+LEAST_CHUNK_VECTORS, CHUNK_VECTORS = 128, 4096
 
 # The pivots go to every task, so there are never more than fit into this.
 PIVOT_BYTES = 64 * 2**20
@@ -176,7 +176,9 @@ def near_duplicates(
     permutation = _permutation(F.col("vector"), pivots, settings.described_by)
     index = materialize(distinct.withColumn("pivots", permutation))
     filed = index.withColumn("list", F.explode(F.slice("pivots", 1, settings.filed_under)))
-    entries = links.with_chunks(filed, F.lit(1 / CHUNK_VECTORS))
+    even = index.count() * settings.filed_under / shuffle_partitions(index)
+    chunk = min(max(even, LEAST_CHUNK_VECTORS), CHUNK_VECTORS)
+    entries = links.with_chunks(filed, F.lit(1 / chunk))
     verify, schema = partial(_verify, threshold, settings), "id long, root long, links long"
     found = materialize(links.join_tiles(entries, links.every_chunk(), verify, schema))
 
