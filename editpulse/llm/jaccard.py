@@ -12,8 +12,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.llm import links
 from editpulse.llm.columns import one_per_id, unpack_row, whole_row
+from editpulse.llm.links import (
+    chunk_among,
+    every_chunk,
+    fold_copies,
+    join_tiles,
+    unite,
+    with_chunks,
+    with_component,
+)
 from editpulse.llm.shingles import token_sets
 from editpulse.llm.skipping import SkippingJoin
 from editpulse.operators.graphs import connected_components
@@ -45,7 +53,7 @@ def _forest(
     ids = sets["id"].to_numpy()
     roots = ids.copy()
     for probe, others, _ in SkippingJoin(sets, anchor, right, threshold).answers(left):
-        links.unite(roots, probe, others)
+        unite(roots, probe, others)
     return pa.table({"id": ids, "root": roots}).filter(ids != roots)
 
 
@@ -80,10 +88,10 @@ class JaccardJoin:
         # A set with a shingle of its own is the copy of no other.
         fingerprint = "struct(anchors[0], xxhash64(tokens, if(shared < size, id, NULL)))"
         sharing = self._sets.where("size(anchors) > 0")
-        distinct, self.members = links.fold_copies(
+        distinct, self.members = fold_copies(
             sharing.withColumn("fingerprint", F.expr(fingerprint)).drop("shared")
         )
-        self._entries = links.with_chunks(
+        self._entries = with_chunks(
             distinct.withColumn("list", F.explode(F.array_distinct("anchors"))),
             F.greatest(F.size("tokens") / CHUNK_TOKENS, F.lit(1 / CHUNK_SETS)),
         )
@@ -92,7 +100,7 @@ class JaccardJoin:
         """Each match of representatives: ``doc_id``, a greater ``other_id``, ``similarity``."""
         schema = "doc_id long, other_id long, similarity double"
         join = partial(_matches, self._threshold)
-        return links.join_tiles(self._entries, links.every_chunk(), join, schema)
+        return join_tiles(self._entries, every_chunk(), join, schema)
 
     def groups(self) -> DataFrame:
         """Each ``doc_id`` with ``n_shingles``, and as ``component_id`` the least id it can reach.
@@ -107,7 +115,7 @@ class JaccardJoin:
         if (remaining := self._remaining_edges(components)) is not None:
             components = connected_components(components.union(remaining))
 
-        placed = links.with_component(self.members, components)
+        placed = with_component(self.members, components)
         documents = self._texts.select("id").join(self._sets, "id", "left")
         return documents.join(placed, "id", "left").selectExpr(
             "id AS doc_id",
@@ -117,13 +125,13 @@ class JaccardJoin:
 
     def _edges(self, entries: DataFrame, partners: Column) -> DataFrame:
         join = partial(_forest, self._threshold)
-        return links.join_tiles(entries, partners, join, "id long, root long")
+        return join_tiles(entries, partners, join, "id long, root long")
 
     def _remaining_edges(self, components: DataFrame) -> DataFrame | None:
         """Join the strays of each list with the whole list. None if there are no strays."""
         # With one or two chunks, the tree has already brought all pairs together.
         crowded = self._entries.where("chunks > 2").withColumn("representative", F.col("id"))
-        placed = links.with_component(crowded, components)
+        placed = with_component(crowded, components)
         sizes = placed.groupBy("list", "chunks", "component_id").count()
         lists = sizes.groupBy("list", "chunks").agg(
             F.expr("max(struct(count, component_id)).component_id AS largest"),
@@ -135,7 +143,7 @@ class JaccardJoin:
 
         # Strays move to chunks with negative numbers, which are everyone's partners.
         stray = F.col("component_id") != F.col("largest")
-        chunk = F.when(stray, -1 - links.chunk_among("stray_chunks")).otherwise(F.col("chunk"))
+        chunk = F.when(stray, -1 - chunk_among("stray_chunks")).otherwise(F.col("chunk"))
         entries = lookup_join(placed, unsettled, ["list"], spread_by=["id"])
         partners = F.expr("sequence(-stray_chunks, if(chunk < 0, chunks - 1, -1))")
         return self._edges(entries.withColumn("chunk", chunk), partners)

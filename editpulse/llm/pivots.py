@@ -16,9 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.llm import links
 from editpulse.llm.batches import flat, lengths_of, lists_of, matrix, ranges
 from editpulse.llm.columns import is_finite, one_per_id
+from editpulse.llm.links import (
+    every_chunk,
+    fold_copies,
+    join_tiles,
+    unite,
+    with_chunks,
+    with_component,
+)
 from editpulse.operators.graphs import connected_components
 from editpulse.operators.joins import lookup_join, shuffle_partitions
 from editpulse.storage.scratch import materialize
@@ -143,7 +150,7 @@ def _verify(
             others = others[~np.isin(filed[others], filed[row][filed[row] < pivot]).any(axis=1)]
             found[row] += copies[others].sum()
             found[others] += copies[row]
-            links.unite(roots, row, others)
+            unite(roots, row, others)
     return pa.table({"id": ids, "root": roots, "links": found}).filter(found > 0)
 
 
@@ -170,7 +177,7 @@ def near_duplicates(
     rows = one_per_id(named.where("id IS NOT NULL"), "id", "vector")
     usable = rows.where(is_finite("vector") & F.exists("vector", lambda x: x != 0))
     fingerprint = F.struct(F.xxhash64("vector"), F.xxhash64(F.size("vector"), "vector"))
-    distinct, members = links.fold_copies(usable.withColumn("fingerprint", fingerprint))
+    distinct, members = fold_copies(usable.withColumn("fingerprint", fingerprint))
 
     pivots = _choose_pivots(distinct, threshold, settings)
     permutation = _permutation(F.col("vector"), pivots, settings.described_by)
@@ -178,14 +185,14 @@ def near_duplicates(
     filed = index.withColumn("list", F.explode(F.slice("pivots", 1, settings.filed_under)))
     even = index.count() * settings.filed_under / shuffle_partitions(index)
     chunk = min(max(even, LEAST_CHUNK_VECTORS), CHUNK_VECTORS)
-    entries = links.with_chunks(filed, F.lit(1 / chunk))
+    entries = with_chunks(filed, F.lit(1 / chunk))
     verify, schema = partial(_verify, threshold, settings), "id long, root long, links long"
-    found = materialize(links.join_tiles(entries, links.every_chunk(), verify, schema))
+    found = materialize(join_tiles(entries, every_chunk(), verify, schema))
 
     among_copies = distinct.where("copies > 1").selectExpr("id", "copies - 1")
     tallies = found.selectExpr("id AS representative", "links").union(among_copies)
     totals = tallies.groupBy("representative").agg(F.sum("links").alias("links"))
-    placed = links.with_component(members, connected_components(found.select("id", "root")))
+    placed = with_component(members, connected_components(found.select("id", "root")))
     linked = lookup_join(placed, totals, ["representative"], spread_by=["id"])
     return (
         rows.select("id")
