@@ -20,7 +20,8 @@ from editpulse.storage.scratch import materialize
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents finds toxic. Null text is empty."""
-    return docs.where(queries.toxicity_model(spark, sf_dir).score("text") < queries.TOXIC_FROM)
+    scored = queries.toxicity_model(spark, sf_dir).score(docs.select(whole_row(), "text"))
+    return unpack_row(scored.where(F.col("score") < queries.TOXIC_FROM))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

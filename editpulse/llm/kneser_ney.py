@@ -8,10 +8,13 @@ Each model has three levels, and each level passes its discounted counts down to
 
 What is left goes to the counts of both classes together. An expression that is too rare to tell
 the classes apart is therefore about as likely in each.
+
+The discounts are the same at every size, so the models grow with the text that they are given.
 """
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -30,12 +33,11 @@ CLASSES = ("ordinary", "toxic")
 
 STEM_LETTERS = 5
 
-# The least discounts of pairs, words and stems. Pairs need much, as every copy repeats them.
+# The discounts of pairs, words and stems. Pairs need much, as every copy repeats them.
 PAIR_DISCOUNT, WORD_DISCOUNT, STEM_DISCOUNT = 10.0, 1.5, 3.0
 
-# A discount is also at least this share of its level's total. Only counts above the discount have
-# to be stored, so a level never has over two million entries, however much text is counted.
-DISCOUNT_SHARE = 5e-7
+# Up to this many ratios, of 16 bytes each, are sent to every task. More are looked up by joins.
+RESIDENT_RATIOS = 2**22
 
 # A word's code is a hash of its stem followed by these bits of its own hash; a pair is two codes.
 _CODE_BITS, _OWN_BITS = 32, 12
@@ -61,28 +63,67 @@ def word_pairs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return pairs.view(np.int64), pc.list_parent_indices(pieces).to_numpy()
 
 
-class Ratios(NamedTuple):
-    """The toxic probability over the ordinary one, by key, and the same for the backoff weights."""
+class ResidentRatios(NamedTuple):
+    """A copy of :class:`Ratios` that a task can hold, with a series by key for each level."""
 
-    pairs: pd.Series
-    after_word: pd.Series
-    words: pd.Series
+    levels: dict[str, pd.Series]
     rare_word: float
-    stems: pd.Series
     rare_stem: float
 
     def by_level(self, pairs: np.ndarray) -> list[np.ndarray]:
         """The ratios of the second words under the whole models, and under each lower level."""
 
-        def look_up(table: pd.Series, keys: np.ndarray, otherwise) -> np.ndarray:
+        def look_up(level: str, keys: np.ndarray, otherwise) -> np.ndarray:
+            table = self.levels[level]
             places = table.index.get_indexer(keys)
             return np.where(places < 0, otherwise, table.to_numpy()[places] if len(table) else 1.0)
 
         words = pairs & (2**_CODE_BITS - 1)
-        of_stem = look_up(self.stems, words >> _OWN_BITS, self.rare_stem)
-        of_word = look_up(self.words, words, self.rare_word * of_stem)
-        backoff = look_up(self.after_word, pairs >> _CODE_BITS, 1.0)
-        return [look_up(self.pairs, pairs, backoff * of_word), of_word, of_stem]
+        of_stem = look_up("stem", words >> _OWN_BITS, self.rare_stem)
+        of_word = look_up("word", words, self.rare_word * of_stem)
+        backoff = look_up("context", pairs >> _CODE_BITS, 1.0)
+        return [look_up("pair", pairs, backoff * of_word), of_word, of_stem]
+
+
+class Ratios:
+    """The toxic probability over the ordinary one, as a table of ``level``, ``key`` and ``ratio``.
+
+    The level ``context`` compares the backoff weights after a word; ``rare_word`` and ``rare_stem``
+    do so for the lower levels. ``resident`` is a copy for tasks, or None if the table is too large.
+    """
+
+    def __init__(self, levels: dict[str, DataFrame], rare_word: float, rare_stem: float):
+        named = (rows.withColumn("level", F.lit(level)) for level, rows in levels.items())
+        self.table = materialize(reduce(lambda rows, more: rows.union(more), named))
+        self.rare_word, self.rare_stem = rare_word, rare_stem
+        self.resident = None
+        if self.table.count() <= RESIDENT_RATIOS:
+            series = {level: self._fetch(level) for level in levels}
+            self.resident = ResidentRatios(series, rare_word, rare_stem)
+
+    def by_level(self, pairs: DataFrame) -> DataFrame:
+        """Each distinct ``pair`` with the ``ratios`` that :class:`ResidentRatios` would give."""
+        word = F.col("pair").bitwiseAND(2**_CODE_BITS - 1)
+        steps = (
+            ("stem", F.shiftright(word, _OWN_BITS), F.lit(self.rare_stem)),
+            ("word", word, self.rare_word * F.col("of_stem")),
+            ("context", F.shiftright("pair", _CODE_BITS), F.lit(1.0)),
+            ("pair", F.col("pair"), F.col("of_context") * F.col("of_word")),
+        )
+        rows = pairs.select("pair").distinct()
+        for level, key, otherwise in steps:
+            keyed = materialize(rows).withColumn("key", key)
+            found = lookup_join(keyed, self._level(level), ["key"], "left", spread_by=["pair"])
+            ratio = F.coalesce("ratio", otherwise).alias(f"of_{level}")
+            rows = found.select(*rows.columns, ratio)
+        return materialize(rows.selectExpr("pair", "array(of_pair, of_word, of_stem) AS ratios"))
+
+    def _level(self, level: str) -> DataFrame:
+        return self.table.where(F.col("level") == level).select("key", "ratio")
+
+    def _fetch(self, level: str) -> pd.Series:
+        table = self._level(level).toArrow()
+        return pd.Series(table["ratio"].to_numpy(), index=table["key"].to_numpy())
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,8 +136,11 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch([pairs, *by_class], ["key", *CLASSES])
 
 
-def _counts(examples: DataFrame, discount: float) -> DataFrame:
-    """The counts of each ``level``, in one pass over the pairs. Rare pairs are not stored."""
+def _counts(examples: DataFrame) -> DataFrame:
+    """The counts of each ``level``, in one pass over the pairs.
+
+    A pair that the discount takes whole has no probability of its own, so it needs no row.
+    """
     pairs = examples.mapInArrow(_tally, "key long, ordinary long, toxic long")
     levels = f"""stack(3,
         'pair', key, ordinary, toxic,
@@ -104,7 +148,7 @@ def _counts(examples: DataFrame, discount: float) -> DataFrame:
         'word', key & {2**_CODE_BITS - 1}, least(ordinary, 1), least(toxic, 1)
     ) AS (level, key, ordinary, toxic)"""
     rows = pairs.groupBy("key").agg(*sums(*CLASSES)).selectExpr(levels)
-    needed = rows.where((F.col("level") != "pair") | _above(discount))
+    needed = rows.where((F.col("level") != "pair") | _above(PAIR_DISCOUNT))
     return materialize(needed.groupBy("level", "key").agg(*sums(*CLASSES)))
 
 
@@ -119,20 +163,19 @@ def _per_class(rows: DataFrame, **columns: str) -> DataFrame:
     return rows
 
 
-def _unigrams(counts: DataFrame, least_discount: float) -> tuple[DataFrame, float, float]:
+def _unigrams(counts: DataFrame, discount: float) -> tuple[DataFrame, float]:
     """Add what each entry keeps (``own``) and frees (``freed``), and the ``backoff`` weight.
 
-    Also returns the discount and the ratio of the backoff weights.
+    Also returns the ratio of the backoff weights.
     """
     totals = counts.agg(*sums(*CLASSES)).first()
-    discount = max(least_discount, sum(totals) * DISCOUNT_SHARE)
     rows = _per_class(counts, freed=f"least({{c}}, {discount}D)")
     weights = rows.agg(*((F.sum(f"freed_{c}") / totals[c]).alias(c) for c in CLASSES)).first()
     for c in CLASSES:
         own = (F.col(c) - F.col(f"freed_{c}")) / totals[c]
         rows = rows.withColumns({f"own_{c}": own, f"backoff_{c}": F.lit(weights[c])})
     shared = F.expr("freed_ordinary + freed_toxic") / sum(weights[c] * totals[c] for c in CLASSES)
-    return rows.withColumn("shared", shared), discount, weights.toxic / weights.ordinary
+    return rows.withColumn("shared", shared), weights.toxic / weights.ordinary
 
 
 def _with_lower(rows: DataFrame, key: Column, lower: DataFrame, *columns: str) -> DataFrame:
@@ -141,14 +184,13 @@ def _with_lower(rows: DataFrame, key: Column, lower: DataFrame, *columns: str) -
     return lookup_join(rows.withColumn("lower", key), named, ["lower"], spread_by=["key"])
 
 
-def _fetch(rows: DataFrame, name: str = "p") -> pd.Series:
-    table = rows.selectExpr("key", f"float({name}_toxic / {name}_ordinary) AS ratio").toArrow()
-    return pd.Series(table["ratio"].to_numpy(), index=table["key"].to_numpy())
+def _ratio(rows: DataFrame, name: str = "p") -> DataFrame:
+    return rows.selectExpr("key", f"{name}_toxic / {name}_ordinary AS ratio")
 
 
-def _pair_ratios(counts: DataFrame, discount: float, words: DataFrame) -> list[pd.Series]:
+def _pair_ratios(counts: DataFrame, words: DataFrame) -> dict[str, DataFrame]:
     """The ratios of the stored pairs, and of the backoff weights after their first words."""
-    pairs = _per_class(counts.where("level = 'pair'"), own=f"greatest({{c}} - {discount}D, 0)")
+    pairs = _per_class(counts.where("level = 'pair'"), own=f"greatest({{c}} - {PAIR_DISCOUNT}D, 0)")
     pairs = pairs.withColumn("context", F.shiftright("key", _CODE_BITS))
     kept = pairs.groupBy(F.col("context").alias("key")).agg(*sums("own_ordinary", "own_toxic"))
     contexts = _per_class(
@@ -165,27 +207,22 @@ def _pair_ratios(counts: DataFrame, discount: float, words: DataFrame) -> list[p
     needed = materialize(lookup_join(words, following, ["key"], "left_semi", spread_by=["key"]))
     interpolated = "own_{c} / total_{c} + backoff_{c} * lower_{c}"
     pairs = _per_class(_with_lower(pairs, word, needed), p=interpolated)
-    return [_fetch(pairs), _fetch(contexts, "backoff")]
+    return {"pair": _ratio(pairs), "context": _ratio(contexts, "backoff")}
 
 
 def fit_ratios(examples: DataFrame) -> Ratios:
     """Estimate both models from every ``text``. Its ``label`` is 0 or 1, and both have to occur."""
-    most_words = examples.agg(F.expr("sum(nvl(octet_length(text), 0) / 2 + 2)")).first()[0]
-    pair_discount = max(PAIR_DISCOUNT, most_words * DISCOUNT_SHARE)
-    counts = _counts(examples, pair_discount)
-
+    counts = _counts(examples)
     stem = F.shiftright("key", _OWN_BITS)
-    words, word_discount, rare_word = _unigrams(counts.where("level = 'word'"), WORD_DISCOUNT)
+    words, rare_word = _unigrams(counts.where("level = 'word'"), WORD_DISCOUNT)
     freed = (F.sum(f"freed_{c}").alias(c) for c in CLASSES)
     stems = words.groupBy(stem.alias("key")).agg(*freed, F.sum("shared").alias("of_stem"))
-    stems, stem_discount, rare_stem = _unigrams(materialize(stems), STEM_DISCOUNT)
+    stems, rare_stem = _unigrams(materialize(stems), STEM_DISCOUNT)
     stems = _per_class(stems, p="own_{c} + backoff_{c} * shared")
     words = _with_lower(words, stem, stems, "of_stem")
     words = _per_class(words, p="own_{c} + backoff_{c} * lower_{c} * shared / of_stem")
-    return Ratios(
-        *_pair_ratios(counts, pair_discount, words),
-        _fetch(words.where(_above(word_discount))),
-        rare_word,
-        _fetch(stems.where(_above(stem_discount))),
-        rare_stem,
-    )
+    levels = _pair_ratios(counts, words) | {
+        "word": _ratio(words.where(_above(WORD_DISCOUNT))),
+        "stem": _ratio(stems.where(_above(STEM_DISCOUNT))),
+    }
+    return Ratios(levels, rare_word, rare_stem)

@@ -70,10 +70,10 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, and whether its label was held out."""
-    score = toxicity_model(spark, data_dir).score("text")
-    docs = read(spark, data_dir, "documents")
-    scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity_model(spark, data_dir).score(docs)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
 
 
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

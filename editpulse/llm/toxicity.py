@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.llm.batches import flat, lists_of, string_slices
-from editpulse.llm.kneser_ney import Ratios, fit_ratios, word_pairs
+from editpulse.llm.columns import row_digest, unpack_row, whole_row
+from editpulse.llm.kneser_ney import Ratios, ResidentRatios, fit_ratios, word_pairs
 from editpulse.operators.joins import lookup_join
 from editpulse.storage.scratch import materialize
 
@@ -23,17 +24,52 @@ CALIBRATION_STEP = 5
 # How firmly each level's weight is drawn towards 1, which matters when examples are few.
 _RIDGE = 0.5
 
+# Pairs, words and stems.
+_LEVELS = 3
 
-def _evidence(ratios: Ratios, texts: list[str]) -> np.ndarray:
-    """Each text's toxic less its ordinary log-likelihood per word, at each level of the models.
 
-    Large values are compressed, so that a few plain cases do not decide the calibration. A
-    constant follows, for the intercept.
+def _gains_in_tasks(ratios: ResidentRatios, rows: DataFrame) -> DataFrame:
+    @F.arrow_udf("array<double>")
+    def mean_gains(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in string_slices(batches):
+            pairs, owners = word_pairs(texts)
+            gains = (np.log1p(TOXIC_SHARE * (level - 1)) for level in ratios.by_level(pairs))
+            means = np.array([np.bincount(owners, gain) for gain in gains]) / np.bincount(owners)
+            yield lists_of(means.T.ravel(), np.full(len(texts), len(means)))
+
+    return rows.withColumn("gains", mean_gains("text"))
+
+
+def _gains_by_joins(ratios: Ratios, rows: DataFrame) -> DataFrame:
+    """The same for models of any size. Copies are scored once, and frequent pairs are salted."""
+
+    @F.arrow_udf("array<long>")
+    def pairs_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in string_slices(batches):
+            pairs, owners = word_pairs(texts)
+            yield lists_of(pairs, np.bincount(owners))
+
+    keyed = rows.withColumn("digest", F.expr("unhex(md5(coalesce(text, '')))"))
+    texts = keyed.groupBy("digest").agg(F.first("text").alias("text"))
+    listed = materialize(texts.select("digest", pairs_of("text").alias("pairs")))
+    uses = listed.select("digest", F.posexplode("pairs").alias("place", "pair"))
+    rated = lookup_join(uses, ratios.by_level(uses), ["pair"], spread_by=["digest", "place"])
+    means = (F.avg(F.log1p(TOXIC_SHARE * (F.col("ratios")[n] - 1))) for n in range(_LEVELS))
+    gains = materialize(rated.groupBy("digest").agg(F.array(*means).alias("gains")))
+    return lookup_join(keyed, gains, ["digest"], spread_by=[row_digest()])
+
+
+def _with_evidence(ratios: Ratios, docs: DataFrame, text: str) -> DataFrame:
+    """Each ``row`` with its toxic less its ordinary log-likelihood per word, at each level.
+
+    Large values of this ``evidence`` are compressed, so that a few plain cases do not decide the
+    calibration.
     """
-    pairs, rows = word_pairs(texts)
-    gains = (np.log1p(TOXIC_SHARE * (level - 1)) for level in ratios.by_level(pairs))
-    means = np.array([np.bincount(rows, gain) for gain in gains]) / np.bincount(rows)
-    return np.column_stack([*np.arcsinh(means / TOXIC_SHARE), np.ones(len(texts))])
+    rows = docs.select(whole_row(), F.col(text).alias("text"))
+    resident = ratios.resident
+    rows = _gains_in_tasks(resident, rows) if resident else _gains_by_joins(ratios, rows)
+    evidence = F.transform("gains", lambda gain: F.asinh(gain / TOXIC_SHARE))
+    return rows.select("row", evidence.alias("evidence"))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -47,17 +83,19 @@ class ToxicityModel:
     ratios: Ratios | None
     weights: np.ndarray | None
 
-    def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic. A null text scores as an empty one."""
-        if self.ratios is None:
-            return F.lit(0.0)
-
-        @F.arrow_udf("double")
-        def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in string_slices(batches):
-                yield pa.array(_sigmoid((_evidence(self.ratios, texts) * self.weights).sum(axis=1)))
+    def score(self, docs: DataFrame, *, text: str = "text") -> DataFrame:
+        """Every row with its ``score``: the probability that its whole text is toxic.
 
-        return toxicity(text)
+        A null text scores as an empty one, and repeated rows all stay. The column replaces any of
+        the same name. Nothing is shuffled while the models are small enough to broadcast.
+        """
+        if self.ratios is None:
+            return docs.withColumn("score", F.lit(0.0))
+        *slopes, intercept = self.weights.tolist()
+        terms = F.zip_with("evidence", F.lit(slopes), lambda evidence, slope: evidence * slope)
+        logit = F.aggregate(terms, F.lit(intercept), lambda sum_, term: sum_ + term)
+        rows = _with_evidence(self.ratios, docs, text)
+        return unpack_row(rows.withColumn("score", 1 / (1 + F.exp(-logit))), "score")
 
 
 def _logistic_weights(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -80,15 +118,10 @@ def _logistic_weights(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def _calibrate(ratios: Ratios, examples: DataFrame, rows: int) -> np.ndarray:
-    @F.arrow_udf("array<double>")
-    def evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in string_slices(batches):
-            found = _evidence(ratios, texts)
-            yield lists_of(found.ravel(), np.full(len(texts), found.shape[1]))
-
-    judged = examples.select("lot", "label", evidence("text").alias("evidence"))
+    """The weight of each level's evidence, and then the intercept."""
+    judged = _with_evidence(ratios, examples, "text").select("row.lot", "row.label", "evidence")
     sample = materialize(judged).distinct().orderBy("lot", "label").limit(rows).toArrow()
-    inputs = flat(sample["evidence"]).reshape(len(sample), -1)
+    inputs = np.column_stack([flat(sample["evidence"]).reshape(-1, _LEVELS), np.ones(len(sample))])
     return _logistic_weights(inputs, sample["label"].to_numpy())
 
 

@@ -24,7 +24,7 @@ def examples(draw: random.Random, count: int, spoil=insulting) -> list[tuple[str
 
 def scores(spark, model, texts) -> list[float]:
     docs = frame(spark, enumerate(texts), DOCS)
-    return [score for _, score in sorted(docs.select("doc_id", model.score("text")).collect())]
+    return [score for _, score in sorted(model.score(docs).select("doc_id", "score").collect())]
 
 
 def textbook_models(rows: list[tuple[str, int]]):
@@ -69,7 +69,7 @@ def test_the_ratios_are_those_of_two_proper_distributions(spark, as_if_large):
         for pair in asked.tolist()
     ]
     ratios = fit_ratios(frame(spark, rows, "text string, label int"))
-    assert ratios.by_level(asked)[0] == pytest.approx(expected, rel=1e-5)
+    assert ratios.resident.by_level(asked)[0] == pytest.approx(expected, rel=1e-5)
 
     after_so = int(word_pairs(["so"])[0][1]) >> 32
     assert sum(probability(1, after_so, word) for word in vocabulary) == pytest.approx(1)
@@ -114,6 +114,31 @@ def test_a_much_copied_example_and_odd_texts(spark):
     assert new_form_of_an_insult > 2 * new_word
 
 
+def test_models_too_large_to_broadcast_give_the_same_scores(spark, monkeypatch, request):
+    draw = random.Random(4)
+    table = frame(spark, examples(draw, 100), EXAMPLES)
+    texts = [text for text, _ in examples(draw, 20)] + [None, "", "unheard of"] + ["ba de"] * 30
+    rows = [(n % 50 or None, text, "clash", "clash") for n, text in enumerate(texts)] * 2
+    docs = frame(spark, rows, f"{DOCS}, digest string, score string")
+    expected = records(fit_toxicity(table).score(docs))
+
+    request.getfixturevalue("as_if_large")
+    monkeypatch.setattr(kneser_ney, "RESIDENT_RATIOS", 0)
+    model = fit_toxicity(table)
+    assert model.ratios.resident is None
+    assert len(expected) == len(rows)
+    assert_same_rows(model.score(docs), expected)
+    assert model.score(docs.limit(0)).collect() == []
+
+
+def test_a_rare_insult_is_not_lost_among_more_text(spark):
+    filler = spark.range(60).selectExpr("repeat('ba de ', 200000) AS text", "int(id % 2) AS label")
+    rare = frame(spark, [("you xyrdle", 1)] * 12, "text string, label int")
+    pair = int(word_pairs(["you xyrdle"])[0][1])
+    stored = fit_ratios(filler.union(rare)).table.where(f"level = 'pair' AND key = {pair}")
+    assert stored.first().ratio > 1
+
+
 def test_a_phrase_of_harmless_words(spark):
     def threatening(draw: random.Random, text: str) -> str:
         return f"go de {text} go de {prose(draw, 3)}"
