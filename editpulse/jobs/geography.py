@@ -8,6 +8,7 @@ from editpulse.defaults import COMPARED_CONTINENTS, SNAPSHOT
 from editpulse.jobs.inputs import read_countries, read_edits, report_day
 from editpulse.plans import areas, chapters, countries
 from editpulse.plans.edits import with_position
+from editpulse.storage.releases import replacing
 from editpulse.storage.scratch import output_folder
 
 
@@ -102,6 +103,7 @@ def approx_mappers_by_tile(
     to the edits, as the rows for all years, with a null year, are.
     """
     sketches = areas.mapper_sketches(read_edits(spark, data_dir, ds), zoom)
-    target = (output_folder(spark, output) / "mapper_sketches").replaceable()
-    sketches.write.parquet(target, mode="overwrite")
-    return areas.mapper_estimates(spark.read.schema(sketches.schema).parquet(target))
+    target = output_folder(spark, output) / "mapper_sketches"
+    with replacing(target) as fresh:
+        sketches.write.parquet(str(fresh))
+    return areas.mapper_estimates(spark.read.schema(sketches.schema).parquet(str(target)))

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from editpulse import defaults
 from editpulse.plans import history
 from editpulse.sources.tables import read_table, read_tables
-from editpulse.storage.location import staging_folder
-from editpulse.storage.releases import release
+from editpulse.storage.releases import replacing
 from editpulse.storage.scratch import output_folder
 
 
@@ -49,9 +48,7 @@ def map_state_extract(
     """
     tables = read_tables(spark, data_dir, "planet_history", "members")
     state, folder = history.map_state(*tables, moment), output_folder(spark, output)
-    name = f"map_{moment.isoformat().replace(':', '')}.parquet"
-    (folder / name).replaceable()
-    with staging_folder(folder) as staging:
-        state.write.parquet(str(staging / name), compression="zstd")
-        stored = release(staging / name, folder)
-    return spark.read.schema(state.schema).parquet(str(stored))
+    target = folder / f"map_{moment.isoformat().replace(':', '')}.parquet"
+    with replacing(target) as fresh:
+        state.write.parquet(str(fresh), compression="zstd")
+    return spark.read.schema(state.schema).parquet(str(target))

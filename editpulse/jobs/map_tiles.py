@@ -17,7 +17,7 @@ from editpulse.session import run_together
 from editpulse.sinks.archives import OWN_FILES, ArchiveLayout, write_archives
 from editpulse.sinks.files import Export
 from editpulse.storage.location import Location, staging_folder
-from editpulse.storage.releases import release
+from editpulse.storage.releases import release, replacing
 from editpulse.storage.scratch import output_folder
 
 # The web map's name for each layer, and the zooms at which it shows it.
@@ -50,10 +50,10 @@ def map_tile_build(
     }
     # Unlike a plain repartition, a rebalance splits a crowded tile over several tasks.
     features = stack(tiled, "layer").hint("rebalance", *_TILE).sortWithinPartitions(*_TILE)
-    target = (folder / "tiles").replaceable()
-    features.write.parquet(target, mode="overwrite", partitionBy=["layer", "z"], compression="zstd")
+    with replacing(folder / "tiles") as fresh:
+        features.write.parquet(str(fresh), partitionBy=["layer", "z"], compression="zstd")
 
-    stored = spark.read.schema(features.schema).parquet(target)
+    stored = spark.read.schema(features.schema).parquet(str(folder / "tiles"))
     return stored.groupBy(*_TILE).agg(F.count("*").alias("features"), *sums("all_feats"))
 
 

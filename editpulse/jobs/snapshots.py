@@ -14,7 +14,7 @@ from editpulse.plans.edits import edits, with_position
 from editpulse.session import run_together
 from editpulse.sources.tables import has_table, read_snapshot, read_table, resolve_ds, table_path
 from editpulse.storage.location import Location, PrivateFolder, staging_folder
-from editpulse.storage.releases import finish_releases, release
+from editpulse.storage.releases import finish_releases, release, replacing
 from editpulse.storage.scratch import materialize, output_folder
 from editpulse.storage.snapshots import SnapshotStore, expire
 
@@ -147,8 +147,9 @@ def ensure_extract(spark: SparkSession, data_dir: str, ds: str, folder: Location
     if target.is_complete() and not read().isEmpty():
         logger.info("Using the existing %s", target)
     else:
-        rows.write.parquet(target.replaceable(), mode="overwrite", compression="zstd")
-        target.mark_complete()
+        with replacing(target) as fresh:
+            rows.write.parquet(str(fresh), compression="zstd")
+            fresh.mark_complete()
     return read()
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from editpulse.sources.files import CSV_OPTIONS, read_csv, read_json_array, read_json_lines
 from editpulse.storage.location import Location, staging_folder
-from editpulse.storage.releases import release
+from editpulse.storage.releases import release, replacing
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -77,5 +77,6 @@ def write_feature_collection(features: DataFrame, target: Location) -> Export:
 
 def write_feature_sequence(features: DataFrame, target: Location) -> Export:
     """A folder of part files with one GeoJSON feature on each line."""
-    features.write.options(**_KEEP_NULLS).json(target.replaceable(), mode="overwrite")
+    with replacing(target) as fresh:
+        features.write.options(**_KEEP_NULLS).json(str(fresh))
     return Export(target, features.schema, read_json_lines)

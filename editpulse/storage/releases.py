@@ -6,9 +6,11 @@ Replaced folders are kept, to go back to and for readers that are still at them.
 """
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from editpulse.storage.location import Location
+from editpulse.storage.location import Location, staging_folder
 
 logger = logging.getLogger(__name__)
 
@@ -18,6 +20,22 @@ REPLACED = "_replaced"
 _INCOMING = ".incoming-"
 
 
+@contextmanager
+def replacing(target: Location) -> Iterator[Location]:
+    """Where to write a folder that takes the place of ``target`` when the block ends.
+
+    An older folder stays whole until then, and for good if the write fails. One with files that
+    Spark did not write is refused.
+    """
+    if not target.exists():
+        yield target
+        return
+    target.replaceable()
+    with staging_folder(target.parent) as staging:
+        yield staging / target.name
+        release(staging / target.name, target.parent)
+
+
 def release(finished: Location, folder: Location, attic: Location | None = None) -> Location:
     """Move a file or folder into ``folder``, and an older folder of that name to the ``attic``.
 
@@ -25,9 +43,11 @@ def release(finished: Location, folder: Location, attic: Location | None = None)
     """
     target = folder / finished.name
     if finished.is_folder():
-        finish_releases(folder, attic)
-        finished.move_to(folder / f"{_INCOMING}{finished.name}")
-        finish_releases(folder, attic)
+        incoming = folder / f"{_INCOMING}{finished.name}"
+        if incoming.exists():
+            _take_name(incoming, folder, attic)
+        finished.move_to(incoming)
+        _take_name(incoming, folder, attic)
     else:
         finished.move_to(target)
     return target
@@ -36,10 +56,14 @@ def release(finished: Location, folder: Location, attic: Location | None = None)
 def finish_releases(folder: Location, attic: Location | None = None) -> None:
     """Give their names to the folders that have moved in, also those of a run that was stopped."""
     for incoming in folder.children(_INCOMING):
-        target = folder / incoming.name.removeprefix(_INCOMING)
-        if target.exists():
-            moment = datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f")
-            kept = (attic or folder / REPLACED) / f"{moment}-{target.name}"
-            target.move_to(kept)
-            logger.info("The former %s is now %s", target, kept)
-        incoming.move_to(target)
+        _take_name(incoming, folder, attic)
+
+
+def _take_name(incoming: Location, folder: Location, attic: Location | None) -> None:
+    target = folder / incoming.name.removeprefix(_INCOMING)
+    if target.exists():
+        moment = datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f")
+        kept = (attic or folder / REPLACED) / f"{moment}-{target.name}"
+        target.move_to(kept)
+        logger.info("The former %s is now %s", target, kept)
+    incoming.move_to(target)

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from editpulse.sinks.files import write_feature_sequence
 from editpulse.storage import tables
 from editpulse.storage.location import Location, PrivateFolder
+from editpulse.storage.releases import REPLACED
 from editpulse.storage.scratch import CHECKPOINT_SETTING, checkpoint, materialize, shared_folder
 from editpulse.storage.summaries import Summary
 from editpulse.storage.tables import AppendTable, KeyedTable
@@ -17,6 +19,18 @@ from tests.compare import rows_scanned
 from tests.tables import frame
 
 
+def test_a_layer_outlives_a_failed_rerun_and_gives_way_to_a_finished_one(spark, tmp_path):
+    target = Location(spark, tmp_path) / "layer"
+    layer = write_feature_sequence(spark.range(1), target)
+    with pytest.raises(Exception, match="stopped"):
+        write_feature_sequence(spark.range(1).selectExpr("int(raise_error('stopped')) id"), target)
+    assert [row.id for row in layer.read().collect()] == [0]
+
+    write_feature_sequence(spark.range(5, 6), target)
+    assert [row.id for row in layer.read().collect()] == [5]
+    assert {entry.name for entry in tmp_path.iterdir()} == {"layer", REPLACED}
+
+
 def test_a_commit_counts_once_and_only_when_complete(spark, tmp_path):
     table = AppendTable(Location(spark, tmp_path), spark.range(0).schema)
     table.append(spark.range(0, 2), version=0)
