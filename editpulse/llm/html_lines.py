@@ -9,7 +9,8 @@ from typing import NamedTuple
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set(
-    "button canvas iframe noscript script select style svg template textarea title".split()
+    "audio button canvas datalist iframe noscript object script select style svg template textarea "
+    "title video".split()
 )
 _FURNITURE = set("aside dialog footer menu nav".split())
 _NEVER_FURNITURE = set("a b body code em html i strong".split())
@@ -37,8 +38,21 @@ _FURNITURE_WORDS = set(
 )
 # A name such as has-sidebar or tag-social describes the content, and names no furniture.
 _DESCRIBING_WORDS = {"category", "has", "no", "tag", "with", "without"}
+# Words that name an article's own element, whose header holds its title.
+_POST_WORDS = {"article", "entry", "post", "story"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Headings that open a comment section. A bare "Comments" may as well be a chapter of the article.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+|no|readers?'?) (comments?|repl(y|ies))|comments \(\d+\)|leave a (comment|reply)",
+    re.IGNORECASE,
+)
+_UNFINISHED_MARKUP = re.compile(r"<[a-zA-Z/!?]")
+
+# The number of all furniture that cannot be a wrapper around the article.
+_CERTAIN = -1
+
 
 class Context(NamedTuple):
     """What the open elements say about the text in them."""
@@ -46,9 +60,12 @@ class Context(NamedTuple):
     tag: str = ""
     region: int = 0
     article: bool = False
-    furniture: bool = False
+    post: bool = False
+    # The number of the innermost element that looks like furniture, or 0.
+    furniture: int = 0
     form: bool = False
-    heading: bool = False
+    # The level of the heading, or 0.
+    heading: int = 0
     link: bool = False
     unseen: bool = False
 
@@ -59,6 +76,11 @@ class Line(NamedTuple):
     link_chars: int
     context: Context
 
+    @property
+    def prose(self) -> int:
+        """The characters outside links."""
+        return max(len(self.text) - self.link_chars, 0)
+
 
 def _name_words(attributes: dict[str, str | None]) -> set[str]:
     names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split()
@@ -74,11 +96,11 @@ class _LineReader(HTMLParser):
         self.lines: list[Line] = []
         self._stack, self._open = [Context()], Counter()
         self._pieces, self._context = [], None
-        self._tags = self._link_chars = self._regions = 0
+        self._tags = self._link_chars = self._regions = self._furniture = 0
         self._regions_with_text = set()
 
     def handle_starttag(self, tag, attrs):
-        if tag in _BLOCKS:
+        if tag in _BLOCKS and not self._in_unseen_element():
             self.end_line()
             if tag != "br":
                 self._close("p")
@@ -91,9 +113,9 @@ class _LineReader(HTMLParser):
 
     def handle_endtag(self, tag):
         self._tags += 1
-        if tag in _BLOCKS:
-            self.end_line()
         self._close(tag)
+        if tag in _BLOCKS and not self._in_unseen_element():
+            self.end_line()
 
     def handle_data(self, data):
         context = self._stack[-1]
@@ -111,11 +133,25 @@ class _LineReader(HTMLParser):
     def end_line(self) -> None:
         if self._context:
             text = " ".join("".join(self._pieces).split())
+            if self._context.heading > 1 and _COMMENTS_HEADING.fullmatch(text):
+                self._start_comments()
             self.lines.append(Line(text, self._tags, self._link_chars, self._context))
             self._regions_with_text.add(self._context.region)
             self._tags = 0
         self._pieces, self._context, self._link_chars = [], None, 0
 
+    def _in_unseen_element(self) -> bool:
+        return self._stack[-1].unseen and any(self._open[tag] for tag in _UNSEEN)
+
+    def _start_comments(self) -> None:
+        """Make furniture of the current line and of the rest of its container."""
+        self._context = self._context._replace(furniture=_CERTAIN)
+        for depth in reversed(range(len(self._stack))):
+            context = self._stack[depth]
+            self._stack[depth] = context._replace(furniture=_CERTAIN)
+            if context.tag in _CONTAINERS or context.furniture == _CERTAIN:
+                break
+
     def _close(self, tag: str) -> None:
         """Close the innermost such element, if one is open, and all that was left open in it."""
         count = self._open.get(tag)
@@ -127,10 +163,23 @@ class _LineReader(HTMLParser):
         in_code = self._open["code"] or self._open["pre"]
         words = set() if tag in _NEVER_FURNITURE or in_code else _name_words(attributes)
         is_main = tag == "main" or attributes.get("role") == "main"
-        page_header = not outer.article and (tag == "header" or "header" in words)
+        post = not words.isdisjoint(_POST_WORDS)
+        in_article = outer.article or outer.post or post
+        page_header = not in_article and (tag == "header" or "header" in words)
         named = tag in _FURNITURE or page_header or not words.isdisjoint(_FURNITURE_WORDS)
-        style = (attributes.get("style") or "").replace(" ", "")
-        hidden = tag in _UNSEEN or "hidden" in attributes or "display:none" in style
+        form = tag == "form" or attributes.get("role") == "search"
+        # By the HTML standard, an article within an article is a comment on it.
+        comment = tag == "article" and self._open["article"]
+        style = attributes.get("style") or ""
+        hidden = tag in _UNSEEN or "hidden" in attributes or bool(_HIDING_STYLE.search(style))
+
+        furniture = outer.furniture
+        if is_main:
+            furniture = 0
+        elif tag in ("aside", "dialog", "footer") or (page_header and tag == "header"):
+            furniture = _CERTAIN
+        elif (named or form or comment) and furniture != _CERTAIN:
+            furniture = self._furniture = self._furniture + 1
 
         region = outer.region
         # A table that comes before any text lays out the page; a later one belongs to that text.
@@ -141,22 +190,38 @@ class _LineReader(HTMLParser):
             tag,
             region,
             outer.article or is_main or tag == "article",
-            (outer.furniture or named) and not is_main,
-            (outer.form or tag == "form") and not is_main,
-            outer.heading or tag in HEADINGS,
+            post,
+            furniture,
+            outer.form or form,
+            int(tag[1]) if tag in HEADINGS else outer.heading,
             (outer.link and tag not in _CONTAINERS) or (tag == "a" and "href" in attributes),
             outer.unseen or hidden or (named and tag not in _BLOCKS),
         )
 
 
-def _mark_forms(lines: list[Line]) -> list[Line]:
-    """Forms are furniture, unless one is wrapped around a whole page, headings and all."""
-    contexts = [line.context for line in lines]
-    if all(x.form for x in contexts) and any(x.heading for x in contexts):
+def _unwrap(lines: list[Line]) -> list[Line]:
+    """Free an article from a wrapper that only looks like furniture, such as ``sidebar-layout``.
+
+    A wrapper holds the article's title, and more prose than lies outside all furniture.
+    """
+    prose, titled = Counter(), []
+    all_in_form = all(line.context.form for line in lines)
+    for line in lines:
+        context = line.context
+        if not context.heading:
+            prose[context.furniture] += line.prose
+        elif context.heading == 1 or context.article or all_in_form:
+            titled.append((context.heading, context.furniture))
+    wrappers = [(level, n) for level, n in titled if n > 0 and prose[n] > prose[0]]
+    outside = (line.context for line in lines if not line.context.furniture)
+    if not wrappers or (prose[0] and any(x.article or x.heading == 1 for x in outside)):
         return lines
+    _, wrapper = min(wrappers)
     return [
-        line._replace(context=x._replace(furniture=True)) if x.form else line
-        for line, x in zip(lines, contexts)
+        line._replace(context=line.context._replace(furniture=0))
+        if line.context.furniture == wrapper
+        else line
+        for line in lines
     ]
 
 
@@ -165,6 +230,8 @@ def read_lines(html: str) -> list[Line]:
     reader = _LineReader()
     # Python refuses to convert numbers of thousands of digits. None of these is a character.
     reader.feed(re.sub(r"&#\d{100,};?", "�", html))
-    reader.close()
+    # Browsers drop a tag or comment that never ends. The parser would take square time over it.
+    if not _UNFINISHED_MARKUP.match(reader.rawdata):
+        reader.close()
     reader.end_line()
-    return _mark_forms(reader.lines)
+    return _unwrap(reader.lines)

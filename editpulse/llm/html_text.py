@@ -20,7 +20,7 @@ SIGMA = 1.0
 
 def tag_ratios(lines: list[Line]) -> np.ndarray:
     """Characters per tag. Link text does not count, nor what the page itself marks as furniture."""
-    chars = [0 if line.context.furniture else len(line.text) - line.link_chars for line in lines]
+    chars = [0 if line.context.furniture else line.prose for line in lines]
     return np.array(chars) / np.maximum([line.tags for line in lines], 1)
 
 
@@ -53,15 +53,28 @@ def _dense_lines(lines: list[Line], sigma: float) -> list[Line]:
     return [line for line, value in zip(lines, density.tolist()) if value >= threshold and value]
 
 
+def _competing(lines: list[Line]) -> list[Line]:
+    """The lines that the page marks as its article, or all if these only link to other pages."""
+    content = [line for line in lines if not line.context.furniture]
+    marked = [line for line in content if line.context.article]
+    others = [line for line in content if not line.context.article]
+    if not marked:
+        return lines
+    teasers = (
+        not marked[0].prose
+        and any(line.context.heading == 1 for line in others)
+        and sum(line.prose for line in marked) < sum(line.prose for line in others)
+    )
+    return lines if teasers else [line for line in lines if line.context.article]
+
+
 def extract(html: str, sigma: float = SIGMA) -> str:
     """The regions of one page that hold dense lines, and the prose between them.
 
     Regions are taken whole, so that short paragraphs, lists and headings stay with their article.
     Where a page marks text as its article, only that text competes.
     """
-    lines = read_lines(html)
-    if any(line.context.article and not line.context.furniture for line in lines):
-        lines = [line for line in lines if line.context.article]
+    lines = _competing(read_lines(html))
     regions = {line.context.region for line in _dense_lines(lines, sigma)} if lines else set()
     if not regions:
         return ""
@@ -82,7 +95,8 @@ def main_text(html: Column | str, sigma: float = SIGMA) -> Column:
     """The article of a whole page, without menus, adverts, comments, scripts and the like.
 
     Each block is one line, with references decoded and white space collapsed. A page that is null
-    or has no such text gives an empty string. Unclosed and stray tags are tolerated.
+    or has no such text gives an empty string. Unclosed and stray tags are tolerated, and a page
+    that breaks off within a tag or comment ends before it.
     """
     if sigma <= 0:
         raise ValueError("sigma must be positive")

@@ -42,6 +42,29 @@ LAYOUTS = {
     ),
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><small>© 2024</small></table>",
     "all in a form": f"<form><div>{LINKS}</div><div>{STORY}</div><input></form>",
+    "a form around all but the footer": f"<form><div>{STORY}</div></form><footer>{OTHER}</footer>",
+    "a wrapper named after its sidebar": (
+        f"<div class='content-sidebar-wrap'><div>{STORY}</div>"
+        f"<div class='sidebar'><h3>More</h3>{OTHER * 9}</div></div><div>© 2024</div>"
+    ),
+    "an article that is open for comments": (
+        f"<article class='post comments-open'>{STORY}</article>"
+        f"<div id='comments'><article><h4>A reader</h4>{OTHER * 9}</article></div>"
+    ),
+    "an unclosed menu": f"<nav>{LINKS}<article>{STORY}</article>",
+    "comments under a heading": (
+        f"<div>{STORY}</div><div><h3>2 Comments</h3><div>{OTHER}</div><div>{OTHER}</div></div>"
+    ),
+    "comments as inner articles": f"<article>{STORY}<article>{OTHER * 9}</article></article>",
+    "teasers": f"<div>{STORY}</div><article><h3><a href='/next'>Next story</a></h3></article>",
+    "a title in a header": (
+        f"<header><h1>Site</h1>{OTHER * 9}</header><div class='post'>"
+        f"{STORY.replace('<h1>Title</h1>', '<header><h1>Title</h1></header>')}</div>"
+    ),
+    "fallbacks": (
+        f"<div>{STORY}<noscript><p>{OTHER}</p></noscript><video>{OTHER}</video>"
+        f"<div role='search'>Find</div><div style='VISIBILITY: hidden'>{OTHER}</div></div>"
+    ),
 }
 
 
@@ -69,6 +92,11 @@ def test_odd_pages(spark):
         "<footer>Only a footer</footer><form>Your name <input></form>": "",
         "<p><a class='nav'>See</a> <span class='ad'>Buy</span>this": "See this",
         "<pre><span class='comment'># why</span></pre>": "# why",
+        "<div class='sidebar'><h3>More</h3>Only a sidebar</div>": "",
+        "<p>a <button><div>Send</div></button> b": "a b",
+        "<p>Code<h2>Comments</h2><p>They say why.": "Code\nComments\nThey say why.",
+        "<p>cut off" + "<a " * 100_000: "cut off",
+        "<p>AT&T": "AT&T",
         "no  markup\n😀": "no markup 😀",
         "<p>a&amp;lt;&nbsp;b<b>old</b>": "a&lt; bold",
         "&#233;&#x1F600; &bogus; 1 < 2": "é😀 &bogus; 1 < 2",
