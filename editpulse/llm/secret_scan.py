@@ -23,6 +23,9 @@ KINDS = (*KNOWN_FORMS, RANDOM)
 # The strings that are tested for randomness. Shorter ones cannot be told from words.
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 
+# A prefix or a path hides a key's encoding, so a string that fails has these parts tested too.
+UNBROKEN = r"[A-Za-z0-9]{20,}"
+
 PLACEHOLDER = "[SECRET]"
 
 _BLOCK = 128
@@ -73,11 +76,17 @@ def _known(text: Column, pattern: str, group: int, least: int) -> Column:
 
 
 def _random(text: Column, rate: float) -> Column:
-    tested = F.transform(
-        _matches(text, CANDIDATE, 0),
-        lambda match: F.struct(chance_if_ordinary(match.value).alias("p"), match.alias("match")),
-    )
-    return discoveries(tested, rate)["match"]
+    def tested(match: Column) -> Column:
+        return F.struct(chance_if_ordinary(match.value).alias("p"), match.alias("match"))
+
+    def with_parts(whole: Column) -> Column:
+        value, start = whole.match.value, whole.match.end - F.length(whole.match.value)
+        inner = F.filter(_matches(value, UNBROKEN, 0), lambda part: part.value != value)
+        parts = F.transform(inner, lambda part: tested(part.withField("end", start + part.end)))
+        return F.when(whole.p > rate, F.concat(F.array(whole), parts)).otherwise(F.array(whole))
+
+    wholes = F.transform(_matches(text, CANDIDATE, 0), tested)
+    return discoveries(F.flatten(F.transform(wholes, with_parts)), rate)["match"]
 
 
 def _spans(matches: Column, kind: str) -> Column:
@@ -98,9 +107,9 @@ def find_secrets(text: Column | str, false_discovery_rate: float = 0.05) -> Colu
     Offsets count code points from 0, and the end is exclusive. Spans are in order of start, then
     of ``KINDS``; those of different kinds may overlap. A null or empty text has none.
 
-    Secrets of a known form always count. Any other long string counts as ``random`` if it passes
-    the tests of :mod:`~editpulse.llm.randomness`, with the false discoveries among each text's
-    strings held to the given rate.
+    Secrets of a known form always count. Any other long string, or else a long part of it between
+    separators, counts as ``random`` if it passes the tests of :mod:`~editpulse.llm.randomness`,
+    with the false discoveries among each text's strings held to the given rate.
     """
     if not 0 <= false_discovery_rate < 1:
         raise ValueError("false_discovery_rate must be at least 0 and below 1")

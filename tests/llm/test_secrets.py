@@ -30,6 +30,7 @@ ORDINARY = """
     MAXIMUM_NUMBER_OF_OPEN_CONNECTIONS usr/local/share/doc/examples a-long-title-of-a-blog-post-2024
     00000000000000000000000 01234567890123456789012345 abcdefghijklmnopqrstuvwxyz0123456789
     Ab1Ab1Ab1Ab1Ab1Ab1Ab1Ab1Ab1 ------------------------ test_reading_version_2_files
+    docs/getUserAccountSettingsByName/index wiki/Donaudampfschifffahrtsgesellschaft
 """.split()
 
 
@@ -81,6 +82,16 @@ def test_random_keys_of_every_encoding_are_found(spark, length, recall):
     assert sum((2, 2 + length, "random") in spans for spans in found) >= recall * len(texts)
 
 
+@pytest.mark.parametrize("before", ["é key-", "https://example.com/services/incoming/hooks/team/"])
+def test_keys_are_found_behind_a_prefix_or_a_path(spark, before):
+    draw = random.Random(3)
+    keys = ["".join(draw.choices(one, k=32)) for _, one in ENCODINGS[:-1] for _ in range(50)]
+    texts = [f"{before}{key}." for key in keys]
+    redacted = applied(spark, texts, redact(F.col("text"), find_secrets("text")))
+    kept = [text.removesuffix("[SECRET].") for text in redacted]
+    assert sum(map(before.startswith, kept)) >= 0.95 * len(keys)
+
+
 def test_long_words_names_and_patterns_are_left_alone(spark):
     texts = [*ORDINARY, "thisIsAVeryLongName1" * 10_000]
     found = applied(spark, texts, find_secrets("text"))
