@@ -80,6 +80,15 @@ def lists_of(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def parcels(buckets: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row for each bucket with its entries as lists, which shuffles far less than rows do."""
+    order = np.argsort(buckets, kind="stable")
+    starts = run_starts(buckets[order])
+    lengths = np.diff(starts, append=len(order))
+    lists = {name: lists_of(values[order], lengths) for name, values in columns.items()}
+    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int32), **lists})
+
+
 def matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype: type) -> np.ndarray:
     """One row for each vector, filled up with zeros."""
     rows = np.zeros((len(vectors), width), dtype)

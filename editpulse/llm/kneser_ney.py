@@ -36,7 +36,7 @@ STEM_LETTERS = 5
 # The discounts of pairs, words and stems. Pairs need much, as every copy repeats them.
 PAIR_DISCOUNT, WORD_DISCOUNT, STEM_DISCOUNT = 10.0, 1.5, 3.0
 
-# Up to this many ratios, of 16 bytes each, are sent to every task. More are looked up by joins.
+# Up to this many ratios, of 16 bytes each, are sent to every task. Of more, tasks get excerpts.
 RESIDENT_RATIOS = 2**22
 
 # A word's code is a hash of its stem followed by these bits of its own hash; a pair is two codes.
@@ -51,16 +51,37 @@ def _hashes(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, words.cast("binary").to_numpy(False)), np.uint64)
 
 
-def word_pairs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Each word with the one before it, and the row of its text. A text's end counts as a word."""
+def word_codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The code of each word, and the row of its text. A text's end counts as a word."""
     plain = [text.encode().translate(_BLANK_PUNCTUATION) + _END for text in texts]
     pieces = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pa.array(plain).view(pa.string())))
     words = pc.list_flatten(pieces).dictionary_encode()
     lower = pc.utf8_lower(words.dictionary)
     stems = _hashes(pc.utf8_slice_codeunits(lower, 0, STEM_LETTERS)) >> _OWN_BITS
     codes = (stems << _OWN_BITS | _hashes(lower) % 2**_OWN_BITS)[words.indices.to_numpy()]
-    pairs = np.roll(codes, 1) << _CODE_BITS | codes
-    return pairs.view(np.int64), pc.list_parent_indices(pieces).to_numpy()
+    return codes.astype(np.uint32), pc.list_parent_indices(pieces).to_numpy()
+
+
+def pairs_of(codes: np.ndarray) -> np.ndarray:
+    """Each word of some whole texts with the one before it."""
+    return (np.roll(codes, 1).astype(np.uint64) << _CODE_BITS | codes).view(np.int64)
+
+
+def word_pairs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The pair that each word ends, and the row of its text."""
+    codes, owners = word_codes(texts)
+    return pairs_of(codes), owners
+
+
+def keys_by_level(pairs: np.ndarray) -> dict[str, np.ndarray]:
+    """The key under which each level of the models files each pair."""
+    words = pairs & (2**_CODE_BITS - 1)
+    stems, contexts = words >> _OWN_BITS, pairs >> _CODE_BITS
+    return {"pair": pairs, "context": contexts, "word": words, "stem": stems}
+
+
+def ratios_by_key(rows: pa.Table) -> pd.Series:
+    return pd.Series(rows["ratio"].to_numpy(), index=rows["key"].to_numpy())
 
 
 class ResidentRatios(NamedTuple):
@@ -72,17 +93,16 @@ class ResidentRatios(NamedTuple):
 
     def by_level(self, pairs: np.ndarray) -> list[np.ndarray]:
         """The ratios of the second words under the whole models, and under each lower level."""
+        keys = keys_by_level(pairs)
 
-        def look_up(level: str, keys: np.ndarray, otherwise) -> np.ndarray:
+        def look_up(level: str, otherwise) -> np.ndarray:
             table = self.levels[level]
-            places = table.index.get_indexer(keys)
+            places = table.index.get_indexer(keys[level])
             return np.where(places < 0, otherwise, table.to_numpy()[places] if len(table) else 1.0)
 
-        words = pairs & (2**_CODE_BITS - 1)
-        of_stem = look_up("stem", words >> _OWN_BITS, self.rare_stem)
-        of_word = look_up("word", words, self.rare_word * of_stem)
-        backoff = look_up("context", pairs >> _CODE_BITS, 1.0)
-        return [look_up("pair", pairs, backoff * of_word), of_word, of_stem]
+        of_stem = look_up("stem", self.rare_stem)
+        of_word = look_up("word", self.rare_word * of_stem)
+        return [look_up("pair", look_up("context", 1.0) * of_word), of_word, of_stem]
 
 
 class Ratios:
@@ -96,34 +116,13 @@ class Ratios:
         named = (rows.withColumn("level", F.lit(level)) for level, rows in levels.items())
         self.table = materialize(reduce(lambda rows, more: rows.union(more), named))
         self.rare_word, self.rare_stem = rare_word, rare_stem
-        self.resident = None
-        if self.table.count() <= RESIDENT_RATIOS:
+        self.size, self.resident = self.table.count(), None
+        if self.size <= RESIDENT_RATIOS:
             series = {level: self._fetch(level) for level in levels}
             self.resident = ResidentRatios(series, rare_word, rare_stem)
 
-    def by_level(self, pairs: DataFrame) -> DataFrame:
-        """Each distinct ``pair`` with the ``ratios`` that :class:`ResidentRatios` would give."""
-        word = F.col("pair").bitwiseAND(2**_CODE_BITS - 1)
-        steps = (
-            ("stem", F.shiftright(word, _OWN_BITS), F.lit(self.rare_stem)),
-            ("word", word, self.rare_word * F.col("of_stem")),
-            ("context", F.shiftright("pair", _CODE_BITS), F.lit(1.0)),
-            ("pair", F.col("pair"), F.col("of_context") * F.col("of_word")),
-        )
-        rows = pairs.select("pair").distinct()
-        for level, key, otherwise in steps:
-            keyed = materialize(rows).withColumn("key", key)
-            found = lookup_join(keyed, self._level(level), ["key"], "left", spread_by=["pair"])
-            ratio = F.coalesce("ratio", otherwise).alias(f"of_{level}")
-            rows = found.select(*rows.columns, ratio)
-        return materialize(rows.selectExpr("pair", "array(of_pair, of_word, of_stem) AS ratios"))
-
-    def _level(self, level: str) -> DataFrame:
-        return self.table.where(F.col("level") == level).select("key", "ratio")
-
     def _fetch(self, level: str) -> pd.Series:
-        table = self._level(level).toArrow()
-        return pd.Series(table["ratio"].to_numpy(), index=table["key"].to_numpy())
+        return ratios_by_key(self.table.where(F.col("level") == level).drop("level").toArrow())
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,6 +23,7 @@ from editpulse.llm.batches import (
     flat,
     lists_of,
     offsets_of,
+    parcels,
     ranges,
     release_memory,
     run_starts,
@@ -118,15 +119,6 @@ def _occurrences(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[dict
             yield {"shingle": shingles, "id": ids, "size": carried}
 
 
-def _parcels(buckets: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """One row for each bucket with its entries as lists, which shuffles far less than rows do."""
-    order = np.argsort(buckets, kind="stable")
-    starts = run_starts(buckets[order])
-    lengths = np.diff(starts, append=len(order))
-    lists = {name: lists_of(values[order], lengths) for name, values in columns.items()}
-    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int32), **lists})
-
-
 def _lay_out(texts: DataFrame, width: int) -> _Layout:
     def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(pa.record_batch, _occurrences(batches, width))
@@ -148,7 +140,7 @@ def _send(layout: _Layout, width: int, batches: Iterator[pa.RecordBatch]):
     """Send shingles to their buckets. Hot ones need no counting, and are spread by document."""
     for found in _occurrences(batches, width):
         address = np.where(layout.is_hot(found["shingle"]), found["id"], found["shingle"])
-        yield _parcels(layout.bucket_of(address), found)
+        yield parcels(layout.bucket_of(address), found)
 
 
 def _shared_tokens(shingles: np.ndarray, ids: np.ndarray, hot: np.ndarray) -> list[np.ndarray]:
@@ -178,7 +170,7 @@ def _count(layout: _Layout, bucket: pa.Table) -> pa.Table:
     release_memory()
     columns = np.hstack([np.stack(np.broadcast_arrays(*part)) for part in parts])
     named = dict(zip(("id", "frequency", "token", "anchor", "weight"), columns))
-    return pa.table(_parcels(layout.bucket_of(named["id"]), named))
+    return pa.table(parcels(layout.bucket_of(named["id"]), named))
 
 
 def _assemble(threshold: Fraction, bucket: pa.Table) -> pa.Table:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from editpulse.llm.batches import flat, lists_of, string_slices
 from editpulse.llm.columns import row_digest, unpack_row, whole_row
+from editpulse.llm.excerpts import score_by_excerpts
 from editpulse.llm.kneser_ney import Ratios, ResidentRatios, fit_ratios, word_pairs
 from editpulse.operators.joins import lookup_join
 from editpulse.storage.scratch import materialize
@@ -28,34 +29,26 @@ _RIDGE = 0.5
 _LEVELS = 3
 
 
+def _mean_gains(ratios: ResidentRatios, pairs: np.ndarray, owners: np.ndarray) -> pa.ListArray:
+    gains = (np.log1p(TOXIC_SHARE * (level - 1)) for level in ratios.by_level(pairs))
+    means = np.array([np.bincount(owners, gain) for gain in gains]) / np.bincount(owners)
+    return lists_of(means.T.ravel(), np.full(means.shape[1], _LEVELS))
+
+
 def _gains_in_tasks(ratios: ResidentRatios, rows: DataFrame) -> DataFrame:
     @F.arrow_udf("array<double>")
     def mean_gains(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in string_slices(batches):
-            pairs, owners = word_pairs(texts)
-            gains = (np.log1p(TOXIC_SHARE * (level - 1)) for level in ratios.by_level(pairs))
-            means = np.array([np.bincount(owners, gain) for gain in gains]) / np.bincount(owners)
-            yield lists_of(means.T.ravel(), np.full(len(texts), len(means)))
+            yield _mean_gains(ratios, *word_pairs(texts))
 
     return rows.withColumn("gains", mean_gains("text"))
 
 
 def _gains_by_joins(ratios: Ratios, rows: DataFrame) -> DataFrame:
-    """The same for models of any size. Copies are scored once, and frequent pairs are salted."""
-
-    @F.arrow_udf("array<long>")
-    def pairs_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in string_slices(batches):
-            pairs, owners = word_pairs(texts)
-            yield lists_of(pairs, np.bincount(owners))
-
+    """The same for models of any size."""
     keyed = rows.withColumn("digest", F.expr("unhex(md5(coalesce(text, '')))"))
-    texts = keyed.groupBy("digest").agg(F.first("text").alias("text"))
-    listed = materialize(texts.select("digest", pairs_of("text").alias("pairs")))
-    uses = listed.select("digest", F.posexplode("pairs").alias("place", "pair"))
-    rated = lookup_join(uses, ratios.by_level(uses), ["pair"], spread_by=["digest", "place"])
-    means = (F.avg(F.log1p(TOXIC_SHARE * (F.col("ratios")[n] - 1))) for n in range(_LEVELS))
-    gains = materialize(rated.groupBy("digest").agg(F.array(*means).alias("gains")))
+    scored = score_by_excerpts(ratios, keyed, _mean_gains)
+    gains = materialize(scored.groupBy("digest").agg(F.first("scores").alias("gains")))
     return lookup_join(keyed, gains, ["digest"], spread_by=[row_digest()])
 
 

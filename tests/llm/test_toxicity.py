@@ -5,9 +5,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from editpulse.llm import kneser_ney, queries
+from editpulse.llm import excerpts, kneser_ney, queries
+from editpulse.llm.excerpts import score_by_excerpts
 from editpulse.llm.kneser_ney import fit_ratios, word_pairs
 from editpulse.llm.toxicity import fit_toxicity, labelled_texts
 from tests.compare import assert_same_rows, records
@@ -124,6 +126,9 @@ def test_models_too_large_to_broadcast_give_the_same_scores(spark, monkeypatch,
 
     request.getfixturevalue("as_if_large")
     monkeypatch.setattr(kneser_ney, "RESIDENT_RATIOS", 0)
+    monkeypatch.setattr(excerpts, "BLOCK_WORDS", 100)
+    monkeypatch.setattr(excerpts, "BUCKET_RATIOS", 200)
+    monkeypatch.setattr(excerpts, "REPLICA_WORDS", 150)
     model = fit_toxicity(table)
     assert model.ratios.resident is None
     assert len(expected) == len(rows)
@@ -131,6 +136,18 @@ def test_models_too_large_to_broadcast_give_the_same_scores(spark, monkeypatch,
     assert model.score(docs.limit(0)).collect() == []
 
 
+def test_a_block_is_sent_only_the_ratios_of_its_own_words(spark):
+    def excerpt_size(model, pairs, owners):
+        return pa.array([[float(sum(map(len, model.levels.values())))]] * (owners[-1] + 1))
+
+    ratios = fit_ratios(frame(spark, examples(random.Random(5), 50), "text string, label int"))
+    copies = spark.range(100).selectExpr("unhex(hex(id)) AS digest", "repeat('ba ', 5000) AS text")
+    sizes = [row.scores[0] for row in score_by_excerpts(ratios, copies, excerpt_size).collect()]
+    # Three pairs of two words, of which the text's end is one.
+    assert len(sizes) == 100
+    assert 0 < min(sizes) == max(sizes) <= 3 + 3 * 2 < ratios.size
+
+
 def test_a_rare_insult_is_not_lost_among_more_text(spark):
     filler = spark.range(60).selectExpr("repeat('ba de ', 200000) AS text", "int(id % 2) AS label")
     rare = frame(spark, [("you xyrdle", 1)] * 12, "text string, label int")
