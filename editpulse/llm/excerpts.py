@@ -2,12 +2,14 @@
 
 Texts are packed into blocks where they lie. A block asks the model once for each of its distinct
 keys, and is scored with the excerpt that comes back. A frequent word therefore costs one question
-per block, and neither copies nor common phrases can crowd a task.
+per block, and neither copies nor common phrases can crowd a task. Most rare pairs cost none, since
+a Bloom filter shows that the model lacks them.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,6 +29,7 @@ from editpulse.llm.batches import (
     text_ranges,
 )
 from editpulse.llm.kneser_ney import (
+    LEVELS,
     Ratios,
     ResidentRatios,
     keys_by_level,
@@ -41,34 +44,79 @@ from editpulse.storage.scratch import materialize
 BLOCK_WORDS = 2**21
 
 # The model is hashed into buckets of about this many ratios.
-BUCKET_RATIOS = 2**17
+BUCKET_RATIOS = 2**15
 
 # A bucket has as many replicas as it takes for each to answer for about this many words.
 REPLICA_WORDS = 2**23
 
+# The filter goes to every task, so it ends at 32 MB. A fuller one only lets more questions pass.
+FILTER_BITS_PER_RATIO, FILTER_BITS = 64, 2**28
+
 # Takes a model, word pairs and the row of each pair's text, and gives a list of numbers per text.
 Scorer = Callable[[ResidentRatios, np.ndarray, np.ndarray], pa.ListArray]
 
-_BLOCKS = "digests array<binary>, lengths array<long>, words long, codes binary"
+_BLOCKS = "digests array<binary>, lengths array<long>, words long, vocabulary binary, ranks binary"
+_PACKED = ("words", "vocabulary", "ranks")
 _QUESTIONS = "bucket int, keys array<long>, level string, block long"
 _ANSWERS = "block long, level string, bucket int, ratios array<double>"
 
 
+class _Directory(NamedTuple):
+    """Which keys the model may hold, as a Bloom filter, and in how many buckets."""
+
+    marks: np.ndarray
+    slots: int
+    buckets: int
+
+    def questions(self, pairs: np.ndarray) -> Iterator[tuple[str, pa.RecordBatch]]:
+        """Each level with the distinct ``keys`` that are worth asking, in order of ``bucket``."""
+        for level, keys in keys_by_level(_distinct(pairs)).items():
+            keys = _distinct(keys)
+            slots = (keys ^ LEVELS.index(level)) % self.slots
+            keys = keys[self.marks[slots >> 6] >> (slots & 63) & 1 == 1]
+            buckets = (keys % self.buckets).astype(np.min_scalar_type(self.buckets))
+            yield level, parcels(buckets, {"keys": keys})
+
+
+def _directory(ratios: Ratios) -> _Directory:
+    # Odd numbers, so that a pair's remainder depends on both of its words.
+    slots = min(ratios.size * FILTER_BITS_PER_RATIO, FILTER_BITS) | 1
+    buckets = ratios.size // BUCKET_RATIOS | 1
+    level = F.array_position(F.lit(list(LEVELS)), F.col("level")) - 1
+    taken = ratios.table.select(F.pmod(level.bitwiseXOR(F.col("key")), F.lit(slots)).alias("slot"))
+    bits = F.expr("bit_or(shiftleft(1L, int(slot % 64)))")
+    places, values = taken.groupBy(F.shiftright("slot", 6)).agg(bits).toArrow().columns
+    marks = np.zeros(slots // 64 + 1, np.int64)
+    marks[places.to_numpy()] = values.to_numpy()
+    return _Directory(marks, slots, buckets)
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    ordered = np.sort(keys)
+    return ordered[run_starts(ordered)]
+
+
 def _block(slices: list[tuple[pa.Array, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Words become their ranks by frequency, whose high bytes compress well when side by side."""
     digests, lengths, codes = zip(*slices)
     texts = np.array([sum(map(len, digests))])
+    coded = pc.dictionary_encode(np.concatenate(codes))
+    order = np.argsort(-np.bincount(coded.indices))
+    ranks = np.argsort(order).astype(np.uint32)[coded.indices.to_numpy()]
+    planes = ranks[:, None].view(np.uint8).T.tobytes()
     return pa.record_batch(
         {
             "digests": lists_of(pa.concat_arrays(digests), texts),
             "lengths": lists_of(np.concatenate(lengths), texts),
-            "words": [sum(map(len, codes))],
-            "codes": [pa.compress(np.concatenate(codes), "zstd", asbytes=True)],
+            "words": [len(ranks)],
+            "vocabulary": [coded.dictionary.to_numpy()[order].tobytes()],
+            "ranks": [pa.compress(planes, "zstd", asbytes=True)],
         }
     )
 
 
 def _pack(block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each block, with the compressed word codes of its texts."""
+    """One row for each block, with the compressed words of its texts."""
     slices, words = [], 0
     for batch in batches:
         for rows in text_ranges(batch["text"]):
@@ -85,24 +133,16 @@ def _pack(block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 def _unpack(block: pa.RecordBatch | pa.Table) -> np.ndarray:
     """The word pairs of a single block."""
-    size = block["words"][0].as_py() * np.uint32().nbytes
-    codes = pa.decompress(block["codes"][0].as_buffer(), size, "zstd")
-    return pairs_of(np.frombuffer(codes, np.uint32))
+    words, vocabulary, ranks = (block[name][0].as_py() for name in _PACKED)
+    planes = np.frombuffer(pa.decompress(ranks, words * np.uint32().nbytes, "zstd"), np.uint8)
+    ranks = planes.reshape(-1, words).T.ravel().view(np.uint32)
+    return pairs_of(np.frombuffer(vocabulary, np.uint32)[ranks])
 
 
-def _questions(pairs: np.ndarray, buckets: int) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """Each level with its distinct ``keys``, in order of ``bucket``."""
-    for level, keys in keys_by_level(pairs).items():
-        ordered = np.sort(keys)
-        distinct = ordered[run_starts(ordered)]
-        addresses = (distinct % buckets).astype(np.min_scalar_type(buckets))
-        yield level, parcels(addresses, {"keys": distinct})
-
-
-def _ask(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ask(directory: _Directory, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, block in enumerate(batch["block"]):
-            for level, asked in _questions(_unpack(batch.slice(row, 1)), buckets):
+            for level, asked in directory.questions(_unpack(batch.slice(row, 1))):
                 signed = asked.append_column("level", pa.repeat(level, len(asked)))
                 yield signed.append_column("block", pa.repeat(block, len(asked)))
     release_memory()
@@ -115,20 +155,20 @@ def _answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
     return asked.select(["block", "level", "bucket"]).append_column("ratios", ratios)
 
 
-def _excerpt(pairs: np.ndarray, buckets: int, answers: pa.Table) -> dict[str, pd.Series]:
+def _excerpt(directory: _Directory, pairs: np.ndarray, answers: pa.Table) -> dict[str, pd.Series]:
     """All that the model holds about some pairs, by level."""
     levels = {}
-    for level, asked in _questions(pairs, buckets):
+    for level, asked in directory.questions(pairs):
         own = answers.filter(pc.equal(answers["level"], level)).sort_by("bucket")
         levels[level] = pd.Series(flat(own["ratios"]), index=flat(asked["keys"])).dropna()
     return levels
 
 
-def _answers(table: DataFrame, blocks: DataFrame, buckets: int) -> DataFrame:
+def _answers(table: DataFrame, directory: _Directory, blocks: DataFrame) -> DataFrame:
     """What each block is told by each bucket of the model's ``table``."""
-    words = blocks.agg(F.sum("words")).first()[0] or 1
+    words, buckets = blocks.agg(F.sum("words")).first()[0] or 1, directory.buckets
     replicas = math.ceil(words / (buckets * REPLICA_WORDS))
-    asked = blocks.select("block", "words", "codes").mapInArrow(partial(_ask, buckets), _QUESTIONS)
+    asked = blocks.select("block", *_PACKED).mapInArrow(partial(_ask, directory), _QUESTIONS)
     asked = asked.withColumn("replica", F.pmod(F.hash("block"), F.lit(replicas)))
     stored = table.withColumn("bucket", F.pmod("key", F.lit(buckets)).cast("int"))
     stored = stored.withColumn("replica", F.explode(F.sequence(F.lit(0), F.lit(replicas - 1))))
@@ -147,13 +187,11 @@ def score_by_excerpts(ratios: Ratios, texts: DataFrame, scorer: Scorer) -> DataF
 
     A null text is empty, repeated rows all stay, and an empty table gives no rows.
     """
-    # An odd number, so that a pair's bucket depends on both of its words.
-    buckets = ratios.size // BUCKET_RATIOS | 1
-    rare = ratios.rare_word, ratios.rare_stem
+    directory, rare = _directory(ratios), (ratios.rare_word, ratios.rare_stem)
 
     def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         pairs, lengths = _unpack(block), flat(block["lengths"])
-        model = ResidentRatios(_excerpt(pairs, buckets, answers), *rare)
+        model = ResidentRatios(_excerpt(directory, pairs, answers), *rare)
         scores = scorer(model, pairs, np.repeat(np.arange(len(lengths)), lengths))
         release_memory()
         return pa.table({"digest": pc.list_flatten(block["digests"]), "scores": scores})
@@ -161,6 +199,6 @@ def score_by_excerpts(ratios: Ratios, texts: DataFrame, scorer: Scorer) -> DataF
     # Once written, blocks keep their numbers and their texts when a task has to be repeated.
     packed = texts.select("digest", "text").mapInArrow(partial(_pack, BLOCK_WORDS), _BLOCKS)
     blocks = materialize(packed.withColumn("block", F.monotonically_increasing_id()))
-    answers = _answers(ratios.table, blocks, buckets)
+    answers = _answers(ratios.table, directory, blocks)
     schema = "digest binary, scores array<double>"
     return _cogroup(blocks, answers, "block").applyInArrow(score_block, schema)

@@ -30,6 +30,7 @@ from editpulse.operators.joins import lookup_join
 from editpulse.storage.scratch import materialize
 
 CLASSES = ("ordinary", "toxic")
+LEVELS = ("pair", "context", "word", "stem")
 
 STEM_LETTERS = 5
 
@@ -76,8 +77,7 @@ def word_pairs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def keys_by_level(pairs: np.ndarray) -> dict[str, np.ndarray]:
     """The key under which each level of the models files each pair."""
     words = pairs & (2**_CODE_BITS - 1)
-    stems, contexts = words >> _OWN_BITS, pairs >> _CODE_BITS
-    return {"pair": pairs, "context": contexts, "word": words, "stem": stems}
+    return dict(zip(LEVELS, (pairs, pairs >> _CODE_BITS, words, words >> _OWN_BITS)))
 
 
 def ratios_by_key(rows: pa.Table) -> pd.Series:

@@ -135,6 +135,9 @@ def test_models_too_large_to_broadcast_give_the_same_scores(spark, monkeypatch,
     assert_same_rows(model.score(docs), expected)
     assert model.score(docs.limit(0)).collect() == []
 
+    monkeypatch.setattr(excerpts, "FILTER_BITS", 1)
+    assert_same_rows(model.score(docs), expected)
+
 
 def test_a_block_is_sent_only_the_ratios_of_its_own_words(spark):
     def excerpt_size(model, pairs, owners):
