@@ -32,6 +32,10 @@ from editpulse.storage.scratch import materialize
 CHUNK_SETS = 1024
 CHUNK_TOKENS = 2**18
 
+# Up to two chunks are all neighbours in a tree, so only longer lists need more care.
+_CROWDED = "chunks > 2"
+_BANDS_PER_DOUBLING = 2
+
 
 def _matches(
     threshold: Fraction, anchor: int, sets: pa.Table, left: np.ndarray, right: np.ndarray
@@ -57,6 +61,29 @@ def _forest(
     return pa.table({"id": ids, "root": roots}).filter(ids != roots)
 
 
+def _thinned(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """Take from each crowded list the sets that no size in it can match, and mark its hubs.
+
+    A list's sizes are described by a few dozen bands at most, and a ``hub`` is the smallest set of
+    a band. Of sets that have only one passage in common, each matches a hub or none at all.
+    """
+    crowded = entries.where(_CROWDED)
+    bands = crowded.groupBy("list", F.floor(F.log2("size") * _BANDS_PER_DOUBLING)).agg(
+        F.expr("min(struct(size, id))").withField("most", F.max("size")).alias("band")
+    )
+    lists = materialize(bands.groupBy("list").agg(F.collect_list("band").alias("bands")))
+
+    # A match in this list overlaps only in the set's first token of the list and those after it.
+    later = "slice(weights, int(array_position(anchors, list)), size(weights))"
+    overlap = f"aggregate({later}, 0L, (total, weight) -> total + weight)"
+    above, below = threshold.as_integer_ratio()
+    smallest = f"array_min(filter(bands, band -> band.most * {below} >= size * {above}).size)"
+    may_match = f"(size + {smallest}) * {above} <= {overlap} * {above + below}"
+    described = lookup_join(entries, lists, ["list"], "left", spread_by=["id"])
+    kept = described.where(f"bands IS NULL OR {may_match}")
+    return kept.withColumn("hub", F.expr("array_contains(bands.id, id)")).drop("bands")
+
+
 class JaccardJoin:
     """The documents whose sets of ``width``-word shingles are at least ``threshold`` alike.
 
@@ -91,10 +118,11 @@ class JaccardJoin:
         distinct, self.members = fold_copies(
             sharing.withColumn("fingerprint", F.expr(fingerprint)).drop("shared")
         )
-        self._entries = with_chunks(
+        entries = with_chunks(
             distinct.withColumn("list", F.explode(F.array_distinct("anchors"))),
             F.greatest(F.size("tokens") / CHUNK_TOKENS, F.lit(1 / CHUNK_SETS)),
         )
+        self._entries = _thinned(entries, self._threshold)
 
     def pairs(self) -> DataFrame:
         """Each match of representatives: ``doc_id``, a greater ``other_id``, ``similarity``."""
@@ -105,13 +133,16 @@ class JaccardJoin:
     def groups(self) -> DataFrame:
         """Each ``doc_id`` with ``n_shingles``, and as ``component_id`` the least id it can reach.
 
-        No pairs are listed. A large group of near copies takes work in proportion to its size:
-        the chunks of a list are first joined along a tree, and after that only the sets that are
-        still outside the list's largest component have to meet all others.
+        No pairs are listed. A large group of near copies, or of texts that share one passage,
+        takes work in proportion to its size: the chunks of a list are first joined with its hubs
+        and along a tree, and after that only the sets that are still outside the list's largest
+        component have to meet all others.
         """
         tree = "array(chunk, shiftright(chunk - 1, 1), 2 * chunk + 1, 2 * chunk + 2)"
         neighbours = F.expr(f"filter({tree}, other -> other >= 0 AND other < chunks)")
-        components = connected_components(self._edges(self._entries, neighbours))
+        homes = F.when(F.col("hub"), every_chunk()).otherwise(F.array("chunk"))
+        entries = self._entries.withColumn("chunk", F.explode(homes))
+        components = connected_components(self._edges(entries, neighbours))
         if (remaining := self._remaining_edges(components)) is not None:
             components = connected_components(components.union(remaining))
 
@@ -129,8 +160,7 @@ class JaccardJoin:
 
     def _remaining_edges(self, components: DataFrame) -> DataFrame | None:
         """Join the strays of each list with the whole list. None if there are no strays."""
-        # With one or two chunks, the tree has already brought all pairs together.
-        crowded = self._entries.where("chunks > 2").withColumn("representative", F.col("id"))
+        crowded = self._entries.where(_CROWDED).withColumn("representative", F.col("id"))
         placed = with_component(crowded, components)
         sizes = placed.groupBy("list", "chunks", "component_id").count()
         lists = sizes.groupBy("list", "chunks").agg(

@@ -6,9 +6,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from editpulse.llm import definitions, jaccard, queries, shingles
 from editpulse.llm.jaccard import JaccardJoin, drop_near_duplicates
+from editpulse.llm.links import join_tiles
 from editpulse.llm.skipping import SkippingJoin
 from tests.compare import assert_same_rows
 from tests.llm.corpus import DOCS, by_sql, edited, least_reachable, prose
@@ -64,6 +67,27 @@ def test_hot_shingles_and_crowded_lists_lose_no_link(spark, monkeypatch, as_if_l
     assert_like_brute_force(JaccardJoin(frame(spark, texts.items(), DOCS)), texts)
 
 
+@pytest.mark.parametrize("least_own_words", [10, 15])
+def test_texts_that_share_a_passage_do_not_all_meet(spark, monkeypatch, least_own_words):
+    sent = []
+
+    def counting_join(entries, partners, *others):
+        sent.append(entries.select(F.explode(partners)).count())
+        return join_tiles(entries, partners, *others)
+
+    monkeypatch.setattr(jaccard, "CHUNK_SETS", 12)
+    monkeypatch.setattr(jaccard, "join_tiles", counting_join)
+    draw = random.Random(4)
+    passage = prose(draw, 84)
+    own_words = [least_own_words, *(draw.randint(15, 26) for _ in range(360))]
+    texts = {id: f"{passage} {id} {prose(draw, count - 1)}" for id, count in enumerate(own_words)}
+    texts[400] = " ".join(passage.split()[:9])
+    join = JaccardJoin(frame(spark, texts.items(), DOCS))
+    join.groups()
+    assert sum(sent) < 2 * len(texts)
+    assert_like_brute_force(join, texts)
+
+
 def test_another_width_and_threshold_on_texts_that_overlap_everywhere(spark):
     draw = random.Random(2)
     texts = {id: " ".join(draw.choices("abcde", k=draw.randint(0, 14))) for id in range(250)}
