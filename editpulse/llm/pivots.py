@@ -4,11 +4,15 @@ A vector is described by its nearest reference points (pivots) in order, as in A
 Savino, "MI-File: using inverted files for scalable approximate similarity search" (2014). It is
 filed in the lists of the first few. Vectors in one list that share enough pivots are candidates,
 and their cosine decides.
+
+The more pivots lie around a pair, the less its two orders agree. So each run measures its recall
+on probe vectors, and widens that window of pivots as far as it takes, up to comparing all pairs.
 """
 
+import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -30,18 +34,23 @@ from editpulse.operators.graphs import connected_components
 from editpulse.operators.joins import lookup_join, shuffle_partitions
 from editpulse.storage.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # A chunk of a pivot's list is as large as an average partition, within these bounds.
 LEAST_CHUNK_VECTORS, CHUNK_VECTORS = 128, 4096
 
 # The pivots go to every task, so there are never more than fit into this.
 PIVOT_BYTES = 64 * 2**20
 
+# Each window that is tried is so many times as wide as the one before.
+_WIDENING = 1.25
+
 _ROWS_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
 class PivotSettings:
-    """The defaults find about 99 in 100 pairs at a cosine of 0.95, and more of closer ones."""
+    """The narrowest window of pivots, and the recall for which it is widened."""
 
     # How many of its nearest pivots describe a vector, and in how many of their lists it is filed.
     described_by: int = 12
@@ -50,11 +59,16 @@ class PivotSettings:
     # The pivots are a sample of four times the root of the number of vectors, up to this many.
     max_pivots: int = 65_536
     seed: int = 0
+    # The share of the probes' links that the window has to find. At 1, all pairs are compared.
+    recall: float = 0.99
+    probes: int = 4096
 
     def __post_init__(self):
         counts = (self.filed_under, self.min_shared)
         if not 0 < min(counts) <= max(counts) <= self.described_by <= self.max_pivots:
             raise ValueError("Need 0 < filed_under, min_shared <= described_by <= max_pivots")
+        if not 0 < self.recall <= 1 <= self.probes:
+            raise ValueError("Need 0 < recall <= 1 <= probes")
 
 
 def _scaled(vectors: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,6 +83,12 @@ def _directions(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return (rows / norms[:, None]).astype(np.float32)
 
 
+def _sample(vectors: DataFrame, rows: int, count: int, seed: int) -> pa.Table:
+    lot = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(rows + 1))
+    drawn = vectors.where(lot < 2 * count).orderBy(lot, "id")
+    return drawn.select("id", "vector").limit(count).toArrow()
+
+
 def _choose_pivots(vectors: DataFrame, threshold: float, settings: PivotSettings) -> np.ndarray:
     """Sampled vectors, with random directions in place of those that repeat an earlier one.
 
@@ -77,9 +97,7 @@ def _choose_pivots(vectors: DataFrame, threshold: float, settings: PivotSettings
     rows, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     wanted = min(max(4 * math.isqrt(rows), 256), settings.max_pivots, PIVOT_BYTES // (4 * width))
     count = max(wanted, settings.described_by)
-    lot = F.pmod(F.xxhash64("id", F.lit(settings.seed)), F.lit(rows + 1))
-    sample = vectors.where(lot < 2 * count).orderBy(lot, "id").select("vector").limit(count)
-    sampled = _directions(sample.toArrow()["vector"], width)
+    sampled = _directions(_sample(vectors, rows, count, settings.seed)["vector"], width)
 
     pivots = np.random.default_rng(settings.seed).standard_normal((count, width), np.float32)
     pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
@@ -91,23 +109,118 @@ def _choose_pivots(vectors: DataFrame, threshold: float, settings: PivotSettings
     return pivots
 
 
-def _permutation(vector: Column, pivots: np.ndarray, length: int) -> Column:
-    """The numbers of a vector's nearest pivots, the nearest first."""
+def _nearest(rows: np.ndarray, pivots: np.ndarray, length: int) -> np.ndarray:
+    """The numbers of each row's nearest pivots, the nearest first."""
+    ordered = np.empty((len(rows), length), np.int32)
+    for start in range(0, len(rows), _ROWS_AT_ONCE):
+        distances = -(rows[start : start + _ROWS_AT_ONCE] @ pivots.T)
+        nearest = np.argpartition(distances, length - 1, axis=1)[:, :length]
+        order = np.take_along_axis(distances, nearest, 1).argsort(axis=1)
+        ordered[start : start + _ROWS_AT_ONCE] = np.take_along_axis(nearest, order, 1)
+    return ordered
 
+
+def _permutation(vector: Column, pivots: np.ndarray, length: int) -> Column:
     @F.arrow_udf("array<int>")
     def nearest_pivots(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for start in range(0, len(batch), _ROWS_AT_ONCE):
                 rows = _directions(batch.slice(start, _ROWS_AT_ONCE), pivots.shape[1])
-                distances = -(rows @ pivots.T)
-                nearest = np.argpartition(distances, length - 1, axis=1)[:, :length]
-                order = np.take_along_axis(distances, nearest, 1).argsort(axis=1)
-                ordered = np.take_along_axis(nearest, order, 1).astype(np.int32)
-                yield lists_of(ordered.ravel(), np.full(len(rows), length))
+                yield lists_of(_nearest(rows, pivots, length).ravel(), np.full(len(rows), length))
 
     return nearest_pivots(vector)
 
 
+def _windows(settings: PivotSettings, pivots: int) -> list[PivotSettings]:
+    """Ever wider windows, for as long as their lists can hold fewer pairs than the table has."""
+    windows = [settings]
+    while (filed_under := math.ceil(windows[-1].filed_under * _WIDENING)) ** 2 < pivots:
+        described_by = min(filed_under * settings.described_by // settings.filed_under, pivots)
+        windows.append(replace(settings, described_by=described_by, filed_under=filed_under))
+    return windows
+
+
+class _Probes:
+    """Sampled vectors, whose links tell the recall of each of some windows."""
+
+    def __init__(self, sample: pa.Table, pivots: np.ndarray, windows: list[PivotSettings]):
+        self.pivots, self.windows = pivots, windows
+        self.ids = sample["id"].to_numpy()
+        self.directions = _directions(sample["vector"], pivots.shape[1])
+        self.described = _nearest(self.directions, pivots, windows[-1].described_by)
+
+    def misses(self, vectors: np.ndarray, rows: np.ndarray, probes: np.ndarray) -> np.ndarray:
+        """For each pair of a row of ``vectors`` and a probe, how many windows are too narrow."""
+        length = self.described.shape[1]
+        ranks = np.full((len(vectors), len(self.pivots)), length, np.int32)
+        np.put_along_axis(ranks, _nearest(vectors, self.pivots, length), np.arange(length), 1)
+        misses, missed = np.zeros(len(rows), np.int64), np.arange(len(rows))
+        for window in self.windows:
+            described = self.described[probes[missed], : window.described_by]
+            places = ranks[rows[missed, None], described]
+            meet = (places[:, : window.filed_under] < window.filed_under).any(axis=1)
+            shared = (places < window.described_by).sum(axis=1)
+            missed = missed[~meet | (shared < window.min_shared)]
+            misses[missed] += 1
+        return misses
+
+    def recall_in(self, vectors: DataFrame, threshold: float) -> np.ndarray:
+        """The share of a probe's links, as brute force finds them, on average over linked probes.
+
+        Counted by link, one large group of near copies would hide the losses everywhere else.
+        """
+
+        def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), _ROWS_AT_ONCE):
+                    part = batch.slice(start, _ROWS_AT_ONCE)
+                    directions = _directions(part["vector"], self.pivots.shape[1])
+                    close = directions @ self.directions.T >= threshold
+                    close &= part["id"].to_numpy()[:, None] != self.ids
+                    if (linked := close.any(axis=1)).any():
+                        rows, probes = np.nonzero(close[linked])
+                        misses = self.misses(directions[linked], rows, probes)
+                        yield pa.record_batch({"probe": probes, "misses": misses})
+
+        found = vectors.select("id", "vector").mapInArrow(links, "probe long, misses long")
+        counts = np.zeros((len(self.ids), len(self.windows) + 1))
+        for probe, misses, count in found.groupBy("probe", "misses").count().collect():
+            counts[probe, misses] = count
+        reached = counts[counts.any(axis=1)].cumsum(axis=1)
+        if not len(reached):
+            return np.ones(len(self.windows))
+        return (reached[:, :-1] / reached[:, -1:]).mean(axis=0)
+
+    def recall_at(self, threshold: float, seed: int) -> np.ndarray:
+        """The share of partners planted right at the threshold, as real links may be too rare."""
+        across = np.random.default_rng(seed).standard_normal(self.directions.shape, np.float32)
+        across -= (across * self.directions).sum(axis=1, keepdims=True) * self.directions
+        across /= np.linalg.norm(across, axis=1, keepdims=True).clip(1e-9)
+        partners = threshold * self.directions + math.sqrt(1 - threshold**2) * across
+        batches = np.array_split(np.arange(len(partners)), math.ceil(len(partners) / _ROWS_AT_ONCE))
+        misses = [self.misses(partners[batch], batch - batch[0], batch) for batch in batches]
+        return (np.concatenate(misses)[:, None] <= np.arange(len(self.windows))).mean(axis=0)
+
+
+def _widen(
+    vectors: DataFrame, pivots: np.ndarray, threshold: float, settings: PivotSettings
+) -> tuple[np.ndarray, PivotSettings]:
+    """The pivots with the narrowest window that reaches the recall on real and planted links.
+
+    If none does, a single pivot remains, in whose list all pairs meet.
+    """
+    seed = settings.seed + 1
+    if settings.recall < 1 and (sample := _sample(vectors, vectors.count(), settings.probes, seed)):
+        probes = _Probes(sample, pivots, _windows(settings, len(pivots)))
+        real, planted = probes.recall_in(vectors, threshold), probes.recall_at(threshold, seed)
+        for window, recall in zip(probes.windows, np.minimum(real, planted)):
+            logger.info("Recall %.4f in %d of %d lists", recall, window.filed_under, len(pivots))
+            if recall >= settings.recall:
+                return pivots, window
+        logger.warning("No window reaches a recall of %s; comparing all pairs", settings.recall)
+    return pivots[:1], replace(settings, described_by=1, filed_under=1, min_shared=1)
+
+
 def _candidates(
     described: np.ndarray, left: np.ndarray, right: np.ndarray, min_shared: int
 ) -> Iterator[tuple[int, np.ndarray]]:
@@ -166,6 +279,8 @@ def near_duplicates(
 
     Pairs that the index finds are linked if their cosine, in double precision, is at least
     ``threshold``; equal vectors always are. A component is named by its least id, which is kept.
+    The index is widened until it finds the share ``settings.recall`` of its probes' links, and the
+    measured share is logged. A recall of 1 finds every link, in square time.
 
     A vector that is null or zero, or has a null or non-finite component, links with nothing. A
     shorter vector is zero in the dimensions that it lacks. Rows that share a ``key`` are one, with
@@ -180,6 +295,7 @@ def near_duplicates(
     distinct, members = fold_copies(usable.withColumn("fingerprint", fingerprint))
 
     pivots = _choose_pivots(distinct, threshold, settings)
+    pivots, settings = _widen(distinct, pivots, threshold, settings)
     permutation = _permutation(F.col("vector"), pivots, settings.described_by)
     index = materialize(distinct.withColumn("pivots", permutation))
     filed = index.withColumn("list", F.explode(F.slice("pivots", 1, settings.filed_under)))

@@ -21,9 +21,22 @@ def true_links(vectors: np.ndarray) -> np.ndarray:
     return (units(vectors) @ units(vectors).T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
 
 
-def found_for(spark, vectors: np.ndarray) -> list:
+def found_for(spark, vectors: np.ndarray, **options) -> list:
     embeddings = frame(spark, enumerate(vectors.tolist()), SCHEMA)
-    return near_duplicates(embeddings).orderBy("vec_id").collect()
+    return near_duplicates(embeddings, **options).orderBy("vec_id").collect()
+
+
+def with_partners(draw: np.random.Generator, firsts: np.ndarray, cosine: float) -> np.ndarray:
+    noise = draw.normal(size=firsts.shape)
+    across = units(noise - (noise * firsts).sum(axis=1, keepdims=True) * firsts)
+    return np.vstack([firsts, cosine * firsts + math.sqrt(1 - cosine**2) * across])
+
+
+def with_dense_topic(draw: np.random.Generator, count: int) -> np.ndarray:
+    """Every third vector is of one topic, where unrelated ones have a cosine of about 0.8."""
+    vectors = units(draw.normal(size=(count, 64)))
+    vectors[::3, 0] += 2
+    return units(vectors)
 
 
 @pytest.mark.parametrize("common_direction", [0, 1])
@@ -41,6 +54,26 @@ def test_recall_just_above_the_threshold_and_no_link_below(spark, common_directi
     assert found.sum() >= 0.9 * expected.sum()
 
 
+def test_a_dense_topic_keeps_its_links_among_thousands_of_pivots(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    # As many pivots as a million vectors get.
+    many = with_dense_topic(draw, 4000).astype(np.float32)
+    monkeypatch.setattr(pivots, "_choose_pivots", lambda *_: many)
+    vectors = with_partners(draw, with_dense_topic(draw, 3000), 0.951)
+
+    found = np.array([row.n_links for row in found_for(spark, vectors)])
+    assert found.max() == 1
+    assert found[::3].mean() >= 0.95
+
+
+@pytest.mark.parametrize("options", [{}, {"recall": 1}])
+def test_all_pairs_are_compared_where_no_window_will_do(spark, options):
+    vectors = units(np.random.default_rng(4).normal(size=(400, 64)))
+    settings = pivots.PivotSettings(**options)
+    found = found_for(spark, vectors, threshold=0.2, settings=settings)
+    assert [row.n_links for row in found] == list((vectors @ vectors.T >= 0.2).sum(axis=1) - 1)
+
+
 def test_crowded_lists_count_each_link_once(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(pivots, "CHUNK_VECTORS", 30)
     draw = np.random.default_rng(2)
