@@ -59,7 +59,8 @@ class Context(NamedTuple):
 
     tag: str = ""
     region: int = 0
-    article: bool = False
+    # The number of the outermost element that is marked as the article or main content, or 0.
+    article: int = 0
     post: bool = False
     # The number of the innermost element that looks like furniture, or 0.
     furniture: int = 0
@@ -96,7 +97,7 @@ class _LineReader(HTMLParser):
         self.lines: list[Line] = []
         self._stack, self._open = [Context()], Counter()
         self._pieces, self._context = [], None
-        self._tags = self._link_chars = self._regions = self._furniture = 0
+        self._tags = self._link_chars = self._regions = self._furniture = self._articles = 0
         self._regions_with_text = set()
 
     def handle_starttag(self, tag, attrs):
@@ -186,10 +187,14 @@ class _LineReader(HTMLParser):
         lays_out = tag == "td" and region not in self._regions_with_text
         if (tag in _CONTAINERS or lays_out) and not self._open["article"]:
             region = self._regions = self._regions + 1
+
+        article = outer.article
+        if not article and (is_main or tag == "article"):
+            article = self._articles = self._articles + 1
         return Context(
             tag,
             region,
-            outer.article or is_main or tag == "article",
+            article,
             post,
             furniture,
             outer.form or form,

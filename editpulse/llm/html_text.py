@@ -4,6 +4,7 @@ This follows Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios" (2
 block of the page rather than of its source, so minified pages work like any other.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,9 @@ from editpulse.llm.html_lines import Line, read_lines
 # The standard deviation of the smoothing, in lines.
 SIGMA = 1.0
 
+# How many times text counts if the page marks it as its article or main content.
+MARKED_WEIGHT = 2.0
+
 
 def tag_ratios(lines: list[Line]) -> np.ndarray:
     """Characters per tag. Link text does not count, nor what the page itself marks as furniture."""
@@ -42,40 +46,49 @@ def cluster_threshold(values: np.ndarray) -> float:
     return (low[best] + high[best]) / 2
 
 
-def _dense_lines(lines: list[Line], sigma: float) -> list[Line]:
-    """The lines of the high cluster, rich in text both alone and with their neighbours."""
+def _scores(lines: list[Line], sigma: float) -> np.ndarray:
+    """Weighted prose times density for the lines of the high cluster, and 0 for the others.
+
+    Those lines are rich in text both alone and with their neighbours.
+    """
+    weights = np.where([line.context.article for line in lines], _marked_weight(lines), 1)
     # On a logarithmic scale, one very long paragraph does not make the others look like markup.
-    ratios = np.log1p(tag_ratios(lines))
+    ratios = np.log1p(weights * tag_ratios(lines))
     smoothed = smooth(ratios, sigma)
     density = np.minimum(ratios, smoothed)
     # A zero stands for pure markup, so that a page of nothing but content is not cut in two.
     threshold = min(cluster_threshold(np.append(smoothed, 0)), density.max())
-    return [line for line, value in zip(lines, density.tolist()) if value >= threshold and value]
-
-
-def _competing(lines: list[Line]) -> list[Line]:
-    """The lines that the page marks as its article, or all if these only link to other pages."""
-    content = [line for line in lines if not line.context.furniture]
-    marked = [line for line in content if line.context.article]
-    others = [line for line in content if not line.context.article]
-    if not marked:
-        return lines
-    teasers = (
-        not marked[0].prose
-        and any(line.context.heading == 1 for line in others)
-        and sum(line.prose for line in marked) < sum(line.prose for line in others)
-    )
-    return lines if teasers else [line for line in lines if line.context.article]
+    return np.where(density >= threshold, density * weights * [line.prose for line in lines], 0)
+
+
+def _marked_weight(lines: list[Line]) -> float:
+    """Marked text has no advantage if the page's title lies outside it, as with teasers."""
+    contexts = (line.context for line in lines)
+    titles = [x.article for x in contexts if x.heading == 1 and not x.furniture]
+    return 1.0 if titles and not any(titles) else MARKED_WEIGHT
+
+
+def _winners(lines: list[Line], sigma: float) -> tuple[list[Line], set[int]]:
+    """The lines that may be main text, and the regions in which some of them are dense.
+
+    Unmarked text gives way only to a marked element that scores more than all of it together.
+    """
+    scored = list(zip(lines, _scores(lines, sigma).tolist())) if lines else []
+    totals = Counter()
+    for line, score in scored:
+        totals[line.context.article] += score
+    if totals[0] < max(totals.values(), default=0):
+        scored = [(line, score) for line, score in scored if line.context.article]
+    return [line for line, _ in scored], {line.context.region for line, score in scored if score}
 
 
 def extract(html: str, sigma: float = SIGMA) -> str:
     """The regions of one page that hold dense lines, and the prose between them.
 
     Regions are taken whole, so that short paragraphs, lists and headings stay with their article.
-    Where a page marks text as its article, only that text competes.
+    All regions compete; that a page marks text as its article only adds to that text's weight.
     """
-    lines = _competing(read_lines(html))
-    regions = {line.context.region for line in _dense_lines(lines, sigma)} if lines else set()
+    lines, regions = _winners(read_lines(html), sigma)
     if not regions:
         return ""
 

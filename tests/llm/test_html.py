@@ -73,6 +73,20 @@ def test_only_the_article_remains(layout):
     assert extract(LAYOUTS[layout]) == STORY_TEXT
 
 
+@pytest.mark.parametrize("title", ["h1", "h2"])
+@pytest.mark.parametrize("mark, teasers", [("article", 1), ("article", 30), ("main", 1)])
+def test_a_dense_story_is_not_lost_to_small_marked_elements(title, mark, teasers):
+    story = f"<div>{STORY.replace('h1>', f'{title}>')}</div>"
+    marked = f"<{mark}><p>Also worth reading today.</p></{mark}>" * teasers
+    assert STORY_TEXT in extract(story + marked)
+    assert STORY_TEXT in extract(marked + story)
+
+
+def test_a_sparse_marked_teaser_loses_to_the_story():
+    teaser = "<article><img><p><b>Next:</b> <a href='/next'>another story</a></p></article>"
+    assert extract(f"<div>{STORY}</div><div>{LINKS}</div>{teaser}") == STORY_TEXT
+
+
 def test_the_sample_gives_each_article_whole(spark, samples):
     expected = []
     for page in read_rows(samples / "sf0.1", "pages"):
