@@ -5,43 +5,59 @@ The manifest and each archive's header say what it covers, so a map loads only t
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editpulse.functions import tiles
 from editpulse.functions.numbers import clamp
+from editpulse.operators.joins import lookup_join
 from editpulse.sinks.files import Export, write_json_array
-from editpulse.sinks.tile_formats import EXTENT, bundle, encode_tiles
+from editpulse.sinks.tile_formats import EXTENT, encode_piece, surround, tile_id
 from editpulse.storage.location import Location, staging_folder
-from editpulse.storage.scratch import checkpoint
+from editpulse.storage.scratch import checkpoint, materialize
 
 MANIFEST = "archives.json"
 OWN_FILES = (".pmtiles", MANIFEST)
 
 PERIOD_FORMATS = {"year": "yyyy", "month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
+# A crowded tile is encoded in as many pieces as give each about this many features.
+PIECE_FEATURES = 50_000
+
+# Equal features are dealt to the pieces in runs of up to this many.
+_RUN = 100
+
 # Boxes are cut off this far outside their tile, so that the cut is never drawn.
 _BUFFER = 64
 
 _RENAMING_THREADS = 16
 
 _KEY = ("layer", "area", "period", "part")
+_TILE = (*_KEY, "z", "x", "y")
+_PIECE = (*_TILE, "piece")
 _SIDES = ("west", "south", "east", "north")
+_PIECE_SCHEMA = """
+    file string, layer string, area string, period string, part bigint,
+    z bigint, tile bigint, piece bigint,
+    features bigint, plain_bytes bigint, crc bigint, shift bigint, bytes bigint, content binary
+"""
 _ARCHIVE_SCHEMA = """
     file string, layer string, area string, period string, part bigint,
     west double, south double, east double, north double, min_zoom bigint, max_zoom bigint,
-    tiles bigint, features bigint, bytes bigint, content binary
+    tiles bigint, features bigint, bytes bigint,
+    around array<struct<content binary, piece bigint, tile bigint>>
 """
 
 
 @dataclass(frozen=True)
 class ArchiveLayout:
-    """Which features share an archive. One task builds each, so large maps need a finer layout."""
+    """Which features share an archive. Each is one file, so a finer layout has more writers."""
 
     # An archive's area is a tile of this zoom, named by its quadkey.
     area_zoom: int = 1
@@ -64,6 +80,10 @@ class ArchiveLayout:
         return features.withColumns(key)
 
 
+def _title(key: Mapping[str, object]) -> str:
+    return "-".join(str(key[name]) for name in _KEY)
+
+
 def _bounds(area: str) -> tuple[float, float, float, float]:
     """The west, south, east and north side of a tile, given its quadkey."""
     x, y = (int("".join(str(int(digit) >> bit & 1) for digit in area), 2) for bit in (0, 1))
@@ -87,29 +107,67 @@ def write_archives(
     ``properties`` names the integer columns that each layer carries.
     """
 
-    def encode(group: pa.Table) -> pa.Table:
-        key = {name: group[name][0].as_py() for name in _KEY}
-        layer, title, bounds = key["layer"], "-".join(map(str, key.values())), _bounds(key["area"])
-        zooms = group["z"].unique().to_pylist()
-        encoded = encode_tiles(layer, properties[layer], group)
-        content = bundle(title, layer, properties[layer], encoded, zooms, bounds)
+    def describe(pieces: pa.Table) -> pa.Table:
+        key = {name: pieces[name][0].as_py() for name in _KEY}
+        layer, title, bounds = key["layer"], _title(key), _bounds(key["area"])
+        zooms, by_tile = pieces["z"].unique().to_pylist(), defaultdict(list)
+        for piece in pieces.sort_by([("tile", "ascending"), ("piece", "ascending")]).to_pylist():
+            by_tile[piece["tile"]].append(piece)
+        around = surround(title, layer, properties[layer], by_tile, zooms, bounds)
+        places = [*by_tile, max(by_tile) + 1]
         listing = {
             "file": f"{title}.pmtiles",
             **key,
             **dict(zip(_SIDES, bounds)),
             "min_zoom": min(zooms),
             "max_zoom": max(zooms),
-            "tiles": len(encoded),
-            "features": group.num_rows,
-            "bytes": len(content),
+            "tiles": len(by_tile),
+            "features": sum(pieces["features"].to_pylist()),
+            "bytes": sum(pieces["bytes"].to_pylist()) + sum(map(len, around)),
+            "around": [{"content": x, "piece": -1, "tile": at} for at, x in zip(places, around)],
         }
-        return pa.Table.from_pylist([listing | {"content": content}])
+        return pa.Table.from_pylist([listing])
+
+    # A checkpoint is read row by row, whereas Parquet would buffer thousands of pieces at once.
+    pieces = checkpoint(_encoded(_in_pieces(_in_tile_units(layout.assign(features))), properties))
+    grouped = pieces.drop("content").groupBy(*_KEY)
+    archives = checkpoint(grouped.applyInArrow(describe, _ARCHIVE_SCHEMA))
+    around = archives.select("file", F.inline("around"))
+    _write_files(pieces.select(*around.columns).union(around), folder)
+    return write_json_array(archives.drop("around").orderBy("file"), folder / MANIFEST)
+
+
+def _in_pieces(features: DataFrame) -> DataFrame:
+    """Deal each tile's features to a ``piece`` by their content, equal ones as ``copies``."""
+    alike = materialize(features.groupBy(*features.columns).agg(F.count("*").alias("copies")))
+    needed = F.ceil(F.sum("copies") / PIECE_FEATURES).alias("pieces")
+    crowded = materialize(alike.groupBy(*_TILE).agg(needed).where("pieces > 1"))
+    runs = lookup_join(alike, crowded, _TILE, "left", spread_by=features.columns).selectExpr(
+        "*", f"explode(sequence(0, copies - 1, {_RUN})) AS run"
+    )
+    piece = F.pmod(F.xxhash64("run", *features.columns), F.coalesce("pieces", F.lit(1)))
+    copies = F.least(F.col("copies") - F.col("run"), F.lit(_RUN))
+    return runs.select(*features.columns, piece.alias("piece"), copies.alias("copies"))
+
+
+def _encoded(features: DataFrame, properties: Mapping[str, Sequence[str]]) -> DataFrame:
+    """A row for each piece. A tile's values are numbered on from one of its pieces to the next."""
+
+    def encode(rows: pa.Table, numbering: pa.Table) -> pa.Table:
+        [piece] = numbering.to_pylist()
+        place = {name: piece[name] for name in (*_KEY, "z", "piece")}
+        place["file"] = f"{_title(piece)}.pmtiles"
+        place["tile"] = tile_id(piece["z"], piece["x"], piece["y"])
+        encoded = encode_piece(properties[piece["layer"]], rows, piece["first_value"])
+        return pa.Table.from_pylist([place | encoded])
 
-    grouped = _in_tile_units(layout.assign(features)).groupBy(*_KEY)
-    # A checkpoint is read row by row, whereas Parquet would buffer a hundred archives at once.
-    archives = checkpoint(grouped.applyInArrow(encode, _ARCHIVE_SCHEMA))
-    _write_files(archives, folder)
-    return write_json_array(archives.drop("content").orderBy("file"), folder / MANIFEST)
+    carried = (F.when(F.col("layer") == x, F.array(*names)) for x, names in properties.items())
+    values = features.select(*_PIECE, F.explode(F.coalesce(*carried)).alias("value"))
+    counts = values.groupBy(*_PIECE).agg(F.count_distinct("value").alias("listed"))
+    so_far = F.sum("listed").over(Window.partitionBy(*_TILE).orderBy("piece"))
+    numbered = counts.select(*_PIECE, so_far - F.col("listed")).toDF(*_PIECE, "first_value")
+    grouped = features.groupBy(*_PIECE).cogroup(numbered.groupBy(*_PIECE))
+    return grouped.applyInArrow(encode, _PIECE_SCHEMA)
 
 
 def _in_tile_units(features: DataFrame) -> DataFrame:
@@ -131,17 +189,20 @@ def _in_tile_units(features: DataFrame) -> DataFrame:
     return features.withColumns(placed).drop(*_SIDES, "is_box")
 
 
-def _write_files(archives: DataFrame, folder: Location) -> None:
+def _write_files(pieces: DataFrame, folder: Location) -> None:
     """Spark has no writer for binary files, but its text writer leaves bytes as they are.
 
     That way tasks write in parallel and a task that runs twice still leaves one file. The writer
-    ends each value with a separator, so an archive's closing zero is left off and given as that.
+    ends each value with a separator, so a piece's closing zero is left off and given as that.
     """
 
     def rename(written: Location) -> None:
         written.children("part-")[0].move_to(folder / written.name.removeprefix("file="))
 
     with staging_folder(folder) as staging, ThreadPoolExecutor(_RENAMING_THREADS) as pool:
-        contents = archives.selectExpr("file", "string(substring(content, 1, int(bytes) - 1))")
-        contents.write.partitionBy("file").text(str(staging), compression="none", lineSep="\0")
+        ordered = pieces.repartition("file").sortWithinPartitions("file", "tile", "piece")
+        contents = ordered.selectExpr("file", "string(substring(content, 1, length(content) - 1))")
+        # A limit set for the session would cut an archive into several files.
+        writer = contents.write.option("maxRecordsPerFile", 0).partitionBy("file")
+        writer.text(str(staging), compression="none", lineSep="\0")
         list(pool.map(rename, staging.children("file=")))

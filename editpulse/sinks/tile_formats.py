@@ -1,10 +1,14 @@
-"""The bytes of a PMTiles 3 archive of Mapbox Vector Tiles, for one bounded group of features."""
+"""The bytes of a PMTiles 3 archive of Mapbox Vector Tiles.
+
+A tile is one gzip stream, made of pieces that are encoded and compressed apart. What lies around
+the pieces follows from their sizes and checksums, so neither a tile nor an archive is held whole.
+"""
 
 import gzip
 import json
 import struct
+import zlib
 from collections.abc import Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,12 @@ _FIRST_REQUEST_BYTES = 16_384
 # Stands in a matrix of numbers where nothing is to be written.
 _GAP = -1
 
+_GZIP_HEADER = b"\x1f\x8b\x08\0\0\0\0\0\0\xff"
+# The last two bytes of a flush, which follow two zeros, and the empty block that ends a stream.
+_FLUSH_END, _LAST_BLOCK = b"\xff\xff", b"\x03\0"
+# The polynomials of CRC-32 have their lowest power in the highest bit.
+_CRC_POLYNOMIAL, _CRC_ONE = 0xEDB88320, 1 << 31
+
 
 def _zigzag(numbers: np.ndarray) -> np.ndarray:
     return (numbers << 1) ^ (numbers >> 63)
@@ -77,21 +87,31 @@ def _drawing(boxes: np.ndarray) -> tuple[int, np.ndarray]:
     return _POLYGON, _side_by_side(_MOVE_ONCE, left, top, _LINE_THRICE, *sides, _CLOSE)
 
 
-def _tile(layer: str, names: Sequence[str], values: np.ma.MaskedArray, boxes: np.ndarray) -> bytes:
-    """One layer with a feature for each row of ``values`` and ``boxes``."""
+def _features(values: np.ma.MaskedArray, boxes: np.ndarray, first_value: int) -> bytes:
+    """A feature for each row of ``values`` and ``boxes``, and the values that these refer to."""
     table = np.unique(values.compressed())
-    pairs = np.broadcast_arrays(np.arange(len(names)), np.searchsorted(table, values.data))
+    numbers = first_value + np.searchsorted(table, values.data)
+    pairs = np.broadcast_arrays(np.arange(values.shape[1]), numbers)
     tags = np.where(values.mask[..., None], _GAP, np.stack(pairs, axis=-1)).reshape(len(values), -1)
     kind, path = _drawing(boxes)
     features = _side_by_side(_packed(_TAGS, tags), _TYPE, kind, _packed(_GEOMETRY, path))
-    content = [
-        _varints(_VERSION, 2, _EXTENT, EXTENT),
-        _field(_NAME, layer.encode()),
-        _varints(_packed(_FEATURE, features)),
-        *(_field(_KEY, name.encode()) for name in names),
-        _varints(_packed(_VALUE, _side_by_side(_SIGNED, _zigzag(table)))),
-    ]
-    return _field(_LAYER, b"".join(content))
+    listed = _side_by_side(_SIGNED, _zigzag(table))
+    return _varints(_packed(_FEATURE, features)) + _varints(_packed(_VALUE, listed))
+
+
+def _deflate(content: bytes) -> bytes:
+    """Blocks that others can follow, up to the zeros of their flush; ``_FLUSH_END`` comes next."""
+    stream = zlib.compressobj(level=5, wbits=-zlib.MAX_WBITS)
+    return (stream.compress(content) + stream.flush(zlib.Z_SYNC_FLUSH)).removesuffix(_FLUSH_END)
+
+
+def _crc_product(crc: int, shift: int) -> int:
+    """What a checksum adds to that of a longer text, given the ``shift`` of the bytes after it."""
+    product = 0
+    for bit in reversed(range(32)):
+        product ^= shift * (crc >> bit & 1)
+        shift = shift >> 1 ^ _CRC_POLYNOMIAL * (shift & 1)
+    return product
 
 
 def _compress(content: bytes) -> bytes:
@@ -109,27 +129,44 @@ def tile_id(z: int, x: int, y: int) -> int:
     return number
 
 
-def encode_tiles(layer: str, names: Sequence[str], features: pa.Table) -> dict[int, bytes]:
-    """The compressed tiles by id, for features with the integer properties ``names``.
+def encode_piece(names: Sequence[str], features: pa.Table, first_value: int) -> dict:
+    """Some features of a tile as compressed ``content``, with what :func:`surround` needs of it.
 
-    The other columns are the tile ``z``, ``x``, ``y`` and the box within it. Points have no size.
+    A row has the integer properties ``names``, a box within the tile and its number of ``copies``.
+    Points have no size. The tile's earlier pieces list ``first_value`` values in all.
     """
-    order = ("z", "x", "y", *names, "left", "top", "width", "height")
+    order = (*names, "left", "top", "width", "height")
     features = features.sort_by([(name, "ascending") for name in order])
+    features = features.take(np.repeat(np.arange(len(features)), features["copies"].to_numpy()))
 
     def matrix(*columns: str) -> np.ndarray:
         return np.column_stack([features[name].cast(pa.int64()).fill_null(0) for name in columns])
 
-    places, boxes = matrix("z", "x", "y"), matrix("left", "top", "width", "height")
     missing = np.column_stack([features[name].is_null() for name in names])
     values = np.ma.array(matrix(*names), mask=missing, shrink=False)
-    changes = np.flatnonzero(np.diff(places, axis=0).any(axis=1)) + 1
-
-    tiles = {}
-    for start, end in pairwise([0, *changes, len(features)]):
-        tile = _tile(layer, names, values[start:end], boxes[start:end])
-        tiles[tile_id(*places[start].tolist())] = _compress(tile)
-    return tiles
+    plain = _features(values, matrix("left", "top", "width", "height"), first_value)
+    content, zeros = _FLUSH_END + _deflate(plain), bytes(len(plain))
+    return {
+        "features": len(features),
+        "plain_bytes": len(plain),
+        "crc": zlib.crc32(plain),
+        "shift": zlib.crc32(zeros, _CRC_ONE) ^ zlib.crc32(zeros),
+        "bytes": len(content),
+        "content": content,
+    }
+
+
+def _tile_ends(layer: str, names: Sequence[str], pieces: Sequence[dict]) -> tuple[bytes, bytes]:
+    """The bytes before and after a tile's pieces, which make them one layer in one gzip stream."""
+    keys = b"".join(_field(_KEY, name.encode()) for name in names)
+    fields = _varints(_VERSION, 2, _EXTENT, EXTENT) + _field(_NAME, layer.encode()) + keys
+    size = sum(piece["plain_bytes"] for piece in pieces)
+    opening = _varints(_LAYER, len(fields) + size) + fields
+    crc = zlib.crc32(opening)
+    for piece in pieces:
+        crc = _crc_product(crc, piece["shift"]) ^ piece["crc"]
+    trailer = struct.pack("<2I", crc, (len(opening) + size) % 2**32)
+    return _GZIP_HEADER + _deflate(opening), _FLUSH_END + _LAST_BLOCK + trailer
 
 
 def _directory(ids: list[int], sizes: list[int]) -> bytes:
@@ -141,34 +178,42 @@ def _directory(ids: list[int], sizes: list[int]) -> bytes:
     return directory
 
 
-def bundle(
+def surround(
     title: str,
     layer: str,
     names: Sequence[str],
-    tiles: dict[int, bytes],
+    tiles: dict[int, list[dict]],
     zooms: Sequence[int],
     bounds: Sequence[float],
-) -> bytes:
-    """An archive of one layer's tiles. It ends with a zero, the top byte of its metadata's size."""
+) -> list[bytes]:
+    """An archive's bytes before the pieces of each tile, in order of id, and after the last.
+
+    Like a piece, each ends with a zero: that of a flush, or the top byte of the metadata's size.
+    """
     ids, min_zoom, max_zoom = sorted(tiles), min(zooms), max(zooms)
     west, south, east, north = (round(degrees * 10**7) for degrees in bounds)
-    contents = [tiles[number] for number in ids]
+    heads, tails = zip(*(_tile_ends(layer, names, tiles[number]) for number in ids))
+    sizes = [
+        len(head) + sum(piece["bytes"] for piece in tiles[number]) + len(tail)
+        for number, head, tail in zip(ids, heads, tails)
+    ]
     fields = dict.fromkeys(names, "Number")
     described = {"id": layer, "fields": fields, "minzoom": min_zoom, "maxzoom": max_zoom}
     metadata = _compress(json.dumps({"name": title, "vector_layers": [described]}).encode())
-    directory, data = _directory(ids, [len(content) for content in contents]), b"".join(contents)
+    directory, data_bytes = _directory(ids, sizes), sum(sizes)
     data_start = _HEADER_BYTES + len(directory)
     header = [
         struct.pack("<7sB", b"PMTiles", 3),
         # The start and length of the directory, the metadata, the leaf directories and the tiles.
         struct.pack("<2Q", _HEADER_BYTES, len(directory)),
-        struct.pack("<2Q", data_start + len(data), len(metadata)),
+        struct.pack("<2Q", data_start + data_bytes, len(metadata)),
         struct.pack("<2Q", data_start, 0),
-        struct.pack("<2Q", data_start, len(data)),
+        struct.pack("<2Q", data_start, data_bytes),
         # The numbers of tiles addressed, of directory entries and of contents are all the same.
         struct.pack("<3Q", len(ids), len(ids), len(ids)),
         struct.pack("<6B4i", *_FLAGS, min_zoom, max_zoom, west, south, east, north),
         # The first view: its zoom, longitude and latitude.
         struct.pack("<B2i", min_zoom, (west + east) // 2, (south + north) // 2),
     ]
-    return b"".join([*header, directory, data, metadata])
+    start = b"".join([*header, directory])
+    return [before + after for before, after in zip([start, *tails], [*heads, metadata])]

@@ -2,16 +2,19 @@
 
 import math
 import struct
+import zlib
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
 from editpulse import jobs
+from editpulse.sinks import archives, tile_formats
 from editpulse.sinks.tile_formats import EXTENT, tile_id
+from editpulse.storage.location import Location
 from tests import brute_force
 from tests.compare import assert_same_rows, defined, records
-from tests.tables import stat, tile_key, tile_of, write_tables
+from tests.tables import frame, stat, tile_key, tile_of, write_tables
 from tests.tile_reader import read_archive, read_features
 
 
@@ -72,6 +75,39 @@ def test_parts_split_a_crowded_tile_and_a_rerun_leaves_no_stale_archive(spark, t
         jobs.vector_tile_archive(spark, data_dir, output=output)
 
 
+def test_a_crowded_tile_is_encoded_in_pieces_and_comes_back_whole(
+    spark, tmp_path, monkeypatch, as_if_large
+):
+    drawing = tile_formats._drawing
+
+    def bounded_drawing(boxes):
+        if len(boxes) > 1500:
+            raise MemoryError(f"{len(boxes)} features at once")
+        return drawing(boxes)
+
+    # Tasks cannot import the tests, so the function has to travel with them.
+    bounded_drawing.__module__ = tile_formats.__name__
+    monkeypatch.setattr(tile_formats, "_drawing", bounded_drawing)
+    monkeypatch.setattr(archives, "PIECE_FEATURES", 500, raising=False)
+    counts = [*range(-1000, 1000), None, *[7] * 3050]
+    features = frame(spark, [(count,) for count in counts], "edits long").selectExpr(
+        *("edits", "'map' layer", "1 z", "1 x", "0 y", "0L timestamp", "false is_box"),
+        *(f"10D {side}" for side in ("west", "south", "east", "north")),
+    )
+    folder, layout = Location(spark, tmp_path / "archives"), archives.ArchiveLayout()
+    manifest = archives.write_archives(features, {"map": ["timestamp", "edits"]}, folder, layout)
+    [listed] = records(manifest.read())
+    found = [feature["properties"].get("edits") for feature in decoded(tmp_path, [listed])]
+    assert sorted(found, key=str) == sorted(counts, key=str)
+
+    # Browsers read only one gzip stream of a tile.
+    content = (tmp_path / "archives" / listed["file"]).read_bytes()
+    start, size = struct.unpack_from("<2Q", content, 56)
+    stream = zlib.decompressobj(wbits=31)
+    stream.decompress(content[start : start + size])
+    assert stream.eof and not stream.unused_data
+
+
 def test_shapes_and_properties_come_back(spark, tmp_path):
     row = stat(lon=36.8, lat=-1.3, reach=0.25, chapter_id=None, new_features=2**40, new_highways=3)
     data_dir = write_tables(tmp_path, daily_stats=[row])
