@@ -104,7 +104,10 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets by kind and place, with a digest of those of a known form."""
+    """Each document's secrets by kind and place, with a digest of those of a known form.
+
+    An assignment is reported whole, from its name to the end of its value.
+    """
 
     def count(kind: str) -> Column:
         own = F.filter("found", lambda span: span.kind == kind)
@@ -116,7 +119,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     docs = read(spark, data_dir, "documents")
     known = F.filter("found", lambda span: span.kind != RANDOM)
-    return docs.select("doc_id", find_secrets("text").alias("found")).select(
+    return docs.select("doc_id", find_secrets("text", with_names=True).alias("found")).select(
         "doc_id",
         *map(count, KNOWN_FORMS),
         F.sha2(listed(known), 256).alias("base_sha256"),

@@ -54,15 +54,14 @@ def _running_totals(values: Column) -> Column:
     return F.flatten(let(let(values, in_blocks), carried))
 
 
-def _matches(text: Column, pattern: str, group: int) -> Column:
-    """The ``value`` of a group that ends the pattern, and its ``end``, for every match."""
+def _matches(text: Column, pattern: str) -> Column:
+    """The ``value`` and the ``end`` of every match."""
 
     def located(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))
         steps = F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match))
-        values = F.transform(found, lambda match: F.regexp_extract(match, pattern, group))
         placed = F.zip_with(
-            values,
+            found,
             _running_totals(steps),
             lambda value, end: F.struct(value.alias("value"), end.alias("end")),
         )
@@ -71,8 +70,12 @@ def _matches(text: Column, pattern: str, group: int) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
 
-def _known(text: Column, pattern: str, group: int, least: int) -> Column:
-    return F.filter(_matches(text, pattern, group), lambda match: F.length(match.value) >= least)
+def _known(text: Column, pattern: str, group: int, least: int, with_names: bool) -> Column:
+    def secret(match: Column) -> Column:
+        return match.withField("value", F.regexp_extract(match.value, pattern, group))
+
+    kept = F.filter(_matches(text, pattern), lambda match: F.length(secret(match).value) >= least)
+    return kept if with_names else F.transform(kept, secret)
 
 
 def _random(text: Column, rate: float) -> Column:
@@ -81,11 +84,11 @@ def _random(text: Column, rate: float) -> Column:
 
     def with_parts(whole: Column) -> Column:
         value, start = whole.match.value, whole.match.end - F.length(whole.match.value)
-        inner = F.filter(_matches(value, UNBROKEN, 0), lambda part: part.value != value)
+        inner = F.filter(_matches(value, UNBROKEN), lambda part: part.value != value)
         parts = F.transform(inner, lambda part: tested(part.withField("end", start + part.end)))
         return F.when(whole.p > rate, F.concat(F.array(whole), parts)).otherwise(F.array(whole))
 
-    wholes = F.transform(_matches(text, CANDIDATE, 0), tested)
+    wholes = F.transform(_matches(text, CANDIDATE), tested)
     return discoveries(F.flatten(F.transform(wholes, with_parts)), rate)["match"]
 
 
@@ -101,7 +104,9 @@ def _spans(matches: Column, kind: str) -> Column:
     )
 
 
-def find_secrets(text: Column | str, false_discovery_rate: float = 0.05) -> Column:
+def find_secrets(
+    text: Column | str, false_discovery_rate: float = 0.05, *, with_names: bool = False
+) -> Column:
     """The secrets in a whole text as an array of ``start``, ``end`` and ``kind``.
 
     Offsets count code points from 0, and the end is exclusive. Spans are in order of start, then
@@ -110,11 +115,14 @@ def find_secrets(text: Column | str, false_discovery_rate: float = 0.05) -> Colu
     Secrets of a known form always count. Any other long string, or else a long part of it between
     separators, counts as ``random`` if it passes the tests of :mod:`~editpulse.llm.randomness`,
     with the false discoveries among each text's strings held to the given rate.
+
+    The span of an assignment is its value, which is the part to redact. With ``with_names`` it is
+    the whole match, from a name such as ``password`` to the end of the value.
     """
     if not 0 <= false_discovery_rate < 1:
         raise ValueError("false_discovery_rate must be at least 0 and below 1")
     text = F.coalesce(text, F.lit(""))
-    found = {kind: _known(text, *form) for kind, form in KNOWN_FORMS.items()}
+    found = {kind: _known(text, *form, with_names) for kind, form in KNOWN_FORMS.items()}
     found[RANDOM] = _random(text, false_discovery_rate)
     ordered = F.sort_array(F.concat(*(_spans(matches, kind) for kind, matches in found.items())))
     return F.transform(ordered, lambda span: span.dropFields("rank"))

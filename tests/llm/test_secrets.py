@@ -34,9 +34,9 @@ ORDINARY = """
 """.split()
 
 
-def known_spans(text: str | None) -> list[tuple]:
+def known_spans(text: str | None, with_names: bool = False) -> list[tuple]:
     spans = [
-        (*match.span(group), kind)
+        (*match.span(0 if with_names else group), kind)
         for kind, pattern, group, least in FORMS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -65,7 +65,7 @@ def test_the_sample_has_its_digests_and_no_false_alarm(spark, samples):
     assert not re.search("Python|Exchange", physical_plan(scan))
     found = {row.doc_id: row for row in scan.collect()}
     for doc in read_rows(samples / "sf0.1", "documents"):
-        spans, row = known_spans(doc["text"]), found[doc["doc_id"]]
+        spans, row = known_spans(doc["text"], with_names=True), found[doc["doc_id"]]
         listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
         kinds = Counter(kind for _, _, kind in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
@@ -73,6 +73,26 @@ def test_the_sample_has_its_digests_and_no_false_alarm(spark, samples):
         assert bool(row.spans) == bool(spans)
 
 
+def test_the_scan_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = {
+        None: "",
+        "password = 1234567": "",
+        "token=abcdefgh": "assign:0:14",
+        '😀 "API_Key" : "abc.def-g"': "assign:3:24",
+        "token=short secret=token=abc": "assign:12:28",
+        f"token={'0' * 32}": "assign:0:38,hex:6:38",
+        f"{'0' * 32}apikey={'1' * 32}": "hex:0:33,assign:32:71,hex:39:71",
+        f"AKIA{'B' * 12}TOKEN:AKIA{'B' * 12}": "access:0:21,assign:16:38,access:22:38",
+    }
+    frame(spark, enumerate(cases), DOCS).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.secret_scan(spark, str(tmp_path)).collect())
+    for row, listed in zip(rows, cases.values(), strict=True):
+        assert row.spans == listed
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert all(row[f"n_{kind}"] == listed.count(kind) for kind, *_ in FORMS)
+
+
 @pytest.mark.parametrize("length, recall", [(24, 0.9), (48, 0.99)])
 def test_random_keys_of_every_encoding_are_found(spark, length, recall):
     draw = random.Random(2)
