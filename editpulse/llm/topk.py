top_k_search: score each block once for a group of queries

Symptom: The search took 474 CPU seconds per GB on 51,282 vectors, more than half of them in Python.
Evidence: The search stage took 6 of 11 task seconds, with almost no JVM time. Every query walked the blocks alone, copying each one and multiplying in longs, which BLAS does not do.
Fix: Queries still call up blocks in the order of their own bounds and stop at their k-th score, but a block is now scored once for a whole group of queries. The product uses doubles wherever they hold every score exactly.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 162 -> 156 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1448 -> 397 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 29 -> 7 s, peak JVM execution memory of a task 106 -> 106 MB; with hot keys, at 0.6 GB of input CPU 146 -> 150 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from editpulse.llm.batches import lengths_of, matrix
+from editpulse.llm.batches import flat, lengths_of, matrix, run_starts
 from editpulse.llm.columns import is_finite, one_per_id
 from editpulse.operators.joins import shuffle_partitions
 
@@ -23,9 +23,15 @@ TASK_NUMBERS = 2**19
 # Ids that differ only in these last bits share a shard, so that blocks hold true neighbours.
 _RUN_BITS = 6
 
-# The most blocks that are scored between two looks at the k-th score.
+# The most blocks in one product, and that a query calls up between two looks at its k-th score.
 _STRIDE = 128
 
+# Queries are searched together in groups with at most so many bounds, or scores of one product.
+_GROUP_NUMBERS = 2**16
+
+# A double holds every integer up to this one.
+_EXACT_DOUBLE = 2**53
+
 _LONG = np.iinfo(np.int64)
 _HITS = "query_id long, vec_id long, score long"
 
@@ -48,38 +54,68 @@ class BlockIndex:
         self.maxima = np.hstack([self.forward.max(axis=1), -self.forward.min(axis=1)])
         self.blocks_scored = 0
 
-    def search(self, query: np.ndarray, k: int, skip: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """The best ``k`` ids other than ``skip`` and their scores, best first."""
-        bounds = self.maxima @ np.maximum(np.concatenate([query, -query]), 0)
-        waiting = np.argsort(-bounds, kind="stable")
-        ids, scores = self.ids[0, :0], bounds[:0]
+    def search(
+        self, queries: np.ndarray, k: int, skip: np.ndarray | int | None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The best ``k`` ids and their scores, best first, for one query or each row of several.
+
+        A query's ``skip`` id ranks last, so it is listed only if the index has no ``k`` others.
+
+        Each query calls up blocks in the order of its own bounds, until none reaches its k-th
+        score. A block that is called up is scored once, for all the queries in one product.
+        """
+        asked, places = np.atleast_2d(queries), k if skip is None else k + 1
+        bounds = np.maximum(np.hstack([asked, -asked]), 0) @ self.maxima.T
+        waiting, unscored = np.argsort(-bounds), np.ones(len(self.ids), bool)
+        ids, scores = np.empty((len(asked), 0), np.int64), bounds[:, :0]
         stride = 1
-        while len(waiting):
-            blocks, waiting = waiting[:stride], waiting[stride:]
-            if len(ids) == k:
-                wins_tie = (bounds[blocks] == scores[-1]) & (self.ids[blocks, 0] < ids[-1])
-                blocks = blocks[(bounds[blocks] > scores[-1]) | wins_tie]
-                if not len(blocks):
+        while waiting.size and unscored.any():
+            blocks, waiting = waiting[:, :stride], waiting[:, stride:]
+            if ids.shape[1] == places:
+                reach, kth = np.take_along_axis(bounds, blocks, 1), scores[:, -1:]
+                if (reach < kth).all():
                     break
-            self.blocks_scored += len(blocks)
-            found_ids, found = self.ids[blocks], self.forward[blocks] @ query
-            wanted = self.occupied[blocks] & (found_ids != skip)
-            if len(ids) == k:
-                wanted &= found >= scores[-1]
-            ids, scores = np.append(ids, found_ids[wanted]), np.append(scores, found[wanted])
-            best = np.lexsort([ids, -scores])[:k]
-            ids, scores = ids[best], scores[best]
+                wins_tie = (reach == kth) & (self.ids[blocks, 0] < ids[:, -1:])
+                blocks = blocks[(reach > kth) | wins_tie]
+            blocks = np.unique(blocks[unscored[blocks]])
+            unscored[blocks] = False
+            for start in range(0, len(blocks), _STRIDE):
+                found_ids, found = self._score(blocks[start : start + _STRIDE], asked)
+                ids, scores = _best(np.hstack([ids, found_ids]), np.hstack([scores, found]), places)
             stride = min(2 * stride, _STRIDE)
-        return ids, scores
+        order = np.argsort(ids == np.reshape(skip, (-1, 1)), kind="stable")[:, :k]
+        ids, scores = np.take_along_axis(ids, order, 1), np.take_along_axis(scores, order, 1)
+        return (ids, scores) if queries.ndim > 1 else (ids[0], scores[0])
+
+    def _score(self, blocks: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each query a row of the ids in some ascending blocks, and one of their scores."""
+        self.blocks_scored += len(blocks)
+        ids = self.ids[blocks][self.occupied[blocks]]
+        vectors = self.forward[blocks].reshape(self.ids[0].size * len(blocks), queries.shape[1])
+        # Only the very last slots can be unoccupied.
+        return ids[None].repeat(len(queries), axis=0), queries @ vectors[: len(ids)].T
+
+
+def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` best entries of each row, best first. Ties go to the smaller id."""
+    k = min(k, scores.shape[1])
+    cells = np.flatnonzero(scores >= np.partition(scores, -k)[:, [-k]])
+    rows, ids, scores = cells // scores.shape[1], ids.take(cells), scores.take(cells)
+    best = np.lexsort([ids, -scores, rows])[run_starts(rows)[:, None] + np.arange(k)]
+    return ids[best], scores[best]
 
 
 def _exact_matrices(*tables: pa.Table) -> list[np.ndarray]:
-    """The tables' vectors as longs, or as Python integers if a score could overflow a long."""
+    """The tables' vectors in the quickest type that holds any score of theirs exactly.
+
+    That is a double, which unlike a long is multiplied by BLAS, a long, or a Python integer.
+    """
     width = int(max(lengths_of(table["vector"]).max() for table in tables))
-    sides = [matrix(table["vector"], width, np.int64) for table in tables]
+    sides = (flat(table["vector"]) for table in tables)
     peaks = [max(int(side.max(initial=1)), -int(side.min(initial=0))) for side in sides]
-    fits = width * math.prod(peaks) <= _LONG.max
-    return sides if fits else [side.astype(object) for side in sides]
+    reach = width * math.prod(peaks)
+    kind = np.float64 if reach <= _EXACT_DOUBLE else np.int64 if reach <= _LONG.max else object
+    return [matrix(table["vector"], width, kind) for table in tables]
 
 
 def _dealt(rows: DataFrame, key: str, vector: str, part: str) -> tuple[DataFrame, int]:
@@ -121,10 +157,14 @@ def top_k(
         if len(asked) and len(stored):
             questions, vectors = _exact_matrices(asked, stored)
             index = BlockIndex(stored["id"].to_numpy(), vectors, block_rows)
-            for own, query in zip(asked["id"].to_pylist(), questions):
-                ids, scores = index.search(query, k, own if skip_own else None)
+            del vectors  # The index has its own copy.
+            group = max(_GROUP_NUMBERS // max(len(index.ids), _STRIDE * block_rows), 1)
+            for start in range(0, len(asked), group):
+                own = asked["id"].slice(start, group).to_numpy()[:, None]
+                skip = own if skip_own else None
+                ids, scores = index.search(questions[start : start + group], k, skip)
                 longs = scores.clip(_LONG.min, _LONG.max).astype(np.int64)
-                hits.append(np.stack([np.full(len(ids), own), ids, longs]))
+                hits.append(np.stack(np.broadcast_arrays(own, ids, longs))[:, ids != skip])
         return pa.table(list(np.hstack(hits)), names=["query_id", "vec_id", "score"])
 
     asked, batches = _dealt(queries, key, vector, "batch")

@@ -64,3 +64,37 @@ def test_few_blocks_are_scored_when_neighbouring_ids_are_alike():
     ids, _ = index.search(topics[7], 10, skip=None)
     assert ids.tolist() == np.argsort(-(vectors @ topics[7]), kind="stable")[:10].tolist()
     assert index.blocks_scored <= 15
+
+
+def test_queries_that_are_searched_together_score_no_block_twice():
+    vectors = np.random.default_rng(3).integers(-100, 100, (2003, 32))
+    index, own = BlockIndex(np.arange(2003), vectors, block_rows=8), np.arange(40)
+    ids, _ = index.search(vectors[own], 10, skip=own)
+    ranked = np.argsort(-(vectors[own] @ vectors.T), kind="stable")
+    assert ids.tolist() == [row[row != id][:10].tolist() for id, row in zip(own, ranked)]
+    assert index.blocks_scored <= len(index.ids)
+
+
+def test_queries_that_are_searched_together_still_rule_out_blocks():
+    draw = np.random.default_rng(2)
+    topics = draw.integers(-100, 100, (50, 32))
+    vectors = np.repeat(topics, 80, axis=0) + draw.integers(-5, 6, (4000, 32))
+    index = BlockIndex(np.arange(4000), vectors, block_rows=8)
+    ids, _ = index.search(topics[:3], 10, skip=None)
+    assert ids.tolist() == np.argsort(-(topics[:3] @ vectors.T), kind="stable")[:, :10].tolist()
+    assert index.blocks_scored <= 45
+
+
+@pytest.mark.parametrize("bits", [26, 27])
+def test_scores_stay_exact_where_doubles_begin_to_round(spark, bits):
+    vectors = {id: [2**bits, id] for id in range(1, 6)}
+    corpus = frame(spark, vectors.items(), "vec_id long, embedding array<long>")
+    assert sorted(map(tuple, top_k(corpus, corpus).collect())) == brute_force(vectors, vectors, 10)
+
+
+@pytest.mark.parametrize("vector", [[], [3]])
+def test_a_lone_vector_finds_itself_only_if_asked_to(spark, vector):
+    corpus = frame(spark, [(7, vector)], "vec_id long, embedding array<int>")
+    assert top_k(corpus, corpus).collect() == []
+    found = top_k(corpus, corpus, skip_own=False).collect()
+    assert list(map(tuple, found)) == [(7, 1, 7, sum(x * x for x in vector))]
