@@ -221,25 +221,41 @@ def _widen(
     return pivots[:1], replace(settings, described_by=1, filed_under=1, min_shared=1)
 
 
+def _shared(some: np.ndarray, others: np.ndarray) -> Iterator[np.ndarray]:
+    """For each batch of ``some``, how many pivots its rows have in common with each of ``others``.
+
+    A batch reads a pivot's list of others once, however many of its rows have that pivot.
+    """
+    length = others.shape[1]
+    order = np.argsort(others, axis=None)
+    listed_pivots, listed_rows = others.ravel()[order], order // length
+    for start in range(0, len(some), _ROWS_AT_ONCE):
+        pivots, places = np.unique(some[start : start + _ROWS_AT_ONCE], return_inverse=True)
+        first = np.searchsorted(listed_pivots, pivots)
+        counts = np.searchsorted(listed_pivots, pivots, "right") - first
+        holders = np.zeros((len(pivots), len(others)), np.min_scalar_type(length))
+        holders[np.repeat(np.arange(len(pivots)), counts), listed_rows[ranges(first, counts)]] = 1
+        yield sum(holders[column] for column in places.T)
+
+
 def _candidates(
-    described: np.ndarray, left: np.ndarray, right: np.ndarray, min_shared: int
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each left row with the right rows that share enough pivots with it, every pair once."""
-    rows, length = described.shape
-    order = np.argsort(described[right], axis=None)
-    listed_pivots = described[right].ravel()[order]
-    listed_rows = np.flatnonzero(right)[order // length]
-    probes = np.flatnonzero(left)
-    for start in range(0, len(probes), _ROWS_AT_ONCE):
-        batch = probes[start : start + _ROWS_AT_ONCE]
-        first = np.searchsorted(listed_pivots, described[batch].ravel())
-        counts = np.searchsorted(listed_pivots, described[batch].ravel(), "right") - first
-        cells = np.repeat(np.arange(len(first)) // length * rows, counts)
-        cells += listed_rows[ranges(first, counts)]
-        enough = np.bincount(cells, minlength=len(batch) * rows).reshape(-1, rows) >= min_shared
-        enough &= ~left | (np.arange(rows) < batch[:, None])
-        for index in np.flatnonzero(enough.any(axis=1)):
-            yield batch[index], np.flatnonzero(enough[index])
+    described: np.ndarray, left: np.ndarray, right: np.ndarray, pivot: int, settings: PivotSettings
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some left rows, some right rows, and which of their pairs share enough pivots.
+
+    Every pair comes once. One that meets in several lists counts in that with the least number.
+    """
+    filed = described[:, : settings.filed_under]
+    met_before = _shared(np.where(filed < pivot, filed, -1)[left], filed[right])
+    in_common = _shared(described[left], described[right])
+    lefts, others = np.flatnonzero(left), np.flatnonzero(right)
+    for start, met, shared in zip(range(0, len(lefts), _ROWS_AT_ONCE), met_before, in_common):
+        rows = lefts[start : start + _ROWS_AT_ONCE]
+        pairs = (shared >= settings.min_shared) & (met == 0)
+        pairs &= ~left[others] | (others < rows[:, None])
+        if pairs.any():
+            in_rows, in_others = pairs.any(axis=1), pairs.any(axis=0)
+            yield rows[in_rows], others[in_others], pairs[in_rows].compress(in_others, axis=1)
 
 
 def _verify(
@@ -254,16 +270,19 @@ def _verify(
     ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
     vectors, norms = _scaled(tile["vector"], lengths_of(tile["vector"]).max())
     described = flat(tile["pivots"]).reshape(len(tile), -1)
-    filed = described[:, : settings.filed_under]
     roots, found = ids.copy(), np.zeros_like(ids)
-    for row, others in _candidates(described, left, right, settings.min_shared):
-        others = others[vectors[others] @ vectors[row] / (norms[others] * norms[row]) >= threshold]
-        if len(others):
-            # A pair that meets in several lists counts in the one with the least number.
-            others = others[~np.isin(filed[others], filed[row][filed[row] < pivot]).any(axis=1)]
-            found[row] += copies[others].sum()
-            found[others] += copies[row]
-            unite(roots, row, others)
+    for rows, others, pairs in _candidates(described, left, right, pivot, settings):
+        cosines = vectors[rows] @ vectors[others].T / np.outer(norms[rows], norms[others])
+        links = pairs & (cosines >= threshold)
+        linked = links.any(axis=1)
+        rows, links = rows[linked], links[linked]
+        found[rows] += links @ copies[others]
+        found[others] += copies[rows] @ links
+        # Rows with the same first partner are connected, so they are united in one step.
+        firsts = links.argmax(axis=1)
+        for first in np.unique(firsts):
+            alike = firsts == first
+            unite(roots, others[first], np.append(rows[alike], others[links[alike].any(axis=0)]))
     return pa.table({"id": ids, "root": roots, "links": found}).filter(found > 0)
 
 

@@ -1,8 +1,11 @@
 """Embedding near-dedup against the cosines of all pairs."""
 
 import math
+from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from editpulse.llm import pivots
@@ -89,6 +92,45 @@ def test_crowded_lists_count_each_link_once(spark, monkeypatch, as_if_large):
     assert list(map(tuple, found_for(spark, vectors))) == expected
 
 
+def verified(vectors, described, settings, pivot: int, diagonal: bool) -> list[tuple]:
+    """What a tile gives that pairs all rows, or else the even ones with the odd ones."""
+    ids = np.arange(len(vectors))
+    columns = {"id": ids, "copies": ids % 3 + 1, "vector": list(vectors), "pivots": list(described)}
+    left, right = (diagonal | (ids % 2 == side) for side in (0, 1))
+    found = pivots._verify(0.95, settings, pivot, pa.table(columns), left, right)
+    return list(zip(*found.to_pydict().values()))
+
+
+@pytest.mark.parametrize("diagonal", [False, True])
+def test_a_tile_of_near_copies_is_united_in_a_few_steps(monkeypatch, diagonal):
+    monkeypatch.setattr(pivots, "unite", Mock(wraps=pivots.unite))
+    vectors = np.random.default_rng(5).normal(1, 0.01, size=(600, 16))
+    found = verified(vectors, [np.arange(12)] * 600, pivots.PivotSettings(), 0, diagonal)
+    assert [root for _, root, _ in found] == [0] * 600
+    assert pivots.unite.call_count <= 10
+
+
+@pytest.mark.parametrize("diagonal", [False, True])
+def test_a_tile_links_only_candidates_that_meet_in_no_earlier_list(diagonal):
+    draw = np.random.default_rng(6)
+    vectors = draw.normal(size=(300, 3))
+    described = [[4, *draw.permutation([*range(4), *range(5, 12)])[:5]] for _ in vectors]
+    close = true_links(vectors)
+    links = [
+        (a, b)
+        for a, b in combinations(range(300), 2)
+        if close[a, b]
+        and (diagonal or a % 2 != b % 2)
+        and len({*described[a]} & {*described[b]}) >= 4
+        and min({*described[a][:3]} & {*described[b][:3]}) == 4
+    ]
+    counts = [sum((a + b - id) % 3 + 1 for a, b in links if id in (a, b)) for id in range(300)]
+    least = least_reachable(range(300), links)
+    expected = [(id, least[id], count) for id, count in enumerate(counts) if count]
+    settings = pivots.PivotSettings(described_by=6, filed_under=3)
+    assert verified(vectors, described, settings, 4, diagonal) == expected
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [None, 1.0], [math.nan, 1.0], [math.inf, 1.0]] * 2
     alike = [(20, [1.0, 0.0]), (21, [1e-200]), (22, [1e200, 1.0, 1.0])]
