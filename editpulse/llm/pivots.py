@@ -168,9 +168,12 @@ class _Probes:
         """The share of a probe's links, as brute force finds them, on average over linked probes.
 
         Counted by link, one large group of near copies would hide the losses everywhere else.
+        Such a group has many links per vector, so tasks return tallies and not the links.
         """
+        shape = len(self.ids), len(self.windows) + 1
 
         def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tally = np.zeros(shape, np.int64)
             for batch in batches:
                 for start in range(0, len(batch), _ROWS_AT_ONCE):
                     part = batch.slice(start, _ROWS_AT_ONCE)
@@ -180,11 +183,13 @@ class _Probes:
                     if (linked := close.any(axis=1)).any():
                         rows, probes = np.nonzero(close[linked])
                         misses = self.misses(directions[linked], rows, probes)
-                        yield pa.record_batch({"probe": probes, "misses": misses})
+                        np.add.at(tally.ravel(), np.ravel_multi_index((probes, misses), shape), 1)
+            probes, misses = np.nonzero(tally)
+            yield pa.record_batch({"probe": probes, "misses": misses, "n": tally[probes, misses]})
 
-        found = vectors.select("id", "vector").mapInArrow(links, "probe long, misses long")
-        counts = np.zeros((len(self.ids), len(self.windows) + 1))
-        for probe, misses, count in found.groupBy("probe", "misses").count().collect():
+        found = vectors.select("id", "vector").mapInArrow(links, "probe long, misses long, n long")
+        counts = np.zeros(shape)
+        for probe, misses, count in found.groupBy("probe", "misses").sum("n").collect():
             counts[probe, misses] = count
         reached = counts[counts.any(axis=1)].cumsum(axis=1)
         if not len(reached):

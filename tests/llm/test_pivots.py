@@ -131,6 +131,25 @@ def test_a_tile_links_only_candidates_that_meet_in_no_earlier_list(diagonal):
     assert verified(vectors, described, settings, 4, diagonal) == expected
 
 
+def test_probing_a_group_of_near_copies_gives_no_row_per_link(spark, monkeypatch):
+    vectors = np.random.default_rng(7).normal(1, 0.01, size=(200, 16))
+    rows = frame(spark, enumerate(vectors.tolist()), "id long, vector array<double>").coalesce(1)
+    produced = []
+
+    def map_in_arrow(*arguments, original=type(rows).mapInArrow):
+        produced.append(original(*arguments))
+        return produced[-1]
+
+    monkeypatch.setattr(type(rows), "mapInArrow", map_in_arrow)
+    # With a window of one pivot, a probe finds just the vectors that have the same nearest one.
+    window, axes = pivots.PivotSettings(1, 1, 1), np.eye(2, 16, dtype=np.float32)
+    nearest = vectors[:, :2].argmax(axis=1)
+    expected = ((nearest[:, None] == nearest).sum(axis=1) - 1).mean() / 199
+    [recall] = pivots._Probes(rows.toArrow(), axes, [window]).recall_in(rows, 0.95)
+    assert recall == pytest.approx(expected)
+    assert produced[0].count() <= 2 * 200
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [None, 1.0], [math.nan, 1.0], [math.inf, 1.0]] * 2
     alike = [(20, [1.0, 0.0]), (21, [1e-200]), (22, [1e200, 1.0, 1.0])]
@@ -139,3 +158,7 @@ def test_odd_rows(spark):
     expected = [(id, 0, id, True) for id in [*range(12), 23]]
     expected += [(id, 2, 20, id == 20) for id, _ in alike]
     assert sorted(map(tuple, near_duplicates(embeddings).collect())) == sorted(expected)
+
+
+def test_an_empty_table_stays_empty(spark):
+    assert near_duplicates(frame(spark, [], SCHEMA)).collect() == []
