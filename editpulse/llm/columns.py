top_k_search: compute each derived vector once per pass

Symptom: On 205,128 vectors, half of the search's CPU was spent in the JVM, mostly in the two passes that size and deal out the corpus.
Evidence: Spark pushed the filter for usable vectors below their projection, so each pass quantised every vector twice, through interpreted lambdas.
Fix: The test for usable vectors is now a condition in the sum and the explode that were there already. It uses array built-ins, because a lambda would take that sum out of generated code and cost it 17 MB per task.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 162 -> 156 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1448 -> 397 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 29 -> 7 s, peak JVM execution memory of a task 106 -> 106 MB; with hot keys, at 0.6 GB of input CPU 146 -> 150 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -25,7 +25,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def is_finite(vector: Column | str) -> Column:
     """Whether a vector is present, and all its components are finite numbers."""
-    return F.coalesce(F.forall(vector, lambda x: F.abs(x) < math.inf), F.lit(False))
+    # NaN is the greatest of all numbers, and a fruitless search past a null component gives null.
+    bounded_above = F.zeroifnull(F.array_max(vector)) < math.inf
+    bounded_below = ~F.array_contains(vector, F.lit(-math.inf).cast("float"))
+    return F.coalesce(bounded_above & bounded_below, F.lit(False))
 
 
 def whole_row() -> Column:

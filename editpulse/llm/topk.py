@@ -118,14 +118,22 @@ def _exact_matrices(*tables: pa.Table) -> list[np.ndarray]:
     return [matrix(table["vector"], width, kind) for table in tables]
 
 
+def _if_usable(value: Column) -> Column:
+    """``value`` in rows whose ``vector`` takes part, and otherwise null.
+
+    Unlike a filter, this does not make Spark compute a derived vector a second time.
+    """
+    return F.when(is_finite("vector"), value)
+
+
 def _dealt(rows: DataFrame, key: str, vector: str, part: str) -> tuple[DataFrame, int]:
-    """The usable vectors, dealt into parts of about ``TASK_NUMBERS``, and the number of parts."""
+    """The vectors in parts of about ``TASK_NUMBERS`` usable numbers, and the number of parts."""
     named = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
-    usable = one_per_id(named, "id", "vector").where(F.col("id").isNotNull() & is_finite("vector"))
-    numbers = usable.agg(F.sum(F.size("vector") + 1)).first()[0] or 1
+    unique = one_per_id(named, "id", "vector").where(F.col("id").isNotNull())
+    numbers = unique.agg(F.sum(_if_usable(F.size("vector") + 1))).first()[0] or 1
     parts = math.ceil(numbers / TASK_NUMBERS)
     run = F.xxhash64(F.shiftright("id", _RUN_BITS))
-    return usable.withColumn(part, F.pmod(run, F.lit(parts)).cast("int")), parts
+    return unique.withColumn(part, F.pmod(run, F.lit(parts)).cast("int")), parts
 
 
 def top_k(
@@ -170,7 +178,7 @@ def top_k(
     asked, batches = _dealt(queries, key, vector, "batch")
     stored, shards = _dealt(corpus, key, vector, "shard")
     asked, stored = (
-        side.withColumn(part, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        side.withColumn(part, F.explode(_if_usable(F.sequence(F.lit(0), F.lit(count - 1)))))
         .repartition(shuffle_partitions(corpus), "batch", "shard")
         .groupBy("batch", "shard")
         for side, part, count in ((asked, "shard", shards), (stored, "batch", batches))

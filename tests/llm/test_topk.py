@@ -1,13 +1,15 @@
 """Top-k search against scoring every pair."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pytest
 
 from editpulse.llm import definitions, queries, topk
+from editpulse.llm.columns import is_finite
 from editpulse.llm.topk import BlockIndex, quantize, top_k
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 from tests.llm.corpus import by_sql
 from tests.tables import frame
 
@@ -98,3 +100,25 @@ def test_a_lone_vector_finds_itself_only_if_asked_to(spark, vector):
     assert top_k(corpus, corpus).collect() == []
     found = top_k(corpus, corpus, skip_own=False).collect()
     assert list(map(tuple, found)) == [(7, 1, 7, sum(x * x for x in vector))]
+
+
+def test_derived_vectors_are_computed_once_for_each_side(spark, samples):
+    plan = physical_plan(queries.top_k_search(spark, str(samples / "sf0.01")))
+    assert plan.count("transform(") == 2
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, [None, 1]), (None, [1])]])
+def test_a_side_without_usable_vectors_gives_no_rows(spark, rows):
+    schema = "vec_id long, embedding array<int>"
+    unusable, usable = frame(spark, rows, schema), frame(spark, [(3, [1]), (4, [2])], schema)
+    assert top_k(unusable, usable).collect() == top_k(usable, unusable).collect() == []
+
+
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_one_odd_component_anywhere_makes_a_vector_unusable(spark, kind):
+    largest = float(np.finfo(np.float32 if kind == "float" else np.float64).max)
+    finite, odd = [-0.0, 1.0, largest, -largest], [None, math.nan, math.inf, -math.inf]
+    vectors = [list(parts) for size in range(3) for parts in product(finite + odd, repeat=size)]
+    rows = [(None, False), *((vector, all(x in finite for x in vector)) for vector in vectors)]
+    judged = frame(spark, rows, f"vector array<{kind}>, usable boolean")
+    assert judged.where(~is_finite("vector").eqNullSafe(judged.usable)).collect() == []
